@@ -1,0 +1,85 @@
+"""A whole cycle from its first wave to its last, and the cutoff override that frames it."""
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from refreshops.functions.times import HOUR, as_utc, moment
+from refreshops.operators import calls, readiness
+from refreshops.session import checkpoint, checkpoint_and_count
+from refreshops.settings import NEXT_CYCLE, THROTTLE_LIMIT
+from refreshops.sources import DataDir, Tables, TableStore
+from refreshops.sources.tables import empty_table, one_row
+
+log = logging.getLogger(__name__)
+
+
+def refresh_cycle_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    cutoff: datetime = NEXT_CYCLE,
+    max_hours: int = 12,
+    throttle_limit: int = THROTTLE_LIMIT,
+) -> DataFrame:
+    """Run a cycle over the recorded registrations, one wave per hour until nothing is pending.
+
+    ``refresh_cutoff`` holds the cutoff while the cycle runs and is emptied however it ends. In the
+    cycle's own subfolder each wave registers its new calls in ``executions``, adds its list to
+    ``dispatch``, and then its pending count to ``waves``. A wave is finished once that count is
+    written; after a stop the cycle goes on with the next one.
+    """
+    tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
+    cycle = TableStore(spark, store.folder.path(f"cycle-{as_utc(cutoff):%Y%m%dT%H%M%S}"))
+    store.replace("refresh_cutoff", one_row(spark, cutoff_utc=moment(cutoff)))
+    try:
+        _run_waves(tables, cycle, cutoff, _waves_left(cycle, max_hours), throttle_limit)
+    finally:
+        store.replace("refresh_cutoff", empty_table(spark, "refresh_cutoff"))
+    return cycle.read("dispatch")
+
+
+def cycle_cutoffs(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Trace which cutoff was in force when, and write ``refresh_cutoff`` as it was left."""
+    periods = calls.cutoff_periods(Tables(spark, data_dir)["log_calls"])
+    standing = periods.where("valid_to IS NULL AND overridden").select("cutoff_utc")
+    TableStore(spark, out_dir).replace("refresh_cutoff", standing)
+    return periods
+
+
+def _waves_left(cycle: TableStore, last_wave: int) -> range:
+    if not cycle.exists("waves"):
+        return range(last_wave + 1)
+    latest = cycle.read("waves").orderBy(F.desc("wave")).first()
+    return range(latest.wave + 1, last_wave + 1) if latest.pending else range(0)
+
+
+def _run_waves(
+    tables: Tables, cycle: TableStore, cutoff: datetime, waves: range, throttle_limit: int
+) -> None:
+    precedence = tables["refresh_job_precedence"]
+    configured = tables["refresh_jobs"].select("job_name", "priority")
+    jobs = checkpoint(readiness.flag_throttled(configured, tables["refresh_job_sources"]))
+    registered = calls.usable_calls(tables["log_calls"], ["register"]).dropna(subset="start_time")
+
+    for wave in waves:
+        new_calls = registered.where(F.col("called_at") <= moment(cutoff + wave * HOUR))
+        if wave == 0:
+            run_log = calls.observed_runs(new_calls)
+        else:
+            new_calls = new_calls.where(F.col("called_at") > moment(cutoff + (wave - 1) * HOUR))
+            run_log = calls.register_runs(cycle.read("executions"), new_calls)
+        progress = readiness.cycle_progress(cycle.replace("executions", run_log), cutoff)
+
+        states = readiness.job_states(jobs, precedence, progress)
+        pending, pending_count = checkpoint_and_count(states.where("state != 'completed'"))
+        released = readiness.apply_throttle(pending.where("state = 'ready'"), throttle_limit)
+        number, left = F.lit(wave).alias("wave"), F.lit(pending_count).cast("bigint").alias("pending")
+        dispatch = released.select(number, "job_name", "priority", "attempt_count", left)
+        cycle.append("dispatch", dispatch, batch=f"wave{wave}")
+        cycle.append("waves", one_row(cycle.spark, wave=number, pending=left), batch=f"wave{wave}")
+        log.info("wave %d: %d jobs pending", wave, pending_count)
+        if not pending_count:
+            break

@@ -1,0 +1,32 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the file system that its path or URI names. Nothing is ever removed from it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = str(root).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(self._root).getFileSystem(conf)
+
+    def path(self, *names: str) -> str:
+        """The full path of something inside the folder."""
+        return "/".join((self._root, *names))
+
+    def exists(self, *names: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._hadoop_path(self.path(*names)))
+
+    def children(self, *names: str) -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(*names):
+            return []
+        listing = self._files.listStatus(self._hadoop_path(self.path(*names)))
+        return sorted(status.getPath().getName() for status in listing)
+
+    def touch(self, *names: str) -> None:
+        """Create an empty file that must not exist yet."""
+        self._files.create(self._hadoop_path(self.path(*names)), False).close()
