@@ -1,10 +1,12 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the file system that its path or URI names. Nothing is ever removed from it."""
+    """A folder on the file system that its path or URI names."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = str(root).rstrip("/")
@@ -30,3 +32,11 @@ class Folder:
     def touch(self, *names: str) -> None:
         """Create an empty file that must not exist yet."""
         self._files.create(self._hadoop_path(self.path(*names)), False).close()
+
+    def new_scratch(self) -> str:
+        """A path to write to, in a new subfolder that is removed when the application ends."""
+        name = f"scratch-{uuid4().hex}"
+        subfolder = self._hadoop_path(self.path(name))
+        self._files.mkdirs(subfolder)
+        self._files.deleteOnExit(subfolder)
+        return self.path(name, "rows")

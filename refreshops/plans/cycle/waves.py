@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from refreshops.functions.times import HOUR, as_utc, moment
 from refreshops.operators import calls, readiness
-from refreshops.session import checkpoint, checkpoint_and_count
+from refreshops.session import stage
 from refreshops.settings import NEXT_CYCLE, THROTTLE_LIMIT
 from refreshops.sources import DataDir, Tables, TableStore
 from refreshops.sources.tables import empty_table, one_row
@@ -61,7 +61,7 @@ def _run_waves(
 ) -> None:
     precedence = tables["refresh_job_precedence"]
     configured = tables["refresh_jobs"].select("job_name", "priority")
-    jobs = checkpoint(readiness.flag_throttled(configured, tables["refresh_job_sources"]))
+    jobs = stage(readiness.flag_throttled(configured, tables["refresh_job_sources"])).rows
     registered = calls.usable_calls(tables["log_calls"], ["register"]).dropna(subset="start_time")
 
     for wave in waves:
@@ -74,7 +74,7 @@ def _run_waves(
         progress = readiness.cycle_progress(cycle.replace("executions", run_log), cutoff)
 
         states = readiness.job_states(jobs, precedence, progress)
-        pending, pending_count = checkpoint_and_count(states.where("state != 'completed'"))
+        pending, pending_count = stage(states.where("state != 'completed'"))
         released = readiness.apply_throttle(pending.where("state = 'ready'"), throttle_limit)
         number, left = F.lit(wave).alias("wave"), F.lit(pending_count).cast("bigint").alias("pending")
         dispatch = released.select(number, "job_name", "priority", "attempt_count", left)

@@ -3,14 +3,19 @@
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from refreshops.files import Folder
+
 T = TypeVar("T")
 
+# Below this many rows, starting another task or a shuffle costs more than it saves.
+ROWS_PER_TASK = 100_000
+
 SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,16 +51,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and go on from there."""
+    """Compute ``rows`` once, into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same pass, count those that meet an SQL condition."""
-    tally = Observation()
-    saved = checkpoint(rows.observe(tally, F.expr(f"count_if({condition}) AS matches")))
-    return saved, tally.get["matches"]
+class Staged(NamedTuple):
+    """Rows read back from a scratch table, and how many of them meet a condition."""
+
+    rows: DataFrame
+    matches: int
+
+
+def stage(rows: DataFrame, condition: str = "true") -> Staged:
+    """Write ``rows`` to a scratch table in the shared folder, counting along the way.
+
+    Loops use this instead of ``checkpoint``. A checkpoint inherits its plan's size estimate, which
+    multiplies with every join until planning itself stalls; a table has a true size, by which
+    Spark picks joins and by which the tasks are sized. The table goes when the application ends.
+    """
+    spark = rows.sparkSession
+    scratch, tally = Folder(spark, shared_folder(spark)).new_scratch(), Observation()
+    counts = F.expr("count(*) AS size"), F.expr(f"count_if({condition}) AS matches")
+    rows.observe(tally, *counts).write.parquet(scratch)
+    counted = tally.get
+    written = spark.read.schema(rows.schema).parquet(scratch)
+    return Staged(written.coalesce(1 + counted["size"] // ROWS_PER_TASK), counted["matches"])
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

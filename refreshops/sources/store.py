@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from refreshops.files import Folder
 from refreshops.session import shared_folder, side_by_side
-from refreshops.sources.files import Folder
 
 _MARKER = "_COMMITTED"
 _WHOLE = "whole"
