@@ -33,11 +33,11 @@ def cause_text(message: ColumnOrName) -> Column:
 
 
 def cause_words(text: ColumnOrName) -> Column:
-    """The sorted, distinct plain words of a whole text.
+    """The distinct plain words of a whole text, in order of appearance.
 
     Stack frames, quoted values, numbers, ids and file or host names are left out: they tell
     where a failure struck, not why.
     """
     prose = F.regexp_replace(text, f"{_STACK_FRAME}|{_QUOTED_VALUE}", " ")
     words = F.array_distinct(F.regexp_extract_all(F.lower(prose), F.lit(_WORD), 0))
-    return F.sort_array(F.filter(words, lambda word: word.rlike(r"\A[\p{L}-]++\z")))
+    return F.filter(words, lambda word: word.rlike(r"\A[\p{L}-]++\z"))

@@ -11,7 +11,7 @@ A table is its newest whole folder plus the batches after it. It has one writer
 Older folders are never touched, so readers are not disturbed and storage rules can expire them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -79,6 +79,16 @@ class TableStore:
         for name, part in zip(tables, side_by_side(self.spark, *writes)):
             self.folder.touch(name, part, _MARKER)
 
+    def replace_files(self, name: str, save: Callable[[str], None]) -> None:
+        """Like ``replace`` for something that saves itself to a path, such as a Spark ML model."""
+        part = self._new_part(name, _WHOLE)
+        save(self.folder.path(name, part))
+        self.folder.touch(name, part, _MARKER)
+
+    def files(self, name: str) -> str:
+        """The path at which ``replace_files`` last saved ``name``."""
+        return self.folder.path(name, self._parts(name)[0])
+
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to the table and return them as stored.
 
@@ -118,10 +128,13 @@ class TableStore:
     def _next_number(self, name: str) -> int:
         return 1 + max((int(part.partition("-")[0]) for part in self._folders(name)), default=0)
 
+    def _new_part(self, name: str, label: str) -> str:
+        return f"{self._next_number(name):08d}-{label}"
+
     def _write(
         self, name: str, rows: DataFrame, label: str, partition_by: Sequence[str] = ()
     ) -> str:
-        part = f"{self._next_number(name):08d}-{label}"
+        part = self._new_part(name, label)
         rows.write.parquet(self.folder.path(name, part), partitionBy=list(partition_by) or None)
         self._schemas[name] = rows.schema
         return part

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from refreshops.functions.times import default_cutoff_at
 from refreshops.sources.schemas import SCHEMAS
@@ -51,16 +52,24 @@ class Tables:
                 return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
         raise FileNotFoundError(f"no feed {name}.parquet in {self._roots}")
 
+    def stored_cutoff(self) -> datetime | None:
+        """The override in ``refresh_cutoff``, if the table exists and holds one."""
+        stored = self.get("refresh_cutoff")
+        return None if stored is None else stored.agg(F.max("cutoff_utc")).first()[0]
+
     def cutoff(self, as_of: datetime, override: datetime | None = None) -> datetime:
         """When the current cycle began: the given override, the stored one, or the default."""
-        if override is None and (stored := self.get("refresh_cutoff")) is not None:
-            override = stored.agg(F.max("cutoff_utc")).first()[0]
-        return override or default_cutoff_at(as_of)
+        return override or self.stored_cutoff() or default_cutoff_at(as_of)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, so that it can drop joins with it."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """No rows, with the declared columns of an input table."""
-    return spark.sql(f"SELECT CAST(NULL AS struct<{SCHEMAS[name]}>) AS row LIMIT 0").select("row.*")
+    return no_rows(spark, StructType.fromDDL(SCHEMAS[name]))
 
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
