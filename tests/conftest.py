@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from refreshops.session import build_session
+from tests.awkward import AwkwardTables
+from tests.support import configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +29,39 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[dict]]:
+    return AwkwardTables(seed=1).all()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, awkward, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as on large data: no side is small enough to broadcast, no partitions are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, settings):
+        yield
