@@ -48,6 +48,12 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return units_between(start, end, MICROSECOND)
 
 
+def next_tick(first: datetime, at: ColumnOrName, step: timedelta) -> Column:
+    """Of ticks ``step`` apart and numbered from 0 at ``first``, the first not before ``at``."""
+    tick = units_between(moment(as_utc(first) - step + MICROSECOND), at, step)
+    return F.when(tick < 0, 0).otherwise(tick)
+
+
 def floor_time(at: ColumnOrName, unit: timedelta) -> Column:
     """The beginning of the second, minute or other unit in which ``at`` lies."""
     excess = F.pmod(micros_between(moment(_EPOCH), at), F.lit(unit // MICROSECOND))
@@ -65,8 +71,13 @@ def boundaries_crossed(start: ColumnOrName, end: ColumnOrName, unit: timedelta)
 
 
 def wall_time(at: ColumnOrName, zone: str) -> Column:
-    """What the clocks of ``zone`` show at a UTC time, daylight saving included."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(ZONE_ALIASES.get(zone, zone)), at)
+    """What the clocks of ``zone`` show at a UTC time, daylight saving included.
+
+    ``convert_timezone`` gives the same at half the speed: it looks up both zones for every row.
+    """
+    instant = F.timestamp_micros(micros_between(moment(_EPOCH), at))
+    shifted = F.from_utc_timestamp(instant, ZONE_ALIASES.get(zone, zone))
+    return moment(_EPOCH) + F.unix_micros(shifted) * F.lit(MICROSECOND)
 
 
 def day_of(at: ColumnOrName) -> Column:

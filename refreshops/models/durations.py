@@ -39,7 +39,7 @@ class DurationModel:
                 _median(F.col("size") - F.get(effects, "weekday")).alias("level"),
                 _median("size").alias("baseline"),
             )
-        ).rows
+        )
         typed = seen.join(refresh_jobs.select("job_name", "object_type"), "job_name", "full")
         types = typed.groupBy("object_type").agg(_median("level").alias("type_level"))
         jobs = skew_join(typed, types, "object_type", "left").selectExpr(

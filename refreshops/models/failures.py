@@ -50,7 +50,7 @@ class FailureModel:
                 f"runs / (runs + {BASELINE_STRENGTH}) AS say",
                 f"failures / (runs + {BASELINE_STRENGTH}) AS failing_say",
             )
-        ).rows
+        )
         pooled, typical = jobs.selectExpr(
             "zeroifnull(try_divide(sum(failures), sum(runs)))",
             "zeroifnull(try_divide(sum(failing_say), sum(say)))",

@@ -54,7 +54,7 @@ class FamilyModel:
         # Failures without any words are always a family, which also leaves something to fit.
         wordless = spark.sql("SELECT array() AS words, 1 AS failures")
         counts = messages.select("words", "failures").union(wordless).groupBy("words").sum()
-        lists = _with_features(stage(counts.toDF("words", "failures")).rows)
+        lists = _with_features(stage(counts.toDF("words", "failures")))
         # The logarithm keeps one flood of failures from claiming all the clusters.
         weighted = lists.withColumn("weight", F.log1p("failures"))
         # Only the row solver copes with fewer distinct word lists than clusters.

@@ -16,6 +16,7 @@ from refreshops.functions.statuses import FLOW_TYPE
 from refreshops.functions.times import default_cutoff
 from refreshops.operators.joins import skew_join
 from refreshops.operators.ordering import least, running
+from refreshops.session import stage
 
 FLOW_ACTIONS = ("start", "success", "failure")
 RUN_ACTIONS = (*FLOW_ACTIONS, "register")
@@ -106,12 +107,13 @@ def update_states(jobs: DataFrame, calls: DataFrame) -> DataFrame:
     return merge_states(jobs, state_changes(calls))
 
 
-def observed_runs(registrations: DataFrame) -> DataFrame:
+def observed_runs(registrations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The log rows that registrations make of an empty log: the last word on each run.
 
-    A null start matches no run, so each call without one is a run of its own.
+    A null start matches no run, so each call without one is a run of its own. Calls that differ
+    in the columns ``per`` are kept apart.
     """
-    return _per_run(registrations).selectExpr(*_NEW_RUN)
+    return _per_run(registrations, per).selectExpr(*_NEW_RUN, *per)
 
 
 def register_runs(executions: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -194,9 +196,9 @@ _NEW_RUN = (
 )
 
 
-def _per_run(registrations: DataFrame) -> DataFrame:
+def _per_run(registrations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     on_its_own = F.expr("if(start_time IS NULL, call_id, NULL) AS lone_call")
-    return registrations.groupBy("job_name", "start_time", on_its_own).agg(
+    return registrations.groupBy("job_name", "start_time", on_its_own, *per).agg(
         _last("true", *_REGISTERED).alias("latest"), F.expr(f"min({_TURN}) AS first_turn")
     )
 
@@ -223,7 +225,7 @@ def _start(executions: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _register(log: DataFrame, registrations: DataFrame) -> DataFrame:
     run = ["job_name", "start_time"]
-    runs = _per_run(registrations)
+    runs = stage(_per_run(registrations))
     written = {name: name for name in _REGISTERED} | {"since": "turn"}
     updated = skew_join(log, runs, run, "left").withColumns(
         {
@@ -231,7 +233,8 @@ def _register(log: DataFrame, registrations: DataFrame) -> DataFrame:
             for name, field in written.items()
         }
     )
-    logged = log.groupBy(*run).agg(F.expr("min(struct(since)) AS earliest"))
+    matched = skew_join(log, runs, run, "left_semi")
+    logged = matched.groupBy(*run).agg(F.expr("min(struct(since)) AS earliest"))
     added = runs.join(logged, run, "left").where("earliest IS NULL OR first_turn < earliest.since")
     return updated.select(*log.columns).unionByName(
         added.selectExpr(*_NEW_RUN, "latest.turn AS since")

@@ -1,17 +1,24 @@
 """Questions about the dependencies between jobs: depth, cycles, groups, impact and urgency.
 
-A *root* is a job that waits for nothing at all. Steps lead from a precedent to the jobs that wait
+A *root* is a job that waits for nothing at all. Edges lead from a precedent to the jobs that wait
 for it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refreshops.operators import graph
+from refreshops.operators.graph import (
+    Graph,
+    connected_components,
+    cyclic_components,
+    earliest_finishes,
+    least_upstream,
+    shortest_distances,
+    without_cycles,
+)
 from refreshops.operators.joins import skew_join
 from refreshops.session import stage
 
@@ -19,58 +26,48 @@ from refreshops.session import stage
 PATH_SEPARATOR = " > "
 INDENT = "  · "
 
+# A graph with no more nodes and edges than this is broadcast: about 50 MB if they are numbers.
+BROADCAST_LIMIT = 750_000
 
-@dataclass(frozen=True)
-class JobGraph:
-    """Jobs, each with a ``node`` number, and the steps between them as ``edges``.
+
+def job_graph(jobs: DataFrame, precedence: DataFrame) -> Graph:
+    """The jobs as nodes, numbered in their order, and the dependencies with both ends among them.
 
     Iterating over numbers instead of names of up to 200 characters keeps every shuffle narrow.
     """
-
-    jobs: DataFrame
-    edges: DataFrame
-
-    @classmethod
-    def among(
-        cls, jobs: DataFrame, precedence: DataFrame, order: Sequence[str] = ()
-    ) -> "JobGraph":
-        """The dependencies with both ends in ``jobs``. Node numbers ascend with ``order``."""
-        arranged = jobs.orderBy(*order) if order else jobs
-        numbered = stage(arranged.withColumn("node", F.monotonically_increasing_id())).rows
-        edges = precedence
-        for name, end in (("job_name", "dst"), ("precedent_job_name", "src")):
-            edges = skew_join(edges, numbered.select("job_name", "node").toDF(name, end), name)
-        return cls(numbered, stage(edges.select("src", "dst")).rows)
-
-    @classmethod
-    def of_all_names(cls, precedence: DataFrame) -> "JobGraph":
-        """All dependencies, whether or not their names are configured."""
-        names = precedence.selectExpr("explode(array(job_name, precedent_job_name)) AS job_name")
-        return cls.among(names.distinct(), precedence)
-
-    def name(self, rows: DataFrame, node: str, alias: str) -> DataFrame:
-        """Add the job name behind the number in the column ``node``."""
-        return skew_join(rows, self.jobs.select("node", "job_name").toDF(node, alias), node)
+    nodes = stage(jobs.withColumn("node", F.monotonically_increasing_id()))
+    edges = precedence
+    for name, end in (("job_name", "dst"), ("precedent_job_name", "src")):
+        edges = skew_join(edges, nodes.selectExpr(f"job_name AS {name}", f"node AS {end}"), name)
+    return Graph(nodes, stage(edges.select("src", "dst")), BROADCAST_LIMIT)
 
 
 def tree_paths(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """Every path from a root over configured jobs that holds no job twice."""
-    configured = precedence.join(refresh_jobs, "job_name", "left_semi")
-    steps = stage(configured.selectExpr("precedent_job_name AS job_name", "job_name AS next")).rows
-    paths = _roots(refresh_jobs, precedence).selectExpr("job_name", "array(job_name) AS path")
-    levels = []
-    while True:
-        paths, path_count = stage(paths)
-        levels.append(paths)
-        if not path_count:
-            break
-        paths = (
-            skew_join(paths, steps, "job_name")
-            .where("NOT array_contains(path, next)")
-            .selectExpr("next AS job_name", "array_append(path, next) AS path")
+
+    def extend(arrivals: DataFrame) -> DataFrame:
+        return arrivals.where("stays OR NOT array_contains(path, dst)").selectExpr(
+            "dst AS node", "if(stays, path, array_append(path, dst)) AS path", "NOT stays AS active"
         )
+
+    # Paths are made of names, so here the names themselves are the nodes. They take more room.
+    steps = skew_join(precedence, refresh_jobs, "job_name", "left_semi")
+    graph = Graph(
+        refresh_jobs.selectExpr("job_name AS node"),
+        steps.selectExpr("precedent_job_name AS src", "job_name AS dst"),
+        BROADCAST_LIMIT // 8,
+    )
+    growing = _roots(refresh_jobs, precedence).selectExpr(
+        "job_name AS node", "array(job_name) AS path", "true AS active"
+    )
+    finished, growing_count = [], 1
+    while growing_count:
+        paths, growing_count = graph.advance(growing, extend)
+        finished.append(paths.where("NOT active").selectExpr("node AS job_name", "path"))
+        growing = paths.where("active")
+
     level = F.size("path") - 1
-    return skew_join(reduce(DataFrame.union, levels), refresh_jobs, "job_name").select(
+    return skew_join(reduce(DataFrame.union, finished), refresh_jobs, "job_name").select(
         level.alias("level"),
         "job_name",
         F.concat(F.repeat(F.lit(INDENT), level), "object_name").alias("indented_name"),
@@ -83,14 +80,15 @@ def tree_paths(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
 
 def levels(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """The fewest and most steps from a root to each job; ``max_level`` is null behind a cycle."""
-    network = JobGraph.among(refresh_jobs.select("job_name"), precedence)
-    reached = _reached_from_roots(network, precedence)
-    longest = graph.earliest_finishes(
+    graph = job_graph(refresh_jobs.select("job_name"), precedence)
+    reached = _reached_from_roots(graph, precedence)
+    onward = skew_join(graph.edges, reached.selectExpr("node AS src"), "src", "left_semi")
+    longest = earliest_finishes(
+        replace(graph, nodes=reached, edges=onward),
         reached.selectExpr("node", "1 AS duration", "false AS held"),
-        skew_join(network.edges, reached.selectExpr("node AS src"), "src", "left_semi"),
     )
     return (
-        network.jobs.join(reached, "node")
+        graph.nodes.join(reached, "node")
         .join(longest, "node")
         .selectExpr("job_name", "distance AS min_level", "finish - 1 AS max_level")
     )
@@ -98,9 +96,9 @@ def levels(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
 
 def unreachable(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """The jobs that no root reaches, counting their unknown and their unreachable precedents."""
-    network = JobGraph.among(refresh_jobs.select("job_name", "workspace_name"), precedence)
-    cut_off = network.jobs.join(_reached_from_roots(network, precedence), "node", "left_anti")
-    return _with_precedent_counts(cut_off, network, precedence).selectExpr(
+    graph = job_graph(refresh_jobs.select("job_name", "workspace_name"), precedence)
+    cut_off = graph.nodes.join(_reached_from_roots(graph, precedence), "node", "left_anti")
+    return _with_precedent_counts(cut_off, graph, precedence).selectExpr(
         "job_name",
         "workspace_name",
         "named - linked AS unknown_precedents",
@@ -110,25 +108,23 @@ def unreachable(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
 
 def cycles(precedence: DataFrame) -> DataFrame:
     """The names that wait for themselves, with the least name and the size of their group."""
-    network = JobGraph.of_all_names(precedence)
-    members = network.jobs.join(graph.cyclic_components(network.edges), "node")
-    return _described(members).toDF("job_name", "cycle_id", "cycle_size")
+    graph = _name_graph(precedence)
+    return _described(graph, cyclic_components(graph)).toDF("job_name", "cycle_id", "cycle_size")
 
 
 def independent_groups(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """Each job with the least name and the size of the group that dependencies tie it to."""
-    network = JobGraph.among(refresh_jobs.select("job_name"), precedence)
-    members = network.jobs.join(graph.connected_components(network.jobs, network.edges), "node")
-    return _described(members).toDF("job_name", "group_id", "group_size")
+    graph = job_graph(refresh_jobs.select("job_name"), precedence)
+    return _described(graph, connected_components(graph)).toDF("job_name", "group_id", "group_size")
 
 
 def held_up_by(failed: DataFrame, pending: DataFrame, precedence: DataFrame) -> DataFrame:
     """For each pending job named in ``failed``: how many pending jobs wait behind it, how deep."""
-    network = JobGraph.among(pending.select("job_name"), precedence)
-    origins = network.jobs.join(failed, "job_name", "left_semi")
+    graph = job_graph(pending.select("job_name"), precedence)
+    origins = graph.nodes.join(failed, "job_name", "left_semi")
     starts = origins.selectExpr("node", "node AS origin", "0 AS distance")
     impact = (
-        graph.shortest_distances(starts, network.edges, per=["origin"])
+        shortest_distances(graph, starts, per=["origin"])
         .groupBy("origin")
         .agg(
             F.expr("count(*) - 1 AS held_up"),
@@ -136,7 +132,7 @@ def held_up_by(failed: DataFrame, pending: DataFrame, precedence: DataFrame) ->
             F.expr("max(distance) AS depth"),
         )
     )
-    named = network.name(impact, "origin", "job_name")
+    named = _named(impact, graph, origin="job_name")
     return named.select("job_name", "held_up", "held_directly", "depth")
 
 
@@ -144,24 +140,24 @@ def earliest_waves(
     refresh_jobs: DataFrame, precedence: DataFrame, completed: DataFrame
 ) -> DataFrame:
     """The first ``wave`` in which each pending job can be ready; null if it never can."""
-    done = stage(completed.select("job_name")).rows
+    done, precedent = stage(completed.select("job_name")), "precedent_job_name"
     pending = refresh_jobs.select("job_name", "priority").join(done, "job_name", "left_anti")
-    waits = skew_join(precedence, done.toDF("precedent_job_name"), "precedent_job_name", "left_anti")
-    network = JobGraph.among(pending, waits)
-    nodes = _with_precedent_counts(network.jobs, network, waits)
-    finishes = graph.earliest_finishes(
-        nodes.selectExpr("node", "1 AS duration", "named > linked AS held"), network.edges
+    waits = skew_join(precedence, done.toDF(precedent), precedent, "left_anti")
+    graph = job_graph(pending, waits)
+    tasks = _with_precedent_counts(graph.nodes, graph, waits).selectExpr(
+        "node", "1 AS duration", "named > linked AS held"
     )
-    return network.jobs.join(finishes, "node").selectExpr("job_name", "priority", "finish AS wave")
+    planned = graph.nodes.join(earliest_finishes(graph, stage(tasks)), "node")
+    return planned.selectExpr("job_name", "priority", "finish AS wave")
 
 
 def finish_times(jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """Given each job's ``own_micros``: its earliest finish, and the precedent that decides it."""
-    network = JobGraph.among(jobs.select("job_name", "own_micros"), precedence)
-    nodes = network.jobs.selectExpr("node", "own_micros AS duration", "false AS held")
-    timed = network.jobs.join(graph.earliest_finishes(nodes, network.edges), "node")
+    graph = job_graph(jobs.select("job_name", "own_micros"), precedence)
+    tasks = graph.nodes.selectExpr("node", "own_micros AS duration", "false AS held")
+    timed = graph.nodes.join(earliest_finishes(graph, tasks), "node")
     slowest = (
-        skew_join(network.edges, timed.withColumnRenamed("node", "src"), "src")
+        skew_join(graph.edges, timed.withColumnRenamed("node", "src"), "src")
         .groupBy(F.col("dst").alias("node"))
         .agg(F.expr("min(struct(-finish, job_name)).job_name AS slowest"))
     )
@@ -179,30 +175,27 @@ def implied_dependencies(precedence: DataFrame) -> DataFrame:
     A detour needs another way out of the job and another way into the precedent, so only the
     jobs that have such a dependency are searched from.
     """
-    network = JobGraph.of_all_names(precedence)
-    upward = stage(graph.reverse(graph.without_cycles(network.edges))).rows
-    suspects = upward
+    upward = without_cycles(_name_graph(precedence)).reversed()
+    suspects = edges = upward.edges
     for end in ("src", "dst"):
-        forks = upward.groupBy(end).count().where("count > 1")
+        forks = edges.groupBy(end).count().where("count > 1")
         suspects = skew_join(suspects, forks, end, "left_semi")
-    first_steps = skew_join(upward, suspects.select("src").distinct(), "src", "left_semi")
-    second_steps = skew_join(first_steps.selectExpr("src AS origin", "dst AS src"), upward, "src")
+    first_steps = skew_join(edges, suspects.select("src").distinct(), "src", "left_semi")
+    second_steps = skew_join(first_steps.selectExpr("src AS origin", "dst AS src"), edges, "src")
     starts = second_steps.selectExpr("dst AS node", "origin", "2 AS distance").distinct()
-    detours = graph.shortest_distances(stage(starts).rows, upward, per=["origin"])
-    implied = upward.join(detours.toDF("dst", "src", "detour_length"), ["src", "dst"])
-    named = network.name(network.name(implied, "src", "job_name"), "dst", "precedent_job_name")
+    detours = shortest_distances(upward, stage(starts), per=["origin"])
+    implied = edges.join(detours.toDF("dst", "src", "detour_length"), ["src", "dst"])
+    named = _named(implied, upward, src="job_name", dst="precedent_job_name")
     return named.select("job_name", "precedent_job_name", "detour_length")
 
 
 def inherited_priorities(jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """The most urgent priority among each job and all that wait for it, and whose it is."""
     urgency = ("priority", "job_name")
-    network = JobGraph.among(jobs.select(*urgency), precedence, order=urgency)
-    most_urgent = graph.least_labels(
-        network.jobs.selectExpr("node", "node AS label"), graph.reverse(network.edges)
-    )
-    donors = network.jobs.select("node", *urgency).toDF("label", "effective_priority", "donor")
-    return skew_join(network.jobs.join(most_urgent, "node"), donors, "label").selectExpr(
+    graph = job_graph(jobs.select(*urgency).orderBy(*urgency), precedence)
+    claimed = graph.nodes.join(least_upstream(graph.reversed()), "node")
+    donors = graph.nodes.select("node", *urgency).toDF("least", "effective_priority", "donor")
+    return skew_join(claimed, donors, "least").selectExpr(
         "job_name",
         "priority",
         "effective_priority",
@@ -210,26 +203,41 @@ def inherited_priorities(jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     )
 
 
+def _name_graph(precedence: DataFrame) -> Graph:
+    """All dependencies, whether or not their names are configured."""
+    names = precedence.selectExpr("explode(array(job_name, precedent_job_name)) AS job_name")
+    return job_graph(names.distinct(), precedence)
+
+
+def _named(rows: DataFrame, graph: Graph, **aliases: str) -> DataFrame:
+    """For each given column of node numbers, add their job names under its alias."""
+    for number, alias in aliases.items():
+        names = graph.nodes.selectExpr(f"node AS {number}", f"job_name AS {alias}")
+        rows = skew_join(rows, names, number)
+    return rows
+
+
 def _roots(jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     return jobs.join(precedence.select("job_name").distinct(), "job_name", "left_anti")
 
 
-def _reached_from_roots(network: JobGraph, precedence: DataFrame) -> DataFrame:
-    starts = _roots(network.jobs, precedence).selectExpr("node", "0 AS distance")
-    return graph.shortest_distances(starts, network.edges)
+def _reached_from_roots(graph: Graph, precedence: DataFrame) -> DataFrame:
+    starts = _roots(graph.nodes, precedence).selectExpr("node", "0 AS distance")
+    return shortest_distances(graph, starts)
 
 
-def _with_precedent_counts(jobs: DataFrame, network: JobGraph, precedence: DataFrame) -> DataFrame:
+def _with_precedent_counts(jobs: DataFrame, graph: Graph, precedence: DataFrame) -> DataFrame:
     """Add how many precedents are ``named`` for a job, and how many are ``linked`` in the graph."""
     named = precedence.groupBy("job_name").agg(F.count("*").alias("named"))
-    linked = network.edges.groupBy("dst").count().toDF("node", "linked")
+    linked = graph.edges.groupBy("dst").count().toDF("node", "linked")
     counted = jobs.join(named, "job_name", "left").join(linked, "node", "left")
     return counted.fillna(0, ["named", "linked"])
 
 
-def _described(members: DataFrame) -> DataFrame:
-    """Each member's name with the least name and the size of its ``component``."""
-    components = members.groupBy("component").agg(
+def _described(graph: Graph, components: DataFrame) -> DataFrame:
+    """The name of each node in a ``component``, with the component's least name and its size."""
+    members = graph.nodes.join(components, "node")
+    summaries = members.groupBy("component").agg(
         F.min("job_name").alias("least_name"), F.count("*").alias("size")
     )
-    return skew_join(members, components, "component").select("job_name", "least_name", "size")
+    return skew_join(members, summaries, "component").select("job_name", "least_name", "size")

@@ -1,121 +1,212 @@
 """Graph algorithms as repeated joins and aggregations. None has a depth limit.
 
-Nodes are ``bigint`` values in a column ``node``; edges lead from ``src`` to ``dst``. Every loop
-cuts its lineage with reliable checkpoints, so a lost executor costs a few steps at most.
+Every loop cuts its lineage with tables in the shared folder, so a lost executor costs a few steps
+at most.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refreshops.operators.joins import skew_join
-from refreshops.session import stage
+from refreshops.session import ROWS_PER_TASK, stage, stage_and_count
 
-STEPS_PER_CHECKPOINT = 6
+# How many steps share one plan and one scratch table. Steps past the end are wasted, which hardly
+# matters while planning is most of their cost.
+STEPS_IF_BROADCAST = 8
+STEPS_IF_SHUFFLED = 3
+# How many random orders of the nodes one pass of the search for cycles tries at once.
+_ORDERS = 4
+# Trimming fewer edges than this saves less than it costs.
+_FEW_EDGES = 500
 
+# Makes the next state of the rows that arrive at each ``dst``; see ``Graph.advance``.
+Absorb = Callable[[DataFrame], DataFrame]
 
-def reverse(edges: DataFrame) -> DataFrame:
-    """The edges, turned around."""
-    return edges.selectExpr("dst AS src", "src AS dst")
 
+@dataclass(frozen=True)
+class Graph:
+    """Distinct ``nodes`` with a column ``node``, and ``edges`` between them from ``src`` to ``dst``.
 
-def shortest_distances(starts: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    It is broadcast if both together have at most ``broadcast_limit`` rows, else joined by shuffle.
+    """
+
+    nodes: DataFrame
+    edges: DataFrame
+    broadcast_limit: int
+
+    def spanned_by(self, edges: DataFrame) -> "Graph":
+        """A graph like this one, of other edges and just the nodes that they touch."""
+        ends = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+        return replace(self, nodes=ends, edges=edges)
+
+    def reversed(self) -> "Graph":
+        """The graph with its edges turned around."""
+        return replace(self, edges=self.edges.selectExpr("dst AS src", "src AS dst"))
+
+    def all_active(self, *columns: str) -> DataFrame:
+        """A state in which every node is active, with these SQL expressions as its columns."""
+        links, _ = self._links
+        return links.where("stays").selectExpr("node", *columns, "true AS active")
+
+    def advance(self, state: DataFrame, absorb: Absorb) -> tuple[DataFrame, int]:
+        """Take a few steps; return the new state and how many of its rows are still ``active``.
+
+        In a step every row of ``state`` arrives at its own ``node``, marked ``stays``, and each
+        active one also at the far ends of that node's edges. Staying by way of an edge from each
+        node to itself lets a step read the state only once, so that plans grow linearly. The join
+        key is not the one that ``absorb`` groups by, so Spark is free to split a hub's edges.
+        """
+        links, link_count = self._links
+        is_small = link_count <= self.broadcast_limit
+        if is_small:
+            links = F.broadcast(links)
+            if link_count > ROWS_PER_TASK:
+                # A few rows can fan out over all edges, and must not all start in the same task.
+                state = state.repartition(state.sparkSession.sparkContext.defaultParallelism)
+        moves = "explode(if(active, array(true, false), array(true))) AS stays"
+        for _ in range(STEPS_IF_BROADCAST if is_small else STEPS_IF_SHUFFLED):
+            state = absorb(state.selectExpr("*", moves).join(links, ["node", "stays"]))
+        return stage_and_count(state, "active")
+
+    def settle(self, state: DataFrame, absorb: Absorb) -> DataFrame:
+        """Advance until no row is active."""
+        while True:
+            state, active_count = self.advance(state, absorb)
+            if not active_count:
+                return state.drop("active")
+
+    @cached_property
+    def _links(self) -> tuple[DataFrame, int]:
+        loops = self.nodes.selectExpr("node", "node AS dst", "true AS stays")
+        return stage_and_count(loops.union(self.edges.selectExpr("src", "dst", "false")))
+
+
+def shortest_distances(graph: Graph, starts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The least ``distance`` of each node that can be reached from ``starts``.
 
     ``starts`` has ``node`` and its initial ``distance``. Each value of the columns ``per`` is a
     search of its own; without them all starts search together.
     """
-    return _last(_spread_least(starts, edges, "distance", per, cost=1))
+    state = starts.selectExpr("node", *per, "distance", "true AS active")
+    return graph.settle(state, _keep_least("distance", per, cost=1))
 
 
-def earliest_finishes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """When each node can ``finish``, if it takes ``duration`` after all that lead to it are done.
+def least_upstream(graph: Graph) -> DataFrame:
+    """For each node, the ``least`` among itself and all nodes that lead to it."""
+    return graph.settle(graph.all_active("node AS least"), _keep_least("least"))
 
-    It is null for a node that is ``held``, lies on a cycle, or comes after such a node.
-    """
-
-    def absorb(arrivals: DataFrame) -> DataFrame:
-        merged = arrivals.groupBy("node").agg(
-            F.expr("max(if(stays, duration, 0)) AS duration"),
-            F.expr("max(if(stays, start, start + duration)) AS start"),
-            F.expr("sum(if(stays, waiting, -1)) AS waiting"),
-            F.expr("bool_or(NOT stays) AS reached"),
-        )
-        return merged.selectExpr(*carried, "reached AND waiting = 0 AS active")
-
-    carried = ("node", "duration", "start", "waiting")
-    waits = (
-        nodes.selectExpr("node", "duration", "int(held) AS waiting")
-        .union(edges.selectExpr("dst", "0", "1"))
-        .groupBy("node")
-        .agg(F.max("duration").alias("duration"), F.sum("waiting").alias("waiting"))
-    )
-    state = _last(_spread(waits.selectExpr("*", "0 AS start", "waiting = 0 AS active"), edges, absorb))
-    return state.selectExpr("node", "if(waiting = 0, start + duration, NULL) AS finish")
 
+def earliest_finishes(graph: Graph, tasks: DataFrame) -> DataFrame:
+    """When each node can ``finish``, once all nodes that lead to it have.
 
-def least_labels(labelled: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each node, the least ``label`` among itself and all nodes that lead to it."""
-    return _last(_spread_least(labelled, edges, "label"))
+    ``tasks`` gives each ``node`` its ``duration`` and tells if it is ``held``. The finish is null
+    for a node that is held or lies on a cycle, and for all that come after one.
+    """
+    waits = tasks.selectExpr("node", "duration", "int(held) AS waiting").union(
+        graph.edges.selectExpr("dst", "0", "1")
+    )
+    state = waits.groupBy("node").agg(
+        F.expr("max(duration) AS duration"),
+        F.expr("0 AS start"),
+        F.expr("sum(waiting) AS waiting"),
+        F.expr("sum(waiting) = 0 AS active"),
+    )
+    outcome = (
+        F.expr("max(if(stays, duration, 0)) AS duration"),
+        F.expr("max(if(stays, start, start + duration)) AS start"),
+        F.expr("sum(if(stays, waiting, -1)) AS waiting"),
+        F.expr("sum(if(stays, waiting, -1)) = 0 AND count(*) > 1 AS active"),
+    )
+    node = F.expr("dst AS node")
+    done = graph.settle(state, lambda arrivals: arrivals.groupBy(node).agg(*outcome))
+    return done.selectExpr("node", "if(waiting = 0, start + duration, NULL) AS finish")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give nodes the same ``component`` if edges connect them, in whichever direction.
+def connected_components(graph: Graph) -> DataFrame:
+    """Give ``bigint`` nodes the same ``component`` if edges connect them in whichever direction.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes that see the same least label
     nearby merge, and the smaller graph is labelled afresh. That takes logarithmically many passes
     even on a long chain. ``xxhash64`` of one ``bigint`` is one-to-one, so labels never clash.
     """
-    members = nodes.selectExpr("node AS member", "node")
-    edges, edge_count = stage(edges.union(reverse(edges)).where("src != dst"))
-    while edge_count:
-        shuffled = edges.selectExpr("src AS node", "xxhash64(src) AS label").distinct()
-        labels = next(_spread_least(shuffled, edges, "label"))
+    members = graph.nodes.selectExpr("node AS member", "node")
+    merged = replace(graph, edges=graph.edges.union(graph.reversed().edges))
+    while True:
+        shuffled = merged.all_active("xxhash64(node) AS label")
+        labels = merged.advance(shuffled, _keep_least("label"))[0].drop("active")
         members = skew_join(members, labels, "node", "left").selectExpr(
             "member", "coalesce(label, xxhash64(node)) AS node"
         )
-        merged = _with_labels(edges, labels).selectExpr("src_label AS src", "dst_label AS dst")
-        edges, edge_count = stage(merged.where("src != dst").distinct())
-    return members.toDF("node", "component")
+        between = _with_labels(merged.edges, labels).selectExpr("src_label src", "dst_label dst")
+        edges, edge_count = stage_and_count(between.where("src != dst").distinct())
+        if not edge_count:
+            return members.toDF("node", "component")
+        merged = graph.spanned_by(edges)
 
 
-def cyclic_components(edges: DataFrame) -> DataFrame:
-    """The nodes that lie on a cycle; those that reach each other have the same ``component``.
+def cyclic_components(graph: Graph) -> DataFrame:
+    """The ``bigint`` nodes on cycles; those that reach each other have the same ``component``.
 
-    Each node learns the least random label upstream and downstream of it. If the two agree, it
-    shares a component with that label's node. An edge whose ends learnt different things is on no
-    cycle, so each pass settles some components and cuts the rest of the graph into pieces.
+    Each node learns which node comes first, in a random order, upstream and downstream of it. If
+    that is the same one, they share a component. An edge whose ends learnt different things is on
+    no cycle, so each pass settles some components and cuts the rest of the graph into pieces.
     """
-    found = []
+    found, edges = [], graph.edges
     while True:
-        # Even numbers carry the graph and odd ones its mirror image: one search does both ways.
-        mirrored = edges.selectExpr(
-            "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)"
-        )
-        ends = mirrored.selectExpr("explode(array(src, dst)) AS node").distinct()
-        least = least_labels(ends.selectExpr("node", "xxhash64(node div 2) AS label"), mirrored)
-        labels = least.groupBy(F.expr("node div 2 AS node")).agg(
-            F.expr(
-                """struct(min(if(node & 1 = 0, label, NULL)) AS upstream,
-                          min(if(node & 1 = 1, label, NULL)) AS downstream) AS label"""
-            )
-        )
-        is_open = "src_label.upstream != src_label.downstream"
-        kept, open_count = stage(
-            _with_labels(edges, labels).where("src_label = dst_label"), is_open
+        edges = _trimmed(edges)
+        kept = _with_labels(edges, _firsts_around(graph, edges)).where("src_label = dst_label")
+        pivots = "zip_with(src_label.above, src_label.below, (a, b) -> if(a = b, a, NULL))"
+        is_open = "array_max(component) IS NULL"
+        kept, edge_count = stage_and_count(
+            kept.selectExpr("src", "dst", f"{pivots} AS component"), is_open
         )
-        found.append(kept.where(f"NOT {is_open}").select("src", "src_label.upstream"))
-        if not open_count:
-            return reduce(DataFrame.union, found).toDF("node", "component").distinct()
+        found.append(kept.where(f"NOT {is_open}").selectExpr("src AS node", "component"))
+        if not edge_count:
+            return reduce(DataFrame.union, found).distinct()
         edges = kept.where(is_open).select("src", "dst")
 
 
-def without_cycles(edges: DataFrame) -> DataFrame:
-    """The edges that lie on no cycle."""
-    labelled = _with_labels(edges, cyclic_components(edges))
-    return labelled.where("(src_label = dst_label) IS NOT TRUE").select("src", "dst")
+def without_cycles(graph: Graph) -> Graph:
+    """The graph with only the edges that lie on no cycle."""
+    labelled = _with_labels(graph.edges, cyclic_components(graph))
+    acyclic = labelled.where("(src_label = dst_label) IS NOT TRUE").select("src", "dst")
+    return replace(graph, edges=stage(acyclic))
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Drop the edges that no other edge leads into or goes on from, for as long as that pays."""
+    before = math.inf
+    while True:
+        passed_through = (
+            edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+            .groupBy("node")
+            .agg(F.expr("bool_or(leaves) AND NOT bool_and(leaves)"))
+        )
+        inner = _with_labels(edges, passed_through).where("src_label AND dst_label")
+        edges, left = stage_and_count(inner.select("src", "dst"))
+        if left < _FEW_EDGES or 2 * left > before:
+            return edges
+        before = left
+
+
+def _firsts_around(graph: Graph, edges: DataFrame) -> DataFrame:
+    """Per node, the least rank in each random order ``above`` it and ``below`` it."""
+    # Even numbers carry the graph and odd ones its mirror image, so one search goes both ways.
+    mirrored = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
+    both_ways = graph.spanned_by(mirrored)
+    orders = both_ways.all_active(f"explode(sequence(1, {_ORDERS})) AS draw")
+    ranked = orders.withColumn("rank", F.expr("xxhash64(draw, node div 2)"))
+    least = both_ways.settle(ranked, _keep_least("rank", per=["draw"]))
+    above, below = (
+        f"sort_array(collect_list(if(node & 1 = {side}, struct(draw, rank), NULL))).rank"
+        for side in (0, 1)
+    )
+    return least.groupBy(F.expr("node div 2")).agg(F.expr(f"struct({above} above, {below} below)"))
 
 
 def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -125,46 +216,9 @@ def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges
 
 
-def _spread_least(
-    starts: DataFrame, edges: DataFrame, value: str, per: Sequence[str] = (), cost: int = 0
-) -> Iterator[DataFrame]:
-    """Spread the least ``value`` along the edges, adding ``cost`` for each one."""
-    offer = f"min(if(stays, NULL, {value} + {cost}))"
-    held = f"min(if(stays, {value}, NULL))"
-    outcome = (
-        F.expr(f"least({offer}, {held}) AS {value}"),
-        F.expr(f"coalesce({offer} < {held}, {held} IS NULL) AS active"),
-    )
-    state = starts.selectExpr("node", *per, value, "true AS active")
-    return _spread(state, edges, lambda arrivals: arrivals.groupBy("node", *per).agg(*outcome))
-
-
-def _spread(
-    state: DataFrame, edges: DataFrame, absorb: Callable[[DataFrame], DataFrame]
-) -> Iterator[DataFrame]:
-    """Send ``active`` rows along the edges until none is left; yield the state at each checkpoint.
-
-    ``absorb`` makes the next state of what arrives at each node: its own row, marked ``stays``,
-    and those of its active neighbours. Letting rows stay by way of an edge from each node to
-    itself means that a step reads the state only once, so several steps fit into one plan.
-    """
-    loops = state.select("node").union(edges.select("dst")).distinct()
-    links = stage(
-        loops.selectExpr("node", "node AS dst", "true AS stays").union(
-            edges.selectExpr("src", "dst", "false")
-        )
-    ).rows
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            moves = state.selectExpr("*", "explode(if(active, array(true, false), array(true))) AS stays")
-            arrivals = skew_join(links, moves, ["node", "stays"])
-            state = absorb(arrivals.drop("node").withColumnRenamed("dst", "node"))
-        state, active_count = stage(state, "active")
-        yield state.drop("active")
-        if not active_count:
-            return
-
-
-def _last(states: Iterator[DataFrame]) -> DataFrame:
-    """The final state. Earlier ones are let go, so that Spark can clean up their checkpoints."""
-    return reduce(lambda _, state: state, states)
+def _keep_least(value: str, per: Sequence[str] = (), cost: int = 0) -> Absorb:
+    """Keep the least ``value``, which grows by ``cost`` along an edge, and pass on improvements."""
+    best, before = f"min(if(stays, {value}, {value} + {cost}))", f"min(if(stays, {value}, NULL))"
+    node = F.expr("dst AS node")
+    outcome = F.expr(f"{best} AS {value}"), F.expr(f"{best} IS DISTINCT FROM {before} AS active")
+    return lambda arrivals: arrivals.groupBy(node, *per).agg(*outcome)

@@ -74,7 +74,10 @@ def running(
         .select(place, *(value.alias(name) for name, value in carried.items()))
         .dropna(how="all", subset=list(carried))
     )
-    corrected = sliced.select("*", place).join(F.broadcast(corrections), "_place", "left")
+    # Left to itself the window would hash the slices, and some tasks would get several.
+    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = sliced.repartitionById(slice_count, "_slice").select("*", place)
+    corrected = spread.join(F.broadcast(corrections), "_place", "left")
     return corrected.withColumns(results).drop("_place", "_slice")
 
 

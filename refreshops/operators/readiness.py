@@ -51,6 +51,20 @@ def started_since(executions: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def counted_outcomes(
+    cutoff: datetime, success_results: Sequence[str] = ("OK",), compare: Comparison = column
+) -> tuple[Column, Column]:
+    """Whether a log row completes its name, and whether it is a failed attempt.
+
+    A success counts if it ends in the cycle, a failure if it starts in it.
+    """
+    successes = [compare(F.lit(result)) for result in success_results]
+    result, since = compare("result"), moment(cutoff)
+    succeeded = result.isin(*successes) & (F.col("end_time") >= since)
+    failed = (result == compare(F.lit("Error"))) & (F.col("start_time") >= since)
+    return succeeded, failed
+
+
 def cycle_progress(
     executions: DataFrame,
     cutoff: datetime,
@@ -58,14 +72,8 @@ def cycle_progress(
     success_results: Sequence[str] = ("OK",),
     compare: Comparison = column,
 ) -> DataFrame:
-    """Per ``name`` with an outcome in the cycle: is it ``completed``, and its ``attempt_count``.
-
-    A success counts if it ends in the cycle, a failed attempt if it starts in it.
-    """
-    successes = [compare(F.lit(result)) for result in success_results]
-    result, since = compare("result"), moment(cutoff)
-    succeeded = result.isin(*successes) & (F.col("end_time") >= since)
-    failed = (result == compare(F.lit("Error"))) & (F.col("start_time") >= since)
+    """Per ``name`` with an outcome in the cycle: is it ``completed``, and its ``attempt_count``."""
+    succeeded, failed = counted_outcomes(cutoff, success_results, compare)
     outcomes = executions.where(succeeded | failed).groupBy(compare("job_name").alias("name"))
     return outcomes.agg(
         (F.count_if(succeeded) > 0).alias("completed"), F.count_if(failed).alias("attempt_count")

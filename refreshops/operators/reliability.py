@@ -1,6 +1,6 @@
 """How often refreshes fail, by workspace, cycle, data source and message."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refreshops.functions.messages import description, headline_pattern
@@ -21,15 +21,18 @@ def by_workspace_type_and_day(executions: DataFrame, refresh_jobs: DataFrame) ->
         F.count(micros).alias("timed"),
         F.sum(micros.cast("double")).alias("micros"),
     )
-    dimensions = ("workspace_id", "object_type", "start_date")
+    # In subtotals a job is counted on its first day alone, which spares a distinct count. The
+    # window holds one row per day.
+    first_day = F.min("start_date").over(Window.partitionBy("job_name"))
     groups = (
-        job_days.join(refresh_jobs, "job_name")
-        .rollup(*dimensions)
+        job_days.withColumn("is_first_day", F.col("start_date") == first_day)
+        .join(refresh_jobs, "job_name")
+        .rollup("workspace_id", "object_type", "start_date")
         .agg(
             F.expr("3 - bit_count(grouping_id()) AS level"),
             F.sum("runs").alias("runs"),
             F.sum("errors").alias("errors"),
-            F.count_distinct("job_name").alias("jobs"),
+            F.expr("if(grouping_id() = 0, count(*), count_if(is_first_day)) AS jobs"),
             F.expr("sum(errors) / sum(runs) AS error_rate"),
             F.expr("try_divide(sum(micros), sum(timed)) / 1000000 AS mean_seconds"),
         )

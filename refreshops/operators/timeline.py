@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refreshops.functions.times import MICROSECOND, MINUTE, as_utc, moment, units_between, wall_time
+from refreshops.functions.times import MINUTE, as_utc, moment, next_tick, wall_time
 from refreshops.operators.joins import skew_join
 
 MINUTES_PER_DAY = 1440
@@ -33,24 +33,21 @@ class Axis:
 
     def points(self, spark: SparkSession) -> DataFrame:
         """Every ``point`` with its ``axis_datetime``."""
-        return spark.range(self.size, numPartitions=1).toDF("point").select("point", self.label())
-
-    def label(self) -> Column:
-        """The ``axis_datetime`` of the column ``point``."""
-        in_utc = moment(self.first) + F.col("point") * F.lit(MINUTE)
-        return wall_time(in_utc, self.zone).alias("axis_datetime")
+        shown = wall_time(moment(self.first) + F.col("id") * F.lit(MINUTE), self.zone)
+        numbered = spark.range(self.size, numPartitions=1)
+        return numbered.select(F.col("id").alias("point"), shown.alias("axis_datetime"))
 
     def next_point(self, time: str) -> Column:
         """The first point that is not before a time; ``size`` if there is none or it is null."""
-        steps = units_between(moment(self.first - MINUTE + MICROSECOND), time, MINUTE)
-        return F.greatest(F.least(steps, F.lit(self.size)), F.lit(0))
+        return F.least(next_tick(self.first, time, MINUTE), F.lit(self.size))
 
 
 def active_per_job(executions: DataFrame, axis: Axis) -> DataFrame:
     """One row per point and job at which the job has ``active`` rows."""
     busy = _stretches(_changes_per_job(executions, axis), axis).where("active > 0")
     points = busy.selectExpr("explode(sequence(point, until - 1)) AS point", "job_name", "active")
-    return points.select(axis.label(), "job_name", "active")
+    labelled = points.join(F.broadcast(axis.points(executions.sparkSession)), "point")
+    return labelled.select("axis_datetime", "job_name", "active")
 
 
 def active_in_total(executions: DataFrame, axis: Axis) -> DataFrame:

@@ -17,7 +17,7 @@ from refreshops.functions.times import moment
 from refreshops.operators import readiness
 from refreshops.operators.ordering import number_rows
 from refreshops.operators.readiness import JOB_COLUMNS, QUEUE_ORDER, Comparison
-from refreshops.session import stage
+from refreshops.session import stage, stage_and_count
 from refreshops.settings import AS_OF, THROTTLE_LIMIT
 from refreshops.sources import DataDir, Tables, TableStore
 from refreshops.sources.tables import one_row
@@ -40,7 +40,7 @@ def ready_queue(
     """
     tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
     cutoff = tables.cutoff(as_of, cutoff)
-    pending, pending_count = stage(
+    pending, pending_count = stage_and_count(
         _states(tables, cutoff).where("state != 'completed'")
     )
     released = readiness.apply_throttle(pending.where("state = 'ready'"), throttle_limit)
@@ -71,7 +71,7 @@ def ready_queue_case_blind(
     tables = Tables(spark, data_dir)
     ready = _states(tables, tables.cutoff(as_of, cutoff), name_key).where("state = 'ready'")
     return readiness.apply_throttle(
-        stage(ready.select("job_name", "priority", "attempt_count", "throttled")).rows,
+        stage(ready.select("job_name", "priority", "attempt_count", "throttled")),
         throttle_limit,
         ["attempt_count", "priority", name_key("job_name"), "job_name"],
     )
@@ -109,7 +109,7 @@ def ready_per_source_cap(
 ) -> DataFrame:
     """Throttle each SharePoint site apart: release the jobs that lead all of their queues."""
     ready = ready_jobs(spark, data_dir, as_of, cutoff)
-    queue = stage(ready.select("job_name", "priority", "attempt_count")).rows
+    queue = stage(ready.select("job_name", "priority", "attempt_count"))
     sources = Tables(spark, data_dir)["refresh_job_sources"]
     return readiness.rank_per_site(queue, sources, throttle_limit)
 

@@ -2,19 +2,24 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refreshops.functions.times import HOUR, as_utc, moment
+from refreshops.functions.times import as_utc, moment
 from refreshops.operators import calls, readiness
-from refreshops.session import stage
+from refreshops.operators.runs import RUN
+from refreshops.operators.waves import Waves
+from refreshops.session import side_by_side, stage
 from refreshops.settings import NEXT_CYCLE, THROTTLE_LIMIT
 from refreshops.sources import DataDir, Tables, TableStore
 from refreshops.sources.tables import empty_table, one_row
 
 log = logging.getLogger(__name__)
 
+_DISPATCH_COLUMNS = ("wave", "job_name", "priority", "attempt_count", "pending")
+
 
 def refresh_cycle_run(
     spark: SparkSession,
@@ -33,9 +38,11 @@ def refresh_cycle_run(
     """
     tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
     cycle = TableStore(spark, store.folder.path(f"cycle-{as_utc(cutoff):%Y%m%dT%H%M%S}"))
+    waves = Waves(as_utc(cutoff), last_wave=max_hours)
     store.replace("refresh_cutoff", one_row(spark, cutoff_utc=moment(cutoff)))
     try:
-        _run_waves(tables, cycle, cutoff, _waves_left(cycle, max_hours), throttle_limit)
+        if (first_wave := _first_unfinished(cycle, waves)) is not None:
+            _run_waves(tables, cycle, waves, first_wave, throttle_limit)
     finally:
         store.replace("refresh_cutoff", empty_table(spark, "refresh_cutoff"))
     return cycle.read("dispatch")
@@ -49,37 +56,33 @@ def cycle_cutoffs(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     return periods
 
 
-def _waves_left(cycle: TableStore, last_wave: int) -> range:
+def _first_unfinished(cycle: TableStore, waves: Waves) -> int | None:
     if not cycle.exists("waves"):
-        return range(last_wave + 1)
+        return 0
     latest = cycle.read("waves").orderBy(F.desc("wave")).first()
-    return range(latest.wave + 1, last_wave + 1) if latest.pending else range(0)
+    return latest.wave + 1 if latest.pending and latest.wave < waves.last_wave else None
 
 
 def _run_waves(
-    tables: Tables, cycle: TableStore, cutoff: datetime, waves: range, throttle_limit: int
+    tables: Tables, cycle: TableStore, waves: Waves, first_wave: int, throttle_limit: int
 ) -> None:
-    precedence = tables["refresh_job_precedence"]
-    configured = tables["refresh_jobs"].select("job_name", "priority")
-    jobs = stage(readiness.flag_throttled(configured, tables["refresh_job_sources"])).rows
-    registered = calls.usable_calls(tables["log_calls"], ["register"]).dropna(subset="start_time")
-
-    for wave in waves:
-        new_calls = registered.where(F.col("called_at") <= moment(cutoff + wave * HOUR))
-        if wave == 0:
-            run_log = calls.observed_runs(new_calls)
-        else:
-            new_calls = new_calls.where(F.col("called_at") > moment(cutoff + (wave - 1) * HOUR))
-            run_log = calls.register_runs(cycle.read("executions"), new_calls)
-        progress = readiness.cycle_progress(cycle.replace("executions", run_log), cutoff)
+    spark = cycle.spark
+    versions = stage(waves.run_versions(calls.usable_calls(tables["log_calls"], ["register"])))
+    jobs = tables["refresh_jobs"].select("job_name", "priority")
+    states = waves.job_states(jobs, tables["refresh_job_precedence"], versions)
+    states = stage(readiness.flag_throttled(states, tables["refresh_job_sources"]))
 
-        states = readiness.job_states(jobs, precedence, progress)
-        pending, pending_count = stage(states.where("state != 'completed'"))
-        released = readiness.apply_throttle(pending.where("state = 'ready'"), throttle_limit)
-        number, left = F.lit(wave).alias("wave"), F.lit(pending_count).cast("bigint").alias("pending")
-        dispatch = released.select(number, "job_name", "priority", "attempt_count", left)
-        cycle.append("dispatch", dispatch, batch=f"wave{wave}")
-        cycle.append("waves", one_row(cycle.spark, wave=number, pending=left), batch=f"wave{wave}")
-        log.info("wave %d: %d jobs pending", wave, pending_count)
-        if not pending_count:
+    for wave, pending in list(enumerate(waves.pending_counts(states)))[first_wave:]:
+        figures = {"wave": F.lit(wave), "pending": F.lit(pending).cast("bigint")}
+        new_runs = versions.where(f"wave = {wave}").drop("wave", "waves")
+        released = readiness.apply_throttle(waves.ready_in(states, wave), throttle_limit)
+        dispatch = released.withColumns(figures).select(*_DISPATCH_COLUMNS)
+        side_by_side(
+            spark,
+            partial(cycle.upsert, "executions", new_runs, RUN),
+            partial(cycle.append, "dispatch", dispatch, f"wave{wave}"),
+        )
+        cycle.append("waves", one_row(spark, **figures), f"wave{wave}")
+        log.info("wave %d: %d jobs pending", wave, pending)
+        if not pending:
             break

@@ -40,7 +40,7 @@ def artifact_snapshots(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Replace ``semantic_models``, ``dataflows`` and ``pipelines``, even with no rows."""
-    items = stage(catalog.snapshot_items(Tables(spark, data_dir)["listing_pages"])).rows
+    items = stage(catalog.snapshot_items(Tables(spark, data_dir)["listing_pages"]))
     TableStore(spark, out_dir).replace_all(
         **{
             table: items.where(F.col("type") == item_type)

@@ -84,7 +84,7 @@ def error_families(
     counted = seen.groupBy("error_message").agg(
         (F.count("*") - later).alias("earlier_failures"), later.alias("later_failures")
     )
-    messages = stage(families.with_words(counted)).rows
+    messages = stage(families.with_words(counted))
     training = messages.selectExpr("words", "earlier_failures AS failures").where("failures > 0")
     model = families.FamilyModel.fit(training, max_clusters)
     assigned, *_ = side_by_side(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refreshops.functions.times import moment
 from refreshops.operators import attempts, calls, polls
-from refreshops.session import checkpoint, side_by_side
+from refreshops.session import side_by_side, stage
 from refreshops.sources import DataDir, Tables, TableStore
 
 _RUN_VALUES = ("item_status", "start_time", "end_time", "error_message", "result")
@@ -25,7 +25,7 @@ def item_poll_decisions(
     of ``refresh_attempt_log``, and ``refreshes_to_start`` lists the calls to make.
     """
     tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
-    polled = checkpoint(_decided_polls(tables, cutoff))
+    polled = stage(_decided_polls(tables, cutoff))
     decisions = polled.where("readable")
     to_start = polls.refreshes_to_start(decisions)
     side_by_side(
@@ -56,7 +56,7 @@ def on_demand_results(
 ) -> DataFrame:
     """Merge the outcomes of refresh-now runs into working copies of ``executions`` and ``jobs``."""
     tables = Tables(spark, data_dir)
-    polled = checkpoint(polls.on_demand_runs(tables["run_polls"]).distinct())
+    polled = stage(polls.on_demand_runs(tables["run_polls"]).distinct())
     _register(tables, TableStore(spark, out_dir), polled)
     runs = polls.flag_known(polled.where("readable"), tables["executions"])
     return runs.select(

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,27 +56,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class Staged(NamedTuple):
-    """Rows read back from a scratch table, and how many of them meet a condition."""
-
-    rows: DataFrame
-    matches: int
-
-
-def stage(rows: DataFrame, condition: str = "true") -> Staged:
-    """Write ``rows`` to a scratch table in the shared folder, counting along the way.
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table in the shared folder.
 
     Loops use this instead of ``checkpoint``. A checkpoint inherits its plan's size estimate, which
     multiplies with every join until planning itself stalls; a table has a true size, by which
     Spark picks joins and by which the tasks are sized. The table goes when the application ends.
     """
+    return stage_and_count(rows)[0]
+
+
+def stage_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``stage`` the rows and, in the same pass, count those that meet an SQL condition."""
     spark = rows.sparkSession
     scratch, tally = Folder(spark, shared_folder(spark)).new_scratch(), Observation()
     counts = F.expr("count(*) AS size"), F.expr(f"count_if({condition}) AS matches")
     rows.observe(tally, *counts).write.parquet(scratch)
     counted = tally.get
     written = spark.read.schema(rows.schema).parquet(scratch)
-    return Staged(written.coalesce(1 + counted["size"] // ROWS_PER_TASK), counted["matches"])
+    return written.coalesce(1 + counted["size"] // ROWS_PER_TASK), counted["matches"]
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
