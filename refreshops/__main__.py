@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import get_args
 
+from pyspark.sql import SparkSession
+
 from refreshops.functions.times import as_utc
 from refreshops.jobs import all_jobs
 from refreshops.session import build_session
@@ -20,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("refreshops").setLevel(logging.INFO)
 
-    spark = build_session(f"refreshops {job.__name__}")
+    spark = SparkSession.getActiveSession() or build_session(f"refreshops {job.__name__}")
     # A job that writes no tables of its own has its result saved under its name.
     save_to = None if "out_dir" in inspect.signature(job).parameters else options.pop("out_dir")
     result = job(spark, **options)

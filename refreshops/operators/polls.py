@@ -110,7 +110,7 @@ def on_demand_runs(polls: DataFrame) -> DataFrame:
     runs = parsed.withColumns(_run_values("get(reply.value, 0)", "reply")).drop("reply")
     return runs.withColumns(
         {
-            "execution_id": F.col("pipeline_run_id"),
+            "execution_id": F.nvl2("item_status", "pipeline_run_id", "execution_id"),
             "readable": F.isnotnull("item_status"),
             "result": result_of("item_status"),
         }

@@ -1,18 +1,22 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from refreshops.files import Folder
 from refreshops.plans.statements import statement
 from refreshops.sources.schemas import SCHEMAS
 
@@ -41,6 +45,20 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, records: Iterable[Mapping]) -> str:
+    """Let one more file of a feed arrive in a data folder."""
+    feed = folder / f"{name}.parquet"
+    feed.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, records), feed / f"{len(list(feed.iterdir()))}.parquet")
+    return str(folder)
+
+
+def column_in_file_order(table: DataFrame, name: str) -> list:
+    """A column of a written table, as someone reads it who goes through its files by name."""
+    files = sorted(unquote(urlparse(file).path) for file in table.inputFiles())
+    return [value for file in files for value in pq.read_table(file)[name].to_pylist()]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, of all columns or of those named."""
     selected = result.select(*columns) if columns else result
@@ -63,6 +81,28 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_commit(
+    table: str, after: int = 0, then: Callable[[], None] = lambda: None
+) -> Iterator[None]:
+    """Make the job in the block fail when it has written ``table`` but not yet committed it.
+
+    The first ``after`` commits of the table pass; ``then`` is called just before the stop.
+    """
+    touch, commits = Folder.touch, count()
+
+    def touch_or_stop(folder: Folder, *names: str) -> None:
+        if names[0] == table and next(commits) >= after:
+            then()
+            raise RuntimeError("stopped for the test")
+        touch(folder, *names)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "touch", touch_or_stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def run_statement(name: str, data_dir: str | Path) -> pa.Table:
     """What the plain SQL statement of a job gives on a data folder."""
     with duckdb.connect() as database:
