@@ -63,7 +63,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         about = "ISO time, UTC unless it has an offset, or 'now' (default: %(default)s)"
         command.add_argument(flag, type=_time, default=parameter.default, help=about)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        about = "default: %(default)s"
+        command.add_argument(flag, type=kind, default=parameter.default, help=about)
 
 
 def _time(text: str) -> datetime:

@@ -1,7 +1,7 @@
 """Arithmetic on ``timestamp_ntz`` columns that hold UTC.
 
-``date_trunc``, ``timestampdiff`` and ``unix_micros`` pass through the session's time zone and go
-wrong around its clock changes. Everything here uses interval arithmetic, which does not.
+Functions such as ``date_trunc`` and ``timestampdiff`` take them through the session's time zone
+and go wrong around its clock changes. Interval arithmetic, as used here, does not.
 """
 
 from datetime import datetime, time, timedelta, timezone
@@ -70,14 +70,18 @@ def boundaries_crossed(start: ColumnOrName, end: ColumnOrName, unit: timedelta)
     return units_between(floor_time(start, unit), floor_time(end, unit), unit)
 
 
+def utc_time(instant: ColumnOrName) -> Column:
+    """A ``timestamp`` column as the ``timestamp_ntz`` that UTC clocks show at it."""
+    return moment(_EPOCH) + F.unix_micros(instant) * F.lit(MICROSECOND)
+
+
 def wall_time(at: ColumnOrName, zone: str) -> Column:
     """What the clocks of ``zone`` show at a UTC time, daylight saving included.
 
     ``convert_timezone`` gives the same at half the speed: it looks up both zones for every row.
     """
     instant = F.timestamp_micros(micros_between(moment(_EPOCH), at))
-    shifted = F.from_utc_timestamp(instant, ZONE_ALIASES.get(zone, zone))
-    return moment(_EPOCH) + F.unix_micros(shifted) * F.lit(MICROSECOND)
+    return utc_time(F.from_utc_timestamp(instant, ZONE_ALIASES.get(zone, zone)))
 
 
 def day_of(at: ColumnOrName) -> Column:

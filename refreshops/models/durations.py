@@ -17,6 +17,8 @@ from refreshops.session import stage
 
 # An effect that only this many jobs speak for is halved, and one with fewer all but ignored.
 _HALF_TRUST = 10
+# Levels and effects are ln(1 + seconds) in this many steps, each a tenth of a percent in time.
+_STEPS_PER_UNIT = 1000
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,8 @@ class DurationModel:
     @classmethod
     def fit(cls, runs: DataFrame, refresh_jobs: DataFrame) -> "DurationModel":
         """Learn from runs with ``job_name``, ``start_time`` and ``actual_seconds``."""
-        training = runs.select("job_name", _weekday(), F.log1p("actual_seconds").alias("size"))
+        size = F.rint(F.log1p("actual_seconds") * _STEPS_PER_UNIT)
+        training = runs.select("job_name", _weekday(), size.alias("size"))
         effects = F.lit(_weekday_effects(training))
         seen = stage(
             training.groupBy("job_name").agg(
@@ -53,14 +56,14 @@ class DurationModel:
         return cls(jobs, overall)
 
     def predict(self, runs: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds`` and ``baseline_seconds``, by ``job_name`` and ``start_time``."""
+        """Add ``predicted_seconds`` and ``baseline_seconds``, by job name and start time."""
         overall = self.overall.first()
         level = F.coalesce("level", F.lit(overall.level))
         size = level + F.get(F.lit(overall.weekday_effects), _weekday())
         return skew_join(runs, self.jobs, "job_name", "left").select(
             *runs.columns,
-            F.greatest(F.expm1(size), F.lit(0.0)).alias("predicted_seconds"),
-            F.expm1(F.coalesce("baseline", F.lit(overall.baseline))).alias("baseline_seconds"),
+            _seconds(size).alias("predicted_seconds"),
+            _seconds(F.coalesce("baseline", F.lit(overall.baseline))).alias("baseline_seconds"),
         )
 
 
@@ -77,10 +80,17 @@ def _weekday() -> Column:
     return F.weekday(cycle_start("start_time")).alias("weekday")
 
 
-def _median(value: ColumnOrName) -> Column:
-    """Exact for the few runs of most jobs, and in bounded memory for a job with billions."""
-    middle = F.percentile_approx(value, [0.499, 0.501], 2000)
-    return (middle[0] + middle[1]) / 2
+def _seconds(size: Column) -> Column:
+    return F.greatest(F.expm1(size / _STEPS_PER_UNIT), F.lit(0.0))
+
+
+def _median(size: ColumnOrName) -> Column:
+    """The median of whole steps, whatever the order of the rows.
+
+    Spark keeps one counter per distinct value, and ten thousand years are fewer than 27,000
+    steps, so this takes bounded memory even for a job with billions of runs.
+    """
+    return F.median(F.rint(size).cast("int"))
 
 
 def _weekday_effects(training: DataFrame) -> list[float]:

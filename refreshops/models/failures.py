@@ -20,7 +20,7 @@ BASELINE_STRENGTH = 5
 STRENGTHS = (BASELINE_STRENGTH, 2, 3, 8, 13, 21)
 
 # A group of peers is itself drawn towards all jobs with the weight of this many jobs.
-_GROUP_STRENGTH = 30
+_GROUP_PULL = 30
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class FailureModel:
             "zeroifnull(try_divide(sum(failures), sum(runs)))",
             "zeroifnull(try_divide(sum(failing_say), sum(say)))",
         ).first()
-        prior = (F.sum("failing_say") + _GROUP_STRENGTH * typical) / (F.sum("say") + _GROUP_STRENGTH)
+        prior = (F.sum("failing_say") + _GROUP_PULL * typical) / (F.sum("say") + _GROUP_PULL)
         informed = skew_join(jobs, jobs.groupBy("peers").agg(prior.alias("prior")), "peers")
         strength = _best_strength(informed)
         rates = informed.withColumn("pooled", F.lit(pooled)).selectExpr(
@@ -63,8 +63,8 @@ class FailureModel:
             f"(failures + {strength} * prior) / (runs + {strength}) AS probability",
             f"(failures + {BASELINE_STRENGTH} * pooled) / (runs + {BASELINE_STRENGTH}) AS baseline",
         )
-        overall = one_row(runs.sparkSession, probability=typical, baseline=pooled, strength=strength)
-        return cls(rates, overall)
+        overall = {"probability": typical, "baseline": pooled, "strength": strength}
+        return cls(rates, one_row(runs.sparkSession, **overall))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``probability`` and ``baseline``, by ``job_name``."""

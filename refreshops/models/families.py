@@ -18,6 +18,7 @@ from refreshops.functions.messages import cause_text, cause_words
 from refreshops.functions.statuses import BAD_RESULTS
 from refreshops.functions.text import unquoted
 from refreshops.operators import attempts, runs
+from refreshops.operators.ordering import last_rows
 from refreshops.session import stage
 
 # Two word lists resemble each other if they share this part of their words (Dice coefficient).
@@ -60,22 +61,22 @@ class FamilyModel:
         # Only the row solver copes with fewer distinct word lists than clusters.
         kmeans = KMeans(k=max_clusters, weightCol="weight", solver="row", seed=_SEED)
         fitted = kmeans.setPredictionCol("cluster").fit(weighted)
-        commonest = fitted.transform(lists).groupBy("cluster").agg(F.max(F.struct("failures", "words")))
+        clustered = fitted.transform(lists).select("cluster", "failures", "words")
         # At most max_clusters rows.
-        exemplars = commonest.toDF("cluster", "top").select("cluster", "top.*").collect()
+        exemplars = last_rows(clustered, ["cluster"], ["failures", "words"]).collect()
         return cls(fitted, spark.createDataFrame(_families_of(exemplars)))
 
     def assign(self, messages: DataFrame) -> DataFrame:
         """Add ``family``, ``new_family`` and the ``similarity`` to the nearest cluster."""
         nearest = self.kmeans.transform(_with_features(messages))
         similarity = F.expr(
-            """if(words = exemplar, 1.0D,
-                  2 * size(array_intersect(words, exemplar)) / (size(words) + size(exemplar)))"""
+            """CASE WHEN exemplar IS NULL THEN 0 WHEN words = exemplar THEN 1
+                    ELSE 2 * size(array_intersect(words, exemplar)) / (size(words) + size(exemplar))
+               END"""
         )
         # One row per cluster at most.
         compared = nearest.join(F.broadcast(self.clusters), "cluster", "left")
-        rated = compared.withColumn("similarity", F.when(F.isnull("family"), 0.0).otherwise(similarity))
-        return rated.selectExpr(
+        return compared.withColumn("similarity", similarity).selectExpr(
             *messages.columns,
             f"if(similarity < {MIN_SIMILARITY}, array_join(words, ' '), family) AS family",
             f"similarity < {MIN_SIMILARITY} AS new_family",

@@ -85,9 +85,9 @@ def match_triggers(attempt_log: DataFrame, executions: DataFrame, within: timede
     time_line = triggers.selectExpr(
         "job_name", "logged_at AS at", "CAST(NULL AS timestamp_ntz) AS started", "attempt_log_id"
     ).union(starts.selectExpr("job_name", "start_time AS at", "start_time", "NULL").distinct())
-    looked_ahead = running(
-        time_line, ["job_name"], ["at", "started", "attempt_log_id"], ahead={"next": least("started")}
-    )
+    # A trigger has no start of its own, which sorts it before a start at the same instant.
+    order = ["at", "started", "attempt_log_id"]
+    looked_ahead = running(time_line, ["job_name"], order, ahead={"next": least("started")})
     start_time = F.when(F.col("next") <= F.col("at") + within, F.col("next"))
     return looked_ahead.dropna(subset="attempt_log_id").select(
         "attempt_log_id",

@@ -164,7 +164,9 @@ def paired_runs(calls: DataFrame) -> DataFrame:
 def cutoff_periods(log_calls: DataFrame) -> DataFrame:
     """For each call that sets or clears the override: the cutoff it left, and for how long."""
     calls = log_calls.where("action IN ('set_cutoff', 'clear_cutoff')").selectExpr(
-        "call_id", "called_at AS valid_from", "if(action = 'set_cutoff', cutoff_utc, NULL) AS wanted"
+        "call_id",
+        "called_at AS valid_from",
+        "if(action = 'set_cutoff', cutoff_utc, NULL) AS wanted",
     )
     periods = running(
         calls.distinct(), [], ["valid_from", "call_id"], ahead={"valid_to": least("valid_from")}

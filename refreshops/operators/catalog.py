@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refreshops.functions.documents import parse_object
+from refreshops.functions.documents import once, parse_object
 from refreshops.functions.labels import header_labels
 from refreshops.functions.text import job_name_of, non_empty
 from refreshops.operators.joins import flag_matches, skew_join
@@ -53,17 +53,17 @@ def entries(pages: DataFrame, endpoint: str) -> DataFrame:
 
 def page_health(pages: DataFrame, endpoints: Sequence[str]) -> DataFrame:
     """For each page of the endpoints, its number of ``entries``, or why it has no list."""
-    sizes = (F.when(F.col("endpoint") == name, F.array_size(_entry_list(name))) for name in endpoints)
-    counted = pages.where(F.col("endpoint").isin(*endpoints)).select(
-        "*", F.explode(F.array(F.coalesce(*sizes))).alias("entries")
-    )
+    endpoint = F.col("endpoint")
+    sizes = (F.when(endpoint == name, F.array_size(_entry_list(name))) for name in endpoints)
+    counted = pages.where(endpoint.isin(*endpoints)).withColumn("entries", once(F.coalesce(*sizes)))
     problem = (
         F.when(F.isnotnull("entries"), None)
         .when(non_empty("body").isNull(), "empty")
         .when(parse_object("body", "struct<continuationUri:string>").isNull(), "malformed")
         .otherwise("no_list")
+        .alias("problem")
     )
-    return counted.select("page_id", "endpoint", "workspace_id", "entries", problem.alias("problem"))
+    return counted.select("page_id", "endpoint", "workspace_id", "entries", problem)
 
 
 def shared_workspaces(pages: DataFrame) -> DataFrame:

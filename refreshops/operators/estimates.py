@@ -16,8 +16,8 @@ DAYS_PER_WEEK = 7
 
 def duration_quantiles(executions: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of successful durations per item type and day."""
-    days = runs.timed_rows(executions).groupBy("object_type", day_of("start_time").alias("start_date"))
-    summaries = days.agg(
+    timed = runs.timed_rows(executions)
+    summaries = timed.groupBy("object_type", day_of("start_time").alias("start_date")).agg(
         F.count("*").alias("runs"),
         F.percentile_approx("duration_micros", [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("at"),
     )

@@ -30,7 +30,7 @@ Absorb = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Graph:
-    """Distinct ``nodes`` with a column ``node``, and ``edges`` between them from ``src`` to ``dst``.
+    """``nodes``, keyed by ``node``, and ``edges`` between them from ``src`` to ``dst``.
 
     It is broadcast if both together have at most ``broadcast_limit`` rows, else joined by shuffle.
     """
@@ -197,8 +197,8 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 def _firsts_around(graph: Graph, edges: DataFrame) -> DataFrame:
     """Per node, the least rank in each random order ``above`` it and ``below`` it."""
     # Even numbers carry the graph and odd ones its mirror image, so one search goes both ways.
-    mirrored = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
-    both_ways = graph.spanned_by(mirrored)
+    mirrored = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1)")
+    both_ways = graph.spanned_by(mirrored.toDF("src", "dst"))
     orders = both_ways.all_active(f"explode(sequence(1, {_ORDERS})) AS draw")
     ranked = orders.withColumn("rank", F.expr("xxhash64(draw, node div 2)"))
     least = both_ways.settle(ranked, _keep_least("rank", per=["draw"]))

@@ -36,8 +36,8 @@ def published_runs(
 
 def published_states(jobs: DataFrame, zone: str) -> DataFrame:
     """Every job state in local time, with the minute boundaries that its run crossed."""
-    timed = jobs.withColumn("duration_minutes", boundaries_crossed("start_time", "end_time", MINUTE))
-    return _in_local_time(timed, zone).select(
+    minutes = boundaries_crossed("start_time", "end_time", MINUTE)
+    return _in_local_time(jobs.withColumn("duration_minutes", minutes), zone).select(
         "job_name",
         "execution_id",
         "job_type",
@@ -51,7 +51,8 @@ def published_states(jobs: DataFrame, zone: str) -> DataFrame:
 
 def most_recent(executions: DataFrame, count: int) -> DataFrame:
     """The ``count`` rows that started last, numbered, with the second boundaries they crossed."""
-    order = (F.desc("start_time"), "job_name", "execution_id", "end_time", "result", "error_message")
+    tie_breaks = ("job_name", "execution_id", "end_time", "result", "error_message")
+    order = (F.desc("start_time"), *tie_breaks)
     return (
         executions.orderBy(*order)
         .limit(count)

@@ -75,8 +75,7 @@ def running(
         .dropna(how="all", subset=list(carried))
     )
     # Left to itself the window would hash the slices, and some tasks would get several.
-    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = sliced.repartitionById(slice_count, "_slice").select("*", place)
+    spread = sliced.repartitionById(sliced.rdd.getNumPartitions(), "_slice").select("*", place)
     corrected = spread.join(F.broadcast(corrections), "_place", "left")
     return corrected.withColumns(results).drop("_place", "_slice")
 

@@ -60,7 +60,8 @@ def latest_runs(replies: DataFrame) -> DataFrame:
 
     An item without one gets the status NeverRun, starting and ending at the time of the poll.
     """
-    picked = replies.selectExpr("*", f"explode_outer(slice(filter(runs, run -> {_ELIGIBLE}), 1, 1)) AS run")
+    newest = F.expr(f"get(filter(runs, run -> {_ELIGIBLE}), 0)")
+    picked = replies.select("*", once(newest).alias("run"))
     has_run, values = F.isnotnull("run"), _run_values("run", "run")
     never_run = {
         "item_status": F.lit("NeverRun"),

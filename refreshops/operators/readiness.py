@@ -91,11 +91,12 @@ def job_states(
     A job watches its own name and those of its precedents. Looking all of them up in one join
     uses ``progress`` once, so the run log behind it is read once.
     """
-    own = refresh_jobs.select("job_name", compare("job_name").alias("name"), F.expr("true AS own"))
-    awaited = precedence.select("job_name", compare("precedent_job_name"), F.lit(False))
+    job = compare("job_name")
+    own = refresh_jobs.select(job, job, F.lit(True)).toDF("watcher", "name", "own")
+    awaited = precedence.select(job, compare("precedent_job_name"), F.lit(False))
     states = (
         skew_join(own.union(awaited), progress, "name", "left")
-        .groupBy("job_name")
+        .groupBy("watcher")
         .agg(
             F.expr("coalesce(max(if(own, attempt_count, NULL)), 0) AS attempt_count"),
             F.expr(
@@ -105,7 +106,7 @@ def job_states(
             ),
         )
     )
-    return refresh_jobs.join(states, "job_name")
+    return refresh_jobs.join(states, job == F.col("watcher")).drop("watcher")
 
 
 def pending_jobs(refresh_jobs: DataFrame, progress: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ REQUIRED_FIELDS = {
     "trigger": ("job_name", "modified_by", "active_marker"),
 }
 
+# The edit modes in the screen's order, and what each makes of current and selected precedents.
+EDIT_MODES = {
+    "No Change": lambda current, selected: current,
+    "Append": F.array_union,
+    "Remove": F.array_except,
+    "Replace": lambda current, selected: selected,
+    "Clear": lambda current, selected: F.array(),
+}
+
 _TYPED_FIELDS = (
     "job_name",
     *ITEM_FIELDS,
@@ -169,14 +178,10 @@ def preview_edits(requests: DataFrame, refresh_jobs: DataFrame, precedence: Data
 
 
 def _edited(current: Column, selected: Column) -> Column:
-    mode = F.col("mode")
-    return F.sort_array(
-        F.when(mode == "No Change", current)
-        .when(mode == "Append", F.array_union(current, selected))
-        .when(mode == "Remove", F.array_except(current, selected))
-        .when(mode == "Replace", selected)
-        .otherwise(F.array())
+    outcomes = (
+        F.when(F.col("mode") == mode, edit(current, selected)) for mode, edit in EDIT_MODES.items()
     )
+    return F.sort_array(F.coalesce(*outcomes, F.array()))
 
 
 def _last_saves(valid: DataFrame, value: str) -> DataFrame:

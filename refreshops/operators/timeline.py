@@ -42,6 +42,13 @@ class Axis:
         return F.least(next_tick(self.first, time, MINUTE), F.lit(self.size))
 
 
+def started_in_hour(executions: DataFrame, zone: str, hour: int | None) -> DataFrame:
+    """The rows that started in this hour of the local day, on any day; all if it is None."""
+    if hour is None:
+        return executions
+    return executions.where(F.hour(wall_time("start_time", zone)) == hour)
+
+
 def active_per_job(executions: DataFrame, axis: Axis) -> DataFrame:
     """One row per point and job at which the job has ``active`` rows."""
     busy = _stretches(_changes_per_job(executions, axis), axis).where("active > 0")

@@ -48,7 +48,7 @@ class Waves:
         )
 
     def job_states(self, jobs: DataFrame, precedence: DataFrame, versions: DataFrame) -> DataFrame:
-        """Add the waves in which a job is ``pending`` and ``ready``, and its ``attempts`` in each."""
+        """Add the waves in which a job is ``pending`` and ``ready``, and its ``attempts``."""
         succeeded, failed = counted_outcomes(self.cutoff)
         attempts = ", ".join(f"count_if(failed AND {_has('waves', wave)})" for wave in self._all)
         progress = (

@@ -10,10 +10,9 @@ from refreshops.sources import DataDir, Tables, TableStore
 def job_config_report(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, zone: str = SCREEN_ZONE
 ) -> DataFrame:
-    """Write ``job_config_report``: all jobs with their precedents, active first, then by deletion."""
-    overview = configuration.job_overview(
-        refresh_jobs_report(spark, data_dir, zone), Tables(spark, data_dir)["refresh_job_precedence"]
-    )
+    """Replace ``job_config_report``: each job with its precedents, the deleted ones last."""
+    precedence = Tables(spark, data_dir)["refresh_job_precedence"]
+    overview = configuration.job_overview(refresh_jobs_report(spark, data_dir, zone), precedence)
     store = TableStore(spark, out_dir)
     return store.replace("job_config_report", overview.orderBy("deleted_on", "job_name"))
 

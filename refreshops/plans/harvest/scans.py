@@ -22,7 +22,7 @@ def scan_usages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def datasource_instances(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Reduce each scanned data source to one type and one connection string that people can read."""
+    """Reduce each scanned data source to a type and a connection string for people to read."""
     return datasources.instances(Tables(spark, data_dir)["scan_results"])
 
 
@@ -60,7 +60,8 @@ def harvest_reload(
 
 def _write_sources(tables: Tables, store: TableStore, catalog: DataFrame) -> DataFrame:
     try:
-        return store.replace("job_sources", datasources.job_sources(tables["scan_results"], catalog))
+        sources = datasources.job_sources(tables["scan_results"], catalog)
+        return store.replace("job_sources", sources)
     except (FileNotFoundError, Py4JJavaError, PySparkException) as error:
         if not _scans_are_unreadable(error):
             raise

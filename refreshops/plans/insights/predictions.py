@@ -55,7 +55,9 @@ def failure_risk(
     """
     tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
     training, later = _split(runs.finished_runs(tables["executions"]), training_end)
-    model = failures.FailureModel.fit(training, tables["refresh_jobs"], tables["refresh_job_sources"])
+    model = failures.FailureModel.fit(
+        training, tables["refresh_jobs"], tables["refresh_job_sources"]
+    )
     store.replace_all(failure_model_jobs=model.jobs, failure_model_overall=model.overall)
     saved = failures.FailureModel(
         store.read("failure_model_jobs"), store.read("failure_model_overall")
@@ -103,8 +105,9 @@ def error_families(
 
 
 def _split(rows: DataFrame, training_end: datetime) -> tuple[DataFrame, DataFrame]:
-    is_earlier = F.col("start_time") < moment(training_end)
-    return rows.where(is_earlier), rows.where(~is_earlier)
+    """The earlier and the later runs. Both are read several times, the log behind them once."""
+    staged, is_earlier = stage(rows), F.col("start_time") < moment(training_end)
+    return staged.where(is_earlier), staged.where(~is_earlier)
 
 
 def _report(store: TableStore, name: str, score: DataFrame) -> None:

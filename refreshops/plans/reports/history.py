@@ -1,4 +1,8 @@
-"""Lists of past runs, and the timeline of the last 24 hours."""
+"""Lists of past runs, and the timeline of the last 24 hours.
+
+The timeline can be narrowed to the runs that began in one ``start_hour`` of the local day, and to
+jobs that read from SharePoint.
+"""
 
 from datetime import datetime
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refreshops.operators import listings, timeline
+from refreshops.operators.joins import skew_join
 from refreshops.operators.readiness import sharepoint_readers
 from refreshops.operators.timeline import Axis
 from refreshops.settings import AS_OF, SCREEN_ZONE, TIMELINE_ZONE
@@ -47,23 +52,50 @@ def failed_executions(
 
 
 def active_refreshes(
-    spark: SparkSession, data_dir: DataDir, as_of: datetime = AS_OF, zone: str = TIMELINE_ZONE
+    spark: SparkSession,
+    data_dir: DataDir,
+    as_of: datetime = AS_OF,
+    zone: str = TIMELINE_ZONE,
+    start_hour: int | None = None,
+    sharepoint_only: bool = False,
 ) -> DataFrame:
     """Tell which jobs were running, and how many times over, in each minute up to ``as_of``."""
-    return timeline.active_per_job(Tables(spark, data_dir)["executions"], Axis(as_of, zone))
+    selected = _selected_runs(Tables(spark, data_dir), zone, start_hour, sharepoint_only)
+    return timeline.active_per_job(selected, Axis(as_of, zone))
 
 
 def active_refreshes_failed(
-    spark: SparkSession, data_dir: DataDir, as_of: datetime = AS_OF, zone: str = TIMELINE_ZONE
+    spark: SparkSession,
+    data_dir: DataDir,
+    as_of: datetime = AS_OF,
+    zone: str = TIMELINE_ZONE,
+    start_hour: int | None = None,
+    sharepoint_only: bool = False,
 ) -> DataFrame:
     """Set the load in each minute up to ``as_of`` against the runs in it that went on to fail."""
-    return timeline.active_in_total(Tables(spark, data_dir)["executions"], Axis(as_of, zone))
+    selected = _selected_runs(Tables(spark, data_dir), zone, start_hour, sharepoint_only)
+    return timeline.active_in_total(selected, Axis(as_of, zone))
 
 
 def active_refreshes_matrix(
-    spark: SparkSession, data_dir: DataDir, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: DataDir,
+    as_of: datetime = AS_OF,
+    zone: str = TIMELINE_ZONE,
+    start_hour: int | None = None,
 ) -> DataFrame:
     """Lay out SharePoint readers by minute, oldest first, to see which of them ran together."""
     tables = Tables(spark, data_dir)
+    selected = timeline.started_in_hour(tables["executions"], zone, start_hour)
+    readers = sharepoint_readers(tables["refresh_job_sources"])
+    return timeline.activity_grid(selected, readers, Axis(as_of, zone))
+
+
+def _selected_runs(
+    tables: Tables, zone: str, start_hour: int | None, sharepoint_only: bool
+) -> DataFrame:
+    selected = timeline.started_in_hour(tables["executions"], zone, start_hour)
+    if not sharepoint_only:
+        return selected
     readers = sharepoint_readers(tables["refresh_job_sources"])
-    return timeline.activity_grid(tables["executions"], readers, Axis(as_of))
+    return skew_join(selected, readers, "job_name", "left_semi")

@@ -23,7 +23,8 @@ def executions_compaction(
     executions, store = Tables(spark, data_dir)["executions"], TableStore(spark, out_dir)
     dated = runs.compact(executions).withColumn("start_date", day_of("start_time"))
     # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
-    arranged = dated.hint("rebalance", "start_date").sortWithinPartitions("start_date", "start_time")
+    gathered = dated.hint("rebalance", "start_date")
+    arranged = gathered.sortWithinPartitions("start_date", "start_time")
     compacted = store.replace("executions", arranged, partition_by=["start_date"])
     before, after = executions.count(), compacted.count()
     report = one_row(spark, rows_before=before, rows_after=after, rows_removed=before - after)

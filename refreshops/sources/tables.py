@@ -2,55 +2,63 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from refreshops.files import Folder
 from refreshops.functions.times import default_cutoff_at
+from refreshops.sources import landed
 from refreshops.sources.schemas import SCHEMAS
 from refreshops.sources.store import TableStore
 
 DataDir = str | Sequence[str]
 
+# A place written ``database:NAME`` is a database of the session's catalog and not a folder.
+DATABASE_PREFIX = "database:"
+FILE_FORMATS = ("parquet", "json")
+
 
 class Tables:
-    """The input tables in one folder, or in several of which the first that has a table wins.
+    """The input tables in one place, or in several of which the first that has a table wins.
 
-    A table is a Parquet file or folder called ``NAME.parquet``, or one that a job has written.
+    In a folder, a table is a file or subfolder ``NAME.parquet`` or ``NAME.json`` (one row per
+    line), raw replies in ``NAME.replies`` (see ``landed``), or a table that a job has written.
     Naming one job's output folder before the original data thus hands its work to the next job.
     """
 
     def __init__(self, spark: SparkSession, data_dir: DataDir):
         self._spark = spark
-        self._roots = list(data_dir) if isinstance(data_dir, list | tuple) else [data_dir]
-        self._stores = [TableStore(spark, root) for root in self._roots]
+        places = data_dir if isinstance(data_dir, list | tuple) else [data_dir]
+        self._places = list(map(str, places))
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.get(name)
         if rows is None:
-            raise FileNotFoundError(f"no table {name} in {self._roots}")
+            raise FileNotFoundError(f"no table {name} in {self._places}")
         return rows
 
     def get(self, name: str) -> DataFrame | None:
-        """The table, or None if no folder has it."""
-        for store in self._stores:
-            if store.folder.exists(f"{name}.parquet"):
-                path = store.folder.path(f"{name}.parquet")
-                return self._spark.read.schema(SCHEMAS[name]).parquet(path)
-            if store.exists(name):
-                return store.read(name, SCHEMAS[name])
+        """The table, or None if no place has it."""
+        for place in self._places:
+            find = self._in_database if place.startswith(DATABASE_PREFIX) else self._in_folder
+            if (rows := find(place.removeprefix(DATABASE_PREFIX), name)) is not None:
+                return rows
         return None
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The files that arrive as or in ``NAME.parquet``, as a stream."""
-        reader = self._spark.readStream.schema(SCHEMAS[name])
-        for store in self._stores:
-            if store.folder.exists(f"{name}.parquet"):
+        """The files that arrive as or in ``NAME.parquet`` or ``NAME.json``, as a stream."""
+        reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        roots = (place for place in self._places if not place.startswith(DATABASE_PREFIX))
+        for root, file_format in product(roots, FILE_FORMATS):
+            folder = Folder(self._spark, root)
+            if folder.exists(f"{name}.{file_format}"):
                 # A file stream refuses the plain path of a single file, but takes it as a glob.
-                pattern = store.folder.path(f"{{{name}.parquet}}")
-                return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-        raise FileNotFoundError(f"no feed {name}.parquet in {self._roots}")
+                pattern = folder.path(f"{{{name}.{file_format}}}")
+                return reader.load(pattern, file_format, SCHEMAS[name], mode="FAILFAST")
+        raise FileNotFoundError(f"no feed {name} in {self._places}")
 
     def stored_cutoff(self) -> datetime | None:
         """The override in ``refresh_cutoff``, if the table exists and holds one."""
@@ -61,6 +69,21 @@ class Tables:
         """When the current cycle began: the given override, the stored one, or the default."""
         return override or self.stored_cutoff() or default_cutoff_at(as_of)
 
+    def _in_folder(self, root: str, name: str) -> DataFrame | None:
+        store = TableStore(self._spark, root)
+        for file_format in FILE_FORMATS:
+            if store.folder.exists(f"{name}.{file_format}"):
+                path = store.folder.path(f"{name}.{file_format}")
+                return self._spark.read.load(path, file_format, SCHEMAS[name], mode="FAILFAST")
+        if name in landed.READERS and store.folder.exists(f"{name}.replies"):
+            return landed.READERS[name](self._spark, store.folder.path(f"{name}.replies"))
+        return store.read(name, SCHEMAS[name]) if store.exists(name) else None
+
+    def _in_database(self, database: str, name: str) -> DataFrame | None:
+        if not self._spark.catalog.tableExists(f"{database}.{name}"):
+            return None
+        return self._spark.table(f"{database}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Spark knows to be empty, so that it can drop joins with it."""

@@ -28,7 +28,7 @@ def stream_register_runs(
     stream = StreamRun(spark, data_dir, out_dir, every)
     replies = polls.history_replies(stream.feed("run_polls"))
     reported = polls.latest_runs(replies).where("has_run AND start_time IS NOT NULL")
-    stream.keep("executions", calls.observed_runs(polls.as_registrations(reported)), list(RUN))
+    stream.keep("executions", calls.observed_runs(polls.as_registrations(reported)), RUN)
     stream.keep("unreadable_polls", polls.unreadable(replies), ["poll_id"])
     run_log = stream.run().read("executions")
     return run_log.select(*RUN, "execution_id", "end_time", "result", "error_message", "created_at")

@@ -1,11 +1,12 @@
 """Running streaming queries that keep tables of a store up to date."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from refreshops.session import on_one_machine
 from refreshops.sources import DataDir, Tables, TableStore
 from refreshops.sources.tables import no_rows
 
@@ -16,8 +17,13 @@ STATE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the rows costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Gets the rows of a streaming result that a batch has changed, and reads them once.
+Handler = Callable[[DataFrame], object]
+
 
 class StreamRun:
     """One run of a streaming job: its feeds, its queries and the store that they write to.
@@ -41,18 +47,18 @@ class StreamRun:
         self.tables, self.store = Tables(spark, data_dir), TableStore(spark, out_dir)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._files_per_batch = files_per_batch
-        self._upkeep: dict[str, tuple[DataFrame, Callable[[DataFrame], object]]] = {}
+        self._upkeep: dict[str, tuple[DataFrame, Handler]] = {}
 
     def feed(self, name: str) -> DataFrame:
         """An input table's arriving files as a stream."""
         return self.tables.stream(name, self._files_per_batch)
 
-    def keep(self, table: str, rows: DataFrame, key: list[str]) -> None:
+    def keep(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Have ``table`` mirror a streaming result, by upserting the rows that a batch changes."""
         self.on_changes(table, rows, lambda changes: self.store.upsert(table, changes, key))
 
-    def on_changes(self, table: str, rows: DataFrame, handle: Callable[[DataFrame], object]) -> None:
-        """Have ``handle`` keep ``table`` from the changed rows of each batch; it reads them once."""
+    def on_changes(self, table: str, rows: DataFrame, handle: Handler) -> None:
+        """Have ``handle`` keep ``table`` from the changed rows of each batch."""
         self._upkeep[table] = rows, handle
 
     def run(self) -> TableStore:
@@ -61,8 +67,9 @@ class StreamRun:
         try:
             for table, (rows, handle) in self._upkeep.items():
                 queries.append(self._start(table, rows, handle))
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            # Waiting on each in turn lets the failure of any of them surface.
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
@@ -71,9 +78,7 @@ class StreamRun:
                 handle(no_rows(self.store.spark, rows.schema))
         return self.store
 
-    def _start(
-        self, table: str, rows: DataFrame, handle: Callable[[DataFrame], object]
-    ) -> StreamingQuery:
+    def _start(self, table: str, rows: DataFrame, handle: Handler) -> StreamingQuery:
         writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", self.store.folder.path("_streams", table))
@@ -87,9 +92,13 @@ class StreamRun:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are only lent for that."""
-    unset = [key for key in STATE_CONF if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_CONF)
+    if on_one_machine(spark):
+        # State partitions are never merged, and more of them than cores would only add files.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_CONF[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -47,7 +47,8 @@ DETAILS = [
     '{"extensionDataSourceKind":"SharePointish"}',
     '{"extensionDataSourcePath":"somewhere"}',
 ]
-PADDING = ["", "", "", " ", "\t", "\n", " ", "　", "\u0085 "]
+PADDING = ["", "", "", " ", "\t", "\n", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\x85\N{EM SPACE}"]
+SOURCE_TYPES = ["SharePointList", "sharepoint", " SharePoint", "Sql", None]
 
 # Cutoffs, the ends of the timeline, alert limits and clock changes, and steps around them.
 PAST = ["08 02:30", "22 23:00", "28 12:00", "28 22:00", "29 01:00", "29 12:01", "29 21:00"]
@@ -144,7 +145,7 @@ class AwkwardTables:
     def source(self):
         return {
             "job_name": self.maybe(self.name()),
-            "datasource_type": self.pick("SharePointList", "sharepoint", " SharePoint", "Sql", None),
+            "datasource_type": self.pick(*SOURCE_TYPES),
             "datasource_connection": self.pick("site", "site", "Site", "", None),
         }
 
@@ -157,7 +158,9 @@ class AwkwardTables:
             "job_name": self.name(),
             "phase": self.pick(phase, phase, f"'{phase}'", f"'{phase}", f"''{phase}''", "'"),
             "http_status": self.pick("202", "429", "503", "'404'", "null", "'null'", "", None),
-            "api_response_json": self.body({"error": self.maybe({"code": self.pick("A", "", None)})}),
+            "api_response_json": self.body(
+                {"error": self.maybe({"code": self.pick("A", "", None)})}
+            ),
         }
 
     def page(self, number):
@@ -228,7 +231,8 @@ class AwkwardTables:
         def written_time():
             text = self.time([*COMING, at("29 22:00")]).isoformat()
             readable = text + self.pick("", "9" if "." in text else ".5") + self.pick("", "Z")
-            odd = self.pick(None, "soon", text[:10], text + "\n", "2026-02-30T00:00:00", text + "+01")
+            no_such_day = "2026-02-30T00:00:00"
+            odd = self.pick(None, "soon", text[:10], text + "\n", no_such_day, text + "+01")
             return self.maybe(readable) or odd
 
         def run():
@@ -282,8 +286,9 @@ class AwkwardTables:
         precedents = self.some(lambda: typed(self.pick(*NAMES)) or "", 4)
         bad_number = self.pick("2147483648", "1e1", "2.5", "٣", "- 1", "1_0", "3L")
         fields = ("workspace_id", "workspace_name", "object_type", "object_id", "object_name")
+        fields += ("modified_by", "active_marker")
         return {
-            **{name: typed(f"{name} {number}") for name in (*fields, "modified_by", "active_marker")},
+            **{name: typed(f"{name} {number}") for name in fields},
             "request_id": number,
             "requested_at": self.time(COMING),
             "action": self.pick("save", "delete", "restore", "trigger", "preview", "save "),

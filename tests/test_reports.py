@@ -49,6 +49,19 @@ def test_a_run_is_active_from_its_start_until_before_its_end(spark, tmp_path):
     ]
 
 
+def test_the_timeline_narrows_to_a_local_hour_and_to_sharepoint_readers(spark, tmp_path):
+    starts = [("reader", "30 01:10"), ("reader", "30 02:10"), ("other", "30 01:10")]
+    data_dir = write_tables(
+        tmp_path,
+        executions=[{"job_name": name, "start_time": at(start)} for name, start in starts],
+        refresh_job_sources=[{"job_name": "reader", "datasource_type": "SharePointList"}],
+    )
+    at_ten = {"start_hour": 10}
+    for selection, expected in [({}, 3), (at_ten, 2), (at_ten | {"sharepoint_only": True}, 1)]:
+        totals = history.active_refreshes_failed(spark, data_dir, **selection)
+        assert rows_of(totals)[-1] == (at("30 21:00"), expected, None)
+
+
 def test_compaction_divides_by_day_reports_and_is_final(spark, awkward, awkward_dir, out_dir):
     compacted = executions_compaction(spark, awkward_dir, out_dir)
     days = {Path(file).parent.name for file in compacted.inputFiles()}
