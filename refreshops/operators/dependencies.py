@@ -20,6 +20,7 @@ from refreshops.operators.graph import (
     without_cycles,
 )
 from refreshops.operators.joins import skew_join
+from refreshops.operators.reach import Reach
 from refreshops.session import stage
 
 # What the tree view puts between the names of a path, and before a name once per level.
@@ -121,19 +122,18 @@ def independent_groups(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFr
 def held_up_by(failed: DataFrame, pending: DataFrame, precedence: DataFrame) -> DataFrame:
     """For each pending job named in ``failed``: how many pending jobs wait behind it, how deep."""
     graph = job_graph(pending.select("job_name"), precedence)
-    origins = graph.nodes.join(failed, "job_name", "left_semi")
-    starts = origins.selectExpr("node", "node AS origin", "0 AS distance")
+    origins = stage(graph.nodes.join(failed, "job_name", "left_semi").toDF("job_name", "origin"))
+    reach = Reach.explore(graph, origins.selectExpr("origin AS node", "origin", "0 AS distance"))
     impact = (
-        shortest_distances(graph, starts, per=["origin"])
+        reach.counts_by_distance(origins)
         .groupBy("origin")
         .agg(
-            F.expr("count(*) - 1 AS held_up"),
-            F.expr("count_if(distance = 1) AS held_directly"),
+            F.expr("sum(nodes) - 1 AS held_up"),
+            F.expr("sum(if(distance = 1, nodes, 0)) AS held_directly"),
             F.expr("max(distance) AS depth"),
         )
     )
-    named = _named(impact, graph, origin="job_name")
-    return named.select("job_name", "held_up", "held_directly", "depth")
+    return origins.join(impact, "origin").drop("origin")
 
 
 def earliest_waves(
@@ -180,13 +180,12 @@ def implied_dependencies(precedence: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         forks = edges.groupBy(end).count().where("count > 1")
         suspects = skew_join(suspects, forks, end, "left_semi")
-    first_steps = skew_join(edges, suspects.select("src").distinct(), "src", "left_semi")
-    second_steps = skew_join(first_steps.selectExpr("src AS origin", "dst AS src"), edges, "src")
-    starts = second_steps.selectExpr("dst AS node", "origin", "2 AS distance").distinct()
-    detours = shortest_distances(upward, stage(starts), per=["origin"])
-    implied = edges.join(detours.toDF("dst", "src", "detour_length"), ["src", "dst"])
-    named = _named(implied, upward, src="job_name", dst="precedent_job_name")
-    return named.select("job_name", "precedent_job_name", "detour_length")
+    suspects = stage(suspects.selectExpr("src AS origin", "dst AS node"))
+    first_steps = edges.selectExpr("dst AS node", "src AS origin", "1 AS distance")
+    starts = skew_join(first_steps, suspects.select("origin").distinct(), "origin", "left_semi")
+    implied = Reach.explore(upward, starts).distances_of(suspects)
+    named = _named(implied, upward, origin="job_name", node="precedent_job_name")
+    return named.selectExpr("job_name", "precedent_job_name", "distance AS detour_length")
 
 
 def inherited_priorities(jobs: DataFrame, precedence: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ def skew_join(
     rows. In an inner join either side may be the hot one.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys).alias("_key_hash")
+    # Equal values hash alike only if they also have the same type.
+    types = dict(rows.dtypes)
+    key_hash = F.hash(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_key_hash")
     joined = rows.select("*", key_hash).join(other.select("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")
 

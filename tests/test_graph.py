@@ -1,12 +1,12 @@
 """Graph algorithms against brute force, and on graphs deeper than one pass reaches."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
 import pytest
 
-from refreshops.operators import dependencies
+from refreshops.operators import dependencies, reach
 from refreshops.operators.graph import (
     Graph,
     connected_components,
@@ -58,6 +58,18 @@ def test_shortest_distances_per_origin(graph):
     assert rows_of(shortest_distances(graph, starts, per=["origin"])) == sorted(expected)
 
 
+@pytest.mark.parametrize("min_hub_edges", [3, 1000], ids=["hubs", "no hubs"])
+def test_hubs_change_no_distance(graph, monkeypatch, min_hub_edges):
+    monkeypatch.setattr(reach, "MIN_HUB_EDGES", min_hub_edges)
+    starts = graph.nodes.selectExpr("node", "node AS origin", "0 AS distance")
+    found = reach.Reach.explore(graph, starts)
+    counts = Counter((a, steps) for a in NODES for steps in distances_from(a).values())
+    assert rows_of(found.counts_by_distance(starts)) == sorted((*k, n) for k, n in counts.items())
+    pairs = starts.selectExpr("origin", f"explode(sequence(0, {NODES[-1]})) AS node")
+    expected = [(a, b, steps) for a in NODES for b, steps in distances_from(a).items() if steps]
+    assert rows_of(found.distances_of(pairs.where("node != origin"))) == sorted(expected)
+
+
 def test_least_upstream(graph):
     expected = [(b, min(a for a in NODES if b in distances_from(a))) for b in NODES]
     assert rows_of(least_upstream(graph)) == expected
@@ -88,21 +100,33 @@ def test_cyclic_components(graph):
     assert partition_of(cyclic_components(graph)) == expected
 
 
-def chain(spark, names):
+def configuration(spark, names, steps):
     jobs = [{"job_name": name, "object_name": name} for name in names]
-    steps = [{"precedent_job_name": a, "job_name": b} for a, b in pairwise(names)]
-    return frame(spark, "refresh_jobs", jobs), frame(spark, "refresh_job_precedence", steps)
+    waits = [{"precedent_job_name": a, "job_name": b} for a, b in steps]
+    return frame(spark, "refresh_jobs", jobs), frame(spark, "refresh_job_precedence", waits)
 
 
 def test_the_tree_has_no_depth_limit_and_visits_whole_names(spark):
     # Each name is contained in the one before it.
     names = ["%" + "x" * length for length in range(110, -1, -1)]
-    paths = dependencies.tree_paths(*chain(spark, names))
+    paths = dependencies.tree_paths(*configuration(spark, names, pairwise(names)))
     expected = [(n, "  · " * n + name, " > ".join(names[: n + 1])) for n, name in enumerate(names)]
     assert rows_of(paths, "level", "indented_name", "full_path") == expected
 
 
 def test_a_long_chain_contracts_into_one_group(spark):
     names = [f"job {number:04}" for number in range(3000)]
-    groups = dependencies.independent_groups(*chain(spark, names))
+    groups = dependencies.independent_groups(*configuration(spark, names, pairwise(names)))
     assert rows_of(groups) == [(name, names[0], len(names)) for name in names]
+
+
+def test_a_barrier_job_does_not_pair_all_before_it_with_all_after_it(spark):
+    size = 20_000
+    before, after = ([f"{side} {n:05}" for n in range(size)] for side in ("before", "after"))
+    steps = [*((name, "barrier") for name in before), *(("barrier", name) for name in after)]
+    steps += [(before[0], after[0])]
+    jobs, precedence = configuration(spark, [*before, "barrier", *after], steps)
+
+    impact = dependencies.held_up_by(jobs.where("job_name LIKE 'before%'"), jobs, precedence)
+    assert rows_of(impact) == [(name, size + 1, 1 + (name == before[0]), 2) for name in before]
+    assert rows_of(dependencies.implied_dependencies(precedence)) == [(after[0], before[0], 2)]

@@ -11,7 +11,7 @@ from refreshops.plans.cycle.status import daily_backlog
 from refreshops.plans.harvest.scans import scan_usages
 from refreshops.plans.reports.alerts import precedence_violations, trigger_latency
 from refreshops.plans.reports.history import active_refreshes
-from tests.support import at, configured, frame
+from tests.support import at, configured, frame, rows_of
 
 
 @pytest.fixture
@@ -59,6 +59,14 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(skewed_log, tiny_
     assert largest_task_share(skew_join(skewed_log, counts, "job_name")) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_skew_join_matches_like_a_plain_one_even_across_types(spark, how):
+    narrow = spark.createDataFrame([(1,), (1,), (2,), (None,)], "key int")
+    wide = spark.createDataFrame([(1, "a"), (2**40, "b"), (None, "c")], "key bigint, value string")
+    for rows, other in [(narrow, wide), (wide, narrow)]:
+        assert rows_of(skew_join(rows, other, "key", how)) == rows_of(rows.join(other, "key", how))
+
+
 def test_publishing_the_log_splits_a_hot_job(spark, skewed_log, tiny_partitions):
     jobs = frame(spark, "jobs", [{"job_name": "hot"}])
     reader = {"job_name": "hot", "datasource_type": "SharePointList"}
