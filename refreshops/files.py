@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,23 +21,30 @@ class Folder:
 
     def exists(self, *names: str) -> bool:
         """Whether a file or subfolder exists."""
-        return self._files.exists(self._hadoop_path(self.path(*names)))
+        return self._files.exists(self._located(*names))
 
     def children(self, *names: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(*names):
             return []
-        listing = self._files.listStatus(self._hadoop_path(self.path(*names)))
+        listing = self._files.listStatus(self._located(*names))
         return sorted(status.getPath().getName() for status in listing)
 
+    def size(self, *names: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._located(*names)).getLength()
+
     def touch(self, *names: str) -> None:
         """Create an empty file that must not exist yet."""
-        self._files.create(self._hadoop_path(self.path(*names)), False).close()
+        self._files.create(self._located(*names), False).close()
 
     def new_scratch(self) -> str:
-        """A path to write to, in a new subfolder that is removed when the application ends."""
+        """A name to write to, inside a new subfolder that goes when the application ends."""
         name = f"scratch-{uuid4().hex}"
-        subfolder = self._hadoop_path(self.path(name))
+        subfolder = self._located(name)
         self._files.mkdirs(subfolder)
         self._files.deleteOnExit(subfolder)
-        return self.path(name, "rows")
+        return f"{name}/rows"
+
+    def _located(self, *names: str) -> JavaObject:
+        return self._hadoop_path(self.path(*names))

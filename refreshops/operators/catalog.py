@@ -114,7 +114,7 @@ def flag_configured(catalog: DataFrame, refresh_jobs: DataFrame) -> DataFrame:
     """
     is_helper = F.coalesce(F.col("display_name").rlike("(?i)staging"), F.lit(False))
     offered = catalog.where(F.col("type").isin(*REFRESHABLE_TYPES) & ~is_helper).distinct()
-    flagged = flag_matches(offered, refresh_jobs, "job_name", "configured")
+    flagged = flag_matches(offered, refresh_jobs, ["job_name"], "configured")
     return flagged.select(*catalog.columns, "configured")
 
 

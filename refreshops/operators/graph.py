@@ -58,19 +58,21 @@ class Graph:
 
         In a step every row of ``state`` arrives at its own ``node``, marked ``stays``, and each
         active one also at the far ends of that node's edges. Staying by way of an edge from each
-        node to itself lets a step read the state only once, so that plans grow linearly. The join
-        key is not the one that ``absorb`` groups by, so Spark is free to split a hub's edges.
+        node to itself lets a step read the state only once, so that plans grow linearly.
         """
         links, link_count = self._links
-        is_small = link_count <= self.broadcast_limit
-        if is_small:
-            links = F.broadcast(links)
+        moves = "explode(if(active, array(true, false), array(true))) AS stays"
+        on = ["node", "stays"]
+        if link_count > self.broadcast_limit:
+            for _ in range(STEPS_IF_SHUFFLED):
+                state = absorb(skew_join(links, state.selectExpr("*", moves), on))
+        else:
             if link_count > ROWS_PER_TASK:
                 # A few rows can fan out over all edges, and must not all start in the same task.
                 state = state.repartition(state.sparkSession.sparkContext.defaultParallelism)
-        moves = "explode(if(active, array(true, false), array(true))) AS stays"
-        for _ in range(STEPS_IF_BROADCAST if is_small else STEPS_IF_SHUFFLED):
-            state = absorb(state.selectExpr("*", moves).join(links, ["node", "stays"]))
+            links = F.broadcast(links)
+            for _ in range(STEPS_IF_BROADCAST):
+                state = absorb(state.selectExpr("*", moves).join(links, on))
         return stage_and_count(state, "active")
 
     def settle(self, state: DataFrame, absorb: Absorb) -> DataFrame:

@@ -2,30 +2,77 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refreshops.session import stage_and_count
+
+# Salting gives a key one lane for this many of its rows, and only the busiest keys get lanes.
+ROWS_PER_LANE = 20_000
+MAX_HOT_KEYS = 10_000
+# Hot keys are spotted in a sample. It decides where rows are joined, never which ones.
+_SAMPLED_SHARE = 0.01
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, with ``other``.
+    """An inner, left, semi or anti join in which no hot key of ``rows`` stays in one task.
 
     Spark broadcasts a side whose measured size allows it. Beyond that size, adaptive execution
-    splits a hot key over many tasks, but only if both sides are shuffled for this join alone. An
-    aggregation or another join on the same key next to it would share the shuffle and leave the
-    hot key in one task. Joining on the key's hash as well rules that out and matches the same
-    rows. In an inner join either side may be the hot one.
+    splits a hot key, but only if both sides are shuffled for this join alone; an aggregation or
+    another join on the same key would share the shuffle. Joining on the key's hash as well rules
+    that out. In a session where Spark cannot see hot keys, they are salted instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Equal values hash alike only if they also have the same type.
     types = dict(rows.dtypes)
-    key_hash = F.hash(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(other.select("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    key_hash = F.hash(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_spread")
+    rows, other = rows.select("*", key_hash), other.select("*", key_hash)
+    if not _spark_splits_hot_keys(rows.sparkSession):
+        rows, other = _salted(rows, other)
+    return rows.join(other, [*keys, "_spread"], how).drop("_spread")
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, on: str, flag: str) -> DataFrame:
+def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether ``other`` has a row with the same key."""
-    keys = other.select(on, F.lit(True).alias(flag)).distinct()
+    keys = other.select(*on, F.lit(True).alias(flag)).distinct()
     return skew_join(rows, keys, on, "left").fillna({flag: False})
+
+
+def _spark_splits_hot_keys(spark: SparkSession) -> bool:
+    """With very many partitions Spark records only their average size, unless told otherwise."""
+    setting = spark.conf.get
+    is_adaptive = all(
+        setting(f"spark.sql.adaptive.{switch}").lower() == "true"
+        for switch in ("enabled", "skewJoin.enabled")
+    )
+    exact_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    notes_outliers = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return is_adaptive and (_partitions(spark) <= exact_up_to or notes_outliers)
+
+
+def _partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted(rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows out over lanes, and repeat its partners in ``other`` for each."""
+    needed = F.floor(F.count("*") / _SAMPLED_SHARE / ROWS_PER_LANE)
+    lanes = F.least(needed, F.lit(4 * _partitions(rows.sparkSession))).alias("_lanes")
+    busy = rows.sample(_SAMPLED_SHARE, seed=1).groupBy("_spread").agg(lanes).where("_lanes > 1")
+    hot, hot_count = stage_and_count(busy.orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS))
+    if not hot_count:
+        return rows, other
+
+    def in_lanes(side: DataFrame, lane: str) -> DataFrame:
+        counted = side.join(F.broadcast(hot), "_spread", "left").fillna({"_lanes": 1})
+        dealt = counted.withColumn("_lane", F.expr(lane))
+        return dealt.withColumn("_spread", F.expr("_spread + _lane")).drop("_lanes", "_lane")
+
+    # A row's partition tells exact copies apart and, unlike a random number, survives a retry.
+    return (
+        in_lanes(rows, "pmod(spark_partition_id(), _lanes)"),
+        in_lanes(other, "explode(sequence(0L, _lanes - 1))"),
+    )

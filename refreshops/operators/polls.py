@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refreshops.functions.documents import once, parse_object
 from refreshops.functions.statuses import REFRESH_JOB_TYPE, result_of, run_type_of
 from refreshops.functions.times import HOUR, default_cutoff, service_time
-from refreshops.operators.joins import skew_join
+from refreshops.operators.joins import flag_matches, skew_join
 from refreshops.operators.runs import RUN
 
 # How long after an unsuccessful run of this cycle has ended its item is tried again.
@@ -121,8 +121,7 @@ def on_demand_runs(polls: DataFrame) -> DataFrame:
 def flag_known(runs: DataFrame, executions: DataFrame) -> DataFrame:
     """Add ``known_run``: whether the run log already has a row of this job and start."""
     matched = skew_join(executions, runs.select(*RUN).distinct(), RUN, "left_semi")
-    logged = matched.selectExpr(*RUN, "true AS known_run").distinct()
-    return skew_join(runs, logged, RUN, "left").fillna({"known_run": False})
+    return flag_matches(runs, matched, RUN, "known_run")
 
 
 def as_registrations(runs: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def _hubs(graph: Graph) -> DataFrame:
 
 
 def _onward(graph: Graph, starts: DataFrame, search: str) -> DataFrame:
-    stepped = skew_join(starts.withColumnRenamed("node", "src"), graph.edges, "src")
+    stepped = skew_join(graph.edges, starts.withColumnRenamed("node", "src"), "src")
     nearest = stepped.groupBy(F.col("dst").alias("node"), search).agg(
         F.expr("min(distance) + 1 AS distance")
     )

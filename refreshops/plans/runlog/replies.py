@@ -56,7 +56,7 @@ def on_demand_results(
 ) -> DataFrame:
     """Merge the outcomes of refresh-now runs into working copies of ``executions`` and ``jobs``."""
     tables = Tables(spark, data_dir)
-    polled = stage(polls.on_demand_runs(tables["run_polls"]).distinct())
+    polled = stage(polls.on_demand_runs(tables["run_polls"].distinct()))
     _register(tables, TableStore(spark, out_dir), polled)
     runs = polls.flag_known(polled.where("readable"), tables["executions"])
     return runs.select(
@@ -77,7 +77,7 @@ def run_history_load(
 
 
 def _decided_polls(tables: Tables, cutoff: datetime | None) -> DataFrame:
-    latest = polls.latest_runs(polls.history_replies(tables["run_polls"])).distinct()
+    latest = polls.latest_runs(polls.history_replies(tables["run_polls"].distinct()))
     override = cutoff or tables.stored_cutoff()
     return polls.decide(latest, moment(override) if override else None)
 

@@ -13,15 +13,17 @@ from refreshops.files import Folder
 
 T = TypeVar("T")
 
-# Below this many rows, starting another task or a shuffle costs more than it saves.
+# Below this many rows and bytes, starting another task or a shuffle costs more than it saves.
 ROWS_PER_TASK = 100_000
+BYTES_PER_TASK = 1 << 20
 
 SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot key sooner than Spark would by itself.
+    # See a hot key among any number of partitions, and split it sooner than by default.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -79,12 +81,14 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """``stage`` the rows and, in the same pass, count those that meet an SQL condition."""
     spark = rows.sparkSession
-    scratch, tally = Folder(spark, shared_folder(spark)).new_scratch(), Observation()
+    folder = Folder(spark, shared_folder(spark))
+    scratch, tally = folder.new_scratch(), Observation()
     counts = F.expr("count(*) AS size"), F.expr(f"count_if({condition}) AS matches")
-    rows.observe(tally, *counts).write.parquet(scratch)
+    rows.observe(tally, *counts).write.parquet(folder.path(scratch))
     counted = tally.get
-    written = spark.read.schema(rows.schema).parquet(scratch)
-    return written.coalesce(1 + counted["size"] // ROWS_PER_TASK), counted["matches"]
+    tasks = 1 + max(counted["size"] // ROWS_PER_TASK, folder.size(scratch) // BYTES_PER_TASK)
+    written = spark.read.schema(rows.schema).parquet(folder.path(scratch))
+    return written.coalesce(tasks), counted["matches"]
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refreshops.functions.times import SECOND, moment
-from refreshops.operators import calls, listings
+from refreshops.operators import calls, joins, listings
 from refreshops.operators.joins import skew_join
 from refreshops.plans.cycle.dispatch import ready_jobs
 from refreshops.plans.cycle.status import daily_backlog
@@ -24,14 +24,17 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def tiny_partitions(spark, as_if_large):
-    """Scale down the size from which Spark takes a partition to be skewed."""
-    sizes = {
+@pytest.fixture(params=["true", "false"], ids=["split by Spark", "salted"])
+def tiny_partitions(spark, as_if_large, monkeypatch, request):
+    """Scale down the size from which a key counts as hot."""
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 1000)
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.enabled": request.param,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     }
-    with configured(spark, sizes):
+    with configured(spark, settings):
         yield
 
 
@@ -67,6 +70,14 @@ def test_a_skew_join_matches_like_a_plain_one_even_across_types(spark, how):
         assert rows_of(skew_join(rows, other, "key", how)) == rows_of(rows.join(other, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_splitting_a_key_loses_and_repeats_no_row(spark, tiny_partitions, how):
+    key = "CASE pmod(id, 4) WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id END AS key"
+    rows = spark.range(20_000, numPartitions=5).selectExpr(key, "id")
+    other = spark.createDataFrame([(-1, "a"), (-1, "b"), (2, "c")], "key bigint, value string")
+    assert rows_of(skew_join(rows, other, "key", how)) == rows_of(rows.join(other, "key", how))
+
+
 def test_publishing_the_log_splits_a_hot_job(spark, skewed_log, tiny_partitions):
     jobs = frame(spark, "jobs", [{"job_name": "hot"}])
     reader = {"job_name": "hot", "datasource_type": "SharePointList"}
