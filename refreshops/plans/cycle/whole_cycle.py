@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,10 @@ from refreshops.functions.times import as_utc, moment
 from refreshops.operators import calls, readiness
 from refreshops.operators.runs import RUN
 from refreshops.operators.waves import Waves
-from refreshops.session import side_by_side, stage
+from refreshops.session import stage
 from refreshops.settings import NEXT_CYCLE, THROTTLE_LIMIT
 from refreshops.sources import DataDir, Tables, TableStore
+from refreshops.sources.store import superseding
 from refreshops.sources.tables import empty_table, one_row
 
 log = logging.getLogger(__name__)
@@ -66,23 +66,23 @@ def _first_unfinished(cycle: TableStore, waves: Waves) -> int | None:
 def _run_waves(
     tables: Tables, cycle: TableStore, waves: Waves, first_wave: int, throttle_limit: int
 ) -> None:
-    spark = cycle.spark
     versions = stage(waves.run_versions(calls.usable_calls(tables["log_calls"], ["register"])))
     jobs = tables["refresh_jobs"].select("job_name", "priority")
     states = waves.job_states(jobs, tables["refresh_job_precedence"], versions)
     states = stage(readiness.flag_throttled(states, tables["refresh_job_sources"]))
+    pending_counts = waves.pending_counts(states)
 
-    for wave, pending in list(enumerate(waves.pending_counts(states)))[first_wave:]:
+    for wave in range(first_wave, waves.last_wave + 1):
+        pending = pending_counts[wave]
         figures = {"wave": F.lit(wave), "pending": F.lit(pending).cast("bigint")}
-        new_runs = versions.where(f"wave = {wave}").drop("wave", "waves")
+        new_runs = versions.where(F.col("wave") == wave).drop("wave", "waves")
         released = readiness.apply_throttle(waves.ready_in(states, wave), throttle_limit)
-        dispatch = released.withColumns(figures).select(*_DISPATCH_COLUMNS)
-        side_by_side(
-            spark,
-            partial(cycle.upsert, "executions", new_runs, RUN),
-            partial(cycle.append, "dispatch", dispatch, f"wave{wave}"),
+        cycle.append_all(
+            f"wave{wave}",
+            executions=superseding(new_runs, RUN, wave),
+            dispatch=released.withColumns(figures).select(*_DISPATCH_COLUMNS),
+            waves=one_row(cycle.spark, **figures),
         )
-        cycle.append("waves", one_row(spark, **figures), f"wave{wave}")
         log.info("wave %d: %d jobs pending", wave, pending)
         if not pending:
             break

@@ -1,11 +1,8 @@
 """The load of staged sales."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from refreshops.operators import sales
-from refreshops.session import side_by_side
 from refreshops.sources import DataDir, Tables, TableStore
 from refreshops.sources.flow_log import logged_run
 
@@ -17,15 +14,15 @@ def sales_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None = Non
     reports its start and its end in ``log_calls``. Returns the warehouse table.
     """
     store = TableStore(spark, out_dir)
-    with logged_run(store, "sales_load"):
+    with logged_run(store, "sales_load") as execution_id:
         staged = sales.identify(Tables(spark, data_dir)["sales_staging"])
-        side_by_side(
-            spark,
-            partial(_append_new_files, store, "sales", sales.convert(staged)),
-            partial(_append_new_files, store, "rejected_sales", sales.oversized(staged)),
+        store.append_all(
+            execution_id,
+            sales=_from_new_files(store, "sales", sales.convert(staged)),
+            rejected_sales=_from_new_files(store, "rejected_sales", sales.oversized(staged)),
         )
     return store.read("sales").select("sale_id", "sale_date", "amount", "created_at")
 
 
-def _append_new_files(store: TableStore, name: str, rows: DataFrame) -> None:
-    store.append(name, sales.not_yet_in(store.read(name), rows) if store.exists(name) else rows)
+def _from_new_files(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    return sales.not_yet_in(store.read(name), rows) if store.exists(name) else rows

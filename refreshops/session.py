@@ -93,6 +93,6 @@ def stage_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

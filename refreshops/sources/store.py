@@ -11,7 +11,7 @@ A table is its newest whole folder plus the batches after it. It has one writer
 Older folders are never touched, so readers are not disturbed and storage rules can expire them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -22,13 +22,14 @@ from pyspark.sql.types import StructType
 from refreshops.files import Folder
 from refreshops.session import shared_folder, side_by_side
 
-_MARKER = "_COMMITTED"
-_WHOLE = "whole"
-# In upserted tables this column orders the changes; its metadata names the key.
-_CHANGE = "_change"
 # An upserted table is written anew as a whole when it has this many folders.
 MAX_PARTS = 16
 
+_MARKER = "_COMMITTED"
+_WHOLE, _ADDED = "whole", "added"
+# In a table whose batches supersede each other this column orders them; its metadata names the key.
+_VERSION = "_version"
+
 
 class TableStore:
     """The tables under ``root``, or under a new folder in the cluster's shared folder."""
@@ -44,11 +45,7 @@ class TableStore:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The table as it stands now, with the columns of ``schema`` if one is given."""
-        parts = self._parts(name)
-        if not parts:
-            raise FileNotFoundError(f"no table {name} in {self.folder.path()}")
-        rows = self._load(name, parts)
-        current = (_newest_per_key(rows) if len(parts) > 1 else rows).drop(_CHANGE)
+        current = self._merged(name).drop(_VERSION)
         return current.to(StructType.fromDDL(schema)) if schema else current
 
     def replace(
@@ -74,10 +71,33 @@ class TableStore:
         return written
 
     def replace_all(self, **tables: DataFrame) -> None:
-        """Replace several tables, written side by side. None changes unless all were written."""
-        writes = (partial(self._write, name, rows, _WHOLE) for name, rows in tables.items())
-        for name, part in zip(tables, side_by_side(self.spark, *writes)):
-            self.folder.touch(name, part, _MARKER)
+        """Replace several tables. They are written side by side, then committed in order."""
+        self._write_together(tables, _WHOLE)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, and return them as stored."""
+        part = self._write(name, rows, _ADDED)
+        self.folder.touch(name, part, _MARKER)
+        return self._load(name, [part]).drop(_VERSION)
+
+    def append_all(self, batch: str, **tables: DataFrame) -> None:
+        """Add a named batch to those of the tables that lack it, in the way of ``replace_all``."""
+        due = {
+            name: rows
+            for name, rows in tables.items()
+            if batch not in map(_label, self._parts(name))
+        }
+        self._write_together(due, batch)
+
+    def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Let ``changes`` take the place of all rows with their keys, and return them as stored.
+
+        Only the changes are written; readers merge them until there are ``MAX_PARTS`` folders.
+        """
+        stored = self.append(name, superseding(changes, key, self._next_number(name)))
+        if len(self._parts(name)) >= MAX_PARTS:
+            self.replace(name, self._merged(name))
+        return stored
 
     def replace_files(self, name: str, save: Callable[[str], None]) -> None:
         """Like ``replace`` for something that saves itself to a path, such as a Spark ML model."""
@@ -89,29 +109,6 @@ class TableStore:
         """The path at which ``replace_files`` last saved ``name``."""
         return self.folder.path(name, self._parts(name)[0])
 
-    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table and return them as stored.
-
-        A named ``batch`` is added only once, however often it is offered.
-        """
-        part = next((part for part in self._parts(name) if _label(part) == batch), None)
-        if part is None:
-            part = self._write(name, rows, batch or "added")
-            self.folder.touch(name, part, _MARKER)
-        return self._load(name, [part])
-
-    def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let ``changes`` take the place of all rows with their keys, and return them as stored.
-
-        Only the changes are written; readers merge them until there are ``MAX_PARTS`` folders.
-        """
-        number = F.lit(self._next_number(name)).alias(_CHANGE, metadata={"key": list(key)})
-        stored = self.append(name, changes.select("*", number))
-        parts = self._parts(name)
-        if len(parts) >= MAX_PARTS:
-            self.replace(name, _newest_per_key(self._load(name, parts)))
-        return stored.drop(_CHANGE)
-
     def _parts(self, name: str) -> list[str]:
         """The committed folders from the newest back to the last whole one."""
         parts = []
@@ -139,19 +136,33 @@ class TableStore:
         self._schemas[name] = rows.schema
         return part
 
+    def _write_together(self, tables: Mapping[str, DataFrame], label: str) -> None:
+        writes = (partial(self._write, name, rows, label) for name, rows in tables.items())
+        for name, part in zip(tables, side_by_side(self.spark, *writes), strict=True):
+            self.folder.touch(name, part, _MARKER)
+
     def _load(self, name: str, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
         return reader.parquet(*(self.folder.path(name, part) for part in parts))
 
+    def _merged(self, name: str) -> DataFrame:
+        parts = self._parts(name)
+        if not parts:
+            raise FileNotFoundError(f"no table {name} in {self.folder.path()}")
+        rows = self._load(name, parts)
+        if len(parts) == 1 or _VERSION not in rows.columns:
+            return rows
+        versions = Window.partitionBy(*rows.schema[_VERSION].metadata["key"])
+        age = F.rank().over(versions.orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-def _label(part: str) -> str:
-    return part.partition("-")[2]
+
+def superseding(rows: DataFrame, key: Sequence[str], version: int) -> DataFrame:
+    """Mark rows so that, once appended, they hide those of their keys with a lower ``version``."""
+    return rows.select("*", F.lit(version).alias(_VERSION, metadata={"key": list(key)}))
 
 
-def _newest_per_key(rows: DataFrame) -> DataFrame:
-    if _CHANGE not in rows.columns:
-        return rows
-    changes = Window.partitionBy(*rows.schema[_CHANGE].metadata["key"]).orderBy(F.desc(_CHANGE))
-    return rows.withColumn("_age", F.rank().over(changes)).where("_age = 1").drop("_age")
+def _label(part: str) -> str:
+    return part.partition("-")[2]

@@ -5,7 +5,7 @@ import pytest
 
 from refreshops.session import build_session
 from tests.awkward import AwkwardTables
-from tests.support import configured, write_tables
+from tests.support import AS_IF_LARGE, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "refreshops-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -59,10 +60,5 @@ def out_dir(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as on large data: no side is small enough to broadcast, no partitions are merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield

@@ -20,6 +20,12 @@ from refreshops.files import Folder
 from refreshops.plans.statements import statement
 from refreshops.sources.schemas import SCHEMAS
 
+# Plan as on large data: no side is small enough to broadcast, and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(text: str) -> datetime:
     """A time in March 2026, written ``DD hh:mm[:ss[.ffffff]]``."""

@@ -1,22 +1,40 @@
 """Every job that plain SQL can state gives the same columns, types and rows as its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from refreshops.jobs import all_jobs
 from refreshops.plans.statements import has_statement
-from tests.support import assert_matches_statement
+from tests.support import AS_IF_LARGE, assert_matches_statement
 
 JOBS = all_jobs()
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-
-
-def test_on_the_sample_tenant(spark, sample_dir, name):
-    assert_matches_statement(JOBS[name](spark, sample_dir), name, sample_dir)
-
-
-def test_on_awkward_rows(spark, awkward_dir, as_if_large, name):
-    assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(JOBS[name](spark, empty_dir), name, empty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run several at a time: one small job leaves most cores idle."""
+    as_if_large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(key, value)
+    setups = {
+        "sample": (spark, sample_dir),
+        "awkward": (as_if_large, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(name, tables):
+        session, data_dir = setups[tables]
+        assert_matches_statement(JOBS[name](session, data_dir), name, data_dir)
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
+def test_the_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -36,8 +36,10 @@ def test_tables_written_together_wait_for_each_other(spark, store, failing):
 
 
 def test_a_named_batch_is_appended_once(spark, store):
-    for batch, first in [("a", 0), ("b", 1), ("a", 7), (None, 2), (None, 2)]:
-        store.append("numbers", spark.range(first, first + 1), batch)
+    for batch, first in [("a", 0), ("b", 1), ("a", 7)]:
+        store.append_all(batch, numbers=spark.range(first, first + 1))
+    for _ in range(2):
+        store.append("numbers", spark.range(2, 3))
     assert rows_of(store.read("numbers")) == [(0,), (1,), (2,), (2,)]
 
 
