@@ -14,17 +14,23 @@ from refreshops.jobs import all_jobs
 from refreshops.session import build_session
 from refreshops.sources import TableStore
 
+log = logging.getLogger("refreshops")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
     job, shown = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("refreshops").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
+    parameters = inspect.signature(job).parameters
+    for name, value in options.items():
+        if isinstance(value, datetime) and value is parameters[name].default:
+            log.warning("%s is not given, so the fixed default %s applies", _flag(name), value)
 
     spark = SparkSession.getActiveSession() or build_session(f"refreshops {job.__name__}")
     # A job that writes no tables of its own has its result saved under its name.
-    save_to = None if "out_dir" in inspect.signature(job).parameters else options.pop("out_dir")
+    save_to = None if "out_dir" in parameters else options.pop("out_dir")
     result = job(spark, **options)
     if save_to:
         result = TableStore(spark, save_to).replace(job.__name__, result)
@@ -55,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    flag = _flag(parameter.name)
     kind: Callable = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if kind is bool:
         command.add_argument(flag, action="store_true")
@@ -67,6 +73,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, default=parameter.default, help=about)
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _time(text: str) -> datetime:
     return as_utc(datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text))
 

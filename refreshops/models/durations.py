@@ -34,7 +34,7 @@ class DurationModel:
     @classmethod
     def fit(cls, runs: DataFrame, refresh_jobs: DataFrame) -> "DurationModel":
         """Learn from runs with ``job_name``, ``start_time`` and ``actual_seconds``."""
-        size = F.rint(F.log1p("actual_seconds") * _STEPS_PER_UNIT)
+        size = F.log1p("actual_seconds") * _STEPS_PER_UNIT
         training = runs.select("job_name", _weekday(), size.alias("size"))
         effects = F.lit(_weekday_effects(training))
         seen = stage(
@@ -85,12 +85,13 @@ def _seconds(size: Column) -> Column:
 
 
 def _median(size: ColumnOrName) -> Column:
-    """The median of whole steps, whatever the order of the rows.
+    """The median to the nearest step, within the values' range, whatever the order of the rows.
 
     Spark keeps one counter per distinct value, and ten thousand years are fewer than 27,000
     steps, so this takes bounded memory even for a job with billions of runs.
     """
-    return F.median(F.rint(size).cast("int"))
+    middle = F.median(F.rint(size).cast("int"))
+    return F.least(F.greatest(middle, F.min(size)), F.max(size))
 
 
 def _weekday_effects(training: DataFrame) -> list[float]:
@@ -98,7 +99,7 @@ def _weekday_effects(training: DataFrame) -> list[float]:
     week = Window.partitionBy("job_name")
     votes = (
         training.groupBy("job_name", "weekday")
-        .agg(F.avg("size").alias("size"))
+        .agg(F.avg(F.rint("size")).alias("size"))
         .select(
             "weekday",
             (F.col("size") - F.avg("size").over(week)).alias("offset"),

@@ -1,10 +1,10 @@
-"""Applying batches of logging calls to the run log, the job states and the cutoff.
+"""The calls that write to the run log, the job states and the cutoff.
 
 Flows call ``start``, then ``success`` or ``failure``; observed refresh runs arrive as
-``register``. The result is that of applying the calls one by one in order of ``called_at`` and
-``call_id``. No call is replayed, though: every column ends up with the value of the last call that
-writes it, which is a plain aggregate. It reduces before the shuffle, is blind to repeated and late
-deliveries, and works on streams as well.
+``register``. A batch has the effect of applying its calls one by one, each at its *turn*: in order
+of ``called_at`` and ``call_id``. No call is replayed, though. Every column ends up with the value
+of the last call that writes it, which is a plain aggregate: it reduces before the shuffle, is blind
+to repeated and late deliveries, and works on streams as well.
 """
 
 from collections.abc import Sequence
@@ -12,19 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refreshops.functions.statuses import FLOW_TYPE
 from refreshops.functions.times import default_cutoff
-from refreshops.operators.joins import skew_join
 from refreshops.operators.ordering import least, running
-from refreshops.session import stage
 
 FLOW_ACTIONS = ("start", "success", "failure")
 RUN_ACTIONS = (*FLOW_ACTIONS, "register")
 
+# SQL for a call's turn, and the columns that every one of these actions writes.
+TURN = "struct(called_at, call_id)"
+OUTCOME = ("execution_id", "end_time", "result", "error_message")
+
 _IDENTIFIED = "execution_id IS NOT NULL AND job_name IS NOT NULL"
-_TURN = "struct(called_at, call_id)"
-_OUTCOME = ("execution_id", "end_time", "result", "error_message")
-_REGISTERED = (*_OUTCOME, "job_type", "object_type")
 
 
 def usable_calls(log_calls: DataFrame, actions: Sequence[str]) -> DataFrame:
@@ -67,87 +65,16 @@ def receipts(calls: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def state_changes(calls: DataFrame) -> DataFrame:
-    """Per job, the calls that decide its state, in the form that ``merge_states`` takes."""
-    return calls.groupBy("job_name").agg(
-        F.expr(f"min(struct({_TURN} AS turn, action)) AS opening"),
-        _last("true", *_OUTCOME).alias("outcome"),
-        _last("action IN ('start', 'register')", "start_time").alias("begun"),
-        _last("job_type IS NOT NULL", "job_type").alias("told_job_type"),
-        _last("object_type IS NOT NULL", "object_type").alias("told_object_type"),
-        F.expr("max(if(action != 'register', called_at, NULL)) AS logged_at"),
-    )
-
-
-def merge_states(jobs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The job states after the calls behind ``changes``.
-
-    The last call wins, even if it tells of an older run. Flows' calls move ``created_at``; a
-    registration sets it only for a new job. Types are kept unless a registration names others,
-    and a job that a flow's call brings in is a flow.
-    """
-
-    def type_column(name: str) -> str:
-        is_new_flow = "known IS NULL AND opening.action != 'register'"
-        return f"coalesce(told_{name}.{name}, if({is_new_flow}, '{FLOW_TYPE}', {name})) AS {name}"
-
-    merged = jobs.selectExpr("*", "true AS known").join(changes, "job_name", "full")
-    return merged.selectExpr(
-        "job_name",
-        *(f"if(outcome IS NULL, {name}, outcome.{name}) AS {name}" for name in _OUTCOME),
-        "if(begun IS NULL, start_time, begun.start_time) AS start_time",
-        "coalesce(logged_at, if(known, created_at, opening.turn.called_at)) AS created_at",
-        type_column("job_type"),
-        type_column("object_type"),
-    ).select(*jobs.columns)
-
-
-def update_states(jobs: DataFrame, calls: DataFrame) -> DataFrame:
-    """The job states after any mix of usable calls."""
-    return merge_states(jobs, state_changes(calls))
-
-
-def observed_runs(registrations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The log rows that registrations make of an empty log: the last word on each run.
-
-    A null start matches no run, so each call without one is a run of its own. Calls that differ
-    in the columns ``per`` are kept apart.
-    """
-    return _per_run(registrations, per).selectExpr(*_NEW_RUN, *per)
-
-
-def register_runs(executions: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The run log after registrations.
-
-    Every row of a registered run takes the call's values and keeps its ``created_at``. A run that
-    the log does not have is added.
-    """
-    return _register(_from_the_outset(executions), registrations).select(*executions.columns)
-
-
-def log_flow_calls(executions: DataFrame, calls: DataFrame) -> DataFrame:
-    """The run log after flows' calls.
-
-    A start adds a row. A success or failure ends every row that has its ``execution_id`` by then,
-    whatever the job; only a failure writes the message.
-    """
-    return _end(_start(executions, calls), calls).select(*executions.columns)
-
-
-def update_log(executions: DataFrame, calls: DataFrame) -> DataFrame:
-    """The run log after any mix of usable calls.
-
-    A registration overwrites all that earlier ends wrote, so only the ends after it matter.
-    """
-    registered = _register(_start(executions, calls), calls.where("action = 'register'"))
-    return _end(registered, calls).select(*executions.columns)
+def last_call(condition: str, *values: str) -> Column:
+    """The ``turn`` and the values of the group's last call that meets an SQL condition."""
+    return F.expr(f"max(if({condition}, struct({TURN} AS turn, {', '.join(values)}), NULL))")
 
 
 def paired_runs(calls: DataFrame) -> DataFrame:
     """One row per run id and flow: first start, last end, and open, orphan or finished."""
     runs = calls.groupBy("execution_id", "job_name").agg(
         F.min("start_time").alias("start_time"),
-        _last("action != 'start'", "end_time", "result", "error_message").alias("ending"),
+        last_call("action != 'start'", "end_time", "result", "error_message").alias("ending"),
     )
     return runs.selectExpr(
         "execution_id",
@@ -178,81 +105,3 @@ def cutoff_periods(log_calls: DataFrame) -> DataFrame:
         F.isnotnull("wanted").alias("overridden"),
         F.coalesce("wanted", default_cutoff("valid_from")).alias("cutoff_utc"),
     )
-
-
-def _last(condition: str, *values: str) -> Column:
-    """The turn and the values of the group's last call that meets the condition."""
-    return F.expr(f"max(if({condition}, struct({_TURN} AS turn, {', '.join(values)}), NULL))")
-
-
-_NEW_RUN = (
-    "latest.execution_id",
-    "job_name",
-    "start_time",
-    "latest.end_time",
-    "latest.result",
-    "latest.error_message",
-    "first_turn.called_at AS created_at",
-    "latest.object_type",
-    "latest.job_type",
-)
-
-
-def _per_run(registrations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    on_its_own = F.expr("if(start_time IS NULL, call_id, NULL) AS lone_call")
-    return registrations.groupBy("job_name", "start_time", on_its_own, *per).agg(
-        _last("true", *_REGISTERED).alias("latest"), F.expr(f"min({_TURN}) AS first_turn")
-    )
-
-
-# In the steps below, ``since`` is the turn of the call that last added or registered a log row,
-# and null for a row that was there before all calls.
-
-
-def _from_the_outset(executions: DataFrame) -> DataFrame:
-    since = "CAST(NULL AS struct<called_at:timestamp_ntz,call_id:bigint>) AS since"
-    return executions.selectExpr("*", since)
-
-
-def _comes_later(call: str) -> str:
-    return f"{call} IS NOT NULL AND (since IS NULL OR since < {call}.turn)"
-
-
-def _start(executions: DataFrame, calls: DataFrame) -> DataFrame:
-    started = calls.where("action = 'start'").selectExpr(
-        "execution_id", "job_name", "start_time", "called_at AS created_at", f"{_TURN} AS since"
-    )
-    return executions.unionByName(started.distinct(), allowMissingColumns=True)
-
-
-def _register(log: DataFrame, registrations: DataFrame) -> DataFrame:
-    run = ["job_name", "start_time"]
-    runs = stage(_per_run(registrations))
-    written = {name: name for name in _REGISTERED} | {"since": "turn"}
-    updated = skew_join(log, runs, run, "left").withColumns(
-        {
-            name: F.expr(f"if({_comes_later('latest')}, latest.{field}, {name})")
-            for name, field in written.items()
-        }
-    )
-    matched = skew_join(log, runs, run, "left_semi")
-    logged = matched.groupBy(*run).agg(F.expr("min(struct(since)) AS earliest"))
-    added = runs.join(logged, run, "left").where("earliest IS NULL OR first_turn < earliest.since")
-    return updated.select(*log.columns).unionByName(
-        added.selectExpr(*_NEW_RUN, "latest.turn AS since")
-    )
-
-
-def _end(log: DataFrame, calls: DataFrame) -> DataFrame:
-    ends = calls.where("action IN ('success', 'failure')").groupBy("execution_id")
-    last_ends = ends.agg(
-        _last("true", "end_time", "result").alias("ending"),
-        _last("action = 'failure'", "error_message").alias("failure"),
-    )
-    written_by = {"end_time": "ending", "result": "ending", "error_message": "failure"}
-    return skew_join(log, last_ends, "execution_id", "left").withColumns(
-        {
-            name: F.expr(f"if({_comes_later(call)}, {call}.{name}, {name})")
-            for name, call in written_by.items()
-        }
-    )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refreshops.functions.times import HOUR, moment, next_tick
-from refreshops.operators.calls import observed_runs
 from refreshops.operators.joins import skew_join
+from refreshops.operators.log_updates import observed_runs
 from refreshops.operators.readiness import counted_outcomes
 from refreshops.operators.runs import RUN
 

@@ -52,7 +52,9 @@ def harvest_reload(
     The steps run in this order, and one that fails stops the rest.
     """
     tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
-    before = tables["refresh_job_sources"]
+    before = tables.get("refresh_job_sources")
+    if before is None:
+        before = empty_table(spark, "refresh_job_sources")
     harvested = _write_sources(tables, store, write_catalog(tables, store, as_member))
     after = store.replace("refresh_job_sources", harvested.select(*before.columns))
     return datasources.source_changes(before, after)

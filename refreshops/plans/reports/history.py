@@ -47,7 +47,8 @@ def failed_executions(
 ) -> DataFrame:
     """Replace ``failed_executions``: every failure of a flow that logs itself, newest first."""
     failed = listings.failed_flows(Tables(spark, data_dir)["executions"])
-    newest_first = failed.orderBy("recency", "job_name", "execution_id")
+    # The last key lets the sort divide even a flood of identical rows among tasks.
+    newest_first = failed.orderBy("recency", "job_name", "execution_id", F.spark_partition_id())
     return TableStore(spark, out_dir).replace("failed_executions", newest_first)
 
 

@@ -10,38 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refreshops.operators import calls
 from refreshops.operators.calls import FLOW_ACTIONS, RUN_ACTIONS
+from refreshops.operators.log_updates import log_flow_calls, register_runs, update_log
+from refreshops.operators.state_updates import update_states
 from refreshops.sources import DataDir, Tables, TableStore
 
 
 def log_executions(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Enter flows' starts in the run log, and close them with their successes and failures."""
-    store = _apply(spark, data_dir, out_dir, FLOW_ACTIONS, executions=calls.log_flow_calls)
+    store = _apply(spark, data_dir, out_dir, FLOW_ACTIONS, executions=log_flow_calls)
     return store.read("executions")
 
 
 def log_jobs(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Bring each flow's state up to its last start, success or failure."""
-    return _apply(spark, data_dir, out_dir, FLOW_ACTIONS, jobs=calls.update_states).read("jobs")
+    return _apply(spark, data_dir, out_dir, FLOW_ACTIONS, jobs=update_states).read("jobs")
 
 
 def register_executions(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Merge observed refresh runs into the run log, updating a run that is already there."""
-    store = _apply(spark, data_dir, out_dir, ["register"], executions=calls.register_runs)
+    store = _apply(spark, data_dir, out_dir, ["register"], executions=register_runs)
     return store.read("executions")
 
 
 def register_jobs(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Set each job's state to the run that was registered for it last."""
-    return _apply(spark, data_dir, out_dir, ["register"], jobs=calls.update_states).read("jobs")
+    return _apply(spark, data_dir, out_dir, ["register"], jobs=update_states).read("jobs")
 
 
 def log_calls_apply(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Apply flows' calls and registrations together to both tables, and return the run log."""
-    effects = {"executions": calls.update_log, "jobs": calls.update_states}
+    effects = {"executions": update_log, "jobs": update_states}
     return _apply(spark, data_dir, out_dir, RUN_ACTIONS, **effects).read("executions")
 
 

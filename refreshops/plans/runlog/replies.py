@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refreshops.functions.times import moment
-from refreshops.operators import attempts, calls, polls
+from refreshops.operators import attempts, polls
+from refreshops.operators.log_updates import register_runs
+from refreshops.operators.state_updates import update_states
 from refreshops.session import side_by_side, stage
 from refreshops.sources import DataDir, Tables, TableStore
 
@@ -85,8 +87,8 @@ def _decided_polls(tables: Tables, cutoff: datetime | None) -> DataFrame:
 def _register(tables: Tables, store: TableStore, polled: DataFrame, **further: DataFrame) -> None:
     registrations = polls.as_registrations(polled.where("readable"))
     store.replace_all(
-        executions=calls.register_runs(tables["executions"], registrations),
-        jobs=calls.update_states(tables["jobs"], registrations),
+        executions=register_runs(tables["executions"], registrations),
+        jobs=update_states(tables["jobs"], registrations),
         unreadable_polls=polls.unreadable(polled),
         **further,
     )

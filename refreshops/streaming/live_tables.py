@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refreshops.functions.times import MINUTE
 from refreshops.operators import attempts, calls, configuration, polls, readiness, runs
+from refreshops.operators.log_updates import observed_runs
+from refreshops.operators.ordering import last_rows
 from refreshops.operators.runs import RUN
+from refreshops.operators.state_updates import merge_states, state_changes
 from refreshops.session import checkpoint
 from refreshops.settings import NEXT_CYCLE
 from refreshops.sources import DataDir
@@ -28,7 +31,7 @@ def stream_register_runs(
     stream = StreamRun(spark, data_dir, out_dir, every)
     replies = polls.history_replies(stream.feed("run_polls"))
     reported = polls.latest_runs(replies).where("has_run AND start_time IS NOT NULL")
-    stream.keep("executions", calls.observed_runs(polls.as_registrations(reported)), RUN)
+    stream.keep("executions", observed_runs(polls.as_registrations(reported)), RUN)
     stream.keep("unreadable_polls", polls.unreadable(replies), ["poll_id"])
     run_log = stream.run().read("executions")
     return run_log.select(*RUN, "execution_id", "end_time", "result", "error_message", "created_at")
@@ -41,11 +44,11 @@ def stream_latest_state(
     stream = StreamRun(spark, data_dir, out_dir, every)
 
     def update(changes: DataFrame) -> None:
-        states = calls.merge_states(empty_table(changes.sparkSession, "jobs"), changes)
+        states = merge_states(empty_table(changes.sparkSession, "jobs"), changes)
         stream.store.upsert("jobs", states, ["job_name"])
 
     usable = calls.usable_calls(stream.feed("log_calls"), calls.RUN_ACTIONS)
-    stream.on_changes("jobs", calls.state_changes(usable), update)
+    stream.on_changes("jobs", state_changes(usable), update)
     return stream.run().read("jobs")
 
 
@@ -118,8 +121,9 @@ def stream_pending_refreshes(
         )
 
     registered = calls.usable_calls(stream.feed("log_calls"), ["register"])
-    observed = calls.observed_runs(registered.dropna(subset="start_time"))
-    stream.on_changes("pending_refreshes", observed, update)
+    turn = ("called_at", "call_id")
+    outcomes = registered.dropna(subset="start_time").select(*RUN, "result", "end_time", *turn)
+    stream.on_changes("pending_refreshes", last_rows(outcomes, RUN, turn), update)
     return stream.run().read("pending_refreshes")
 
 

@@ -16,8 +16,9 @@ def test_options_follow_the_arguments_of_the_job():
     assert (options.cutoff, options.throttle_limit) == (at("30 00:00"), 5)
 
 
-def test_a_report_is_shown_and_saved_under_its_name(spark, sample_dir, out_dir, capsys):
+def test_a_report_is_shown_and_saved_under_its_name(spark, sample_dir, out_dir, capsys, caplog):
     main(["completed_jobs", "--data-dir", sample_dir, "--out-dir", out_dir])
     assert "last_success_end_time" in capsys.readouterr().out
+    assert "--as-of is not given" in caplog.text
     saved = TableStore(spark, out_dir).read("completed_jobs")
     assert_matches_statement(saved, "completed_jobs", sample_dir)

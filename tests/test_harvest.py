@@ -6,7 +6,13 @@ from refreshops.operators.catalog import normalize_columns
 from refreshops.operators.datasources import pivot_settings
 from refreshops.plans.harvest import items, scans
 from refreshops.sources import Tables, TableStore
-from tests.support import assert_matches_statement, rows_of, stop_before_commit, write_tables
+from tests.support import (
+    assert_matches_statement,
+    deliver,
+    rows_of,
+    stop_before_commit,
+    write_tables,
+)
 
 
 def page(number, endpoint, entries, workspace_id=None):
@@ -67,6 +73,13 @@ def test_no_reload_starts_after_a_failed_step(spark, awkward_dir, out_dir):
     assert_matches_statement(store.read("refresh_job_sources"), "job_sources_load", awkward_dir)
 
 
+def test_the_first_harvest_needs_no_earlier_sources(spark, awkward, tmp_path):
+    for name in ("listing_pages", "scan_results"):
+        deliver(tmp_path, name, awkward[name])
+    changes = scans.harvest_reload(spark, str(tmp_path))
+    assert set(rows_of(changes, "sources_before", "throttled_before")) == {(0, False)}
+
+
 def test_columns_that_differ_only_in_case_are_renamed_apart(spark):
     table = normalize_columns(spark.sql("SELECT 1 AS `Sales %`, 2 AS `SALES %`, 3 AS `2024`"))
     assert table.first().asDict() == {"sales_pct": 1, "sales_pct_2": 2, "c_2024": 3}

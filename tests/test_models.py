@@ -93,6 +93,16 @@ def test_predictions_know_nothing_of_later_outcomes(
     assert one == pytest.approx(other)
 
 
+def test_a_job_that_always_takes_the_same_time_is_predicted_exactly(spark, tmp_path):
+    starts = (at(f"{day} 12:00") for day in range(10, 25))
+    log = [
+        {"job_name": "a", "result": "OK", "start_time": start, "end_time": start + timedelta(0, 77)}
+        for start in starts
+    ]
+    later = duration_forecast(spark, write_tables(tmp_path, executions=log)).collect()
+    assert [row.predicted_seconds for row in later] == pytest.approx([77, 77], rel=1e-12)
+
+
 def test_models_cope_without_any_training_run(spark, tmp_path):
     run = {"job_name": "a", "start_time": TRAINING_END, "end_time": TRAINING_END + timedelta(1)}
     log = [{**run, "result": "OK"}, {**run, "result": "Error", "error_message": "No luck"}]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from refreshops.functions.times import SECOND, moment
 from refreshops.operators import calls, joins, listings
 from refreshops.operators.joins import skew_join
+from refreshops.operators.log_updates import log_flow_calls
 from refreshops.plans.cycle.dispatch import ready_jobs
 from refreshops.plans.cycle.status import daily_backlog
 from refreshops.plans.harvest.scans import scan_usages
@@ -88,7 +89,7 @@ def test_publishing_the_log_splits_a_hot_job(spark, skewed_log, tiny_partitions)
 def test_ending_runs_splits_a_hot_run_id(spark, skewed_log, tiny_partitions):
     call = {"call_id": 1, "called_at": at("30 12:00"), "execution_id": "hot", "job_name": "hot"}
     feed = frame(spark, "log_calls", [{**call, "action": "success"}])
-    ended = calls.log_flow_calls(skewed_log, calls.usable_calls(feed, calls.FLOW_ACTIONS))
+    ended = log_flow_calls(skewed_log, calls.usable_calls(feed, calls.FLOW_ACTIONS))
     assert largest_task_share(ended) < 0.2
 
 
