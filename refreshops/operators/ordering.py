@@ -51,9 +51,7 @@ def running(
     ``so_far`` covers the rows up to and including each row, ``ahead`` those after it. Rows that
     tie cannot be sliced apart, so ``group`` and ``order`` together should identify a row.
     """
-    # Spark draws the slice borders from a sample. The checkpoint fixes them for both readers.
-    ranged = rows.repartitionByRange(*group, *order)
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced, slice_count = _in_slices(rows.repartitionByRange(*group, *order))
 
     summaries, carried, results = [], {}, {}
     for folds, direction, last_row in ((so_far, F.asc, 0), (ahead, F.desc, -1)):
@@ -75,15 +73,15 @@ def running(
         .dropna(how="all", subset=list(carried))
     )
     # Left to itself the window would hash the slices, and some tasks would get several.
-    spread = sliced.repartitionById(sliced.rdd.getNumPartitions(), "_slice").select("*", place)
-    corrected = spread.join(F.broadcast(corrections), "_place", "left")
+    spread = sliced.repartitionById(slice_count, "_slice") if slice_count > 1 else sliced
+    corrected = spread.select("*", place).join(F.broadcast(corrections), "_place", "left")
     return corrected.withColumns(results).drop("_place", "_slice")
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort the rows and number them from 1 without gaps, in a first column called ``name``."""
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ordered = checkpoint(rows.orderBy(*order).withColumns(places))
+    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    ordered, _ = _in_slices(placed)
     # One row per shuffle partition; within one, the places are consecutive.
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_slice"))
     shifts = ordered.groupBy("_slice").agg((rows_so_far - F.max("_place")).alias("_shift"))
@@ -111,6 +109,17 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return _extreme_rows(rows, key, order, F.min)
 
 
+def _in_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
+    """Note each row's partition as its ``_slice``, and count the slices.
+
+    Spark draws the borders from a sample; the checkpoint fixes them for all who read the slices.
+    """
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    slice_count = sliced.rdd.getNumPartitions()
+    # Rows so few that Spark made one slice of them need no more shuffles, once it is told so.
+    return (sliced.coalesce(slice_count) if slice_count == 1 else sliced), slice_count
+
+
 def _extreme_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:

@@ -43,6 +43,12 @@ def ended_since(executions: DataFrame, result: str, cutoff: datetime) -> DataFra
     )
 
 
+def results_since(executions: DataFrame, results: Sequence[str], cutoff: datetime) -> DataFrame:
+    """The distinct pairs of ``job_name`` and one of ``results`` that ended since the cutoff."""
+    ended = executions.where(F.col("result").isin(*results) & (F.col("end_time") >= moment(cutoff)))
+    return ended.select("job_name", "result").distinct()
+
+
 def started_since(executions: DataFrame, cutoff: datetime) -> DataFrame:
     """Per name, the ``attempts`` that started since the cutoff and the ``failed_attempts``."""
     started = executions.where(F.col("start_time") >= moment(cutoff))
@@ -217,7 +223,7 @@ def backlog_per_cycle(
     """
     waits = precedence.groupBy("job_name").agg(F.count("*").alias("precedents"))
     jobs = refresh_jobs.select("job_name").join(waits, "job_name", "left").fillna(0)
-    successes = executions.where("result = 'OK' AND end_time IS NOT NULL")
+    successes = executions.where("result = 'OK' AND end_time IS NOT NULL AND job_name IS NOT NULL")
     done = successes.select("job_name", cycle_start("end_time").alias("cycle_start")).distinct()
     done_precedents = done.withColumnRenamed("job_name", "precedent_job_name")
     served = skew_join(precedence, done_precedents, "precedent_job_name")

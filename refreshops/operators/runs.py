@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from refreshops.functions.aggregates import sorted_names
 from refreshops.functions.text import name_key
 from refreshops.functions.times import MINUTE, floor_time, micros_between
-from refreshops.operators.ordering import last_rows
 
 RUN = ("job_name", "start_time")
 
@@ -75,14 +74,20 @@ def starts_per_minute(executions: DataFrame) -> DataFrame:
 def compact(executions: DataFrame) -> DataFrame:
     """The log with one row per run, and a NeverRun placeholder only as a job's latest run.
 
-    Rows without a start belong to no run; each distinct one stays.
+    Rows without a start belong to no run; each distinct one stays. A job's latest start joins its
+    run as one more, otherwise empty row, so the whole rows are read and shuffled only once.
     """
-    is_placeholder = "start_time IS NOT NULL AND result <=> 'NeverRun'"
-    apart = F.when(F.isnull("start_time"), F.struct(*_COMPLETENESS)).alias("apart")
-    each_once = last_rows(executions.select("*", apart), [*RUN, "apart"], _COMPLETENESS)
-    latest = last_rows(executions, ["job_name"], ["start_time", *_COMPLETENESS])
-    real = each_once.drop("apart").where(f"NOT ({is_placeholder})")
-    return real.union(latest.where(is_placeholder))
+    latest_starts = executions.groupBy("job_name").agg(
+        F.max("start_time").alias("start_time"), F.lit(True).alias("is_latest")
+    )
+    whole_row = F.struct(*_COMPLETENESS)
+    each_once = (
+        executions.unionByName(latest_starts.dropna(), allowMissingColumns=True)
+        .groupBy(*RUN, F.when(F.isnull("start_time"), whole_row))
+        .agg(F.max(whole_row).alias("kept"), F.bool_or("is_latest").alias("is_latest"))
+    )
+    wanted = "start_time IS NULL OR is_latest OR kept.result IS DISTINCT FROM 'NeverRun'"
+    return each_once.where(wanted).select(*RUN, "kept.*").select(*executions.columns)
 
 
 def state_drift(jobs: DataFrame, executions: DataFrame) -> DataFrame:

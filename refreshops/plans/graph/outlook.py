@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refreshops.operators import dependencies, runs
+from refreshops.operators import dependencies, readiness, runs
 from refreshops.operators.ordering import lower_medians
-from refreshops.plans.cycle.status import completed_jobs, error_jobs, pending_refreshes
+from refreshops.plans.cycle.status import completed_jobs
+from refreshops.session import stage
 from refreshops.settings import AS_OF
 from refreshops.sources import DataDir, Tables
 
@@ -15,10 +16,12 @@ def failure_impact(
     spark: SparkSession, data_dir: DataDir, as_of: datetime = AS_OF, cutoff: datetime | None = None
 ) -> DataFrame:
     """Count the pending jobs behind each job that has failed, to see which to repair first."""
+    tables = Tables(spark, data_dir)
+    since = tables.cutoff(as_of, cutoff)
+    ended = stage(readiness.results_since(tables["executions"], ("OK", "Error"), since))
+    pending = tables["refresh_jobs"].join(ended.where("result = 'OK'"), "job_name", "left_anti")
     return dependencies.held_up_by(
-        error_jobs(spark, data_dir, as_of, cutoff),
-        pending_refreshes(spark, data_dir, as_of, cutoff),
-        Tables(spark, data_dir)["refresh_job_precedence"],
+        ended.where("result = 'Error'"), pending, tables["refresh_job_precedence"]
     )
 
 
