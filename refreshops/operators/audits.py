@@ -77,16 +77,20 @@ def site_load(executions: DataFrame, sources: DataFrame, limit: int) -> DataFram
     changes = (
         reading.groupBy(site, *RUN)
         .agg(F.max("end_time").alias("end_time"))
-        .selectExpr(site, "stack(2, start_time, 1, end_time, -1) AS (at, change)")
-        .groupBy(site, "at")
-        .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS started"))
+        .selectExpr(
+            site,
+            "stack(2, start_time, 1, end_time, -1) AS (at, change)",
+            "xxhash64(job_name, start_time) AS run",
+        )
     )
+    # At the same instant ends sort before starts, so touching runs never count as overlapping.
+    order = ["at", "change", "run"]
     levels = running(
-        changes, [site], ["at"], so_far={"level": total("change")}, ahead={"until": least("at")}
+        changes, [site], order, so_far={"level": total("change")}, ahead={"until": least("at")}
     )
     excess = F.when(F.col("level") > limit, micros_between("at", "until")).otherwise(0)
     return levels.groupBy(site).agg(
-        F.sum("started").alias("runs"),
+        F.expr("count_if(change > 0) AS runs"),
         F.max("level").alias("peak"),
         F.expr("min(struct(-level, at)).at AS peak_at"),
         F.sum(excess).alias("micros_over_cap"),

@@ -7,7 +7,7 @@ at most.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from refreshops.session import ROWS_PER_TASK, stage, stage_and_count
 # matters while planning is most of their cost.
 STEPS_IF_BROADCAST = 8
 STEPS_IF_SHUFFLED = 3
-# How many random orders of the nodes one pass of the search for cycles tries at once.
-_ORDERS = 4
+# How many random orders of the nodes one pass of the search for cycles tries at once. Each costs
+# a row per node and saves passes, so the smaller the graph, the more are tried.
+_FEWEST_ORDERS, _MOST_ORDERS = 3, 64
 # Trimming fewer edges than this saves less than it costs.
 _FEW_EDGES = 500
 
@@ -158,19 +159,25 @@ def cyclic_components(graph: Graph) -> DataFrame:
     that is the same one, they share a component. An edge whose ends learnt different things is on
     no cycle, so each pass settles some components and cuts the rest of the graph into pieces.
     """
-    found, edges = [], graph.edges
+    edges = graph.edges
+    found = edges.limit(0).selectExpr("src AS node", "array(dst) AS component")
     while True:
-        edges = _trimmed(edges)
-        kept = _with_labels(edges, _firsts_around(graph, edges)).where("src_label = dst_label")
+        edges, edge_count = _trimmed(edges)
+        if not edge_count:
+            break
+        orders = min(max(ROWS_PER_TASK // (5 * edge_count), _FEWEST_ORDERS), _MOST_ORDERS)
+        labels = _firsts_around(graph, edges, orders)
+        kept = _with_labels(edges, labels).where("src_label = dst_label")
         pivots = "zip_with(src_label.above, src_label.below, (a, b) -> if(a = b, a, NULL))"
         is_open = "array_max(component) IS NULL"
         kept, edge_count = stage_and_count(
             kept.selectExpr("src", "dst", f"{pivots} AS component"), is_open
         )
-        found.append(kept.where(f"NOT {is_open}").selectExpr("src AS node", "component"))
+        found = found.union(kept.where(f"NOT {is_open}").select("src", "component"))
         if not edge_count:
-            return reduce(DataFrame.union, found).distinct()
+            break
         edges = kept.where(is_open).select("src", "dst")
+    return found.distinct()
 
 
 def without_cycles(graph: Graph) -> Graph:
@@ -180,7 +187,7 @@ def without_cycles(graph: Graph) -> Graph:
     return replace(graph, edges=stage(acyclic))
 
 
-def _trimmed(edges: DataFrame) -> DataFrame:
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop the edges that no other edge leads into or goes on from, for as long as that pays."""
     before = math.inf
     while True:
@@ -192,16 +199,16 @@ def _trimmed(edges: DataFrame) -> DataFrame:
         inner = _with_labels(edges, passed_through).where("src_label AND dst_label")
         edges, left = stage_and_count(inner.select("src", "dst"))
         if left < _FEW_EDGES or 2 * left > before:
-            return edges
+            return edges, left
         before = left
 
 
-def _firsts_around(graph: Graph, edges: DataFrame) -> DataFrame:
+def _firsts_around(graph: Graph, edges: DataFrame, orders: int) -> DataFrame:
     """Per node, the least rank in each random order ``above`` it and ``below`` it."""
     # Even numbers carry the graph and odd ones its mirror image, so one search goes both ways.
     mirrored = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1)")
     both_ways = graph.spanned_by(mirrored.toDF("src", "dst"))
-    orders = both_ways.all_active(f"explode(sequence(1, {_ORDERS})) AS draw")
+    orders = both_ways.all_active(f"explode(sequence(1, {orders})) AS draw")
     ranked = orders.withColumn("rank", F.expr("xxhash64(draw, node div 2)"))
     least = both_ways.settle(ranked, _keep_least("rank", per=["draw"]))
     above, below = (

@@ -91,6 +91,7 @@ def test_on_demand_runs_are_registered_under_their_visit(spark, tmp_path, out_di
 
 
 def test_the_history_sets_unreadable_polls_aside(spark, tmp_path, out_dir):
+    # The last body is cut off on purpose, made up for this test.
     polls = [poll(1, {"id": "r", **run("Failed")}), poll(2), {**poll(3), "body": "{"}]
     history = replies.run_history_load(spark, write_tables(tmp_path, run_polls=polls * 2), out_dir)
     assert rows_of(history, "run_id", "polls") == [("r", 1)]

@@ -35,6 +35,7 @@ def test_a_database_of_the_catalog_serves_as_a_place(spark, awkward_dir, empty_d
 
 
 def test_saved_pages_are_known_by_their_paths(spark, tmp_path):
+    # The second page is cut off on purpose, made up for this test.
     pages = [
         (2, "admin_items", None, at("08 02:30"), '{"value":\n["在庫"]}'),
         (10, "member_items", "w1", at("30 12:00"), "{"),
