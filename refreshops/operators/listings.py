@@ -53,6 +53,7 @@ def most_recent(executions: DataFrame, count: int) -> DataFrame:
     """The ``count`` rows that started last, numbered, with the second boundaries they crossed."""
     tie_breaks = ("job_name", "execution_id", "end_time", "result", "error_message")
     order = (F.desc("start_time"), *tie_breaks)
+    # Each task keeps its own top rows, and the window sees only the ``count`` that are left.
     return (
         executions.orderBy(*order)
         .limit(count)

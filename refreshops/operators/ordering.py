@@ -53,6 +53,8 @@ def running(
     """
     sliced, slice_count = _in_slices(rows.repartitionByRange(*group, *order))
 
+    # Each fold is used three times: to sum up a group within a slice, to carry those summaries
+    # over to the group's other slices, and to run along the rows inside a slice.
     summaries, carried, results = [], {}, {}
     for folds, direction, last_row in ((so_far, F.asc, 0), (ahead, F.desc, -1)):
         slices = Window.partitionBy(*group).orderBy(direction("_slice"))

@@ -159,7 +159,7 @@ def apply_throttle(
 ) -> DataFrame:
     """All ready jobs that are not ``throttled``, and the first ``limit`` of those that are.
 
-    Reads ``ready`` twice, so pass a checkpoint. Each task keeps only its own first jobs.
+    Reads ``ready`` twice, so stage it first. Each task keeps only its own first jobs.
     """
     first = ready.where("throttled").orderBy(*order).limit(limit)
     return ready.where("NOT throttled").union(first)

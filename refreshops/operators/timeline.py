@@ -64,6 +64,7 @@ def active_in_total(executions: DataFrame, axis: Axis) -> DataFrame:
         F.sum("change").alias("active"),
         F.expr("sum(if(result = 'Error', change, 0)) AS active_failed"),
     )
+    # One row per point of the axis.
     along_axis = Window.orderBy("point")
     levels = (
         F.nullifzero(F.sum(name).over(along_axis)).alias(name)
