@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refreshops.session import stage_and_count
+from refreshops.session import shuffle_partitions, stage_and_count
 
 # Salting gives a key one lane for this many of its rows, and only the busiest keys get lanes.
 ROWS_PER_LANE = 20_000
@@ -49,18 +49,13 @@ def _spark_splits_hot_keys(spark: SparkSession) -> bool:
     )
     exact_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
     notes_outliers = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
-    return is_adaptive and (_partitions(spark) <= exact_up_to or notes_outliers)
-
-
-def _partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return is_adaptive and (shuffle_partitions(spark) <= exact_up_to or notes_outliers)
 
 
 def _salted(rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows out over lanes, and repeat its partners in ``other`` for each."""
     needed = F.floor(F.count("*") / _SAMPLED_SHARE / ROWS_PER_LANE)
-    lanes = F.least(needed, F.lit(4 * _partitions(rows.sparkSession))).alias("_lanes")
+    lanes = F.least(needed, F.lit(4 * shuffle_partitions(rows.sparkSession))).alias("_lanes")
     busy = rows.sample(_SAMPLED_SHARE, seed=1).groupBy("_spread").agg(lanes).where("_lanes > 1")
     hot, hot_count = stage_and_count(busy.orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS))
     if not hot_count:

@@ -8,11 +8,13 @@ Each slice is worked on alone and corrected by a summary of the other slices.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refreshops.functions import ColumnOrName
-from refreshops.session import checkpoint
+from refreshops.session import checkpoint, on_one_machine, shuffle_partitions
+
+_SLICES_ON_ONE_MACHINE = 32
 
 
 class Fold(NamedTuple):
@@ -51,7 +53,8 @@ def running(
     ``so_far`` covers the rows up to and including each row, ``ahead`` those after it. Rows that
     tie cannot be sliced apart, so ``group`` and ``order`` together should identify a row.
     """
-    sliced, slice_count = _in_slices(rows.repartitionByRange(*group, *order))
+    slice_count = _slice_count(rows.sparkSession)
+    sliced = _in_slices(rows.repartitionByRange(slice_count, *group, *order))
 
     # Each fold is used three times: to sum up a group within a slice, to carry those summaries
     # over to the group's other slices, and to run along the rows inside a slice.
@@ -75,7 +78,7 @@ def running(
         .dropna(how="all", subset=list(carried))
     )
     # Left to itself the window would hash the slices, and some tasks would get several.
-    spread = sliced.repartitionById(slice_count, "_slice") if slice_count > 1 else sliced
+    spread = sliced.repartitionById(slice_count, "_slice")
     corrected = spread.select("*", place).join(F.broadcast(corrections), "_place", "left")
     return corrected.withColumns(results).drop("_place", "_slice")
 
@@ -83,7 +86,7 @@ def running(
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort the rows and number them from 1 without gaps, in a first column called ``name``."""
     placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
-    ordered, _ = _in_slices(placed)
+    ordered = _in_slices(placed)
     # One row per shuffle partition; within one, the places are consecutive.
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_slice"))
     shifts = ordered.groupBy("_slice").agg((rows_so_far - F.max("_place")).alias("_shift"))
@@ -111,15 +114,18 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return _extreme_rows(rows, key, order, F.min)
 
 
-def _in_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
-    """Note each row's partition as its ``_slice``, and count the slices.
+def _slice_count(spark: SparkSession) -> int:
+    """Without a number Spark would merge slices by compressed size, reuniting a large group."""
+    partitions = shuffle_partitions(spark)
+    return min(partitions, _SLICES_ON_ONE_MACHINE) if on_one_machine(spark) else partitions
+
+
+def _in_slices(ranged: DataFrame) -> DataFrame:
+    """Note each row's partition as its ``_slice``.
 
     Spark draws the borders from a sample; the checkpoint fixes them for all who read the slices.
     """
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-    slice_count = sliced.rdd.getNumPartitions()
-    # Rows so few that Spark made one slice of them need no more shuffles, once it is told so.
-    return (sliced.coalesce(slice_count) if slice_count == 1 else sliced), slice_count
+    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
 def _extreme_rows(

@@ -17,7 +17,7 @@ from refreshops.operators.ordering import (
     running,
     total,
 )
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,9 +53,10 @@ def test_running_aggregates_carry_across_slices(rows, records):
     assert Counter(rows_of(result)) == Counter(expected)
 
 
-def test_a_large_group_is_spread_over_tasks(rows, records):
-    result = running(rows, ["key"], ["at"], so_far={"sum": total("value")})
-    tasks = Counter(task for task, _ in result.select(F.spark_partition_id(), "sum").collect())
+def test_a_large_group_stays_spread_even_if_spark_may_merge_partitions(spark, rows, records):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        result = running(rows, ["key"], ["at"], so_far={"sum": total("value")})
+        tasks = Counter(task for task, _ in result.select(F.spark_partition_id(), "sum").collect())
     assert max(tasks.values()) < len(records) / 5
 
 
