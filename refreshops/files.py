@@ -23,6 +23,10 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._located(*names))
 
+    def is_file(self, *names: str) -> bool:
+        """Whether a file, and not a subfolder, has that name."""
+        return self._files.isFile(self._located(*names))
+
     def children(self, *names: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(*names):
@@ -38,6 +42,11 @@ class Folder:
         """Create an empty file that must not exist yet."""
         self._files.create(self._located(*names), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file of the folder a name that is not taken."""
+        if not self._files.rename(self._located(name), self._located(new_name)):
+            raise OSError(f"cannot rename {self.path(name)} to {new_name}")
+
     def new_scratch(self) -> str:
         """A name to write to, inside a new subfolder that goes when the application ends."""
         name = f"scratch-{uuid4().hex}"
