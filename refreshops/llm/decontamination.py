@@ -68,7 +68,7 @@ def overlaps(
     merged = documents.agg(
         F.max("found.n_words").alias("n_words"),
         F.max("found.longest_match").alias("longest_match"),
-        F.array_distinct(gathered("item_ids")).alias("item_ids"),
+        F.array_distinct(F.array_compact(gathered("item_ids"))).alias("item_ids"),
         merge_spans(gathered("spans")).alias("spans"),
     )
     n_hit = F.expr("aggregate(spans, 0L, (hit, span) -> hit + span.end - span.start) AS n_hit")
