@@ -12,8 +12,6 @@ from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-ROOT = 0
-
 # Elements that can hold an article, elements that hold its parts, and those with no end tag.
 CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"}
 BLOCKS = CONTAINERS | set(
@@ -84,7 +82,7 @@ class Page(NamedTuple):
 
 def parse(html: str) -> Page:
     """Read a page leniently: elements may stay open, and stray end tags are ignored."""
-    role = Role(ROOT, "body", None, count=1)
+    role = Role(0, "body", None, count=1)
     page, open_tags = Page([role], []), dict.fromkeys(BLOCKS, 0)
     first, *rest = _MARKUP.split(html)
     pieces, in_link, is_link = [first], False, not first.strip()

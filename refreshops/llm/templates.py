@@ -11,13 +11,13 @@ Spark finds the classes by grouping tokens, so a host's pages are never gathered
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from refreshops.llm.articles import main_text
 from refreshops.llm.batches import per_text
 from refreshops.llm.expressions import or_empty, url_host
-from refreshops.llm.markup import ROOT, parse
+from refreshops.llm.markup import parse
 from refreshops.llm.tables import join_measured
 from refreshops.operators.joins import skew_join
 from refreshops.session import stage
@@ -110,23 +110,25 @@ def _nested(classes: list) -> tuple[list[int], list[int], list[float]]:
 
     A class needs markup of its own, as texts alone can go together by chance or by being copied.
     """
-    waiting = [group for group in classes if any(token.is_role for token in group.members)]
-    fixed, chars, support = [], Counter(), {}
+    waiting, texts, chars, support = list(classes), [], {}, {}
 
-    def fits(group) -> bool:
-        inside = {ROOT, *(token.token for token in group.members)}
-        return all(token.parent in inside or token.parent in support for token in group.members)
+    def fits(group: Row) -> bool:
+        parents = {token.token: token.parent for token in group.members if token.is_role}
+        return bool(parents) and all(up in parents or up in support for up in parents.values())
 
     while nesting := list(filter(fits, waiting)):
         waiting = [group for group in waiting if not fits(group)]
         for group in nesting:
             for token in group.members:
                 if token.is_role:
-                    chars[token.token] += token.chars
-                    support[token.token] = group.support
+                    chars[token.token], support[token.token] = token.chars, group.support
                 else:
-                    chars[token.parent] -= token.chars
-                    fixed.append(token.token)
+                    texts.append(token)
+    fixed = []
+    for text in texts:
+        if text.parent in chars:
+            chars[text.parent] -= text.chars
+            fixed.append(text.token)
     return fixed, list(support), [chars[role] / pages for role, pages in support.items()]
 
 
