@@ -45,7 +45,8 @@ def convert(
     Of responses with equal payloads of at least ``min_revisit_bytes``, empty ones included, the
     least by ``precedence`` (any expression on the columns of ``read_arc``) is stored and the others
     revisit it. Ties go by record id. Records are converted whole at any length, and no files give
-    no records. Payloads are read twice, and shuffled only if the revisits are too many to broadcast.
+    no records. Payloads are read twice, and shuffled only if there are too many revisits to
+    broadcast.
     """
     index = stage(read_arc(spark, arc_path, with_payloads=False))
     sound = read_arc(spark, arc_path).where("problem IS NULL")

@@ -47,8 +47,8 @@ def overlaps(
 
     A match counts if it has at least ``window`` words or is a whole item. Besides ``doc_id`` and
     ``n_words`` the result has ``spans`` (the half-open ranges of word numbers that matches cover),
-    ``n_hit`` (the words in them), ``longest_match`` (in words) and ``item_ids`` (as sorted strings).
-    The two sizes bound memory and do not change the result.
+    ``n_hit`` (the words in them), ``longest_match`` (in words) and ``item_ids`` (as sorted
+    strings). The two sizes bound memory and do not change the result.
 
     Null and empty texts have no words, so they match nothing; other texts are read whole. Repeated
     items count once, and one with a null id hits words without being listed. Rows with the same id,

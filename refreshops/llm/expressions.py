@@ -39,7 +39,7 @@ def running(values: Column, start: Column, step: Callable[[Column, Column], Colu
 
 
 def merge_spans(spans: Column) -> Column:
-    """Structs sorted by ``start``; of those that touch or overlap the first gets the last ``end``."""
+    """Join structs that touch or overlap, given in order of ``start``, into the first of them."""
 
     def merged(spans: Column, reach: Column) -> Column:
         def widened(leaders: Column, leader: Column, place: Column) -> Column:

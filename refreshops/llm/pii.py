@@ -90,7 +90,7 @@ def find_spans(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> Dat
 
 
 def redact(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFrame:
-    """The rows with each span of ``find_spans`` in ``text`` replaced by its kind, as in ``[EMAIL]``.
+    """The rows with each of their spans in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
     Spans that touch or overlap are replaced as one, under the kind of the first. A null text stays
     null, and all other columns stay as they are.

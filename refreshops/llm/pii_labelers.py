@@ -44,7 +44,8 @@ GIVEN_NAMES = (
 )
 IMPERSONAL_WORDS = (
     "Airport|Avenue|Bank|Church|City|College|Commons|Company|County|Foundation|Group|Hotel|Inc|"
-    "Institute|License|Ltd|Museum|New|Park|Public|Republic|Road|Saint|School|Street|United|University"
+    "Institute|License|Ltd|Museum|New|Park|Public|Republic|Road|Saint|School|Street|United|"
+    "University"
 )
 STREET_WORDS = "Ave|Avenue|Blvd|Boulevard|Court|Drive|Lane|Place|Rd|Road|Rue|Square|St|Street|Way"
 IBAN_COUNTRIES = "AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|HU|IE|IT|LU|NL|NO|PL|PT|RO|SE"
@@ -67,7 +68,8 @@ CUES = {
     "name": "dear|dr|frau|herr|madame|monsieur|mrs?|ms|name|patient|regards|señora?|signed",
 }
 HARMLESS_CUES = (
-    "build|checksum|commit|hash|invoice|isbn|md5|order|part|revision|serial|sha|sku|tracking|version"
+    "build|checksum|commit|hash|invoice|isbn|md5|order|part|revision|serial|sha|sku|tracking|"
+    "version"
 )
 UNITS = "bytes|dollars|eur|euros|items|kg|km|units|usd"
 

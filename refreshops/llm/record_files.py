@@ -31,7 +31,7 @@ def write_records(
     suffix: str,
     level: int = 1,
 ) -> None:
-    """Write a new folder with a file per partition, of the records that ``serialize`` makes of it."""
+    """Write a new folder with a file for each partition, of what ``serialize`` makes of it."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = serialize(row for batch in batches for row in _rows(batch))
@@ -92,7 +92,7 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
 
 
 def _less_final_zero(member: bytes) -> bytes:
-    """A member ends with the high byte of its size; if that is not zero, an empty member follows."""
+    """A member ends with the high byte of its size; if that is not zero, an empty one follows."""
     return (member + _EMPTY_MEMBER if member[-1] else member)[:-1]
 
 

@@ -27,9 +27,16 @@ MIN_SUPPORT = 0.2
 
 # A class is ordered if this share of its pages have its tokens in one and the same order.
 _AGREEMENT = 0.9
+_TEMPLATE = "fixed array<long>, slots array<long>, sizes array<double>"
 _TOKENS = "array<struct<token: long, parent: long, is_role: boolean, count: long, chars: long>>"
 _TOKEN = pa.struct(
-    dict(token=pa.int64(), parent=pa.int64(), is_role=pa.bool_(), count=pa.int64(), chars=pa.int64())
+    {
+        "token": pa.int64(),
+        "parent": pa.int64(),
+        "is_role": pa.bool_(),
+        "count": pa.int64(),
+        "chars": pa.int64(),
+    }
 )
 
 
@@ -82,7 +89,7 @@ def deduce_templates(
     ordered = classes.join(agreed.where(F.col("agreement") >= _AGREEMENT), same_class, "left_semi")
 
     sites = ordered.groupBy("site").agg(F.collect_list(F.struct("support", "members")).alias("all"))
-    nest = F.udf(_nested, "fixed array<long>, slots array<long>, sizes array<double>", useArrow=True)
+    nest = F.udf(_nested, _TEMPLATE, useArrow=True)
     return sites.select("site", nest("all").alias("template"))
 
 

@@ -19,7 +19,7 @@ PREFIX_BYTES = 4
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES
 ) -> DataFrame:
-    """Give each ``page_id`` its URL's ``host`` and ``path``, the deciding ``rule`` and a ``verdict``.
+    """Each ``page_id`` with its ``host`` and ``path``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has ``action`` (allow or block), ``host`` and ``path``. A rule fits its host and all
     subdomains if the URL's path starts with its own. Of equally long rules the one with the longer

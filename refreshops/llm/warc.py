@@ -78,7 +78,7 @@ def mark_revisits(
     captures = stage(responses.select(*same, capture))
     groups = captures.groupBy(*same).agg(F.min("capture").alias("first"), F.expr("count(*) AS n"))
     copies = join_measured(captures, groups.where("n > 1"), same, extra_bytes=_size("first"))
-    later = copies.where("capture.record_id != first.record_id").select("capture.record_id", "first")
+    later = copies.select("capture.record_id", "first").where("record_id != first.record_id")
 
     changes = {
         "record_type": F.lit("revisit"),
@@ -88,8 +88,7 @@ def mark_revisits(
         "refers_to_date": F.col("first.date"),
         "payload": F.lit(b""),
     }
-    is_revisit = F.col("first").isNotNull()
-    revised = {name: F.when(is_revisit, new).otherwise(F.col(name)) for name, new in changes.items()}
+    revised = {name: F.nvl2("first", new, name) for name, new in changes.items()}
     matched = join_measured(records, later, "record_id", "left", extra_bytes=_size("first"))
     return matched.withColumns(revised).select(*records.columns)
 
@@ -110,7 +109,7 @@ def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> Dat
 
 
 def resolve_revisits(records: DataFrame, *carried: str) -> DataFrame:
-    """Give each revisit the ``payload_bytes`` of its response, and that one's columns as ``original``.
+    """Give each revisit its response's ``payload_bytes``, and further columns as ``original``.
 
     Both are null for a revisit whose response is not among the records.
     """
