@@ -1,11 +1,12 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refreshops.session import shuffle_partitions, stage_and_count
+from refreshops.session import shuffle_partitions, stage, stage_and_count
 
 # Salting gives a key one lane for this many of its rows, and only the busiest keys get lanes.
 ROWS_PER_LANE = 20_000
@@ -27,11 +28,21 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     # Equal values hash alike only if they also have the same type.
     types = dict(rows.dtypes)
-    key_hash = F.hash(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_spread")
+    spread = "_spread"
+    while spread in (*types, *other.columns):
+        spread += "_"
+    key_hash = F.hash(*(F.col(key).try_cast(types[key]) for key in keys)).alias(spread)
     rows, other = rows.select("*", key_hash), other.select("*", key_hash)
     if not _spark_splits_hot_keys(rows.sparkSession):
-        rows, other = _salted(rows, other)
-    return rows.join(other, [*keys, "_spread"], how).drop("_spread")
+        rows, other = _salted(rows, other, spread)
+    return rows.join(other, [*keys, spread], how).drop(spread)
+
+
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """The rows without repeats, where rows of one ``key`` are copies. Only those are shuffled."""
+    repeated = stage(rows.groupBy(key).count().where("count > 1").select(key))
+    copies = skew_join(rows, repeated, key, "left_semi").distinct()
+    return skew_join(rows, repeated, key, "left_anti").union(copies).select(*rows.columns)
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -52,22 +63,24 @@ def _spark_splits_hot_keys(spark: SparkSession) -> bool:
     return is_adaptive and (shuffle_partitions(spark) <= exact_up_to or notes_outliers)
 
 
-def _salted(rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, other: DataFrame, spread: str) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows out over lanes, and repeat its partners in ``other`` for each."""
     needed = F.floor(F.count("*") / _SAMPLED_SHARE / ROWS_PER_LANE)
     lanes = F.least(needed, F.lit(4 * shuffle_partitions(rows.sparkSession))).alias("_lanes")
-    busy = rows.sample(_SAMPLED_SHARE, seed=1).groupBy("_spread").agg(lanes).where("_lanes > 1")
+    busy = rows.sample(_SAMPLED_SHARE, seed=1).groupBy(spread).agg(lanes).where("_lanes > 1")
     hot, hot_count = stage_and_count(busy.orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS))
     if not hot_count:
         return rows, other
 
-    def in_lanes(side: DataFrame, lane: str) -> DataFrame:
-        counted = side.join(F.broadcast(hot), "_spread", "left").fillna({"_lanes": 1})
-        dealt = counted.withColumn("_lane", F.expr(lane))
-        return dealt.withColumn("_spread", F.expr("_spread + _lane")).drop("_lanes", "_lane")
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        counted = side.join(F.broadcast(hot), spread, "left").fillna({"_lanes": 1})
+        dealt = counted.withColumn("_lane", lane)
+        return dealt.withColumn(spread, F.col(spread) + F.col("_lane")).drop("_lanes", "_lane")
 
-    # A row's partition tells exact copies apart and, unlike a random number, survives a retry.
+    # A row's values split a key within a partition, and its partition tells exact copies apart.
+    # Unlike a random number, both survive a retry.
+    hashable = (rows[name] for name, kind in rows.dtypes if not re.search("map<|variant", kind))
     return (
-        in_lanes(rows, "pmod(spark_partition_id(), _lanes)"),
-        in_lanes(other, "explode(sequence(0L, _lanes - 1))"),
+        in_lanes(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_lanes")),
+        in_lanes(other, F.expr("explode(sequence(0L, _lanes - 1))")),
     )
