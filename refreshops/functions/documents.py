@@ -20,18 +20,24 @@ def parse_object(text: ColumnOrName, schema: str) -> Column:
     """Read a JSON object as the struct or map type ``schema``; null unless it is well formed.
 
     On its own ``from_json`` returns half-read objects and ignores whatever follows the first
-    one. The text is therefore read inside an envelope whose last field is only reached if the
-    text is exactly one value. Texts that cannot be an object never get to the parser, whose
-    failures are slow.
+    one. The text is therefore read as a member of an envelope. It is exactly one value only if the
+    next member is the envelope's seal: a hash of the text, which the text cannot hold itself.
+    Texts that cannot be an object never get to the parser, whose failures are slow.
     """
+    seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')),
-        f"document {schema}, complete boolean, fault string",
+        F.concat(F.lit('{"members":{"document":'), text, F.lit(',"'), seal, F.lit('":null}}')),
+        f"members map<string, {schema}>, fault string",
         _STRICT,
     )
-    intact = F.filter(F.array(envelope), lambda read: read["complete"] & read["fault"].isNull())
+
+    def is_intact(read: Column) -> Column:
+        is_sealed = F.map_keys(read["members"]) == F.array(F.lit("document"), seal)
+        return is_sealed & read["fault"].isNull()
+
+    intact = F.filter(F.array(envelope), is_intact)
     opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.when(opens_object, F.get(intact, 0)["document"])
+    return F.when(opens_object, F.get(intact, 0)["members"]["document"])
 
 
 def once(value: Column) -> Column:

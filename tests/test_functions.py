@@ -80,6 +80,7 @@ def test_a_cycle_turns_at_22_but_the_default_cutoff_at_midnight(assert_maps):
 def test_only_well_formed_objects_are_read(assert_maps):
     # Texts corrupted on purpose, made up for this test.
     broken = ['{"a":"x"', '{"a":"x"} y', '{"a":"x"}}', "{'a':'x'}", '[{"a":"x"}]', '{"a":"x",}']
+    broken += ['{"a":"x"},"b":null', '{"a":"x"},"document":{"a":"y"}', '{"a":"x"},"1":null}}']
     expected = {' \n{"a":"x"} ': "x", '{"A":"x"}': None, **dict.fromkeys([*broken, "", None])}
     assert_maps(lambda value: documents.parse_object(value, "struct<a:string>")["a"], expected)
 
