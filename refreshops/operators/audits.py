@@ -11,7 +11,7 @@ from refreshops.operators.joins import skew_join
 from refreshops.operators.ordering import greatest, least, lower_medians, running, total
 from refreshops.operators.readiness import sharepoint_sites
 from refreshops.operators.runs import RUN
-from refreshops.session import checkpoint
+from refreshops.session import checkpoint, stage
 
 
 def overdue_jobs(
@@ -24,15 +24,12 @@ def overdue_jobs(
     """The jobs whose last success is too long ago, or that have runs open for too long."""
     succeeded = (F.col("result") == "OK") & (F.col("end_time") <= moment(as_of))
     overdue = (F.col("result") == "Ongoing") & (F.col("start_time") < moment(as_of - stuck_after))
-    names = (
-        executions.groupBy(*RUN)
-        .agg(
-            F.max(F.when(succeeded, F.col("end_time"))).alias("ok_end"),
-            (F.bool_or(overdue) & (F.count("end_time") == 0)).alias("stuck"),
-        )
-        .groupBy("job_name")
-        .agg(F.max("ok_end").alias("last_ok_end"), F.count_if("stuck").alias("stuck_runs"))
-    )
+    last_ends = executions.where(succeeded).groupBy("job_name").agg(F.max("end_time"))
+    # Few runs are overdue. Set down with their true size, they can be sent to the log.
+    suspects = stage(executions.where(overdue).select(*RUN).distinct())
+    ended = skew_join(executions.dropna(subset="end_time").select(*RUN), suspects, RUN, "left_semi")
+    stuck = suspects.join(ended.distinct(), list(RUN), "left_anti").groupBy("job_name").count()
+    names = last_ends.join(stuck, "job_name", "full").toDF("job_name", "last_ok_end", "stuck_runs")
     stale = F.isnull("last_ok_end") | (F.col("last_ok_end") < moment(as_of - stale_after))
     checked = jobs.join(names, "job_name", "left").fillna({"stuck_runs": 0})
     return checked.select(
