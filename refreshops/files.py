@@ -14,11 +14,16 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self._root).getFileSystem(conf)
+        self._scratches: dict[str, JavaObject] = {}
 
     def path(self, *names: str) -> str:
         """The full path of something inside the folder."""
         return "/".join((self._root, *names))
 
+    def uri(self, *names: str) -> str:
+        """The same with its file system and from the root, however the folder was spelled."""
+        return self._files.makeQualified(self._located(*names)).toString()
+
     def exists(self, *names: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._located(*names))
@@ -38,9 +43,21 @@ class Folder:
         """The bytes in a file or subfolder."""
         return self._files.getContentSummary(self._located(*names)).getLength()
 
-    def touch(self, *names: str) -> None:
-        """Create an empty file that must not exist yet."""
-        self._files.create(self._located(*names), False).close()
+    def create(self, name: str, text: str = "") -> None:
+        """Create a small file that must not exist yet."""
+        stream = self._files.create(self._located(name), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._files.open(self._located(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file of the folder a name that is not taken."""
@@ -53,7 +70,13 @@ class Folder:
         subfolder = self._located(name)
         self._files.mkdirs(subfolder)
         self._files.deleteOnExit(subfolder)
+        self._scratches[f"{name}/rows"] = subfolder
         return f"{name}/rows"
 
+    def drop_scratch(self, name: str) -> None:
+        """Remove early what this object's ``new_scratch`` has made."""
+        self._files.delete(subfolder := self._scratches.pop(name), True)
+        self._files.cancelDeleteOnExit(subfolder)
+
     def _located(self, *names: str) -> JavaObject:
         return self._hadoop_path(self.path(*names))

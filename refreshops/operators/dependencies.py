@@ -63,7 +63,7 @@ def tree_paths(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     )
     finished, growing_count = [], 1
     while growing_count:
-        paths, growing_count = graph.advance(growing, extend)
+        paths, growing_count = graph.advance(growing, extend, apart=["path"])
         finished.append(paths.where("NOT active").selectExpr("node AS job_name", "path"))
         growing = paths.where("active")
 
@@ -125,7 +125,7 @@ def held_up_by(failed: DataFrame, pending: DataFrame, precedence: DataFrame) ->
     origins = stage(graph.nodes.join(failed, "job_name", "left_semi").toDF("job_name", "origin"))
     reach = Reach.explore(graph, origins.selectExpr("origin AS node", "origin", "0 AS distance"))
     impact = (
-        reach.counts_by_distance(origins)
+        reach.counts_by_distance()
         .groupBy("origin")
         .agg(
             F.expr("sum(nodes) - 1 AS held_up"),
@@ -136,6 +136,27 @@ def held_up_by(failed: DataFrame, pending: DataFrame, precedence: DataFrame) ->
     return origins.join(impact, "origin").drop("origin")
 
 
+def affected_by_sources(sources: DataFrame, jobs: DataFrame, precedence: DataFrame) -> DataFrame:
+    """For each source that a job reads: how many jobs and workspaces lie downstream, how far."""
+    graph = job_graph(jobs.select("job_name", "workspace_id", "priority"), precedence)
+    source = F.struct("datasource_type", "datasource_connection").alias("source")
+    reads = skew_join(sources, graph.nodes, "job_name").select(source, "node").distinct()
+    counted = reads.groupBy("source").count()
+    origins = stage(counted.withColumn("origin", F.monotonically_increasing_id()))
+    starts = skew_join(reads, origins, "source").selectExpr("node", "origin", "0 AS distance")
+    reach = Reach.explore(graph, stage(starts))
+    sizes = reach.counts_by_distance().groupBy("origin").agg(F.sum("nodes"), F.max("distance"))
+    return (
+        origins.join(sizes.toDF("origin", "affected_jobs", "depth"), "origin")
+        .join(reach.values_met(graph.nodes, "workspace_id").drop("least"), "origin")
+        .join(reach.values_met(graph.nodes, "priority").drop("distinct"), "origin")
+        .selectExpr(
+            *("source.*", "count AS readers", "affected_jobs"),
+            *("`distinct` AS affected_workspaces", "least AS top_priority", "depth"),
+        )
+    )
+
+
 def earliest_waves(
     refresh_jobs: DataFrame, precedence: DataFrame, completed: DataFrame
 ) -> DataFrame:
@@ -173,16 +194,17 @@ def implied_dependencies(precedence: DataFrame) -> DataFrame:
     """The dependencies outside cycles that a longer way implies, with the shortest such way.
 
     A detour needs another way out of the job and another way into the precedent, so only the
-    jobs that have such a dependency are searched from.
+    jobs that have such a dependency are searched from, and only as far up as its precedent lies.
     """
-    upward = without_cycles(_name_graph(precedence)).reversed()
+    upward = _in_order(without_cycles(_name_graph(precedence)).reversed())
     suspects = edges = upward.edges
     for end in ("src", "dst"):
         forks = edges.groupBy(end).count().where("count > 1")
         suspects = skew_join(suspects, forks, end, "left_semi")
     suspects = stage(suspects.selectExpr("src AS origin", "dst AS node"))
     first_steps = edges.selectExpr("dst AS node", "src AS origin", "1 AS distance")
-    starts = skew_join(first_steps, suspects.select("origin").distinct(), "origin", "left_semi")
+    horizons = suspects.groupBy("origin").agg(F.max("node").alias("horizon"))
+    starts = stage(skew_join(first_steps, horizons, "origin").where("node < horizon"))
     implied = Reach.explore(upward, starts).distances_of(suspects)
     named = _named(implied, upward, origin="job_name", node="precedent_job_name")
     return named.selectExpr("job_name", "precedent_job_name", "distance AS detour_length")
@@ -208,6 +230,19 @@ def _name_graph(precedence: DataFrame) -> Graph:
     return job_graph(names.distinct(), precedence)
 
 
+def _in_order(acyclic: Graph) -> Graph:
+    """The same graph, numbered level by level so that every edge leads to a greater node."""
+    tasks = acyclic.nodes.selectExpr("node", "1 AS duration", "false AS held")
+    levelled = acyclic.nodes.join(earliest_finishes(acyclic, tasks), "node")
+    ordered = levelled.orderBy("finish", "node").selectExpr("job_name", "node AS was")
+    nodes = stage(ordered.withColumn("node", F.monotonically_increasing_id()))
+    edges = acyclic.edges
+    for end in ("src", "dst"):
+        renumbered = skew_join(edges, nodes.selectExpr(f"was AS {end}", "node"), end)
+        edges = renumbered.drop(end).withColumnRenamed("node", end)
+    return replace(acyclic, nodes=nodes.drop("was"), edges=stage(edges.select("src", "dst")))
+
+
 def _named(rows: DataFrame, graph: Graph, **aliases: str) -> DataFrame:
     """For each given column of node numbers, add their job names under its alias."""
     for number, alias in aliases.items():

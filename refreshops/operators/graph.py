@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refreshops.operators.joins import skew_join
-from refreshops.session import ROWS_PER_TASK, stage, stage_and_count
+from refreshops.session import ROWS_PER_TASK, spread_partitions, stage, stage_and_count, unstage
 
 # How many steps share one plan and one scratch table. Steps past the end are wasted, which hardly
 # matters while planning is most of their cost.
@@ -54,34 +54,40 @@ class Graph:
         links, _ = self._links
         return links.where("stays").selectExpr("node", *columns, "true AS active")
 
-    def advance(self, state: DataFrame, absorb: Absorb) -> tuple[DataFrame, int]:
+    def advance(
+        self, state: DataFrame, absorb: Absorb, apart: Sequence[str] = ()
+    ) -> tuple[DataFrame, int]:
         """Take a few steps; return the new state and how many of its rows are still ``active``.
 
         In a step every row of ``state`` arrives at its own ``node``, marked ``stays``, and each
         active one also at the far ends of that node's edges. Staying by way of an edge from each
         node to itself lets a step read the state only once, so that plans grow linearly.
+
+        ``apart`` names the columns that tell rows at one node apart. Such a state can outgrow the
+        graph in any step, so it is dealt out anew before each one, however small it still is.
         """
         links, link_count = self._links
         moves = "explode(if(active, array(true, false), array(true))) AS stays"
-        on = ["node", "stays"]
+        on, tasks = ["node", "stays"], spread_partitions(state.sparkSession)
         if link_count > self.broadcast_limit:
             for _ in range(STEPS_IF_SHUFFLED):
                 state = absorb(skew_join(links, state.selectExpr("*", moves), on))
         else:
-            if link_count > ROWS_PER_TASK:
-                # A few rows can fan out over all edges, and must not all start in the same task.
-                state = state.repartition(state.sparkSession.sparkContext.defaultParallelism)
+            if apart or link_count > ROWS_PER_TASK:
+                state = state.repartition(tasks, "node", *apart)
             links = F.broadcast(links)
             for _ in range(STEPS_IF_BROADCAST):
-                state = absorb(state.selectExpr("*", moves).join(links, on))
+                arrivals = state.selectExpr("*", moves).join(links, on)
+                state = absorb(arrivals.repartition(tasks, "dst", *apart) if apart else arrivals)
         return stage_and_count(state, "active")
 
-    def settle(self, state: DataFrame, absorb: Absorb) -> DataFrame:
-        """Advance until no row is active."""
-        while True:
-            state, active_count = self.advance(state, absorb)
-            if not active_count:
-                return state.drop("active")
+    def settle(self, state: DataFrame, absorb: Absorb, apart: Sequence[str] = ()) -> DataFrame:
+        """Advance until no row is active, keeping no more than two states in the shared folder."""
+        state, active_count = self.advance(state, absorb, apart)
+        while active_count:
+            earlier, (state, active_count) = state, self.advance(state, absorb, apart)
+            unstage(earlier)
+        return state.drop("active")
 
     @cached_property
     def _links(self) -> tuple[DataFrame, int]:
@@ -89,14 +95,18 @@ class Graph:
         return stage_and_count(loops.union(self.edges.selectExpr("src", "dst", "false")))
 
 
-def shortest_distances(graph: Graph, starts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def shortest_distances(
+    graph: Graph, starts: DataFrame, per: Sequence[str] = (), within: str = "true"
+) -> DataFrame:
     """The least ``distance`` of each node that can be reached from ``starts``.
 
     ``starts`` has ``node`` and its initial ``distance``. Each value of the columns ``per`` is a
-    search of its own; without them all starts search together.
+    search of its own; without them all starts search together. A search only steps to a ``dst``
+    for which the SQL condition ``within`` holds.
     """
     state = starts.selectExpr("node", *per, "distance", "true AS active")
-    return graph.settle(state, _keep_least("distance", per, cost=1))
+    keep_least = _keep_least("distance", per, cost=1)
+    return graph.settle(state, lambda arrivals: keep_least(arrivals.where(within)), per)
 
 
 def least_upstream(graph: Graph) -> DataFrame:

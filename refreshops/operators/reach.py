@@ -1,6 +1,6 @@
 """Exact shortest distances from many origins at once, in a graph that may have hubs.
 
-If thousands of nodes lead to one hub and thousands follow it, a row per origin and reached node
+If hundreds of nodes lead to one hub and hundreds follow it, a row per origin and reached node
 would pair them all. So an origin's own search stops at hubs. Its *route* is the hubs that it got
 to, with their distances, and all origins with the same route share one search of what lies beyond.
 """
@@ -14,41 +14,57 @@ from refreshops.operators.graph import Graph, shortest_distances
 from refreshops.operators.joins import skew_join
 from refreshops.session import stage, stage_and_count
 
-# The hubs are the nodes with most edges. Which nodes are taken changes the cost, not the result.
-MIN_HUB_EDGES = 1000
-MAX_HUBS = 100
+# A hub is any node with this many ways through it: in or starting there, times out or ending there.
+# Which nodes are taken changes the cost, not the result.
+MIN_HUB_WAYS = 128
 
 
 @dataclass(frozen=True)
 class Reach:
-    """What origins reach.
+    """What origins reach from their ``starts``.
 
     ``direct`` has ``node``, ``origin`` and ``distance`` for the ways that pass no hub. ``routes``
     gives an ``origin`` its ``route``, and ``beyond`` has ``node``, ``route`` and ``distance``.
     """
 
+    starts: DataFrame
     direct: DataFrame
     routes: DataFrame
     beyond: DataFrame
 
     @classmethod
     def explore(cls, graph: Graph, starts: DataFrame) -> "Reach":
-        """Follow one or more edges on from rows of ``node``, ``origin`` and ``distance`` so far."""
+        """Follow one or more edges on from rows of ``node``, ``origin`` and ``distance`` so far.
+
+        Where all edges lead to greater nodes, a further column may give each origin a ``horizon``:
+        the greatest node that it cares about, past which it need not search.
+        """
+        bounds = [name for name in starts.columns if name == "horizon"]
         hubs, hub_count = stage_and_count(_hubs(graph))
         if not hub_count:
-            direct = _onward(graph, starts, "origin")
+            direct = _onward(graph, graph, starts, ["origin", *bounds]).drop(*bounds)
             nothing = direct.limit(0).withColumn("route", F.col("origin"))
-            return cls(direct, nothing.select("origin", "route"), nothing.drop("origin"))
-
-        hubs = F.broadcast(hubs)
-        stopping = replace(graph, edges=graph.edges.join(hubs.toDF("src"), "src", "left_anti"))
-        direct = _onward(stopping, starts, "origin")
-        arrivals = starts.unionByName(direct).join(hubs, "node", "left_semi")
-        stops = F.sort_array(F.collect_set(F.struct("node", "distance"))).alias("stops")
-        travelled = stage(arrivals.groupBy("origin").agg(stops))
-        shared = travelled.groupBy("stops").agg(F.min("origin").alias("route"))
-        beyond = _onward(graph, shared.select("route", F.inline("stops")), "route")
-        return cls(direct, stage(skew_join(travelled, shared, "stops").drop("stops")), beyond)
+            return cls(starts, direct, nothing.select("origin", "route"), nothing.drop("origin"))
+
+        # An origin that has a hub to itself steps out of it, so that it can share with its like.
+        crowds = starts.groupBy("node").count().where("count > 1").join(hubs, "node", "left_semi")
+        leaving = skew_join(starts, crowds, "node", "left_anti")
+        up_to_hubs = skew_join(graph.edges, hubs.toDF("src"), "src", "left_anti")
+        stopping = replace(graph, edges=up_to_hubs)
+        direct = _onward(graph, stopping, leaving, ["origin", *bounds])
+        arrived = skew_join(direct, hubs, "node", "left_semi")
+        stops = stage(arrived.unionByName(skew_join(starts, crowds, "node", "left_semi")))
+
+        # Sums of hashes stand for an origin's stops, of which there can be any number.
+        sums = (f"sum(shiftright(xxhash64({seed}, node, distance), 32))" for seed in range(4))
+        stops_of = F.expr(f"array({', '.join(sums)}) AS stops")
+        farthest = [F.max(name).alias(name) for name in bounds]
+        travelled = stops.groupBy("origin").agg(stops_of, *farthest)
+        shared = stage(travelled.groupBy("stops").agg(F.min("origin").alias("route"), *farthest))
+        routes = stage(skew_join(travelled, shared, "stops").select("origin", "route"))
+        resumed = stops.selectExpr("node", "origin AS route", "distance").join(shared, "route")
+        beyond = _onward(graph, graph, resumed, ["route", *bounds])
+        return cls(starts, direct.drop(*bounds), routes, beyond.drop(*bounds))
 
     def distances_of(self, pairs: DataFrame) -> DataFrame:
         """The ``distance`` of those pairs of ``origin`` and ``node`` that have one."""
@@ -57,10 +73,9 @@ class Reach:
         ways = pairs.join(self.direct, pair).unionByName(routed.drop("route"))
         return ways.groupBy(*pair).agg(F.min("distance").alias("distance"))
 
-    def counts_by_distance(self, origins: DataFrame) -> DataFrame:
-        """How many ``nodes`` each ``origin`` has at each ``distance``; it is itself at 0."""
-        itself = origins.selectExpr("origin AS node", "origin", "0 AS distance")
-        own = self.direct.where("node != origin").unionByName(itself)
+    def counts_by_distance(self) -> DataFrame:
+        """How many ``nodes`` each ``origin`` has at each ``distance``, its starts included."""
+        own = self._own.groupBy("origin", "node").agg(F.min("distance").alias("distance"))
         by_route = self.beyond.withColumnRenamed("distance", "by_route")
         compared = skew_join(
             skew_join(own, self.routes, "origin", "left"), by_route, ["route", "node"], "left"
@@ -73,16 +88,39 @@ class Reach:
         counts = moves.dropna().unionByName(shared.drop("route")).groupBy("origin", "distance")
         return counts.agg(F.sum("count").alias("nodes")).where("nodes > 0")
 
+    def values_met(self, nodes: DataFrame, value: str) -> DataFrame:
+        """Per ``origin``, the ``distinct`` count and the ``least`` of a column of its nodes."""
+
+        def met(reached: DataFrame, search: str) -> DataFrame:
+            return skew_join(reached, nodes, "node").select(search, value).distinct()
+
+        by_route, summary = met(self.beyond, "route"), (F.count("*"), F.min(value))
+        own = skew_join(met(self._own, "origin"), self.routes, "origin", "left")
+        further = skew_join(own, by_route, ["route", value], "left_anti").groupBy("origin")
+        shared = skew_join(self.routes, by_route.groupBy("route").agg(*summary), "route")
+        parts = further.agg(*summary).union(shared.drop("route")).toDF("origin", "count", "least")
+        totals = F.sum("count").alias("distinct"), F.min("least").alias("least")
+        return parts.groupBy("origin").agg(*totals)
+
+    @property
+    def _own(self) -> DataFrame:
+        return self.direct.union(self.starts.select(*self.direct.columns))
+
 
 def _hubs(graph: Graph) -> DataFrame:
-    degrees = graph.edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
-    busiest = degrees.where(F.col("count") >= MIN_HUB_EDGES).orderBy(F.desc("count"), "node")
-    return busiest.limit(MAX_HUBS).select("node")
+    ends = graph.edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+    degrees = ends.groupBy("node").agg(
+        F.expr("count_if(NOT leaves) AS ins"), F.expr("count_if(leaves) AS outs")
+    )
+    return degrees.where(f"outs > 0 AND (ins + 1) * (outs + 1) >= {MIN_HUB_WAYS}").select("node")
 
 
-def _onward(graph: Graph, starts: DataFrame, search: str) -> DataFrame:
-    stepped = skew_join(graph.edges, starts.withColumnRenamed("node", "src"), "src")
-    nearest = stepped.groupBy(F.col("dst").alias("node"), search).agg(
+def _onward(first: Graph, then: Graph, starts: DataFrame, search: list[str]) -> DataFrame:
+    """Take one step in the ``first`` graph, and all further ones in the other."""
+    within = "dst <= horizon" if "horizon" in search else "true"
+    stepped = skew_join(first.edges, starts.withColumnRenamed("node", "src"), "src").where(within)
+    nearest = stepped.groupBy(F.col("dst").alias("node"), *search).agg(
         F.expr("min(distance) + 1 AS distance")
     )
-    return shortest_distances(graph, stage(nearest), per=[search])
+    nearest, count = stage_and_count(nearest)
+    return shortest_distances(then, nearest, search, within) if count else nearest

@@ -4,10 +4,12 @@ import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from refreshops.files import Folder
 
@@ -33,6 +35,8 @@ SESSION_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STAGED: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. They also run in any session that the caller brings."""
@@ -42,7 +46,7 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs locally and not on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,6 +55,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_partitions(spark: SparkSession) -> int:
+    """Over how many partitions to deal out rows that are about to multiply."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if on_one_machine(spark) else max(cores, shuffle_partitions(spark))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -93,8 +103,21 @@ def stage_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame
     rows.observe(tally, *counts).write.parquet(folder.path(scratch))
     counted = tally.get
     tasks = 1 + max(counted["size"] // ROWS_PER_TASK, folder.size(scratch) // BYTES_PER_TASK)
-    written = spark.read.schema(rows.schema).parquet(folder.path(scratch))
-    return written.coalesce(tasks), counted["matches"]
+    written = spark.read.schema(rows.schema).parquet(folder.path(scratch)).coalesce(tasks)
+    _STAGED[written] = folder, scratch
+    return written, counted["matches"]
+
+
+def unstage(staged: DataFrame) -> None:
+    """Free the space of a table that ``stage`` returned, once nothing will read it any more."""
+    folder, scratch = _STAGED.pop(staged)
+    folder.drop_scratch(scratch)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, so that it can drop joins with it."""
+    row = F.lit(None).cast(schema.toNullable()).alias("row")
+    return spark.range(1).select(row).select("row.*").limit(0)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

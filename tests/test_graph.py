@@ -1,10 +1,11 @@
 """Graph algorithms against brute force, and on graphs deeper than one pass reaches."""
 
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from refreshops.operators import dependencies, reach
 from refreshops.operators.graph import (
@@ -58,16 +59,19 @@ def test_shortest_distances_per_origin(graph):
     assert rows_of(shortest_distances(graph, starts, per=["origin"])) == sorted(expected)
 
 
-@pytest.mark.parametrize("min_hub_edges", [3, 1000], ids=["hubs", "no hubs"])
-def test_hubs_change_no_distance(graph, monkeypatch, min_hub_edges):
-    monkeypatch.setattr(reach, "MIN_HUB_EDGES", min_hub_edges)
+@pytest.mark.parametrize("min_hub_ways", [6, 1000], ids=["hubs", "no hubs"])
+def test_hubs_change_no_distance(graph, monkeypatch, min_hub_ways):
+    monkeypatch.setattr(reach, "MIN_HUB_WAYS", min_hub_ways)
     starts = graph.nodes.selectExpr("node", "node AS origin", "0 AS distance")
     found = reach.Reach.explore(graph, starts)
     counts = Counter((a, steps) for a in NODES for steps in distances_from(a).values())
-    assert rows_of(found.counts_by_distance(starts)) == sorted((*k, n) for k, n in counts.items())
+    assert rows_of(found.counts_by_distance()) == sorted((*k, n) for k, n in counts.items())
     pairs = starts.selectExpr("origin", f"explode(sequence(0, {NODES[-1]})) AS node")
     expected = [(a, b, steps) for a in NODES for b, steps in distances_from(a).items() if steps]
     assert rows_of(found.distances_of(pairs.where("node != origin"))) == sorted(expected)
+    met = {a: {b % 7 for b in distances_from(a)} for a in NODES}
+    summed = found.values_met(graph.nodes.selectExpr("node", "node % 7 AS value"), "value")
+    assert rows_of(summed) == [(a, len(values), min(values)) for a, values in met.items()]
 
 
 def test_least_upstream(graph):
@@ -130,3 +134,47 @@ def test_a_barrier_job_does_not_pair_all_before_it_with_all_after_it(spark):
     impact = dependencies.held_up_by(jobs.where("job_name LIKE 'before%'"), jobs, precedence)
     assert rows_of(impact) == [(name, size + 1, 1 + (name == before[0]), 2) for name in before]
     assert rows_of(dependencies.implied_dependencies(precedence)) == [(after[0], before[0], 2)]
+
+
+def test_a_small_graph_with_very_many_paths_is_spread_over_all_cores(spark):
+    layers = [[f"{layer}{place}" for place in range(6)] for layer in range(7)]
+    steps = [step for above, below in pairwise(layers) for step in product(above, below)]
+    paths = dependencies.tree_paths(*configuration(spark, sum(layers, []), steps))
+    written = spark.read.parquet(*paths.inputFiles())
+    by_task = [size for (size,) in rows_of(written.groupBy(F.input_file_name()).count(), "count")]
+    assert sum(by_task) == paths.count() == sum(6**length for length in range(1, 8))
+    assert max(by_task) < 1.1 * sum(by_task) / spark.sparkContext.defaultParallelism
+
+
+def test_stages_between_barriers_share_their_searches(spark):
+    stages = [[f"{stage} {place:03}" for place in range(400)] for stage in range(4)]
+    layers = [layer for n, stage in enumerate(stages) for layer in (stage, [f"barrier {n}"])]
+    steps = [step for above, below in pairwise(layers) for step in product(above, below)]
+    jobs, precedence = configuration(spark, sum(layers, []), steps)
+
+    graph = dependencies.job_graph(jobs.select("job_name"), precedence)
+    found = reach.Reach.explore(graph, graph.nodes.selectExpr("node", "node origin", "0 distance"))
+    assert found.direct.count() + found.beyond.count() < 6 * jobs.count()
+    expected = [
+        (name, sum(map(len, behind)), sum(map(len, behind[:1])), len(behind))
+        for number, layer in enumerate(layers)
+        for name, behind in product(layer, [layers[number + 1 :]])
+    ]
+    assert rows_of(dependencies.held_up_by(jobs, jobs, precedence)) == sorted(expected)
+
+
+def test_a_search_ends_at_its_horizon(spark):
+    nodes = spark.range(500).toDF("node")
+    chain = Graph(nodes, nodes.where("node > 0").selectExpr("node - 1 src", "node dst"), 10_000)
+    starts = nodes.selectExpr("node", "node AS origin", "0 AS distance", "node + 2 AS horizon")
+    assert reach.Reach.explore(chain, starts).direct.count() == 499 + 498
+
+
+@pytest.mark.parametrize("min_hub_ways", [6, 1000], ids=["hubs", "no hubs"])
+def test_implied_dependencies_are_those_of_trying_every_edge(spark, monkeypatch, min_hub_ways):
+    monkeypatch.setattr(reach, "MIN_HUB_WAYS", min_hub_ways)
+    names, draw = Random(1).sample([f"job {number}" for number in range(30)], 30), Random(2)
+    steps = {tuple(sorted(draw.sample(names, 2), key=names.index)) for _ in range(70)}
+    detours = ((b, a, distances_from(a, steps - {(a, b)}).get(b)) for a, b in steps)
+    implied = dependencies.implied_dependencies(configuration(spark, names, steps)[1])
+    assert rows_of(implied) == sorted(row for row in detours if row[2])
