@@ -1,30 +1,33 @@
 """Grouping failure messages into families with a common cause.
 
-A message is reduced to its plain words. k-means clusters the distinct word lists into more
-clusters than there are causes, and clusters whose most common word lists resemble each other make
-one family, so the number of families need not be known. A message that resembles no cluster is
-not forced into one: it founds a family of its own, marked as new.
+A message is reduced to its plain words. MinHash bands put word lists that share many words into
+common buckets. Each list is compared only with the most frequent list of each of its buckets, and
+those that resemble each other, directly or through others, make a family. How many families there
+are is thus up to the data. Messages that resemble no known family form new ones in the same way.
 """
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refreshops.functions.messages import cause_text, cause_words
 from refreshops.functions.statuses import BAD_RESULTS
 from refreshops.functions.text import unquoted
 from refreshops.operators import attempts, runs
-from refreshops.operators.ordering import last_rows
-from refreshops.session import stage
+from refreshops.operators.dependencies import BROADCAST_LIMIT
+from refreshops.operators.graph import Graph, connected_components
+from refreshops.operators.joins import skew_join
+from refreshops.session import stage, stage_and_count
 
 # Two word lists resemble each other if they share this part of their words (Dice coefficient).
 MIN_SIMILARITY = 0.6
-_FEATURES = 2048
-_SEED = 1
+# With two hashes in each band, lists that just resemble each other meet in 99% of all cases.
+_BANDS = 24
+
+_SIMILARITY = """if(words = exemplar, 1,
+    2 * size(array_intersect(words, exemplar)) / (size(words) + size(exemplar))) AS similarity"""
+_MOST_FREQUENT = "min(struct(-failures, words)).words"
 
 
 def failure_messages(executions: DataFrame, attempt_log: DataFrame) -> DataFrame:
@@ -43,63 +46,62 @@ def with_words(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FamilyModel:
-    """``kmeans`` finds a word list's ``cluster``; ``clusters`` has its exemplar and family."""
+    """``buckets`` has the ``exemplar`` of each ``bucket``, and the ``family`` of that."""
 
-    kmeans: KMeansModel
-    clusters: DataFrame
+    buckets: DataFrame
 
     @classmethod
-    def fit(cls, messages: DataFrame, max_clusters: int) -> "FamilyModel":
+    def fit(cls, messages: DataFrame) -> "FamilyModel":
         """Learn from rows with ``words`` and a number of ``failures``."""
-        spark = messages.sparkSession
-        # Failures without any words are always a family, which also leaves something to fit.
-        wordless = spark.sql("SELECT array() AS words, 1 AS failures")
+        # Failures without any words are always a family.
+        wordless = messages.sparkSession.sql("SELECT array() AS words, 1 AS failures")
         counts = messages.select("words", "failures").union(wordless).groupBy("words").sum()
-        lists = _with_features(stage(counts.toDF("words", "failures")))
-        # The logarithm keeps one flood of failures from claiming all the clusters.
-        weighted = lists.withColumn("weight", F.log1p("failures"))
-        # Only the row solver copes with fewer distinct word lists than clusters.
-        kmeans = KMeans(k=max_clusters, weightCol="weight", solver="row", seed=_SEED)
-        fitted = kmeans.setPredictionCol("cluster").fit(weighted)
-        clustered = fitted.transform(lists).select("cluster", "failures", "words")
-        # At most max_clusters rows.
-        exemplars = last_rows(clustered, ["cluster"], ["failures", "words"]).collect()
-        return cls(fitted, spark.createDataFrame(_families_of(exemplars)))
+        lists = stage(counts.toDF("words", "failures"))
+        named = _families(lists).withColumnRenamed("words", "exemplar")
+        return cls(_exemplars(lists).join(named, "exemplar"))
 
     def assign(self, messages: DataFrame) -> DataFrame:
-        """Add ``family``, ``new_family`` and the ``similarity`` to the nearest cluster."""
-        nearest = self.kmeans.transform(_with_features(messages))
-        similarity = F.expr(
-            """CASE WHEN exemplar IS NULL THEN 0 WHEN words = exemplar THEN 1
-                    ELSE 2 * size(array_intersect(words, exemplar)) / (size(words) + size(exemplar))
-               END"""
+        """Add ``family``, ``new_family`` and the ``similarity`` to the nearest known exemplar."""
+        lists = messages.groupBy("words").agg(F.count("*").alias("failures"))
+        compared = skew_join(_in_buckets(lists), self.buckets, "bucket", "left")
+        nearest = (
+            compared.selectExpr("words", "failures", "family", _SIMILARITY)
+            .groupBy("words", "failures")
+            .agg(F.expr("max(struct(if(family IS NULL, 0, similarity) AS similarity, family))"))
         )
-        # One row per cluster at most.
-        compared = nearest.join(F.broadcast(self.clusters), "cluster", "left")
-        return compared.withColumn("similarity", similarity).selectExpr(
-            *messages.columns,
-            f"if(similarity < {MIN_SIMILARITY}, array_join(words, ' '), family) AS family",
-            f"similarity < {MIN_SIMILARITY} AS new_family",
-            "similarity",
+        is_new = f"similarity < {MIN_SIMILARITY}"
+        nearest, new_count = stage_and_count(
+            nearest.toDF("words", "failures", "best").select("words", "failures", "best.*"), is_new
         )
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    present = HashingTF(inputCol="words", outputCol="present", numFeatures=_FEATURES, binary=True)
-    return Normalizer(inputCol="present", outputCol="features").transform(present.transform(rows))
-
-
-def _families_of(exemplars: list[Row]) -> pa.Table:
-    """Each cluster joins the most common family that it resembles, or founds and names one."""
-    founders, members = [], []
-    for cluster, _, words in sorted(exemplars, key=lambda row: (-row.failures, row.words)):
-        founder = next((other for other in founders if _resemble(words, other)), words)
-        if founder is words:
-            founders.append(words)
-        members.append({"cluster": cluster, "exemplar": words, "family": " ".join(founder)})
-    schema = {"cluster": pa.int32(), "exemplar": pa.list_(pa.string()), "family": pa.string()}
-    return pa.Table.from_pylist(members, pa.schema(schema))
-
-
-def _resemble(one: list[str], other: list[str]) -> bool:
-    return 2 * len(set(one) & set(other)) >= MIN_SIMILARITY * (len(one) + len(other))
+        if new_count:
+            unknown = nearest.where(is_new).drop("family")
+            founded = unknown.join(_families(unknown), "words")
+            nearest = nearest.where(f"NOT {is_new}").unionByName(founded)
+        assigned = nearest.selectExpr("words", "family", f"{is_new} AS new_family", "similarity")
+        return skew_join(messages, assigned, "words")
+
+
+def _in_buckets(lists: DataFrame) -> DataFrame:
+    """Each list in the bucket of every band, and in one for just its own words."""
+    least = "array_min(transform(words, word -> xxhash64(word, {})))".format
+    bands = f"transform(sequence(1, {_BANDS}), n -> xxhash64(n, {least('n')}, {least('-n')}))"
+    buckets = f"array_append({bands}, xxhash64(sort_array(words)))"
+    return lists.selectExpr("words", "failures", f"explode({buckets}) AS bucket")
+
+
+def _exemplars(lists: DataFrame) -> DataFrame:
+    return _in_buckets(lists).groupBy("bucket").agg(F.expr(f"{_MOST_FREQUENT} AS exemplar"))
+
+
+def _families(lists: DataFrame) -> DataFrame:
+    """Each list's ``words`` and its ``family``, which is named after its most frequent list."""
+    compared = skew_join(_in_buckets(lists), _exemplars(lists), "bucket").where("words != exemplar")
+    alike = compared.selectExpr("xxhash64(words) AS src", "xxhash64(exemplar) AS dst", _SIMILARITY)
+    links = alike.where(F.col("similarity") >= MIN_SIMILARITY).select("src", "dst").distinct()
+    nodes = lists.selectExpr("xxhash64(words) AS node", "words", "failures")
+    edges, edge_count = stage_and_count(links)
+    if not edge_count:
+        return lists.selectExpr("words", "array_join(words, ' ') AS family")
+    members = nodes.join(connected_components(Graph(nodes, edges, BROADCAST_LIMIT)), "node")
+    names = members.groupBy("component").agg(F.expr(f"array_join({_MOST_FREQUENT}, ' ') AS family"))
+    return skew_join(members, names, "component").select("words", "family")

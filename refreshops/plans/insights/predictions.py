@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from refreshops.functions.times import moment
 from refreshops.models import durations, failures, families
 from refreshops.operators import runs
-from refreshops.session import side_by_side, stage
+from refreshops.session import stage
 from refreshops.settings import TRAINING_END
 from refreshops.sources import DataDir, Tables, TableStore
 
@@ -33,7 +33,7 @@ def duration_forecast(
     )
     training, later = _split(timed, training_end)
     model = durations.DurationModel.fit(training, tables["refresh_jobs"])
-    store.replace_all(duration_model_jobs=model.jobs, duration_model_overall=model.overall)
+    store.commit(duration_model_jobs=model.jobs, duration_model_overall=model.overall)
     saved = durations.DurationModel(
         store.read("duration_model_jobs"), store.read("duration_model_overall")
     )
@@ -58,7 +58,7 @@ def failure_risk(
     model = failures.FailureModel.fit(
         training, tables["refresh_jobs"], tables["refresh_job_sources"]
     )
-    store.replace_all(failure_model_jobs=model.jobs, failure_model_overall=model.overall)
+    store.commit(failure_model_jobs=model.jobs, failure_model_overall=model.overall)
     saved = failures.FailureModel(
         store.read("failure_model_jobs"), store.read("failure_model_overall")
     )
@@ -72,13 +72,12 @@ def error_families(
     data_dir: DataDir,
     out_dir: str | None = None,
     training_end: datetime = TRAINING_END,
-    max_clusters: int = 64,
 ) -> DataFrame:
     """Put every distinct failure message of runs and service calls into a family of one cause.
 
     Families are learnt from the earlier failures, and ``new_family`` marks a cause not seen among
-    them. Saves ``family_model`` and ``family_clusters``, and writes ``error_messages`` and, summed
-    up per family, ``error_families``.
+    them. Saves ``family_model``, and writes ``error_messages`` and, summed up per family,
+    ``error_families``.
     """
     tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
     seen = families.failure_messages(tables["executions"], tables["refresh_attempt_log"])
@@ -88,13 +87,9 @@ def error_families(
     )
     messages = stage(families.with_words(counted))
     training = messages.selectExpr("words", "earlier_failures AS failures").where("failures > 0")
-    model = families.FamilyModel.fit(training, max_clusters)
-    assigned, *_ = side_by_side(
-        spark,
-        lambda: store.replace("error_messages", model.assign(messages).drop("words")),
-        lambda: store.replace("family_clusters", model.clusters),
-        lambda: store.replace_files("family_model", model.kmeans.save),
-    )
+    saved = store.replace("family_model", families.FamilyModel.fit(training).buckets)
+    assigned = families.FamilyModel(saved).assign(messages).drop("words")
+    assigned = store.replace("error_messages", assigned)
     summary = assigned.groupBy("family", "new_family").agg(
         F.count("*").alias("messages"),
         F.sum("earlier_failures").alias("earlier_failures"),

@@ -4,11 +4,12 @@ import json
 from collections import defaultdict
 from datetime import timedelta
 from math import isfinite, log1p
+from random import Random
 from statistics import mean, median
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.clustering import KMeansModel
 
 from refreshops.models.families import FamilyModel, with_words
 from refreshops.plans.insights.predictions import duration_forecast, error_families, failure_risk
@@ -131,9 +132,27 @@ def test_the_saved_model_takes_in_variants_and_flags_new_causes(spark, tmp_path,
     store = TableStore(spark, out_dir)
     assert rows_of(store.read("error_families"), "earlier_failures") == [(2,), (4,)]
 
-    kmeans = KMeansModel.load(store.files("family_model"))
-    model = FamilyModel(kmeans, store.read("family_clusters"))
+    model = FamilyModel(store.read("family_model"))
     new = [("The disk of node west is full\n  at write(line 3)",), ("Quota 9 exceeded",)]
     assigned = model.assign(with_words(spark.createDataFrame(new, "error_message string")))
     expected = [("quota exceeded", True), ("the disk of node north is full", False)]
     assert rows_of(assigned, "family", "new_family") == expected
+
+
+@pytest.mark.parametrize("known", [200, 1000])
+def test_there_are_as_many_families_as_causes(spark, tmp_path, known):
+    # Messages of invented words, made up for this test: five variants of each cause.
+    draw, log, cause_of = Random(known), [], {}
+
+    def words(count):
+        return ["".join(draw.choices(ascii_lowercase, k=7)) for _ in range(count)]
+
+    for cause in range(known + 20):
+        core, day = words(6), at("01 00:00" if cause < known else "28 00:00")
+        for _ in range(5):
+            cause_of[message := " ".join(["refresh", "failed", *core, *words(1)])] = cause
+            log.append({"result": "Error", "start_time": day, "error_message": message})
+    assigned = error_families(spark, write_tables(tmp_path, executions=log)).collect()
+    pairs = {(cause_of[row.error_message], row.family) for row in assigned}
+    assert len(pairs) == len({family for _, family in pairs}) == known + 20
+    assert all(row.new_family == (cause_of[row.error_message] >= known) for row in assigned)
