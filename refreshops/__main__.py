@@ -13,14 +13,18 @@ from refreshops.functions.times import as_utc
 from refreshops.jobs import all_jobs
 from refreshops.session import build_session
 from refreshops.sources import TableStore
+from refreshops.sources.publishing import publish
 
 log = logging.getLogger("refreshops")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
-    job, shown = options.pop("job"), options.pop("show")
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    job, shown, as_table = options.pop("job"), options.pop("show"), options.pop("publish")
+    if as_table and not options["out_dir"]:
+        parser.error("--publish needs --out-dir")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     parameters = inspect.signature(job).parameters
@@ -29,11 +33,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             log.warning("%s is not given, so the fixed default %s applies", _flag(name), value)
 
     spark = SparkSession.getActiveSession() or build_session(f"refreshops {job.__name__}")
+    out_dir, writes = options.pop("out_dir"), "out_dir" in parameters
+    result = job(spark, **options, **({"out_dir": out_dir} if writes else {}))
     # A job that writes no tables of its own has its result saved under its name.
-    save_to = None if "out_dir" in parameters else options.pop("out_dir")
-    result = job(spark, **options)
-    if save_to:
-        result = TableStore(spark, save_to).replace(job.__name__, result)
+    if as_table or out_dir and not writes:
+        store, name = TableStore(spark, out_dir), job.__name__ + "_result" * writes
+        result = store.replace(name, result)
+        if as_table:
+            publish(store, name, as_table)
     result.show(shown, truncate=60)
 
 
@@ -52,7 +59,13 @@ def build_parser() -> argparse.ArgumentParser:
             required=True,
             help="folders with the input tables; the first that has a table wins",
         )
-        command.add_argument("--out-dir", help="folder for the tables that the job writes")
+        writes = "out_dir" in inspect.signature(job).parameters
+        command.add_argument(
+            "--out-dir", required=writes, help="folder for the tables that the job writes"
+        )
+        command.add_argument(
+            "--publish", metavar="TABLE", help="save the result and give it this name for SQL users"
+        )
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "out_dir"):

@@ -1,10 +1,15 @@
 """Cleaning and strict reading of text that people and other systems wrote."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from refreshops.functions import ColumnOrName, column
 
+# Gives the form in which names, ids and results are compared: as they are, or ``name_key``.
+Comparison = Callable[[ColumnOrName], Column]
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -40,6 +45,11 @@ def name_key(text: ColumnOrName) -> Column:
     return F.lower(F.rtrim(text))
 
 
+def comparison(case_blind: bool) -> Comparison:
+    """Compare by ``name_key`` if asked to, else exactly."""
+    return name_key if case_blind else column
+
+
 def unquoted(text: ColumnOrName) -> Column:
     """Undo two faults of log writers: quotes around a value, and ``null`` stored as text."""
     return F.nullif(F.regexp_replace(text, r"(?s)\A'(.*)'\z", "$1"), F.lit("null"))

@@ -34,7 +34,7 @@ def as_utc(value: datetime) -> datetime:
 
 
 def moment(value: datetime) -> Column:
-    """A ``timestamp_ntz`` literal, which Parquet scans can use to skip row groups."""
+    """A ``timestamp_ntz`` literal. Scans skip nothing by it; see ``sources.run_log`` for that."""
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(value).isoformat()}'")
 
 

@@ -9,7 +9,7 @@ from refreshops.functions.documents import parse_object
 from refreshops.functions.statuses import is_refused
 from refreshops.functions.text import unquoted
 from refreshops.functions.times import day_of, floor_time, micros_between
-from refreshops.operators.ordering import least, number_rows, running
+from refreshops.operators.ordering import least, running
 from refreshops.operators.runs import STARTED
 
 # The phases of a visit to a job: its runs are fetched, then a refresh is started or is not.
@@ -46,12 +46,15 @@ def audit_rows(decisions: DataFrame) -> DataFrame:
     )
 
 
-def new_entries(attempt_log: DataFrame, rows: DataFrame) -> DataFrame:
-    """The audit rows whose ``poll_id`` the log lacks, with the next free ids in order of time."""
-    unseen = rows.join(attempt_log.dropna(subset="poll_id"), "poll_id", "left_anti")
-    numbered = number_rows(unseen, ["logged_at", "poll_id", "phase"], "attempt_log_id")
-    last_id = attempt_log.agg(F.zeroifnull(F.max("attempt_log_id"))).scalar()
-    return numbered.withColumn("attempt_log_id", F.col("attempt_log_id") + last_id)
+def new_entries(attempt_log: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The audit rows of the decided polls that the log lacks.
+
+    Their ids lie above the log's and have gaps, so that no reply needs to be sorted for them.
+    """
+    audited = attempt_log.select("poll_id").dropna()
+    rows = audit_rows(decisions.join(audited, "poll_id", "left_anti"))
+    (last_id,) = attempt_log.agg(F.zeroifnull(F.max("attempt_log_id"))).first()
+    return rows.select((F.monotonically_increasing_id() + last_id + 1).alias("attempt_log_id"), "*")
 
 
 def calls_per_day(attempt_log: DataFrame) -> DataFrame:

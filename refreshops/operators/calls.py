@@ -2,24 +2,27 @@
 
 Flows call ``start``, then ``success`` or ``failure``; observed refresh runs arrive as
 ``register``. A batch has the effect of applying its calls one by one, each at its *turn*: in order
-of ``called_at`` and ``call_id``. No call is replayed, though. Every column ends up with the value
-of the last call that writes it, which is a plain aggregate: it reduces before the shuffle, is blind
-to repeated and late deliveries, and works on streams as well.
+of ``called_at`` and ``call_id``, where a run that was ``polled`` follows the calls of its time. No
+call is replayed, though. Every column ends up with the value of the last call that writes it, which
+is a plain aggregate: it reduces before the shuffle, is blind to repeated and late deliveries, and
+works on streams as well.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refreshops.functions.times import default_cutoff
+from refreshops.functions.times import default_cutoff, moment
 from refreshops.operators.ordering import least, running
 
 FLOW_ACTIONS = ("start", "success", "failure")
 RUN_ACTIONS = (*FLOW_ACTIONS, "register")
 
 # SQL for a call's turn, and the columns that every one of these actions writes.
-TURN = "struct(called_at, call_id)"
+TURN = "struct(called_at, polled, call_id)"
+TURN_TYPE = "struct<called_at:timestamp_ntz,polled:boolean,call_id:bigint>"
 OUTCOME = ("execution_id", "end_time", "result", "error_message")
 
 _IDENTIFIED = "execution_id IS NOT NULL AND job_name IS NOT NULL"
@@ -30,6 +33,7 @@ def usable_calls(log_calls: DataFrame, actions: Sequence[str]) -> DataFrame:
     return log_calls.where(F.col("action").isin(*actions) & F.expr(_IDENTIFIED)).selectExpr(
         "call_id",
         "called_at",
+        "false AS polled",
         "action",
         "execution_id",
         "job_name",
@@ -52,17 +56,12 @@ def skipped_calls(log_calls: DataFrame, actions: Sequence[str]) -> DataFrame:
     )
 
 
-def receipts(calls: DataFrame) -> DataFrame:
-    """One confirmation per applied call: its ids, job, time and action, and what it reported."""
-    return calls.selectExpr(
-        "call_id",
-        "execution_id",
-        "job_name",
-        "called_at AS logged_at",
-        "action",
-        "start_time",
-        "error_message",
-    ).distinct()
+def receipt() -> Column:
+    """What confirms an applied call: its ids, job, time and action, and what it reported."""
+    return F.expr(
+        """struct(if(polled, 'polls', 'calls') AS feed, call_id AS entry_id, called_at AS logged_at,
+                  action, job_name, execution_id, start_time, error_message)"""
+    )
 
 
 def last_call(condition: str, *values: str) -> Column:
@@ -90,14 +89,8 @@ def paired_runs(calls: DataFrame) -> DataFrame:
 
 def cutoff_periods(log_calls: DataFrame) -> DataFrame:
     """For each call that sets or clears the override: the cutoff it left, and for how long."""
-    calls = log_calls.where("action IN ('set_cutoff', 'clear_cutoff')").selectExpr(
-        "call_id",
-        "called_at AS valid_from",
-        "if(action = 'set_cutoff', cutoff_utc, NULL) AS wanted",
-    )
-    periods = running(
-        calls.distinct(), [], ["valid_from", "call_id"], ahead={"valid_to": least("valid_from")}
-    )
+    calls = _cutoff_calls(log_calls).distinct()
+    periods = running(calls, [], ["valid_from", "call_id"], ahead={"valid_to": least("valid_from")})
     return periods.select(
         "call_id",
         "valid_from",
@@ -105,3 +98,18 @@ def cutoff_periods(log_calls: DataFrame) -> DataFrame:
         F.isnotnull("wanted").alias("overridden"),
         F.coalesce("wanted", default_cutoff("valid_from")).alias("cutoff_utc"),
     )
+
+
+def standing_cutoff(log_calls: DataFrame, before: datetime | None) -> DataFrame:
+    """The override as the last call leaves it, or as it was ``before``: one row or none."""
+    last = _cutoff_calls(log_calls).agg(F.expr("max(struct(valid_from, call_id, wanted)) AS call"))
+    standing = F.nvl2("call", "call.wanted", moment(before) if before else F.lit(None))
+    return last.select(standing.alias("cutoff_utc")).dropna()
+
+
+def _cutoff_calls(log_calls: DataFrame) -> DataFrame:
+    return log_calls.where("action IN ('set_cutoff', 'clear_cutoff')").selectExpr(
+        "call_id",
+        "called_at AS valid_from",
+        "if(action = 'set_cutoff', cutoff_utc, NULL) AS wanted",
+    )

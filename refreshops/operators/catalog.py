@@ -119,19 +119,26 @@ def flag_configured(catalog: DataFrame, refresh_jobs: DataFrame) -> DataFrame:
 
 
 def drifted_jobs(refresh_jobs: DataFrame, pages: DataFrame) -> DataFrame:
-    """The jobs whose item is missing from the catalogue, or has moved or been renamed."""
+    """The jobs whose item is missing from the catalogue, or has moved or been renamed.
+
+    ``item`` has the workspace and the name under which the catalogue now knows it.
+    """
     items = entries(pages, "admin_items").withColumnRenamed("workspaceId", "workspace_id")
     listed = _named(items, shared_workspaces(pages)).selectExpr(
-        "id AS object_id", "workspace_id AS found_in", "job_name AS catalog_name", *_LISTING_ORDER
+        "id AS object_id",
+        "job_name AS catalog_name",
+        "struct(workspace_id, workspace_name, display_name AS object_name) AS item",
+        *_LISTING_ORDER,
     )
     current = last_rows(listed, ["object_id"], _LISTING_ORDER)
     compared = skew_join(refresh_jobs, current, "object_id", "left")
     return compared.selectExpr(
         "job_name",
         "object_id",
-        """CASE WHEN found_in IS NULL THEN 'missing' WHEN found_in != workspace_id THEN 'moved'
+        """CASE WHEN item IS NULL THEN 'missing' WHEN item.workspace_id != workspace_id THEN 'moved'
                 WHEN catalog_name != job_name THEN 'renamed' END AS drift""",
         "catalog_name",
+        "item",
     ).dropna(subset="drift")
 
 

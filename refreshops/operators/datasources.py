@@ -111,6 +111,20 @@ def job_sources(scans: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def item_overview(catalog: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per ``object_id`` in either table: its name, workspace, row counts and what it reads."""
+    listed = catalog.selectExpr("object_id", "job_name", "workspace_id", "true AS listed")
+    rows = listed.unionByName(sources, allowMissingColumns=True)
+    return rows.groupBy("object_id").agg(
+        F.min("job_name").alias("job_name"),
+        F.min("workspace_id").alias("workspace_id"),
+        F.count("listed").alias("catalog_rows"),
+        F.expr("count_if(listed IS NULL) AS source_rows"),
+        F.sort_array(F.collect_set("datasource_type")).alias("datasource_types"),
+        F.sort_array(F.collect_set("datasource_connection")).alias("datasource_connections"),
+    )
+
+
 def source_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two tables of sources: each job's number of rows in them, and if it is throttled."""
     shown = ("job_name", is_sharepoint("datasource_type").alias("throttles"))

@@ -9,51 +9,71 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refreshops.operators.calls import OUTCOME, TURN, last_call
+from refreshops.functions import column
+from refreshops.functions.text import Comparison
+from refreshops.functions.times import day_of
+from refreshops.operators.calls import OUTCOME, RUN_ACTIONS, TURN, TURN_TYPE, last_call
 from refreshops.operators.joins import skew_join
-from refreshops.operators.runs import RUN
 from refreshops.session import stage
 
+_ENDINGS = ("success", "failure")
+# A run as it is compared.
+_RUN_KEY = ["name", "start_time"]
 _REGISTERED = (*OUTCOME, "job_type", "object_type")
 # The log row of a run that only registrations know.
 _NEW_RUN = (
     "latest.execution_id",
-    "job_name",
+    "opening.job_name",
     "start_time",
     "latest.end_time",
     "latest.result",
     "latest.error_message",
-    "first_turn.called_at AS created_at",
+    "opening.turn.called_at AS created_at",
     "latest.object_type",
     "latest.job_type",
 )
 
 
-def log_flow_calls(executions: DataFrame, calls: DataFrame) -> DataFrame:
-    """The run log after flows' calls.
+def update_log(
+    executions: DataFrame,
+    calls: DataFrame,
+    actions: Sequence[str] = RUN_ACTIONS,
+    compare: Comparison = column,
+) -> DataFrame:
+    """The run log after any mix of usable calls. Naming fewer ``actions`` leaves out their steps.
 
-    A start adds a row. A success or failure ends every row that has its ``execution_id`` by then,
-    whatever the job; only a failure writes the message.
+    A start adds a row. A registration gives every row of its run the call's values but for
+    ``job_name`` and ``created_at``, or adds the run. A success or failure ends every row that has
+    its ``execution_id`` by then, whatever the job; only a failure writes the message. As a
+    registration overwrites all that earlier ends wrote, only the ends after it matter.
     """
-    return _end(_start(executions, calls), calls).select(*executions.columns)
-
-
-def register_runs(executions: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The run log after registrations.
-
-    Every row of a registered run takes the call's values and keeps its ``created_at``. A run that
-    the log does not have is added.
+    log = executions.withColumn("since", F.lit(None).cast(TURN_TYPE))
+    if "start" in actions:
+        log = _start(log, calls)
+    if "register" in actions:
+        log = _register(log, calls.where("action = 'register'"), compare)
+    if set(_ENDINGS) & set(actions):
+        log = _end(log, calls, compare)
+    return log.select(*executions.columns)
+
+
+def touched_starts(
+    executions: DataFrame,
+    calls: DataFrame,
+    actions: Sequence[str] = RUN_ACTIONS,
+    compare: Comparison = column,
+) -> DataFrame:
+    """A ``start_time`` on the day of every row that ``update_log`` may add or change.
+
+    Only ends do not tell it themselves. For them two columns of the log are read.
     """
-    return _register(_from_the_outset(executions), registrations).select(*executions.columns)
-
-
-def update_log(executions: DataFrame, calls: DataFrame) -> DataFrame:
-    """The run log after any mix of usable calls.
-
-    A registration overwrites all that earlier ends wrote, so only the ends after it matter.
-    """
-    registered = _register(_start(executions, calls), calls.where("action = 'register'"))
-    return _end(registered, calls).select(*executions.columns)
+    told = calls.where(~F.col("action").isin(*_ENDINGS)).select("start_time")
+    if not set(_ENDINGS) & set(actions):
+        return told
+    run_id = compare("execution_id").alias("run_id")
+    ended = calls.where(F.col("action").isin(*_ENDINGS)).select(run_id).distinct()
+    days = executions.select(run_id, day_of("start_time").alias("start_time"))
+    return told.union(days.distinct().join(ended, "run_id", "left_semi").select("start_time"))
 
 
 def observed_runs(registrations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -65,11 +85,6 @@ def observed_runs(registrations: DataFrame, per: Sequence[str] = ()) -> DataFram
     return _per_run(registrations, per).selectExpr(*_NEW_RUN, *per)
 
 
-def _from_the_outset(executions: DataFrame) -> DataFrame:
-    since = "CAST(NULL AS struct<called_at:timestamp_ntz,call_id:bigint>) AS since"
-    return executions.selectExpr("*", since)
-
-
 def _start(executions: DataFrame, calls: DataFrame) -> DataFrame:
     started = calls.where("action = 'start'").selectExpr(
         "execution_id", "job_name", "start_time", "called_at AS created_at", f"{TURN} AS since"
@@ -77,30 +92,32 @@ def _start(executions: DataFrame, calls: DataFrame) -> DataFrame:
     return executions.unionByName(started.distinct(), allowMissingColumns=True)
 
 
-def _register(log: DataFrame, registrations: DataFrame) -> DataFrame:
-    runs = stage(_per_run(registrations))
+def _register(log: DataFrame, registrations: DataFrame, compare: Comparison) -> DataFrame:
+    runs = stage(_per_run(registrations, compare=compare))
+    keyed = log.withColumn("name", compare("job_name"))
     overwritten = {name: _written_by("latest", name) for name in _REGISTERED}
-    updated = skew_join(log, runs, RUN, "left").withColumns(
+    updated = skew_join(keyed, runs, _RUN_KEY, "left").withColumns(
         {**overwritten, "since": _written_by("latest", "since", field="turn")}
     )
-    matched = skew_join(log, runs, RUN, "left_semi")
-    logged = matched.groupBy(*RUN).agg(F.expr("min(struct(since)) AS earliest"))
+    matched = skew_join(keyed, runs, _RUN_KEY, "left_semi")
+    logged = matched.groupBy(*_RUN_KEY).agg(F.expr("min(struct(since)) AS earliest"))
     # A run is added if the log had no row of it when it was first registered.
-    added = runs.join(logged, list(RUN), "left").where(
-        "earliest IS NULL OR first_turn < earliest.since"
+    added = runs.join(logged, _RUN_KEY, "left").where(
+        "earliest IS NULL OR opening.turn < earliest.since"
     )
     return updated.select(*log.columns).unionByName(
         added.selectExpr(*_NEW_RUN, "latest.turn AS since")
     )
 
 
-def _end(log: DataFrame, calls: DataFrame) -> DataFrame:
-    ends = calls.where("action IN ('success', 'failure')").groupBy("execution_id")
+def _end(log: DataFrame, calls: DataFrame, compare: Comparison) -> DataFrame:
+    run_id = compare("execution_id").alias("run_id")
+    ends = calls.where(F.col("action").isin(*_ENDINGS)).groupBy(run_id)
     last_ends = ends.agg(
         last_call("true", "end_time", "result").alias("ending"),
         last_call("action = 'failure'", "error_message").alias("failure"),
     )
-    return skew_join(log, last_ends, "execution_id", "left").withColumns(
+    return skew_join(log.select("*", run_id), last_ends, "run_id", "left").withColumns(
         {
             "end_time": _written_by("ending", "end_time"),
             "result": _written_by("ending", "result"),
@@ -109,10 +126,14 @@ def _end(log: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def _per_run(registrations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    on_its_own = F.expr("if(start_time IS NULL, call_id, NULL) AS lone_call")
-    return registrations.groupBy("job_name", "start_time", on_its_own, *per).agg(
-        last_call("true", *_REGISTERED).alias("latest"), F.expr(f"min({TURN}) AS first_turn")
+def _per_run(
+    registrations: DataFrame, per: Sequence[str] = (), compare: Comparison = column
+) -> DataFrame:
+    name, on_its_own = compare("job_name"), F.expr(f"if(start_time IS NULL, {TURN}, NULL)")
+    run = name.alias("name"), "start_time", on_its_own.alias("lone_call")
+    return registrations.groupBy(*run, *per).agg(
+        last_call("true", *_REGISTERED).alias("latest"),
+        F.expr(f"min(struct({TURN} AS turn, job_name)) AS opening"),
     )
 
 

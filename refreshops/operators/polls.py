@@ -129,6 +129,7 @@ def as_registrations(runs: DataFrame) -> DataFrame:
     return runs.selectExpr(
         "poll_id AS call_id",
         "polled_at AS called_at",
+        "true AS polled",
         "'register' AS action",
         "execution_id",
         "job_name",

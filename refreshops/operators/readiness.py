@@ -5,7 +5,7 @@ job that is not completed is *pending*, even if it is marked deleted. A pending
 while one of its precedents, configured or not, is not completed, and otherwise *ready*.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from refreshops.functions import ColumnOrName, column
 from refreshops.functions.aggregates import sorted_names
 from refreshops.functions.connections import is_sharepoint
+from refreshops.functions.text import Comparison
 from refreshops.functions.times import cycle_start, moment
 from refreshops.operators.joins import skew_join
 from refreshops.operators.ordering import running, total
@@ -31,9 +32,6 @@ JOB_COLUMNS = (
 QUEUE_ORDER = ("attempt_count", "priority", "job_name")
 PRIORITY_SCALE = range(1, 11)
 
-# Gives the form in which names and results are compared: as they are, or ``text.name_key``.
-Comparison = Callable[[ColumnOrName], Column]
-
 
 def ended_since(executions: DataFrame, result: str, cutoff: datetime) -> DataFrame:
     """Per name, the ``last_end`` and the number of ``runs`` that ended so since the cutoff."""

@@ -7,14 +7,15 @@ A batch has the effect of applying its valid requests one by one in order of ``r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refreshops.functions import column
 from refreshops.functions.aggregates import sorted_names
 from refreshops.functions.statuses import REFRESH_JOB_TYPE, run_type_of
-from refreshops.functions.text import split_names, trimmed, whole_number
+from refreshops.functions.text import Comparison, split_names, trimmed, whole_number
 from refreshops.functions.times import day_of, iso_date, nearest_second
 from refreshops.operators.configuration import NO_PRECEDENTS
 from refreshops.operators.joins import skew_join
-from refreshops.operators.ordering import last_rows
 
+EDIT_ACTIONS = ("save", "delete", "restore")
 ITEM_FIELDS = ("workspace_id", "workspace_name", "object_type", "object_id", "object_name")
 
 # The values that each action needs, in the order in which they are checked. The screen fills
@@ -45,12 +46,14 @@ _TYPED_FIELDS = (
     "deleted",
     "mode",
 )
-_ORDER = ("requested_at", "request_id")
 _TURN = "struct(requested_at, request_id)"
 
 
-def check(requests: DataFrame) -> DataFrame:
-    """Each request other than a preview once, trimmed, with its first ``error`` or null."""
+def check(requests: DataFrame, compare: Comparison = column) -> DataFrame:
+    """Each request other than a preview once, trimmed, with its first ``error`` or null.
+
+    Where names do not compare exactly, a save must not list two spellings of one precedent.
+    """
     sent = requests.where("action != 'preview'").distinct()
     cleaned = sent.withColumns({name: trimmed(name) for name in _TYPED_FIELDS})
     waits_for_itself = F.array_contains(split_names("precedent_job_names"), F.col("job_name"))
@@ -61,6 +64,10 @@ def check(requests: DataFrame) -> DataFrame:
         ],
         "restore": [F.when(iso_date("deleted").isNull(), "not_deleted")],
     }
+    if compare is not column:
+        listed = split_names("precedent_job_names")
+        is_repeated = F.size(F.array_distinct(F.transform(listed, compare))) < F.size(listed)
+        further_checks["save"].append(F.when(is_repeated, "repeated_precedent"))
     error = F.lit("unknown_action")
     for action, fields in REQUIRED_FIELDS.items():
         missing = (F.expr(f"if({name} IS NULL, 'missing_{name}', NULL)") for name in fields)
@@ -79,15 +86,19 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where("error IS NOT NULL")
 
 
-def apply_to_configuration(refresh_jobs: DataFrame, valid: DataFrame) -> DataFrame:
-    """The configured jobs after valid saves, deletions and restorations.
+def receipt() -> Column:
+    """What confirms an applied request."""
+    return F.expr(
+        """struct('requests' AS feed, request_id AS entry_id, requested_at AS logged_at,
+                  action, job_name)"""
+    )
 
-    A save writes the whole definition but leaves ``deleted`` as it is. Deleting only sets that
-    date. Deleting or restoring a job that does not exist at that point does nothing.
-    """
+
+def edits(valid: DataFrame) -> DataFrame:
+    """The valid saves, deletions and restorations, with their ``turn`` and what they write."""
     is_deletion = F.col("action") == "delete"
     stamp = F.when(is_deletion, F.col("requested_at")).otherwise(nearest_second("requested_at"))
-    edits = valid.where("action IN ('save', 'delete', 'restore')").withColumns(
+    return valid.where(F.col("action").isin(*EDIT_ACTIONS)).withColumns(
         {
             "turn": F.expr(_TURN),
             "priority": whole_number("priority"),
@@ -95,39 +106,56 @@ def apply_to_configuration(refresh_jobs: DataFrame, valid: DataFrame) -> DataFra
             "stamp": stamp,
         }
     )
+
+
+def apply_to_configuration(
+    refresh_jobs: DataFrame, valid: DataFrame, compare: Comparison = column
+) -> DataFrame:
+    """The configured jobs after valid saves, deletions and restorations.
+
+    A save writes the whole definition but leaves ``deleted`` and the name's spelling as they are.
+    Deleting only sets that date. Deleting or restoring a job that does not exist at that point
+    does nothing.
+    """
+    name = compare("job_name").alias("name")
     definition = (*ITEM_FIELDS, "priority")
-    changes = edits.groupBy("job_name").agg(
+    changes = edits(valid).groupBy(name).agg(
         F.expr(f"max(if(action = 'save', struct(turn, {', '.join(definition)}), NULL)) AS saved"),
-        F.expr("min(if(action = 'save', turn, NULL)) AS first_save"),
+        F.expr("min(if(action = 'save', struct(turn, job_name), NULL)) AS opening"),
         F.expr("max(if(action != 'save', struct(turn, deleted), NULL)) AS switched"),
         F.expr("max(struct(turn, modified_by, stamp)) AS touched"),
     )
-    merged = refresh_jobs.selectExpr("*", "true AS known").join(changes, "job_name", "full")
-    switch_applies = "switched IS NOT NULL AND (known OR switched.turn > first_save)"
+    merged = refresh_jobs.select("*", name, F.expr("true AS known")).join(changes, "name", "full")
+    switch_applies = "switched IS NOT NULL AND (known OR switched.turn > opening.turn)"
     return merged.where("known OR saved IS NOT NULL").selectExpr(
-        "job_name",
-        *(f"coalesce(saved.{name}, {name}) AS {name}" for name in definition),
+        "coalesce(job_name, opening.job_name) AS job_name",
+        *(f"coalesce(saved.{field}, {field}) AS {field}" for field in definition),
         f"if({switch_applies}, switched.deleted, deleted) AS deleted",
         "coalesce(touched.modified_by, last_modified_by) AS last_modified_by",
         "coalesce(touched.stamp, last_modified_on) AS last_modified_on",
     )
 
 
-def apply_to_precedence(precedence: DataFrame, valid: DataFrame) -> DataFrame:
+def apply_to_precedence(
+    precedence: DataFrame, valid: DataFrame, compare: Comparison = column
+) -> DataFrame:
     """The dependencies after each saved job's own have been replaced by its last list."""
-    saves = _last_saves(valid, "precedent_job_names")
-    listed = saves.select("job_name", F.explode(split_names("precedent_job_names")))
-    return skew_join(precedence, saves, "job_name", "left_anti").union(listed)
+    saves = _saves(valid, compare, "job_name", "precedent_job_names")
+    listed = saves.select("last.job_name", F.explode(split_names("last.precedent_job_names")))
+    named = precedence.withColumn("name", compare("job_name"))
+    return skew_join(named, saves, "name", "left_anti").drop("name").union(listed)
 
 
-def apply_to_states(jobs: DataFrame, valid: DataFrame) -> DataFrame:
+def apply_to_states(jobs: DataFrame, valid: DataFrame, compare: Comparison = column) -> DataFrame:
     """The job states with each saved job in them, typed as a refresh job of its item's type."""
-    saves = _last_saves(valid, "object_type").withColumnRenamed("object_type", "saved_type")
-    types = {
-        "job_type": F.nvl2("saved_type", F.lit(REFRESH_JOB_TYPE), "job_type"),
-        "object_type": F.coalesce("saved_type", "object_type"),
+    saves = _saves(valid, compare, "object_type")
+    changes = {
+        "job_name": F.coalesce("job_name", "first.job_name"),
+        "job_type": F.nvl2("last", F.lit(REFRESH_JOB_TYPE), "job_type"),
+        "object_type": F.coalesce("last.object_type", "object_type"),
     }
-    return jobs.join(saves, "job_name", "full").withColumns(types).select(*jobs.columns)
+    merged = jobs.withColumn("name", compare("job_name")).join(saves, "name", "full")
+    return merged.withColumns(changes).select(*jobs.columns)
 
 
 def dispatch_triggers(requests: DataFrame, refresh_jobs: DataFrame) -> DataFrame:
@@ -184,6 +212,10 @@ def _edited(current: Column, selected: Column) -> Column:
     return F.sort_array(F.coalesce(*outcomes, F.array()))
 
 
-def _last_saves(valid: DataFrame, value: str) -> DataFrame:
-    saves = valid.where("action = 'save'").select("job_name", *_ORDER, value)
-    return last_rows(saves, ["job_name"], _ORDER).drop(*_ORDER)
+def _saves(valid: DataFrame, compare: Comparison, *values: str) -> DataFrame:
+    """Per saved ``name``, how its ``first`` save spells it and these values of its ``last``."""
+    saves = valid.where("action = 'save'").groupBy(compare("job_name").alias("name"))
+    return saves.agg(
+        F.min(F.struct(F.expr(_TURN), "job_name")).alias("first"),
+        F.max(F.struct(F.expr(_TURN), *values)).alias("last"),
+    )

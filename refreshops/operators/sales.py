@@ -14,12 +14,19 @@ def identify(staging_files: DataFrame) -> DataFrame:
     """Give rows read straight from Parquet a ``sale_id``, and the ``staged_file`` they are in.
 
     Staged rows have no key and may be equal, so the id is the row's place: a fingerprint of its
-    file and its index there. Unlike a random id it is the same when a task or the load is retried.
+    file's name and rows, and its index there. Unlike a random id it is the same when a task or the
+    load is retried, and when the file is delivered again or the staging folder moves.
     """
-    file = "_metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time)"
-    placed = staging_files.selectExpr(
-        "*", f"md5(concat_ws('|', {file})) AS staged_file", "_metadata.row_index"
+    named = staging_files.select(
+        "*",
+        F.regexp_replace("_metadata.file_path", r"^.*/sales_staging[^/]*", "").alias("file"),
+        "_metadata.row_index",
     )
+    # A null adds nothing to a hash, so each value comes with whether it is one.
+    values = (part for name in staging_files.columns for part in (F.isnull(name), name))
+    content = F.bit_xor(F.xxhash64("row_index", *values))
+    fingerprint = F.md5(F.concat_ws("|", "file", F.count("*"), content))
+    placed = skew_join(named, named.groupBy("file").agg(fingerprint.alias("staged_file")), "file")
     return placed.selectExpr(
         "concat(staged_file, '-', row_index) AS sale_id", *staging_files.columns, "staged_file"
     )

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refreshops.functions import column
 from refreshops.functions.statuses import FLOW_TYPE
+from refreshops.functions.text import Comparison
 from refreshops.operators.calls import OUTCOME, TURN, last_call
 
 
-def update_states(jobs: DataFrame, calls: DataFrame) -> DataFrame:
+def update_states(jobs: DataFrame, calls: DataFrame, compare: Comparison = column) -> DataFrame:
     """The job states after any mix of usable calls."""
-    return merge_states(jobs, state_changes(calls))
+    return merge_states(jobs, state_changes(calls, compare), compare)
 
 
-def state_changes(calls: DataFrame) -> DataFrame:
+def state_changes(calls: DataFrame, compare: Comparison = column) -> DataFrame:
     """Per job, the calls that decide its state, in the form that ``merge_states`` takes."""
-    return calls.groupBy("job_name").agg(
-        F.expr(f"min(struct({TURN} AS turn, action)) AS opening"),
+    return calls.groupBy(compare("job_name").alias("name")).agg(
+        F.expr(f"min(struct({TURN} AS turn, action, job_name)) AS opening"),
         last_call("true", *OUTCOME).alias("outcome"),
         last_call("action IN ('start', 'register')", "start_time").alias("begun"),
         last_call("job_type IS NOT NULL", "job_type").alias("told_job_type"),
@@ -24,21 +26,21 @@ def state_changes(calls: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_states(jobs: DataFrame, changes: DataFrame, compare: Comparison = column) -> DataFrame:
     """The job states after the calls behind ``changes``.
 
     The last call wins, even if it tells of an older run. Flows' calls move ``created_at``; a
     registration sets it only for a new job. Types are kept unless a registration names others,
-    and a job that a flow's call brings in is a flow.
+    and a job that a flow's call brings in is a flow. A new job is spelled as in its first call.
     """
 
     def type_column(name: str) -> str:
         is_new_flow = "known IS NULL AND opening.action != 'register'"
         return f"coalesce(told_{name}.{name}, if({is_new_flow}, '{FLOW_TYPE}', {name})) AS {name}"
 
-    merged = jobs.selectExpr("*", "true AS known").join(changes, "job_name", "full")
-    return merged.selectExpr(
-        "job_name",
+    known = jobs.withColumns({"name": compare("job_name"), "known": F.lit(True)})
+    return known.join(changes, "name", "full").selectExpr(
+        "coalesce(job_name, opening.job_name) AS job_name",
         *(f"if(outcome IS NULL, {name}, outcome.{name}) AS {name}" for name in OUTCOME),
         "if(begun IS NULL, start_time, begun.start_time) AS start_time",
         "coalesce(logged_at, if(known, created_at, opening.turn.called_at)) AS created_at",

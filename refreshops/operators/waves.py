@@ -1,11 +1,13 @@
 """Readiness at every wave of a cycle, from its recorded registrations.
 
-Dispatching changes no input, so no wave has to wait for the one before it. Sets of waves are held
-as bit masks, which lets one pass over the calls, the dependencies and the jobs serve all waves.
+Dispatching changes no input, so no wave has to wait for the one before it. A state holds from one
+``wave`` ``until`` another, and only its changes are passed along the dependencies. One pass over
+the calls, the dependencies and the jobs thus serves any number of waves.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,79 +15,87 @@ from pyspark.sql import functions as F
 from refreshops.functions.times import HOUR, moment, next_tick
 from refreshops.operators.joins import skew_join
 from refreshops.operators.log_updates import observed_runs
-from refreshops.operators.readiness import counted_outcomes
+from refreshops.operators.readiness import QUEUE_ORDER, counted_outcomes
 from refreshops.operators.runs import RUN
 
-# As many as the bits of a bigint can stand for.
-MAX_WAVES = 62
+_BEGIN_AND_END = "stack(2, wave, 1, until, -1) AS (wave, change)"
 
 
 @dataclass(frozen=True)
 class Waves:
-    """The waves 0 to ``last_wave``, which fall hourly from ``cutoff``."""
+    """The waves 0 to ``last_wave``, which fall hourly from ``cutoff``.
+
+    Each window here sees at most one row per wave for a run or a job.
+    """
 
     cutoff: datetime
     last_wave: int
 
     def __post_init__(self) -> None:
-        if not 0 <= self.last_wave < MAX_WAVES:
-            raise ValueError(f"a cycle has 1 to {MAX_WAVES} waves")
+        if self.last_wave < 0:
+            raise ValueError("a cycle has at least one wave")
 
     def run_versions(self, registrations: DataFrame) -> DataFrame:
-        """A log row for each run and ``wave`` with news of it, and the ``waves`` it holds for."""
+        """A log row for each run and ``wave`` with news of it, and ``until`` when it holds."""
         in_time = registrations.dropna(subset="start_time").where(
             F.col("called_at") <= moment(self.cutoff + self.last_wave * HOUR)
         )
         dated = in_time.withColumn("wave", next_tick(self.cutoff, "called_at", HOUR).cast("int"))
-        # One row per wave at most.
         history = Window.partitionBy(*RUN).orderBy("wave")
-        bit, end = F.expr("shiftleft(1L, wave)"), 1 << (self.last_wave + 1)
         return observed_runs(dated, per=["wave"]).withColumns(
             {
                 "created_at": F.min("created_at").over(history),
-                "waves": F.lead(bit, default=end).over(history) - bit,
+                "until": F.lead("wave", default=self.last_wave + 1).over(history),
             }
         )
 
-    def job_states(self, jobs: DataFrame, precedence: DataFrame, versions: DataFrame) -> DataFrame:
-        """Add the waves in which a job is ``pending`` and ``ready``, and its ``attempts``."""
+    def pending_spells(self, jobs: DataFrame, precedence: DataFrame, runs: DataFrame) -> DataFrame:
+        """The jobs while they are pending, with ``attempt_count`` and whether they are ready."""
+        by_wave = Window.partitionBy("job_name").orderBy("wave")
         succeeded, failed = counted_outcomes(self.cutoff)
-        attempts = ", ".join(f"count_if(failed AND {_has('waves', wave)})" for wave in self._all)
-        progress = (
-            versions.withColumns({"succeeded": succeeded, "failed": failed})
-            .where("succeeded OR failed")
-            .groupBy("job_name")
+        outcomes = (
+            runs.where(succeeded | failed)
+            .withColumn("succeeded", succeeded)
+            .selectExpr("job_name", "succeeded", _BEGIN_AND_END)
+            .groupBy("job_name", "wave")
             .agg(
-                F.expr("bit_or(if(succeeded, waves, 0)) AS completed"),
-                F.expr(f"array({attempts}) AS attempts"),
+                F.expr("sum(if(succeeded, change, 0)) AS successes"),
+                F.expr("sum(if(succeeded, 0, change)) AS attempts"),
             )
         )
-        awaited = progress.selectExpr("job_name AS precedent_job_name", "completed")
-        served = (
-            skew_join(precedence, awaited, "precedent_job_name", "left")
-            .groupBy("job_name")
-            .agg(F.expr("bit_and(coalesce(completed, 0)) AS served"))
+        successes = F.sum("successes").over(by_wave)
+        done = (successes > 0).cast("int") - (successes > F.col("successes")).cast("int")
+        own = outcomes.select("job_name", "wave", done.alias("done"), "attempts")
+        passed_on = own.where("done != 0").withColumnRenamed("job_name", "precedent_job_name")
+        served = skew_join(precedence, passed_on, "precedent_job_name")
+        changes = (
+            own.selectExpr("*", "0 AS waiting")
+            .union(served.selectExpr("job_name", "wave", "0", "0", "-done"))
+            .union(precedence.selectExpr("job_name", "0", "0", "0", "1"))
+            .union(jobs.selectExpr("job_name", "0", "0", "0", "0"))
         )
-        tracked = jobs.join(progress, "job_name", "left").join(served, "job_name", "left")
-        return tracked.fillna({"completed": 0, "served": -1}).selectExpr(
-            *jobs.columns, "attempts", "~completed AS pending", "~completed & served AS ready"
+        spells = changes.groupBy("job_name", "wave").agg(
+            F.lead("wave", default=self.last_wave + 1).over(by_wave).alias("until"),
+            (F.sum(F.sum("done")).over(by_wave) == 0).alias("pending"),
+            (F.sum(F.sum("waiting")).over(by_wave) == 0).alias("ready"),
+            F.sum(F.sum("attempts")).over(by_wave).alias("attempt_count"),
         )
-
-    def pending_counts(self, states: DataFrame) -> list[int]:
-        """The number of pending jobs at each wave."""
-        counts = (f"count_if({_has('pending', wave)})" for wave in self._all)
-        return list(states.selectExpr(*counts).first())
-
-    @staticmethod
-    def ready_in(states: DataFrame, wave: int) -> DataFrame:
-        """The jobs that are ready at a wave, with their ``attempt_count`` then."""
-        ready = states.where(_has("ready", wave))
-        return ready.selectExpr("*", f"coalesce(attempts[{wave}], 0) AS attempt_count")
-
-    @property
-    def _all(self) -> range:
-        return range(self.last_wave + 1)
-
-
-def _has(mask: str, wave: int) -> str:
-    return f"getbit({mask}, {wave}) = 1"
+        return jobs.join(spells.where("pending AND wave < until").drop("pending"), "job_name")
+
+    def pending_counts(self, spells: DataFrame) -> list[int]:
+        """The number of pending jobs at each wave, up to the first with none."""
+        changes = dict(spells.selectExpr(_BEGIN_AND_END).groupBy("wave").sum("change").collect())
+        counts = list(accumulate(changes.get(wave, 0) for wave in range(self.last_wave + 1)))
+        return counts[: counts.index(0) + 1] if 0 in counts else counts
+
+
+def dispatch_lists(spells: DataFrame, waves: range, throttle_limit: int) -> DataFrame:
+    """The ready jobs of each of these waves, but only the first of those that are ``throttled``."""
+    first, end = F.greatest("wave", F.lit(waves.start)), F.least("until", F.lit(waves.stop))
+    within = spells.where(F.col("ready") & (first < end))
+    ready = within.withColumn("wave", F.explode(F.sequence(first, end - 1)))
+    # Spark keeps only each task's first rows of a wave before it shuffles them.
+    place = F.row_number().over(Window.partitionBy("wave").orderBy(*QUEUE_ORDER))
+    queued = ready.where("throttled").withColumn("place", place)
+    released = queued.where(F.col("place") <= throttle_limit).drop("place")
+    return ready.where("NOT throttled").union(released)

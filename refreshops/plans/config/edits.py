@@ -1,12 +1,14 @@
 """Handling users' requests to save, delete, restore and trigger jobs."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refreshops.operators import requests
+from refreshops.functions.text import comparison
+from refreshops.operators import request_history, requests
 from refreshops.session import checkpoint
-from refreshops.sources import DataDir, Tables, TableStore
+from refreshops.sources import DataDir, Tables, TableStore, WorkingCopies
 
 _EFFECTS = {
     "refresh_jobs": requests.apply_to_configuration,
@@ -20,7 +22,7 @@ def request_validation(
 ) -> DataFrame:
     """Sort the requests into ``accepted_requests`` and ``refused_requests``, and say why."""
     checked = checkpoint(requests.check(Tables(spark, data_dir)["config_requests"]))
-    TableStore(spark, out_dir).replace_all(
+    TableStore(spark, out_dir).commit(
         accepted_requests=requests.accepted(checked), refused_requests=requests.refused(checked)
     )
     return checked.selectExpr(
@@ -29,14 +31,26 @@ def request_validation(
 
 
 def config_apply_jobs(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, case_blind: bool = False
 ) -> DataFrame:
     """Apply all saves, deletions and restorations, and return the configured jobs.
 
-    A save touches ``refresh_jobs``, ``refresh_job_precedence`` and ``jobs``. The three working
-    copies take effect only once all are written.
+    A save touches ``refresh_jobs``, ``refresh_job_precedence`` and ``jobs``, whose working copies
+    change in one commit. With ``case_blind``, names match whatever their case and trailing spaces.
+    """
+    copies = WorkingCopies(spark, data_dir, out_dir)
+    return _apply(copies, list(_EFFECTS), case_blind=case_blind).read("refresh_jobs")
+
+
+def config_commit_history(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
+    """Do ``config_apply_jobs`` and keep every version of each changed job, in the same commit.
+
+    Returns ``config_history``. A later batch closes a job's last version and numbers on from it.
     """
-    return _apply(spark, data_dir, out_dir, list(_EFFECTS)).read("refresh_jobs")
+    copies = WorkingCopies(spark, data_dir, out_dir)
+    return _apply(copies, list(_EFFECTS), with_history=True).read("config_history")
 
 
 def config_apply_precedence(
@@ -44,14 +58,14 @@ def config_apply_precedence(
 ) -> DataFrame:
     """Give every saved job the precedents of its last valid save, all in one step."""
     table = "refresh_job_precedence"
-    return _apply(spark, data_dir, out_dir, [table]).read(table)
+    return _apply(WorkingCopies(spark, data_dir, out_dir), [table]).read(table)
 
 
 def config_apply_job_types(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Enter every saved job in ``jobs``, so that it can be picked as a precedent before it ran."""
-    return _apply(spark, data_dir, out_dir, ["jobs"]).read("jobs")
+    return _apply(WorkingCopies(spark, data_dir, out_dir), ["jobs"]).read("jobs")
 
 
 def on_demand_dispatch(
@@ -63,7 +77,7 @@ def on_demand_dispatch(
         requests.dispatch_triggers(tables["config_requests"], tables["refresh_jobs"])
     )
     refused = outcomes.where("outcome != 'dispatched'")
-    TableStore(spark, out_dir).replace_all(
+    TableStore(spark, out_dir).commit(
         on_demand_calls=outcomes.where("outcome = 'dispatched'").drop("outcome"),
         refused_triggers=refused.select("request_id", "job_name", "outcome"),
     )
@@ -79,14 +93,23 @@ def precedent_edit_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def _apply(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None, targets: Sequence[str]
+    copies: WorkingCopies,
+    targets: Sequence[str],
+    case_blind: bool = False,
+    with_history: bool = False,
 ) -> TableStore:
-    tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
+    tables, compare = copies.tables, comparison(case_blind)
     # The checkpoint has every request checked before anything is written.
-    checked = checkpoint(requests.check(tables["config_requests"]))
-    valid = requests.accepted(checked)
-    store.replace_all(
-        refused_requests=requests.refused(checked),
-        **{name: _EFFECTS[name](tables[name], valid) for name in targets},
-    )
-    return store
+    checked = checkpoint(requests.check(tables["config_requests"], compare))
+    valid = requests.accepted(checked).where(checked["action"].isin(*requests.EDIT_ACTIONS))
+    due = {name: copies.take(name, valid, requests.receipt()) for name in targets}
+    for name in targets:
+        copies.update(name, partial(_EFFECTS[name], valid=due[name], compare=compare))
+    if with_history:
+        place = tables.place_of("refresh_jobs")
+        before = (tables[name] for name in _EFFECTS)
+        versions = request_history.versions(due["refresh_jobs"], *before)
+        if (history := place.stored("config_history")) is not None:
+            versions = request_history.continuing(history, versions)
+        copies.extend("config_history", versions, place, key=["request_id"])
+    return copies.commit(refused_requests=requests.refused(checked))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from refreshops.functions import column
 from refreshops.functions.statuses import GOOD_RESULTS
-from refreshops.functions.text import name_key
+from refreshops.functions.text import Comparison, name_key
 from refreshops.functions.times import moment
 from refreshops.operators import readiness
 from refreshops.operators.ordering import number_rows
-from refreshops.operators.readiness import JOB_COLUMNS, QUEUE_ORDER, Comparison
+from refreshops.operators.readiness import JOB_COLUMNS, QUEUE_ORDER
 from refreshops.session import stage, stage_and_count
 from refreshops.settings import AS_OF, THROTTLE_LIMIT
 from refreshops.sources import DataDir, Tables, TableStore
@@ -38,18 +38,10 @@ def ready_queue(
     Jobs queue by failed attempts, priority and name. Replaces the tables ``ready_queue`` and
     ``wave_status``; the latter holds the number of pending jobs, and the cycle is over at 0.
     """
-    tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
+    tables = Tables(spark, data_dir)
     cutoff = tables.cutoff(as_of, cutoff)
-    pending, pending_count = stage_and_count(
-        _states(tables, cutoff).where("state != 'completed'")
-    )
-    released = readiness.apply_throttle(pending.where("state = 'ready'"), throttle_limit)
-    store.replace_all(
-        ready_queue=number_rows(released.drop("state", "throttled"), QUEUE_ORDER, "position"),
-        wave_status=one_row(spark, cutoff_utc=moment(cutoff), pending=pending_count),
-    )
-    log.info("%d jobs are pending in the cycle that began at %s", pending_count, cutoff)
-    return store.read("ready_queue")
+    pending = dispatch_states(tables, cutoff).where("state != 'completed'")
+    return write_queue(TableStore(spark, out_dir), pending, cutoff, throttle_limit)[1]
 
 
 def ready_jobs(
@@ -57,7 +49,8 @@ def ready_jobs(
 ) -> DataFrame:
     """List all ready jobs before the throttle, marking those that it applies to."""
     tables = Tables(spark, data_dir)
-    return _states(tables, tables.cutoff(as_of, cutoff)).where("state = 'ready'").drop("state")
+    states = dispatch_states(tables, tables.cutoff(as_of, cutoff))
+    return states.where("state = 'ready'").drop("state")
 
 
 def ready_queue_case_blind(
@@ -69,7 +62,7 @@ def ready_queue_case_blind(
 ) -> DataFrame:
     """Make the dispatch list as a database would that ignores case and trailing spaces."""
     tables = Tables(spark, data_dir)
-    ready = _states(tables, tables.cutoff(as_of, cutoff), name_key).where("state = 'ready'")
+    ready = dispatch_states(tables, tables.cutoff(as_of, cutoff), name_key).where("state = 'ready'")
     return readiness.apply_throttle(
         stage(ready.select("job_name", "priority", "attempt_count", "throttled")),
         throttle_limit,
@@ -90,9 +83,9 @@ def ready_queue_guarded(
     ``Success`` completes it, so that its dependants do not wait for ever.
     """
     tables = Tables(spark, data_dir)
-    progress = readiness.cycle_progress(
-        tables["executions"], tables.cutoff(as_of, cutoff), success_results=GOOD_RESULTS
-    )
+    cutoff = tables.cutoff(as_of, cutoff)
+    recent = tables.runs_since(cutoff)
+    progress = readiness.cycle_progress(recent, cutoff, success_results=GOOD_RESULTS)
     active = tables["refresh_jobs"].where("deleted IS NULL")
     states = readiness.job_states(active, tables["refresh_job_precedence"], progress)
     state = F.when(F.col("attempt_count") >= max_attempts, "exhausted").otherwise("ready")
@@ -114,8 +107,23 @@ def ready_per_source_cap(
     return readiness.rank_per_site(queue, sources, throttle_limit)
 
 
-def _states(tables: Tables, cutoff: datetime, compare: Comparison = column) -> DataFrame:
-    progress = readiness.cycle_progress(tables["executions"], cutoff, compare=compare)
+def write_queue(
+    store: TableStore, states: DataFrame, cutoff: datetime, throttle_limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Commit ``ready_queue`` and ``wave_status``. Returns the states as computed, and the queue."""
+    states, pending_count = stage_and_count(states, "state != 'completed'")
+    released = readiness.apply_throttle(states.where("state = 'ready'"), throttle_limit)
+    store.commit(
+        ready_queue=number_rows(released.drop("state", "throttled"), QUEUE_ORDER, "position"),
+        wave_status=one_row(store.spark, cutoff_utc=moment(cutoff), pending=pending_count),
+    )
+    log.info("%d jobs are pending in the cycle that began at %s", pending_count, cutoff)
+    return states, store.read("ready_queue")
+
+
+def dispatch_states(tables: Tables, cutoff: datetime, compare: Comparison = column) -> DataFrame:
+    """Every configured job with its ``state`` and ``attempt_count``, and if it is ``throttled``."""
+    progress = readiness.cycle_progress(tables.runs_since(cutoff), cutoff, compare=compare)
     jobs = tables["refresh_jobs"].select(*JOB_COLUMNS)
     states = readiness.job_states(jobs, tables["refresh_job_precedence"], progress, compare)
     return readiness.flag_throttled(states, tables["refresh_job_sources"], compare)

@@ -19,7 +19,8 @@ def completed_jobs(
 ) -> DataFrame:
     """List the names that have succeeded in this cycle, with their last success."""
     tables = Tables(spark, data_dir)
-    ended = readiness.ended_since(tables["executions"], "OK", tables.cutoff(as_of, cutoff))
+    cutoff = tables.cutoff(as_of, cutoff)
+    ended = readiness.ended_since(tables.runs_since(cutoff), "OK", cutoff)
     return ended.toDF("job_name", "last_success_end_time", "successful_executions_since_cutoff")
 
 
@@ -28,7 +29,8 @@ def error_jobs(
 ) -> DataFrame:
     """List the names with a run that ended in error in this cycle, even if they recovered."""
     tables = Tables(spark, data_dir)
-    ended = readiness.ended_since(tables["executions"], "Error", tables.cutoff(as_of, cutoff))
+    cutoff = tables.cutoff(as_of, cutoff)
+    ended = readiness.ended_since(tables.runs_since(cutoff), "Error", cutoff)
     return ended.toDF("job_name", "last_error_end_time", "errors_since_cutoff")
 
 
@@ -37,7 +39,8 @@ def failed_attempts(
 ) -> DataFrame:
     """Count the runs that each name has started in this cycle, and how many of them failed."""
     tables = Tables(spark, data_dir)
-    return readiness.started_since(tables["executions"], tables.cutoff(as_of, cutoff))
+    cutoff = tables.cutoff(as_of, cutoff)
+    return readiness.started_since(tables.runs_since(cutoff), cutoff)
 
 
 def pending_refreshes(
@@ -45,7 +48,8 @@ def pending_refreshes(
 ) -> DataFrame:
     """List the configured jobs that have yet to succeed, with their failed attempts."""
     tables = Tables(spark, data_dir)
-    progress = readiness.cycle_progress(tables["executions"], tables.cutoff(as_of, cutoff))
+    cutoff = tables.cutoff(as_of, cutoff)
+    progress = readiness.cycle_progress(tables.runs_since(cutoff), cutoff)
     pending = readiness.pending_jobs(tables["refresh_jobs"], progress)
     return pending.select(*JOB_COLUMNS, "attempt_count")
 
@@ -67,7 +71,8 @@ def cycle_status(
 ) -> DataFrame:
     """Count completed, blocked and ready jobs per workspace and in total, to see what is left."""
     tables = Tables(spark, data_dir)
-    progress = readiness.cycle_progress(tables["executions"], tables.cutoff(as_of, cutoff))
+    cutoff = tables.cutoff(as_of, cutoff)
+    progress = readiness.cycle_progress(tables.runs_since(cutoff), cutoff)
     return readiness.status_by_workspace(
         readiness.job_states(tables["refresh_jobs"], tables["refresh_job_precedence"], progress)
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from refreshops.functions.times import as_utc, moment
 from refreshops.operators import calls, readiness
 from refreshops.operators.runs import RUN
-from refreshops.operators.waves import Waves
+from refreshops.operators.waves import Waves, dispatch_lists
 from refreshops.session import stage
 from refreshops.settings import NEXT_CYCLE, THROTTLE_LIMIT
 from refreshops.sources import DataDir, Tables, TableStore
-from refreshops.sources.store import superseding
+from refreshops.sources.store import adding
 from refreshops.sources.tables import empty_table, one_row
 
 log = logging.getLogger(__name__)
@@ -32,9 +32,9 @@ def refresh_cycle_run(
     """Run a cycle over the recorded registrations, one wave per hour until nothing is pending.
 
     ``refresh_cutoff`` holds the cutoff while the cycle runs and is emptied however it ends. In the
-    cycle's own subfolder each wave registers its new calls in ``executions``, adds its list to
-    ``dispatch``, and then its pending count to ``waves``. A wave is finished once that count is
-    written; after a stop the cycle goes on with the next one.
+    cycle's own subfolder each wave registers its new calls in ``executions`` and adds its list to
+    ``dispatch`` and its pending count to ``waves``, all in one commit. After a stop the cycle goes
+    on with the next wave.
     """
     tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
     cycle = TableStore(spark, store.folder.path(f"cycle-{as_utc(cutoff):%Y%m%dT%H%M%S}"))
@@ -50,10 +50,10 @@ def refresh_cycle_run(
 
 def cycle_cutoffs(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Trace which cutoff was in force when, and write ``refresh_cutoff`` as it was left."""
-    periods = calls.cutoff_periods(Tables(spark, data_dir)["log_calls"])
-    standing = periods.where("valid_to IS NULL AND overridden").select("cutoff_utc")
+    tables = Tables(spark, data_dir)
+    standing = calls.standing_cutoff(tables["log_calls"], tables.stored_cutoff())
     TableStore(spark, out_dir).replace("refresh_cutoff", standing)
-    return periods
+    return calls.cutoff_periods(tables["log_calls"])
 
 
 def _first_unfinished(cycle: TableStore, waves: Waves) -> int | None:
@@ -68,21 +68,19 @@ def _run_waves(
 ) -> None:
     versions = stage(waves.run_versions(calls.usable_calls(tables["log_calls"], ["register"])))
     jobs = tables["refresh_jobs"].select("job_name", "priority")
-    states = waves.job_states(jobs, tables["refresh_job_precedence"], versions)
-    states = stage(readiness.flag_throttled(states, tables["refresh_job_sources"]))
-    pending_counts = waves.pending_counts(states)
+    jobs = readiness.flag_throttled(jobs, tables["refresh_job_sources"])
+    spells = stage(waves.pending_spells(jobs, tables["refresh_job_precedence"], versions))
+    pending_counts = waves.pending_counts(spells)
+    due = range(first_wave, len(pending_counts))
 
-    for wave in range(first_wave, waves.last_wave + 1):
-        pending = pending_counts[wave]
-        figures = {"wave": F.lit(wave), "pending": F.lit(pending).cast("bigint")}
-        new_runs = versions.where(F.col("wave") == wave).drop("wave", "waves")
-        released = readiness.apply_throttle(waves.ready_in(states, wave), throttle_limit)
-        cycle.append_all(
-            f"wave{wave}",
-            executions=superseding(new_runs, RUN, wave),
-            dispatch=released.withColumns(figures).select(*_DISPATCH_COLUMNS),
-            waves=one_row(cycle.spark, **figures),
-        )
-        log.info("wave %d: %d jobs pending", wave, pending)
-        if not pending:
-            break
+    pending = F.lit(pending_counts).cast("array<bigint>")[F.col("wave")]
+    released = dispatch_lists(spells, due, throttle_limit).withColumn("pending", pending)
+    numbered = cycle.spark.range(due.start, due.stop, numPartitions=1).selectExpr("int(id) AS wave")
+    cycle.commit_in_turn(
+        "wave",
+        due,
+        executions=adding(versions.where(F.col("wave").isin(*due)).drop("until"), RUN),
+        dispatch=adding(released.select(*_DISPATCH_COLUMNS).hint("rebalance", "wave")),
+        waves=adding(numbered.withColumn("pending", pending)),
+    )
+    log.info("jobs pending from wave %d on: %s", first_wave, pending_counts[first_wave:])

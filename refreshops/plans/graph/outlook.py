@@ -18,13 +18,25 @@ def failure_impact(
     """Count the pending jobs behind each job that has failed, to see which to repair first."""
     tables = Tables(spark, data_dir)
     since = tables.cutoff(as_of, cutoff)
-    ended = stage(readiness.results_since(tables["executions"], ("OK", "Error"), since))
+    ended = stage(readiness.results_since(tables.runs_since(since), ("OK", "Error"), since))
     pending = tables["refresh_jobs"].join(ended.where("result = 'OK'"), "job_name", "left_anti")
     return dependencies.held_up_by(
         ended.where("result = 'Error'"), pending, tables["refresh_job_precedence"]
     )
 
 
+def source_outage_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Tell for each data source how many jobs and workspaces go stale if it is unavailable.
+
+    A source is a type and a connection. It affects the configured jobs that read it, and all that
+    wait for those. ``top_priority`` is the most urgent of them and ``depth`` the farthest.
+    """
+    tables = Tables(spark, data_dir)
+    return dependencies.affected_by_sources(
+        tables["refresh_job_sources"], tables["refresh_jobs"], tables["refresh_job_precedence"]
+    )
+
+
 def cycle_wave_plan(
     spark: SparkSession, data_dir: DataDir, as_of: datetime = AS_OF, cutoff: datetime | None = None
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def artifact_snapshots(
 ) -> DataFrame:
     """Replace ``semantic_models``, ``dataflows`` and ``pipelines``, even with no rows."""
     items = stage(catalog.snapshot_items(Tables(spark, data_dir)["listing_pages"]))
-    TableStore(spark, out_dir).replace_all(
+    TableStore(spark, out_dir).commit(
         **{
             table: items.where(F.col("type") == item_type)
             for item_type, table in catalog.SNAPSHOT_TABLES.items()
@@ -76,7 +76,7 @@ def config_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the active jobs that point at an item which is gone, elsewhere or named otherwise."""
     tables = Tables(spark, data_dir)
     active = tables["refresh_jobs"].where("deleted IS NULL")
-    return catalog.drifted_jobs(active, tables["listing_pages"])
+    return catalog.drifted_jobs(active, tables["listing_pages"]).drop("item")
 
 
 def write_catalog(tables: Tables, store: TableStore, as_member: bool = False) -> DataFrame:
@@ -86,10 +86,13 @@ def write_catalog(tables: Tables, store: TableStore, as_member: bool = False) ->
         items, endpoints = catalog.member_catalog(pages), catalog.MEMBER_ENDPOINTS
     else:
         items, endpoints = catalog.admin_catalog(pages), catalog.ADMIN_ENDPOINTS
+    health = catalog.page_health(pages, endpoints)
+    if (files := tables.passed_over("listing_pages")) is not None:
+        health = health.unionByName(files, allowMissingColumns=True)
     written, _ = side_by_side(
         store.spark,
         lambda: store.replace("item_catalog", catalog.normalize_columns(items), unless_empty=True),
-        lambda: _report_unreadable(store, catalog.page_health(pages, endpoints)),
+        lambda: _report_unreadable(store, health),
     )
     return written
 

@@ -1,6 +1,7 @@
 """The data sources of the tenant's items, from the scanner's replies."""
 
 import logging
+import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from refreshops.operators import datasources
 from refreshops.plans.harvest.items import write_catalog
 from refreshops.sources import DataDir, Tables, TableStore
-from refreshops.sources.tables import empty_table
+from refreshops.sources.publishing import publish
+from refreshops.sources.tables import declared, empty_table
 
 log = logging.getLogger(__name__)
 
 INVENTORY_KEYS = ("server", "database", "url", "path")
 
+# What Spark and Parquet say of a file that no second attempt could read.
+_LASTING = re.compile(
+    "FILE_NOT_EXIST|is not a Parquet file|corrupted file|PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+    "|MALFORMED_RECORD_IN_PARSING|TProtocolException"
+)
+
 
 def scan_usages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every use of a data source by a semantic model or dataflow, in scan order."""
@@ -55,13 +63,43 @@ def harvest_reload(
     before = tables.get("refresh_job_sources")
     if before is None:
         before = empty_table(spark, "refresh_job_sources")
+    return datasources.source_changes(before, reload_sources(tables, store, as_member))
+
+
+def catalog_publish(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    as_member: bool = False,
+    database: str = "default",
+) -> DataFrame:
+    """Harvest, and publish ``item_catalog`` and ``item_sources`` by name in the session's catalog.
+
+    Both are external tables of ``database`` over the files in ``out_dir``. If no item is found, the
+    published catalogue stays. The result is what each item reads, as SQL users now find it.
+    """
+    tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
+    catalog_name, sources_name = f"{database}.item_catalog", f"{database}.item_sources"
+    items = write_catalog(tables, store, as_member)
+    if spark.catalog.tableExists(catalog_name) and items.isEmpty():
+        items = store.replace("item_catalog", spark.table(catalog_name))
+    _write_sources(tables, store, items)
+    return datasources.item_overview(
+        publish(store, "item_catalog", catalog_name), publish(store, "job_sources", sources_name)
+    )
+
+
+def reload_sources(tables: Tables, store: TableStore, as_member: bool = False) -> DataFrame:
+    """Run a whole harvest, and replace ``refresh_job_sources`` with what it finds."""
     harvested = _write_sources(tables, store, write_catalog(tables, store, as_member))
-    after = store.replace("refresh_job_sources", harvested.select(*before.columns))
-    return datasources.source_changes(before, after)
+    return store.replace("refresh_job_sources", declared(harvested, "refresh_job_sources"))
 
 
 def _write_sources(tables: Tables, store: TableStore, catalog: DataFrame) -> DataFrame:
     try:
+        if (files := tables.passed_over("scan_results")) is not None:
+            if count := store.replace("unreadable_scans", files).count():
+                log.warning("%d scan files are empty or misnamed: see unreadable_scans", count)
         sources = datasources.job_sources(tables["scan_results"], catalog)
         return store.replace("job_sources", sources)
     except (FileNotFoundError, Py4JJavaError, PySparkException) as error:
@@ -72,7 +110,7 @@ def _write_sources(tables: Tables, store: TableStore, catalog: DataFrame) -> Dat
 
 
 def _scans_are_unreadable(error: Exception) -> bool:
-    """Only missing or damaged scan files may empty the table; a failing cluster must not."""
-    return isinstance(error, FileNotFoundError) or any(
-        "FAILED_READ_FILE" in line and "scan_results" in line for line in str(error).splitlines()
-    )
+    """Only missing or damaged scan files may empty the table; failing storage must not."""
+    told = str(error)
+    is_about_scans = re.search("FAILED_READ_FILE.*scan_results", told)
+    return isinstance(error, FileNotFoundError) or bool(is_about_scans and _LASTING.search(told))

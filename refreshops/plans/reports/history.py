@@ -61,8 +61,9 @@ def active_refreshes(
     sharepoint_only: bool = False,
 ) -> DataFrame:
     """Tell which jobs were running, and how many times over, in each minute up to ``as_of``."""
-    selected = _selected_runs(Tables(spark, data_dir), zone, start_hour, sharepoint_only)
-    return timeline.active_per_job(selected, Axis(as_of, zone))
+    axis = Axis(as_of, zone)
+    selected = _selected_runs(Tables(spark, data_dir), axis, start_hour, sharepoint_only)
+    return timeline.active_per_job(selected, axis)
 
 
 def active_refreshes_failed(
@@ -74,8 +75,9 @@ def active_refreshes_failed(
     sharepoint_only: bool = False,
 ) -> DataFrame:
     """Set the load in each minute up to ``as_of`` against the runs in it that went on to fail."""
-    selected = _selected_runs(Tables(spark, data_dir), zone, start_hour, sharepoint_only)
-    return timeline.active_in_total(selected, Axis(as_of, zone))
+    axis = Axis(as_of, zone)
+    selected = _selected_runs(Tables(spark, data_dir), axis, start_hour, sharepoint_only)
+    return timeline.active_in_total(selected, axis)
 
 
 def active_refreshes_matrix(
@@ -86,16 +88,16 @@ def active_refreshes_matrix(
     start_hour: int | None = None,
 ) -> DataFrame:
     """Lay out SharePoint readers by minute, oldest first, to see which of them ran together."""
-    tables = Tables(spark, data_dir)
-    selected = timeline.started_in_hour(tables["executions"], zone, start_hour)
+    tables, axis = Tables(spark, data_dir), Axis(as_of, zone)
+    selected = _selected_runs(tables, axis, start_hour, sharepoint_only=False)
     readers = sharepoint_readers(tables["refresh_job_sources"])
-    return timeline.activity_grid(selected, readers, Axis(as_of, zone))
+    return timeline.activity_grid(selected, readers, axis)
 
 
 def _selected_runs(
-    tables: Tables, zone: str, start_hour: int | None, sharepoint_only: bool
+    tables: Tables, axis: Axis, start_hour: int | None, sharepoint_only: bool
 ) -> DataFrame:
-    selected = timeline.started_in_hour(tables["executions"], zone, start_hour)
+    selected = timeline.started_in_hour(tables.runs_since(axis.first), axis.zone, start_hour)
     if not sharepoint_only:
         return selected
     readers = sharepoint_readers(tables["refresh_job_sources"])

@@ -11,8 +11,6 @@ phases AS (
            '{"reason":"trigger condition was false"}'
     FROM decided WHERE NOT should_trigger
 )
-SELECT (SELECT coalesce(max(attempt_log_id), 0) FROM refresh_attempt_log)
-           + row_number() OVER (ORDER BY polled_at, poll_id, phase) AS attempt_log_id,
-       poll_id, polled_at AS logged_at, pipeline_run_id, job_name, workspace_id, object_id,
+SELECT poll_id, polled_at AS logged_at, pipeline_run_id, job_name, workspace_id, object_id,
        object_type, phase, item_status, http_status, api_response_json, phases.error_message
 FROM decided JOIN phases USING (poll_id)

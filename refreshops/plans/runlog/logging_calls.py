@@ -1,65 +1,89 @@
 """Applying the feed of logging calls to working copies of ``executions`` and ``jobs``.
 
-Each job also writes ``call_receipts``, one per applied call, and ``skipped_calls``, those without
-a run id or a job name. The order in which calls were delivered never matters.
+Each job commits the table together with its receipts, one per applied call, and ``skipped_calls``,
+those without a run id or a job name. A call is applied to a table once, however often the job is
+run, and the order in which the calls of a batch were delivered never matters.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refreshops.operators import calls
+from refreshops.functions import column
+from refreshops.functions.text import Comparison, comparison
+from refreshops.operators import calls, log_updates
 from refreshops.operators.calls import FLOW_ACTIONS, RUN_ACTIONS
-from refreshops.operators.log_updates import log_flow_calls, register_runs, update_log
 from refreshops.operators.state_updates import update_states
-from refreshops.sources import DataDir, Tables, TableStore
+from refreshops.sources import DataDir, WorkingCopies
+from refreshops.sources.tables import declared
+
+_BOTH = ("executions", "jobs")
 
 
 def log_executions(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Enter flows' starts in the run log, and close them with their successes and failures."""
-    store = _apply(spark, data_dir, out_dir, FLOW_ACTIONS, executions=log_flow_calls)
-    return store.read("executions")
+    return _apply_feed(WorkingCopies(spark, data_dir, out_dir), FLOW_ACTIONS, ["executions"])
 
 
 def log_jobs(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Bring each flow's state up to its last start, success or failure."""
-    return _apply(spark, data_dir, out_dir, FLOW_ACTIONS, jobs=update_states).read("jobs")
+    return _apply_feed(WorkingCopies(spark, data_dir, out_dir), FLOW_ACTIONS, ["jobs"])
 
 
 def register_executions(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Merge observed refresh runs into the run log, updating a run that is already there."""
-    store = _apply(spark, data_dir, out_dir, ["register"], executions=register_runs)
-    return store.read("executions")
+    return _apply_feed(WorkingCopies(spark, data_dir, out_dir), ["register"], ["executions"])
 
 
 def register_jobs(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Set each job's state to the run that was registered for it last."""
-    return _apply(spark, data_dir, out_dir, ["register"], jobs=update_states).read("jobs")
+    return _apply_feed(WorkingCopies(spark, data_dir, out_dir), ["register"], ["jobs"])
 
 
 def log_calls_apply(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
-) -> DataFrame:
-    """Apply flows' calls and registrations together to both tables, and return the run log."""
-    effects = {"executions": update_log, "jobs": update_states}
-    return _apply(spark, data_dir, out_dir, RUN_ACTIONS, **effects).read("executions")
-
-
-def _apply(
     spark: SparkSession,
     data_dir: DataDir,
-    out_dir: str | None,
+    out_dir: str | None = None,
+    with_mixed_calls: bool = False,
+    case_blind: bool = False,
+) -> DataFrame:
+    """Apply flows' calls and registrations together to both tables, and return the run log.
+
+    ``with_mixed_calls`` takes that feed into the same order. With ``case_blind``, job names and run
+    ids match whatever their case and trailing spaces.
+    """
+    copies = WorkingCopies(spark, data_dir, out_dir)
+    return _apply_feed(copies, RUN_ACTIONS, _BOTH, with_mixed_calls, comparison(case_blind))
+
+
+def apply_calls(
+    copies: WorkingCopies,
+    usable: DataFrame,
+    actions: Sequence[str] = RUN_ACTIONS,
+    targets: Sequence[str] = _BOTH,
+    compare: Comparison = column,
+) -> None:
+    """Have the next commit apply usable calls of these actions to the target tables."""
+    due = {name: copies.take(name, usable, calls.receipt()) for name in targets}
+    if "executions" in targets:
+        copies.update_log(
+            lambda log: log_updates.update_log(log, due["executions"], actions, compare),
+            lambda log: log_updates.touched_starts(log, due["executions"], actions, compare),
+        )
+    if "jobs" in targets:
+        copies.update("jobs", lambda jobs: update_states(jobs, due["jobs"], compare))
+
+
+def _apply_feed(
+    copies: WorkingCopies,
     actions: Sequence[str],
-    **effects: Callable[[DataFrame, DataFrame], DataFrame],
-) -> TableStore:
-    tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
-    feed = tables["log_calls"]
-    usable = calls.usable_calls(feed, actions)
-    store.replace_all(
-        **{name: effect(tables[name], usable) for name, effect in effects.items()},
-        skipped_calls=calls.skipped_calls(feed, actions),
-        call_receipts=calls.receipts(usable),
-    )
-    return store
+    targets: Sequence[str],
+    with_mixed_calls: bool = False,
+    compare: Comparison = column,
+) -> DataFrame:
+    feed = copies.tables.calls(with_mixed_calls)
+    apply_calls(copies, calls.usable_calls(feed, actions), actions, targets, compare)
+    store = copies.commit(skipped_calls=calls.skipped_calls(feed, actions))
+    return declared(store.read(targets[0]), targets[0])

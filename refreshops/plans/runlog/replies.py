@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from refreshops.functions.times import moment
 from refreshops.operators import attempts, polls
-from refreshops.operators.log_updates import register_runs
-from refreshops.operators.state_updates import update_states
+from refreshops.operators.joins import once_each
+from refreshops.plans.runlog.logging_calls import apply_calls
 from refreshops.session import side_by_side, stage
-from refreshops.sources import DataDir, Tables, TableStore
+from refreshops.sources import DataDir, Tables, TableStore, WorkingCopies
+from refreshops.sources.store import adding
+
+ATTEMPT_LOG = "refresh_attempt_log"
 
 _RUN_VALUES = ("item_status", "start_time", "end_time", "error_message", "result")
 
@@ -23,17 +26,18 @@ def item_poll_decisions(
 ) -> DataFrame:
     """Find each polled item's latest run, record it, and decide whether to refresh the item.
 
-    The run is merged into working copies of ``executions`` and ``jobs``, the poll is audited in one
-    of ``refresh_attempt_log``, and ``refreshes_to_start`` lists the calls to make.
+    In one commit the run is merged into working copies of ``executions`` and ``jobs``, the poll is
+    audited in one of ``refresh_attempt_log``, and ``refreshes_to_start`` lists the calls to make.
     """
-    tables, store = Tables(spark, data_dir), TableStore(spark, out_dir)
-    polled = stage(_decided_polls(tables, cutoff))
+    copies = WorkingCopies(spark, data_dir, out_dir)
+    decided = decided_polls(copies.tables, cutoff or copies.tables.stored_cutoff())
+    polled, audited = side_by_side(spark, lambda: stage(decided), lambda: attempt_log_copy(copies))
     decisions = polled.where("readable")
-    to_start = polls.refreshes_to_start(decisions)
-    side_by_side(
-        spark,
-        lambda: _append_attempts(tables, store, decisions),
-        lambda: _register(tables, store, polled, refreshes_to_start=to_start),
+    apply_calls(copies, polls.as_registrations(decisions), ["register"])
+    copies.commit(
+        refresh_attempt_log=adding(attempts.new_entries(audited, decisions)),
+        refreshes_to_start=polls.refreshes_to_start(decisions),
+        unreadable_polls=polls.unreadable(polled),
     )
     return decisions.select("poll_id", "job_name", *_RUN_VALUES, "should_trigger")
 
@@ -46,22 +50,25 @@ def attempt_log_append(
 ) -> DataFrame:
     """Audit the history polls in a working copy of ``refresh_attempt_log``; return the new rows.
 
-    The copy notes each row's ``poll_id``, so no poll is appended twice.
+    The copy notes each row's ``poll_id`` and hands it on, so no poll is appended twice.
     """
-    tables = Tables(spark, data_dir)
-    decisions = _decided_polls(tables, cutoff).where("readable")
-    return _append_attempts(tables, TableStore(spark, out_dir), decisions)
+    copies = WorkingCopies(spark, data_dir, out_dir)
+    decided = decided_polls(copies.tables, cutoff or copies.tables.stored_cutoff())
+    entries = attempts.new_entries(attempt_log_copy(copies), decided.where("readable"))
+    return copies.store.append(ATTEMPT_LOG, entries)
 
 
 def on_demand_results(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the outcomes of refresh-now runs into working copies of ``executions`` and ``jobs``."""
-    tables = Tables(spark, data_dir)
-    polled = stage(polls.on_demand_runs(tables["run_polls"].distinct()))
-    _register(tables, TableStore(spark, out_dir), polled)
-    runs = polls.flag_known(polled.where("readable"), tables["executions"])
-    return runs.select(
+    copies = WorkingCopies(spark, data_dir, out_dir)
+    polled = stage(on_demand_polls(copies.tables))
+    runs = polled.where("readable")
+    flagged = polls.flag_known(runs, copies.tables.runs_on_days_of(runs))
+    apply_calls(copies, polls.as_registrations(runs), ["register"])
+    copies.commit(unreadable_polls=polls.unreadable(polled))
+    return flagged.select(
         "poll_id", "execution_id", "job_name", "object_type", *_RUN_VALUES, "known_run"
     )
 
@@ -72,31 +79,28 @@ def run_history_load(
     """Write ``run_history``: every run that the overlapping replies list, as it was last seen."""
     replies = polls.history_replies(Tables(spark, data_dir)["run_polls"])
     store = TableStore(spark, out_dir)
-    store.replace_all(
-        run_history=polls.run_history(replies), unreadable_polls=polls.unreadable(replies)
-    )
+    store.commit(run_history=polls.run_history(replies), unreadable_polls=polls.unreadable(replies))
     return store.read("run_history")
 
 
-def _decided_polls(tables: Tables, cutoff: datetime | None) -> DataFrame:
-    latest = polls.latest_runs(polls.history_replies(tables["run_polls"].distinct()))
-    override = cutoff or tables.stored_cutoff()
-    return polls.decide(latest, moment(override) if override else None)
+def decided_polls(tables: Tables, cutoff: datetime | None = None) -> DataFrame:
+    """Each history poll once, with its latest run and the decision on it."""
+    history = once_each(tables["run_polls"].where("kind = 'history'"), "poll_id")
+    latest = polls.latest_runs(polls.history_replies(history))
+    return polls.decide(latest, moment(cutoff) if cutoff else None)
 
 
-def _register(tables: Tables, store: TableStore, polled: DataFrame, **further: DataFrame) -> None:
-    registrations = polls.as_registrations(polled.where("readable"))
-    store.replace_all(
-        executions=register_runs(tables["executions"], registrations),
-        jobs=update_states(tables["jobs"], registrations),
-        unreadable_polls=polls.unreadable(polled),
-        **further,
-    )
+def on_demand_polls(tables: Tables) -> DataFrame:
+    """Each on-demand poll once, with its run."""
+    asked_for = tables["run_polls"].where("kind = 'on_demand'")
+    return polls.on_demand_runs(once_each(asked_for, "poll_id"))
 
 
-def _append_attempts(tables: Tables, store: TableStore, decisions: DataFrame) -> DataFrame:
-    name = "refresh_attempt_log"
-    if not store.exists(name):
-        store.replace(name, tables[name].withColumn("poll_id", F.lit(None).cast("bigint")))
-    entries = attempts.new_entries(store.read(name), attempts.audit_rows(decisions))
-    return store.append(name, entries)
+def attempt_log_copy(copies: WorkingCopies) -> DataFrame:
+    """The store's copy of the attempt log, which is made from the input if there is none yet."""
+    if copies.store.exists(ATTEMPT_LOG):
+        return copies.store.read(ATTEMPT_LOG)
+    given = copies.tables.place_of(ATTEMPT_LOG).stored(ATTEMPT_LOG)
+    poll_id = F.col("poll_id") if "poll_id" in given.columns else F.lit(None).cast("bigint")
+    columns = *copies.tables[ATTEMPT_LOG].columns, poll_id.alias("poll_id")
+    return copies.store.replace(ATTEMPT_LOG, given.select(*columns))

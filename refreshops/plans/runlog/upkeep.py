@@ -4,10 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refreshops.functions.times import day_of
 from refreshops.operators import runs
-from refreshops.sources import DataDir, Tables, TableStore
-from refreshops.sources.tables import one_row
+from refreshops.sources import DataDir, Tables, WorkingCopies
+from refreshops.sources.tables import declared, one_row
 
 log = logging.getLogger(__name__)
 
@@ -17,20 +16,18 @@ def executions_compaction(
 ) -> DataFrame:
     """Write a working copy of ``executions`` without repeats and outdated NeverRun placeholders.
 
-    It is divided by start date and sorted by start, so that readers of the current cycle can skip
-    nearly all of it. ``compaction_report`` tells how many rows went.
+    Like every working copy of the log it is divided by start date (see ``sources.run_log``), which
+    lets the jobs of the current cycle skip old days. ``compaction_report`` counts the rows removed.
     """
-    executions, store = Tables(spark, data_dir)["executions"], TableStore(spark, out_dir)
-    dated = runs.compact(executions).withColumn("start_date", day_of("start_time"))
-    # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
-    gathered = dated.hint("rebalance", "start_date")
-    arranged = gathered.sortWithinPartitions("start_date", "start_time")
-    compacted = store.replace("executions", arranged, partition_by=["start_date"])
-    before, after = executions.count(), compacted.count()
+    copies = WorkingCopies(spark, data_dir, out_dir)
+    before = copies.tables["executions"].count()
+    copies.update_log(runs.compact)
+    compacted = declared(copies.commit().read("executions"), "executions")
+    after = compacted.count()
     report = one_row(spark, rows_before=before, rows_after=after, rows_removed=before - after)
-    store.replace("compaction_report", report)
+    copies.store.replace("compaction_report", report)
     log.info("compaction removed %d of %d rows", before - after, before)
-    return compacted.drop("start_date")
+    return compacted
 
 
 def jobs_state_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -5,24 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from refreshops.operators import sales
 from refreshops.sources import DataDir, Tables, TableStore
 from refreshops.sources.flow_log import logged_run
+from refreshops.sources.store import Change, adding
 
 
 def sales_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Append the staged sales to ``sales``, and those too large for it to ``rejected_sales``.
 
     Each staged file is loaded once, so the job can be restarted and run again as files arrive. It
-    reports its start and its end in ``log_calls``. Returns the warehouse table.
+    reports its start and its end in ``own_calls``. Returns the warehouse table.
     """
     store = TableStore(spark, out_dir)
-    with logged_run(store, "sales_load") as execution_id:
+    with logged_run(store, "sales_load"):
         staged = sales.identify(Tables(spark, data_dir)["sales_staging"])
-        store.append_all(
-            execution_id,
+        store.commit(
             sales=_from_new_files(store, "sales", sales.convert(staged)),
             rejected_sales=_from_new_files(store, "rejected_sales", sales.oversized(staged)),
         )
     return store.read("sales").select("sale_id", "sale_date", "amount", "created_at")
 
 
-def _from_new_files(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
-    return sales.not_yet_in(store.read(name), rows) if store.exists(name) else rows
+def _from_new_files(store: TableStore, name: str, rows: DataFrame) -> Change:
+    return adding(sales.not_yet_in(store.read(name), rows) if store.exists(name) else rows)

@@ -6,17 +6,15 @@ from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from refreshops.functions.times import moment
-from refreshops.sources.schemas import SCHEMAS
 from refreshops.sources.store import TableStore
-from refreshops.sources.tables import one_row
+from refreshops.sources.tables import OWN_CALLS, declared, one_row
 
 
 @contextmanager
 def logged_run(store: TableStore, job_name: str) -> Iterator[str]:
-    """Append a start to the store's ``log_calls``, and after the block a success or a failure.
+    """Append a start to the store's ``own_calls``, and after the block a success or a failure.
 
     Yields the run's id. ``log_executions`` and ``log_jobs`` take the calls into the control tables.
     """
@@ -32,7 +30,7 @@ def logged_run(store: TableStore, job_name: str) -> Iterator[str]:
             job_name=job_name,
             **values,
         )
-        store.append("log_calls", row.to(StructType.fromDDL(SCHEMAS["log_calls"])))
+        store.append(OWN_CALLS, declared(row, "log_calls"))
 
     call("start")
     try:

@@ -1,10 +1,11 @@
 """Replies of the service that were saved as they came, one per file, read as the feed tables.
 
 A file's name is the reply's number in fetch order, and its modification time is when it was
-fetched. Spark passes over files of no bytes.
+fetched. Files that are empty or named otherwise give no row; ``passed_over`` lists them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refreshops.functions.documents import parse_object
@@ -12,6 +13,7 @@ from refreshops.functions.text import non_empty
 from refreshops.functions.times import utc_time
 from refreshops.sources.schemas import SCANNED_INSTANCES, SCANNED_WORKSPACES
 
+_NUMBERED = r"/[0-9]{1,18}\.json$"
 _PAGE_PATH = r"/((?:admin|member)_(?:workspaces|items))/(?:([^/]+)/)?[^/]+$"
 _SCAN_REPLY = f"""struct<workspaces:{SCANNED_WORKSPACES}, datasourceInstances:{SCANNED_INSTANCES},
     misconfiguredDatasourceInstances:{SCANNED_INSTANCES}>"""
@@ -39,11 +41,26 @@ def scan_results(spark: SparkSession, folder: str) -> DataFrame:
 READERS = {"listing_pages": listing_pages, "scan_results": scan_results}
 
 
+def passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file`` and ``problem`` of each file that is no reply: ``misnamed`` or ``empty``."""
+
+    def local(uri: str) -> Column:
+        return F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "").alias("file")
+
+    # Spark lists files of no bytes, but no scan gives a row for them.
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    read = files.select(local("_metadata.file_path")).where(F.col("file").rlike(_NUMBERED))
+    problem = F.when(F.col("file").rlike(_NUMBERED), "empty").otherwise("misnamed")
+    unread = listed.select(local("uri")).join(read, "file", "left_anti")
+    return unread.withColumn("problem", problem)
+
+
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="[0-9]*.json"
     )
-    return files.select(
+    return files.where(F.col("_metadata.file_path").rlike(_NUMBERED)).select(
         F.expr("bigint(substring_index(_metadata.file_name, '.', 1)) AS number"),
         F.col("_metadata.file_path").alias("path"),
         utc_time("_metadata.file_modification_time").alias("fetched_at"),

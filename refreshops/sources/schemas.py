@@ -9,6 +9,10 @@ SCANNED_WORKSPACES = f"""array<struct<id:string, name:string,
 SCANNED_INSTANCES = """array<struct<
     datasourceId:string, datasourceType:string, connectionDetails:string>>"""
 
+# The calls, polls and requests that a working copy holds. The first three columns name an entry.
+RECEIPTS = """feed string, entry_id bigint, logged_at timestamp_ntz, action string, job_name string,
+    execution_id string, start_time timestamp_ntz, error_message string"""
+
 SCHEMAS = {
     # The run log. A run is a job_name and start_time, and may have several rows.
     "executions": """
@@ -56,6 +60,11 @@ SCHEMAS = {
         call_id bigint, called_at timestamp_ntz, action string, execution_id string,
         job_name string, start_time timestamp_ntz, end_time timestamp_ntz, result string,
         error_message string, job_type string, object_type string, cutoff_utc timestamp_ntz""",
+    # A second feed of calls, numbered apart, about runs that log themselves and are polled too.
+    "mixed_calls": """
+        call_id bigint, called_at timestamp_ntz, action string, execution_id string,
+        job_name string, start_time timestamp_ntz, end_time timestamp_ntz, result string,
+        error_message string, job_type string, object_type string""",
     # What users sent from the configuration screen. Rows with the same request_id are copies.
     "config_requests": """
         request_id bigint, requested_at timestamp_ntz, action string, job_name string,

@@ -1,18 +1,21 @@
-"""Result tables as Parquet folders that change in one step.
+"""Result tables as Parquet folders, any number of which change in one step.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses
-it. Here every write goes to a new, numbered folder, which counts only once it has a marker::
+it. Here every write goes to a new folder, and one marker makes it count for all its tables::
 
-    jobs/00000001-whole/_COMMITTED      the table as a whole
-    jobs/00000002-wave3/_COMMITTED      a batch added to it
-    jobs/00000003-whole/                a write that was cut off, ignored
+    jobs/_write=00000003-9f2c/       the rows of one write
+    jobs/_versions/00000003.json     the table after it: columns, key and the folders it is made of
+    _commits/c41f                    the marker that this version names
 
-A table is its newest whole folder plus the batches after it. It has one writer at a time.
-Older folders are never touched, so readers are not disturbed and storage rules can expire them.
+A table is its newest version that has a marker. It has one writer at a time. Written folders are
+never touched, so readers are not disturbed; ``unused`` tells which ones can be expired.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,15 +23,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from refreshops.files import Folder
-from refreshops.session import shared_folder, side_by_side
+from refreshops.operators.joins import skew_join
+from refreshops.session import no_rows, shared_folder, side_by_side
 
-# An upserted table is written anew as a whole when it has this many folders.
+# When an upserted table has this many folders, the newer ones are merged.
 MAX_PARTS = 16
+# In a table with a key, a row for which this column is true takes its key out of the table.
+GONE = "_gone"
 
-_MARKER = "_COMMITTED"
-_WHOLE, _ADDED = "whole", "added"
-# In a table whose batches supersede each other this column orders them; its metadata names the key.
-_VERSION = "_version"
+_WRITE = "_write"
+
+
+class Change(NamedTuple):
+    """Rows to write, and which of the table's folders it ``keeps``: none unless that is given.
+
+    In a table with a ``key``, rows hide those of earlier writes that have the same key.
+    """
+
+    rows: DataFrame
+    keeps: Callable[[str], bool] | None = None
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+
+def adding(rows: DataFrame, key: Sequence[str] = ()) -> Change:
+    """The change that appends rows to a table or, with a ``key``, upserts them."""
+    return Change(rows, lambda _: True, key)
+
+
+class _Version(NamedTuple):
+    schema: dict
+    key: list[str]
+    partition_by: list[str]
+    parts: list[str]
+
+    @property
+    def kind(self) -> tuple:
+        columns = sorted(field.simpleString() for field in StructType.fromJson(self.schema))
+        return columns, self.key, self.partition_by
 
 
 class TableStore:
@@ -37,132 +69,150 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or f"{shared_folder(spark)}/output-{uuid4().hex}")
-        self._schemas: dict[str, StructType] = {}
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written."""
-        return bool(self._parts(name))
-
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """The table as it stands now, with the columns of ``schema`` if one is given."""
-        current = self._merged(name).drop(_VERSION)
-        return current.to(StructType.fromDDL(schema)) if schema else current
-
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        partition_by: Sequence[str] = (),
-        unless_empty: bool = False,
-    ) -> DataFrame:
+        return self._current(name) is not None
+
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now, or its rows with the values in ``among``.
+
+        For a table with a key, ``among`` has key columns, and only those rows are merged.
+        """
+        return self._merged(name, self._required(name), among, with_gone=False)
+
+    def commit(self, **changes: DataFrame | Change) -> None:
+        """Write tables side by side and let all count at once. Plain rows replace their table."""
+        self._commit(self._write_all(changes))
+
+    def commit_in_turn(self, column: str, values: Iterable[int], **changes: Change) -> None:
+        """Write the changes once, and commit their rows one value of ``column`` after the other."""
+        divided = {name: change._replace(partition_by=[column]) for name, change in changes.items()}
+        written, due = self._write_all(divided), [f"/{column}={value}" for value in values]
+        for done in range(len(due)):
+            later, so_far = tuple(due[done + 1 :]), {}
+            for name, version in written.items():
+                parts = [part for part in version.parts if not part.endswith(later)]
+                so_far[name] = version._replace(parts=parts)
+            self._commit(so_far)
+
+    def replace(self, name: str, rows: DataFrame, *, unless_empty: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return the table.
 
         With ``unless_empty`` an existing table stays as it is if there are no rows.
         """
-        part = self._write(name, rows, _WHOLE, partition_by)
-        written = self._load(name, [part])
+        version = self._write(name, Change(rows))
+        written = self._merged(name, version)
         if unless_empty and self.exists(name) and written.isEmpty():
             return self.read(name)
-        if partition_by and written.isEmpty():
-            # Without partitions Spark writes no file at all, and readers would find no columns.
-            return self.replace(name, written)
-        self.folder.touch(name, part, _MARKER)
+        self._commit({name: version})
         return written
 
-    def replace_all(self, **tables: DataFrame) -> None:
-        """Replace several tables. They are written side by side, then committed in order."""
-        self._write_together(tables, _WHOLE)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        part = self._write(name, rows, _ADDED)
-        self.folder.touch(name, part, _MARKER)
-        return self._load(name, [part]).drop(_VERSION)
-
-    def append_all(self, batch: str, **tables: DataFrame) -> None:
-        """Add a named batch to those of the tables that lack it, in the way of ``replace_all``."""
-        due = {
-            name: rows
-            for name, rows in tables.items()
-            if batch not in map(_label, self._parts(name))
-        }
-        self._write_together(due, batch)
+        version = self._write(name, adding(rows, key))
+        self._commit({name: version})
+        return self._merged(name, version._replace(parts=version.parts[-1:]))
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``changes`` take the place of all rows with their keys, and return them as stored.
 
-        Only the changes are written; readers merge them until there are ``MAX_PARTS`` folders.
+        Only the changes are written. At ``MAX_PARTS`` folders the newest are merged, back to one
+        that is larger than all of them, so the bulk of a table is rewritten only when it doubles.
         """
-        stored = self.append(name, superseding(changes, key, self._next_number(name)))
-        if len(self._parts(name)) >= MAX_PARTS:
-            self.replace(name, self._merged(name))
+        stored, version = self.append(name, changes, key), self._required(name)
+        if len(version.parts) >= MAX_PARTS:
+            sizes = [self.folder.size(name, part) for part in version.parts]
+            first = len(sizes) - 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            newest = self._merged(name, version._replace(parts=version.parts[first:]))
+            self.commit(**{name: Change(newest, version.parts[:first].__contains__, key)})
         return stored
 
-    def replace_files(self, name: str, save: Callable[[str], None]) -> None:
-        """Like ``replace`` for something that saves itself to a path, such as a Spark ML model."""
-        part = self._new_part(name, _WHOLE)
-        save(self.folder.path(name, part))
-        self.folder.touch(name, part, _MARKER)
-
-    def files(self, name: str) -> str:
-        """The path at which ``replace_files`` last saved ``name``."""
-        return self.folder.path(name, self._parts(name)[0])
-
-    def _parts(self, name: str) -> list[str]:
-        """The committed folders from the newest back to the last whole one."""
-        parts = []
-        for part in reversed(self._folders(name)):
-            if self.folder.exists(name, part, _MARKER):
-                parts.append(part)
-                if _label(part) == _WHOLE:
-                    break
-        return parts
-
-    def _folders(self, name: str) -> list[str]:
-        return [part for part in self.folder.children(name) if part.partition("-")[0].isdigit()]
-
-    def _next_number(self, name: str) -> int:
-        return 1 + max((int(part.partition("-")[0]) for part in self._folders(name)), default=0)
-
-    def _new_part(self, name: str, label: str) -> str:
-        return f"{self._next_number(name):08d}-{label}"
-
-    def _write(
-        self, name: str, rows: DataFrame, label: str, partition_by: Sequence[str] = ()
-    ) -> str:
-        part = self._new_part(name, label)
-        rows.write.parquet(self.folder.path(name, part), partitionBy=list(partition_by) or None)
-        self._schemas[name] = rows.schema
-        return part
-
-    def _write_together(self, tables: Mapping[str, DataFrame], label: str) -> None:
-        writes = (partial(self._write, name, rows, label) for name, rows in tables.items())
-        for name, part in zip(tables, side_by_side(self.spark, *writes), strict=True):
-            self.folder.touch(name, part, _MARKER)
-
-    def _load(self, name: str, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(*(self.folder.path(name, part) for part in parts))
-
-    def _merged(self, name: str) -> DataFrame:
-        parts = self._parts(name)
-        if not parts:
+    def location(self, name: str) -> str:
+        """The one folder of plain Parquet files that holds a table written as a whole."""
+        version = self._required(name)
+        if version.key or version.partition_by or len(version.parts) > 1:
+            raise ValueError(f"{name} is not held in a single plain folder")
+        return self.folder.uri(name, *version.parts)
+
+    def unused(self, name: str) -> list[str]:
+        """The folders of the table that hold no current row. Ask while nothing is writing to it."""
+        used = {part.partition("/")[0] for part in self._required(name).parts}
+        written = (child for child in self.folder.children(name) if child.startswith(_WRITE))
+        return [self.folder.path(name, child) for child in written if child not in used]
+
+    def _write_all(self, changes: Mapping[str, DataFrame | Change]) -> dict[str, _Version]:
+        writes = (
+            partial(self._write, name, change if isinstance(change, Change) else Change(change))
+            for name, change in changes.items()
+        )
+        return dict(zip(changes, side_by_side(self.spark, *writes), strict=True))
+
+    def _write(self, name: str, change: Change) -> _Version:
+        schema = change.rows.schema.jsonValue()
+        version = _Version(schema, list(change.key), list(change.partition_by), parts=[])
+        if change.keeps and (before := self._current(name)):
+            if before.kind != version.kind:
+                raise ValueError(f"{self.folder.path(name)} is a table of another kind")
+            version.parts.extend(filter(change.keeps, before.parts))
+        part = f"{_WRITE}={self._version_count(name):08d}-{uuid4().hex[:12]}"
+        change.rows.write.parquet(self.folder.path(name, part), partitionBy=version.partition_by)
+        if not version.partition_by:
+            return version._replace(parts=[*version.parts, part])
+        children = self.folder.children(name, part)
+        partitions = (f"{part}/{child}" for child in children if "=" in child)
+        return version._replace(parts=[*version.parts, *partitions])
+
+    def _commit(self, versions: Mapping[str, _Version]) -> None:
+        marker = uuid4().hex
+        for name, version in versions.items():
+            text = json.dumps({"marker": marker, **version._asdict()})
+            self.folder.create(_version_file(name, self._version_count(name)), text + "\n")
+        self.folder.create(f"_commits/{marker}")
+
+    def _version_count(self, name: str) -> int:
+        """Versions are numbered without gaps, so a few probes find the last among any number."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_version_file(name, number))
+
+        beyond = 0
+        while not is_free(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_free)
+
+    def _current(self, name: str) -> _Version | None:
+        for number in reversed(range(self._version_count(name))):
+            # A version without its closing line feed was cut off.
+            if (text := self.folder.read(_version_file(name, number))).endswith("\n"):
+                fields = json.loads(text)
+                if self.folder.exists("_commits", fields.pop("marker")):
+                    return _Version(**fields)
+        return None
+
+    def _required(self, name: str) -> _Version:
+        if (version := self._current(name)) is None:
             raise FileNotFoundError(f"no table {name} in {self.folder.path()}")
-        rows = self._load(name, parts)
-        if len(parts) == 1 or _VERSION not in rows.columns:
-            return rows
-        versions = Window.partitionBy(*rows.schema[_VERSION].metadata["key"])
-        age = F.rank().over(versions.orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return version
 
-
-def superseding(rows: DataFrame, key: Sequence[str], version: int) -> DataFrame:
-    """Mark rows so that, once appended, they hide those of their keys with a lower ``version``."""
-    return rows.select("*", F.lit(version).alias(_VERSION, metadata={"key": list(key)}))
-
-
-def _label(part: str) -> str:
-    return part.partition("-")[2]
+    def _merged(
+        self, name: str, version: _Version, among: DataFrame | None = None, with_gone: bool = True
+    ) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add(_WRITE, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(name))
+        paths = [self.folder.path(name, part) for part in version.parts]
+        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+        if among is not None:
+            rows = skew_join(rows, among, among.columns, "left_semi")
+        if version.key and len(paths) > 1:
+            newest_first = map(F.desc, [_WRITE, *version.partition_by])
+            age = F.rank().over(Window.partitionBy(*version.key).orderBy(*newest_first))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        rows = rows.select(*schema.names[:-1])
+        return rows if with_gone or GONE not in schema.names else rows.where(~rows[GONE]).drop(GONE)
+
+
+def _version_file(name: str, number: int) -> str:
+    return f"{name}/_versions/{number:08d}.json"

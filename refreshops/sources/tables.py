@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from refreshops.files import Folder
 from refreshops.functions.times import default_cutoff_at
-from refreshops.sources import landed
+from refreshops.session import no_rows
+from refreshops.sources import landed, run_log
 from refreshops.sources.schemas import SCHEMAS
 from refreshops.sources.store import TableStore
 
@@ -19,6 +21,8 @@ DataDir = str | Sequence[str]
 # A place written ``database:NAME`` is a database of the session's catalog and not a folder.
 DATABASE_PREFIX = "database:"
 FILE_FORMATS = ("parquet", "json")
+# The calls by which this library's jobs log their own runs. They add to the feed, never hide it.
+OWN_CALLS = "own_calls"
 
 
 class Tables:
@@ -31,27 +35,59 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: DataDir):
         self._spark = spark
-        places = data_dir if isinstance(data_dir, list | tuple) else [data_dir]
-        self._places = list(map(str, places))
+        self._places = _listed(data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.get(name)
-        if rows is None:
-            raise FileNotFoundError(f"no table {name} in {self._places}")
-        return rows
+        return declared(self._required(name)[1], name)
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None if no place has it."""
-        for place in self._places:
-            find = self._in_database if place.startswith(DATABASE_PREFIX) else self._in_folder
-            if (rows := find(place.removeprefix(DATABASE_PREFIX), name)) is not None:
-                return rows
-        return None
+        rows = self.stored(name)
+        return None if rows is None else declared(rows, name)
+
+    def stored(self, name: str) -> DataFrame | None:
+        """Like ``get``, with any further columns that a job has written, and for any table."""
+        return self._find(name)[1]
+
+    def place_of(self, name: str) -> "Tables":
+        """The tables of the one place that this table is taken from."""
+        return Tables(self._spark, self._required(name)[0])
+
+    def is_in(self, store: TableStore) -> bool:
+        """Whether the first place is this store's folder."""
+        first = self._places[0]
+        return not _is_database(first) and Folder(self._spark, first).uri() == store.folder.uri()
+
+    def runs_since(self, time: datetime) -> DataFrame:
+        """Part of the run log, with all rows that are open or start or end from ``time`` on."""
+        return declared(run_log.since(self._required("executions")[1], time), "executions")
+
+    def runs_on_days_of(self, rows: DataFrame) -> DataFrame:
+        """Part of the run log that has every row with a ``start_time`` of these rows."""
+        stored = self._required("executions")[1]
+        if run_log.is_divided(stored):
+            stored = run_log.on_days(stored, run_log.days_of(rows))
+        return declared(stored, "executions")
+
+    def calls(self, with_mixed: bool = False) -> DataFrame:
+        """``log_calls``, with what this library's jobs have logged of themselves in any place."""
+        own = (Tables(self._spark, place).stored(OWN_CALLS) for place in self._places)
+        feeds = [self["log_calls"], *(calls for calls in own if calls is not None)]
+        if with_mixed:
+            feeds.append(self["mixed_calls"])
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+
+    def passed_over(self, name: str) -> DataFrame | None:
+        """The ``file`` and ``problem`` of raw replies that give no row; None for other tables."""
+        place, replies = self._required(name)[0], f"{name}.replies"
+        if _is_database(place) or not (folder := Folder(self._spark, place)).exists(replies):
+            return None
+        return landed.passed_over(self._spark, folder.path(replies))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The files that arrive as or in ``NAME.parquet`` or ``NAME.json``, as a stream."""
         reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        roots = (place for place in self._places if not place.startswith(DATABASE_PREFIX))
+        roots = (place for place in self._places if not _is_database(place))
         for root, file_format in product(roots, FILE_FORMATS):
             folder = Folder(self._spark, root)
             if folder.exists(f"{name}.{file_format}"):
@@ -69,25 +105,44 @@ class Tables:
         """When the current cycle began: the given override, the stored one, or the default."""
         return override or self.stored_cutoff() or default_cutoff_at(as_of)
 
+    def _required(self, name: str) -> tuple[str, DataFrame]:
+        place, rows = self._find(name)
+        if rows is None:
+            raise FileNotFoundError(f"no table {name} in {self._places}")
+        return place, rows
+
+    def _find(self, name: str) -> tuple[str | None, DataFrame | None]:
+        for place in self._places:
+            find = self._in_database if _is_database(place) else self._in_folder
+            if (rows := find(place.removeprefix(DATABASE_PREFIX), name)) is not None:
+                return place, rows
+        return None, None
+
     def _in_folder(self, root: str, name: str) -> DataFrame | None:
         store = TableStore(self._spark, root)
         for file_format in FILE_FORMATS:
             if store.folder.exists(f"{name}.{file_format}"):
                 path = store.folder.path(f"{name}.{file_format}")
-                return self._spark.read.load(path, file_format, SCHEMAS[name], mode="FAILFAST")
+                return self._spark.read.load(path, file_format, SCHEMAS.get(name), mode="FAILFAST")
         if name in landed.READERS and store.folder.exists(f"{name}.replies"):
             return landed.READERS[name](self._spark, store.folder.path(f"{name}.replies"))
-        return store.read(name, SCHEMAS[name]) if store.exists(name) else None
+        return store.read(name) if store.exists(name) else None
 
     def _in_database(self, database: str, name: str) -> DataFrame | None:
-        if not self._spark.catalog.tableExists(f"{database}.{name}"):
-            return None
-        return self._spark.table(f"{database}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+        table = f"{database}.{name}"
+        return self._spark.table(table) if self._spark.catalog.tableExists(table) else None
+
+
+def ahead_of(store: TableStore, data_dir: DataDir) -> list[str]:
+    """The places in which a step finds what earlier steps wrote to ``store``, or else the input."""
+    others = (place for place in _listed(data_dir) if not Tables(store.spark, place).is_in(store))
+    return [store.folder.path(), *others]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table that Spark knows to be empty, so that it can drop joins with it."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+def declared(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with just the declared columns of an input table."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return rows if rows.schema == schema else rows.to(schema)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -102,3 +157,11 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
         for name, value in values.items()
     }
     return spark.range(1, numPartitions=1).withColumns(literals).select(*values)
+
+
+def _listed(data_dir: DataDir) -> list[str]:
+    return list(map(str, data_dir if isinstance(data_dir, list | tuple) else [data_dir]))
+
+
+def _is_database(place: str) -> bool:
+    return place.startswith(DATABASE_PREFIX)

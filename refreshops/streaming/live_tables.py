@@ -2,6 +2,9 @@
 
 They apply the batch operators to a stream, so lateness, repeated deliveries and batch borders make
 no difference to the result. ``out_dir`` and ``every`` are explained at ``StreamRun``.
+
+A stream's table knows only what its feed has brought. Where a batch job has a table on the same
+matter, the stream's is called ``live_...``, so that it never hides or overwrites the other.
 """
 
 from datetime import datetime
@@ -10,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refreshops.functions.times import MINUTE
 from refreshops.operators import attempts, calls, configuration, polls, readiness, runs
+from refreshops.operators.joins import skew_join
 from refreshops.operators.log_updates import observed_runs
 from refreshops.operators.ordering import last_rows
 from refreshops.operators.runs import RUN
 from refreshops.operators.state_updates import merge_states, state_changes
-from refreshops.session import checkpoint
+from refreshops.session import checkpoint, stage
 from refreshops.settings import NEXT_CYCLE
 from refreshops.sources import DataDir
+from refreshops.sources.store import GONE
 from refreshops.sources.tables import empty_table
 from refreshops.streaming.runner import StreamRun
 
@@ -24,32 +29,32 @@ from refreshops.streaming.runner import StreamRun
 def stream_register_runs(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a run log, ``executions``, of the latest run that each history reply reports.
+    """Keep a run log, ``live_executions``, of the latest run that each history reply reports.
 
-    Replies that cannot be read collect in ``unreadable_polls``.
+    Replies that cannot be read collect in ``live_unreadable_polls``.
     """
     stream = StreamRun(spark, data_dir, out_dir, every)
     replies = polls.history_replies(stream.feed("run_polls"))
     reported = polls.latest_runs(replies).where("has_run AND start_time IS NOT NULL")
-    stream.keep("executions", observed_runs(polls.as_registrations(reported)), RUN)
-    stream.keep("unreadable_polls", polls.unreadable(replies), ["poll_id"])
-    run_log = stream.run().read("executions")
+    stream.keep("live_executions", observed_runs(polls.as_registrations(reported)), RUN)
+    stream.keep("live_unreadable_polls", polls.unreadable(replies), ["poll_id"])
+    run_log = stream.run().read("live_executions")
     return run_log.select(*RUN, "execution_id", "end_time", "result", "error_message", "created_at")
 
 
 def stream_latest_state(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep ``jobs``, the state of every job, from flows' calls and registrations in any order."""
+    """Keep ``live_jobs``, every job's state, from flows' calls and registrations in any order."""
     stream = StreamRun(spark, data_dir, out_dir, every)
 
     def update(changes: DataFrame) -> None:
         states = merge_states(empty_table(changes.sparkSession, "jobs"), changes)
-        stream.store.upsert("jobs", states, ["job_name"])
+        stream.store.upsert("live_jobs", states, ["job_name"])
 
     usable = calls.usable_calls(stream.feed("log_calls"), calls.RUN_ACTIONS)
-    stream.on_changes("jobs", state_changes(usable), update)
-    return stream.run().read("jobs")
+    stream.on_changes("live_jobs", state_changes(usable), update)
+    return stream.run().read("live_jobs")
 
 
 def stream_run_counts(
@@ -101,30 +106,39 @@ def stream_pending_refreshes(
     every: str | None = None,
     cutoff: datetime = NEXT_CYCLE,
 ) -> DataFrame:
-    """Keep ``pending_refreshes`` for the cycle from ``cutoff`` as its runs are registered.
+    """Keep ``live_pending`` for the cycle from ``cutoff`` as its runs are registered.
 
-    A later word on a run can take a success back, which makes the job pending again.
+    A later word on a run can take a success back, which makes the job pending again. The first
+    batch lists all jobs. Later ones write only the jobs that they name and their direct dependants,
+    so start a new ``out_dir`` when the configuration has changed.
     """
     stream = StreamRun(spark, data_dir, out_dir, every)
     tables, store = stream.tables, stream.store
 
     def update(changes: DataFrame) -> None:
-        store.upsert("registered_runs", changes, RUN)
-        progress = readiness.cycle_progress(store.read("registered_runs"), cutoff)
-        states = readiness.job_states(
-            tables["refresh_jobs"], tables["refresh_job_precedence"], progress
-        )
-        pending = states.where("state != 'completed'")
-        store.replace(
-            "pending_refreshes",
-            pending.selectExpr("job_name", "attempt_count", "state = 'blocked' AS blocked"),
+        named = store.upsert("registered_runs", changes, RUN).select("job_name").distinct()
+        jobs, precedence, watched = tables["refresh_jobs"], tables["refresh_job_precedence"], None
+        if store.exists("live_pending"):
+            precedent = "precedent_job_name"
+            waiting = skew_join(precedence, named.toDF(precedent), precedent, "left_semi")
+            affected = stage(named.union(waiting.select("job_name")).distinct())
+            jobs = jobs.join(affected, "job_name", "left_semi")
+            precedence = skew_join(precedence, affected, "job_name", "left_semi")
+            watched = stage(affected.union(precedence.select(precedent)).distinct())
+        progress = readiness.cycle_progress(store.read("registered_runs", among=watched), cutoff)
+        states = readiness.job_states(jobs, precedence, progress).selectExpr(
+            "job_name",
+            "attempt_count",
+            "state = 'blocked' AS blocked",
+            f"state = 'completed' AS {GONE}",
         )
+        store.upsert("live_pending", states, ["job_name"])
 
     registered = calls.usable_calls(stream.feed("log_calls"), ["register"])
     turn = ("called_at", "call_id")
     outcomes = registered.dropna(subset="start_time").select(*RUN, "result", "end_time", *turn)
-    stream.on_changes("pending_refreshes", last_rows(outcomes, RUN, turn), update)
-    return stream.run().read("pending_refreshes")
+    stream.on_changes("live_pending", last_rows(outcomes, RUN, turn), update)
+    return stream.run().read("live_pending")
 
 
 def stream_attempt_sessions(
@@ -143,7 +157,7 @@ def stream_attempt_sessions(
 
     def update(changes: DataFrame) -> None:
         touched = store.upsert("attempt_slots", changes, ["job_name", "slot"])
-        slots = store.read("attempt_slots").join(touched, "job_name", "left_semi")
+        slots = store.read("attempt_slots", among=touched.select("job_name").distinct())
         store.upsert("attempt_sessions", attempts.sessions(slots, gap), ["job_name"])
 
     slots = attempts.call_slots(stream.feed("refresh_attempt_log"), gap)

@@ -6,9 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from refreshops.session import on_one_machine
+from refreshops.session import no_rows, on_one_machine
 from refreshops.sources import DataDir, Tables, TableStore
-from refreshops.sources.tables import no_rows
 
 # Late rows always count, so no watermark ever drops state, and it must not live on the heap.
 # These apply unless the session has settings of its own.

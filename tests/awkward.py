@@ -83,6 +83,7 @@ class AwkwardTables:
             "log_calls": self.repeated([self.call(number) for number in range(500)]),
             "config_requests": self.repeated([self.request(number) for number in range(400)]),
             "sales_staging": self.repeated([self.sale() for _ in range(80)]),
+            "mixed_calls": self.repeated([self.mixed_call(number) for number in range(300)]),
         }
 
     def pick(self, *choices):
@@ -110,6 +111,19 @@ class AwkwardTables:
         broken = self.pick(None, "", text[:-1], text[: len(text) // 2], text + " x", '{"error":{}}')
         return self.maybe(text, 0.8) or broken
 
+    def mixed_call(self, number):
+        """Calls of all kinds about a few runs, under names and ids in several spellings."""
+        start, run_id = self.pick(*COMING[:2]), self.pick(*RUN_IDS[18:22])
+        call = self.call(10_000 + number) | {
+            "action": self.pick("start", "success", "failure", "register", "register"),
+            "called_at": self.pick(start, self.time(COMING)),
+            "execution_id": self.maybe(self.pick(run_id, run_id, run_id.upper(), f"{run_id} ")),
+            "job_name": self.pick("a", "A", "a ", "flow", "FLOW", "New", "new "),
+            "start_time": self.maybe(start),
+        }
+        del call["cutoff_utc"]
+        return call
+
     def execution(self):
         start = self.time()
         return {

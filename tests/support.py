@@ -1,5 +1,7 @@
 """Building small tables, and comparing results."""
 
+import json
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -59,6 +61,12 @@ def deliver(folder: Path, name: str, records: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def listing_pages(workspaces: list[dict], items: list[dict]) -> list[dict]:
+    """An administrator's listings of the tenant, as one page of each."""
+    listed = enumerate([("admin_workspaces", workspaces), ("admin_items", items)])
+    return [{"page_id": n, "endpoint": e, "body": json.dumps({"value": v})} for n, (e, v) in listed]
+
+
 def column_in_file_order(table: DataFrame, name: str) -> list:
     """A column of a written table, as someone reads it who goes through its files by name."""
     files = sorted(unquote(urlparse(file).path) for file in table.inputFiles())
@@ -89,26 +97,47 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 @contextmanager
 def stop_before_commit(
-    table: str, after: int = 0, then: Callable[[], None] = lambda: None
+    table: str, after: int = 0, then: Callable[[], None] = lambda: None, under: str = ""
 ) -> Iterator[None]:
     """Make the job in the block fail when it has written ``table`` but not yet committed it.
 
-    The first ``after`` commits of the table pass; ``then`` is called just before the stop.
+    The first ``after`` commits of the table pass; ``then`` is called just before the stop. Only
+    stores ``under`` a folder are stopped if one is named.
     """
-    touch, commits = Folder.touch, count()
+    create, commits, pending = Folder.create, count(), threading.local()
 
-    def touch_or_stop(folder: Folder, *names: str) -> None:
-        if names[0] == table and next(commits) >= after:
-            then()
-            raise RuntimeError("stopped for the test")
-        touch(folder, *names)
+    def create_or_stop(folder: Folder, name: str, text: str = "") -> None:
+        if name.startswith(f"{table}/_versions/") and folder.path().startswith(under):
+            pending.has_table = True
+        elif name.startswith("_commits/") and vars(pending).pop("has_table", False):
+            if next(commits) >= after:
+                then()
+                raise RuntimeError("stopped for the test")
+        create(folder, name, text)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "touch", touch_or_stop)
+        patch.setattr(Folder, "create", create_or_stop)
         with pytest.raises(Exception, match="stopped for the test"):
             yield
 
 
+def rows_scanned(result: DataFrame, table: str) -> int:
+    """Compute the result, and tell how many rows its scans of a written table have read."""
+
+    def scanned(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(step.plan())
+        if kind == "FileSourceScanExec" and f"/{table}/" in step.relation().inputFiles()[0]:
+            return step.metrics().apply("numOutputRows").value()
+        return sum(scanned(step.children().apply(n)) for n in range(step.children().size()))
+
+    result.collect()
+    return scanned(result._jdf.queryExecution().executedPlan())
+
+
 def run_statement(name: str, data_dir: str | Path) -> pa.Table:
     """What the plain SQL statement of a job gives on a data folder."""
     with duckdb.connect() as database:

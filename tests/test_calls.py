@@ -1,66 +1,21 @@
 """Batches of logging calls against a replay that applies them one at a time."""
 
-from collections import Counter
-
 import pytest
 
 from refreshops.plans.runlog import logging_calls
-from refreshops.sources import TableStore
+from refreshops.sources import Tables, TableStore
 from tests.awkward import AwkwardTables
+from tests.replay import OUTCOME, TYPES, ControlStore, assert_holds, is_usable
 from tests.support import at, rows_of, write_tables
 
 FLOW = {"start", "success", "failure"}
-OUTCOME = ("execution_id", "end_time", "result", "error_message")
-TYPES = ("job_type", "object_type")
-
-
-def is_usable(call):
-    return None not in (call["execution_id"], call["job_name"])
 
 
 def replay(tables, actions):
-    """The run log and the job states after the calls of the given actions."""
-    log = [dict(row) for row in tables["executions"]]
-    states = {row["job_name"]: dict(row) for row in tables["jobs"]}
-    each_once = {call["call_id"]: call for call in tables["log_calls"]}.values()
-    for call in sorted(each_once, key=lambda call: (call["called_at"], call["call_id"])):
-        if call["action"] in actions and is_usable(call):
-            (register if call["action"] == "register" else log_flow)(log, states, call)
-    return {"executions": log, "jobs": list(states.values())}
-
-
-def register(log, states, call):
-    name, start = run = call["job_name"], call["start_time"]
-    matched = [row for row in log if start and (row["job_name"], row["start_time"]) == run]
-    for row in matched:
-        row.update({field: call[field] for field in (*OUTCOME, *TYPES)})
-    if not matched:
-        log.append({**call, "created_at": call["called_at"]})
-    state = states.setdefault(name, {"job_name": name, "created_at": call["called_at"]})
-    state.update({field: call[field] for field in (*OUTCOME, "start_time")})
-    state.update({field: call[field] for field in TYPES if call[field] is not None})
-
-
-def log_flow(log, states, call):
-    name, now = call["job_name"], call["called_at"]
-    opened = {"execution_id": call["execution_id"], "job_name": name, "created_at": now}
-    state = states.setdefault(name, dict.fromkeys(TYPES, "Pipeline"))
-    state.update(opened, end_time=None, result=None, error_message=None)
-    if call["action"] == "start":
-        log.append({**opened, "start_time": now})
-        state.update(start_time=now)
-        return
-    ending = {"end_time": now, "result": "Success"}
-    if call["action"] == "failure":
-        ending.update(result="Failed", error_message=call["error_message"])
-    for row in [state, *log]:
-        if row["execution_id"] == call["execution_id"]:
-            row.update(ending)
-
-
-def assert_holds(table, records):
-    expected = (tuple(map(record.get, table.columns)) for record in records)
-    assert Counter(rows_of(table)) == Counter(expected)
+    """The control tables after the calls of the given actions."""
+    store = ControlStore(tables)
+    store.apply_calls(call for call in tables["log_calls"] if call["action"] in actions)
+    return store.tables
 
 
 @pytest.mark.parametrize(
@@ -78,11 +33,12 @@ def test_a_batch_equals_the_replay(spark, tmp_path, out_dir, job, actions, writt
     job(spark, write_tables(tmp_path, **tables), out_dir)
     store, expected = TableStore(spark, out_dir), replay(tables, actions)
     for name in written:
-        assert_holds(store.read(name), expected[name])
+        assert_holds(Tables(spark, out_dir)[name], expected[name])
 
     calls = {call["call_id"]: call for call in tables["log_calls"] if call["action"] in actions}
     applied = {key for key, call in calls.items() if is_usable(call)}
-    assert rows_of(store.read("call_receipts"), "call_id") == sorted(zip(applied))
+    for name in written:
+        assert rows_of(store.read(f"{name}_receipts"), "entry_id") == sorted(zip(applied))
     assert rows_of(store.read("skipped_calls"), "call_id") == sorted(zip(calls.keys() - applied))
 
 

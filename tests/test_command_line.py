@@ -1,3 +1,5 @@
+import pytest
+
 from refreshops.__main__ import build_parser, main
 from refreshops.jobs import all_jobs
 from refreshops.sources import TableStore
@@ -10,7 +12,8 @@ def test_every_job_is_a_documented_command():
 
 
 def test_options_follow_the_arguments_of_the_job():
-    line = "ready_queue --data-dir a b --cutoff 2026-03-30T09:00+09:00 --throttle-limit 5"
+    line = "ready_queue --data-dir a b --out-dir c --throttle-limit 5"
+    line += " --cutoff 2026-03-30T09:00+09:00"
     options = build_parser().parse_args(line.split())
     assert options.data_dir == ["a", "b"]
     assert (options.cutoff, options.throttle_limit) == (at("30 00:00"), 5)
@@ -22,3 +25,15 @@ def test_a_report_is_shown_and_saved_under_its_name(spark, sample_dir, out_dir,
     assert "--as-of is not given" in caplog.text
     saved = TableStore(spark, out_dir).read("completed_jobs")
     assert_matches_statement(saved, "completed_jobs", sample_dir)
+
+
+@pytest.mark.parametrize("line", ["ready_queue", "error_jobs --publish name"])
+def test_writing_needs_an_output_folder(line, capsys):
+    with pytest.raises(SystemExit):
+        main([*line.split(), "--data-dir", "somewhere"])
+    assert "--out-dir" in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_a_result_is_published_for_sql_users(spark, sample_dir, out_dir):
+    main(["ready_queue", "--data-dir", sample_dir, "--out-dir", out_dir, "--publish", "next_wave"])
+    assert_matches_statement(spark.sql("SELECT * FROM next_wave"), "ready_queue", sample_dir)

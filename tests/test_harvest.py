@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from refreshops.operators.catalog import normalize_columns
 from refreshops.operators.datasources import pivot_settings
@@ -64,6 +65,34 @@ def test_unreadable_scans_leave_the_catalogue_and_no_sources(
     assert_matches_statement(catalog, "catalog_load", awkward_dir)
 
 
+def test_a_passing_storage_error_keeps_the_sources(spark, awkward_dir, out_dir, monkeypatch):
+    def time_out(*_):
+        # An error made up for this test, worded as Spark words it.
+        raise PySparkException(
+            "[FAILED_READ_FILE.NO_HINT] Encountered error while reading file "
+            "s3a://data/scan_results.parquet.\nCaused by: java.net.SocketTimeoutException"
+        )
+
+    scans.harvest_reload(spark, awkward_dir, out_dir)
+    monkeypatch.setattr(scans.datasources, "job_sources", time_out)
+    with pytest.raises(PySparkException, match="SocketTimeout"):
+        scans.harvest_reload(spark, awkward_dir, out_dir)
+    kept = TableStore(spark, out_dir).read("refresh_job_sources")
+    assert_matches_statement(kept, "job_sources_load", awkward_dir)
+
+
+def test_the_published_catalogue_outlasts_an_empty_harvest(spark, awkward_dir, empty_dir):
+    spark.sql("CREATE DATABASE harvested")
+    for _ in range(2):
+        scans.catalog_publish(spark, awkward_dir, database="harvested")
+    sources = spark.sql("SELECT * FROM harvested.item_sources")
+    assert_matches_statement(sources, "job_sources_load", awkward_dir)
+
+    scans.catalog_publish(spark, empty_dir, database="harvested")
+    assert_matches_statement(spark.table("harvested.item_catalog"), "catalog_load", awkward_dir)
+    assert_matches_statement(spark.table("harvested.item_sources"), "job_sources_load", empty_dir)
+
+
 def test_no_reload_starts_after_a_failed_step(spark, awkward_dir, out_dir):
     store = TableStore(spark, out_dir)
     with stop_before_commit("job_sources"):

@@ -1,16 +1,18 @@
 """Properties of the physical plans that decide whether jobs scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from refreshops.functions.times import SECOND, moment
 from refreshops.operators import calls, joins, listings
 from refreshops.operators.joins import skew_join
-from refreshops.operators.log_updates import log_flow_calls
+from refreshops.operators.log_updates import update_log
 from refreshops.plans.cycle.dispatch import ready_jobs
 from refreshops.plans.cycle.status import daily_backlog
 from refreshops.plans.harvest.scans import scan_usages
-from refreshops.plans.reports.alerts import precedence_violations, trigger_latency
+from refreshops.plans.reports.alerts import precedence_violations, stale_jobs, trigger_latency
 from refreshops.plans.reports.history import active_refreshes
 from tests.support import at, configured, frame, rows_of
 
@@ -63,6 +65,18 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(skewed_log, tiny_
     assert largest_task_share(skew_join(skewed_log, counts, "job_name")) < 0.2
 
 
+@pytest.mark.parametrize("tiny_partitions", ["false"], indirect=True)
+def test_salting_splits_a_hot_key_that_arrives_in_one_partition(skewed_log, tiny_partitions):
+    gathered, counts = skewed_log.repartition("job_name"), skewed_log.groupBy("job_name").count()
+    assert largest_task_share(skew_join(gathered, counts, "job_name")) < 0.2
+
+
+def test_overdue_runs_are_found_without_grouping_the_log_by_run(spark, sample_dir, plan_of):
+    plan = plan_of(stale_jobs(spark, sample_dir))
+    assert re.search(r"BroadcastHashJoin \[job_name#\d+, start_time.*LeftSemi", plan)
+    assert "EqualTo(result,OK)" in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_skew_join_matches_like_a_plain_one_even_across_types(spark, how):
     narrow = spark.createDataFrame([(1,), (1,), (2,), (None,)], "key int")
@@ -89,7 +103,7 @@ def test_publishing_the_log_splits_a_hot_job(spark, skewed_log, tiny_partitions)
 def test_ending_runs_splits_a_hot_run_id(spark, skewed_log, tiny_partitions):
     call = {"call_id": 1, "called_at": at("30 12:00"), "execution_id": "hot", "job_name": "hot"}
     feed = frame(spark, "log_calls", [{**call, "action": "success"}])
-    ended = log_flow_calls(skewed_log, calls.usable_calls(feed, calls.FLOW_ACTIONS))
+    ended = update_log(skewed_log, calls.usable_calls(feed, calls.FLOW_ACTIONS), calls.FLOW_ACTIONS)
     assert largest_task_share(ended) < 0.2
 
 

@@ -1,8 +1,17 @@
 import json
 
+import pytest
+
 from refreshops.plans.runlog import replies
 from refreshops.sources import Tables, TableStore
-from tests.support import at, rows_of, run_statement, stop_before_commit, write_tables
+from tests.support import (
+    assert_matches_statement,
+    at,
+    rows_of,
+    run_statement,
+    stop_before_commit,
+    write_tables,
+)
 
 
 def poll(number, *runs, kind="history"):
@@ -59,11 +68,22 @@ def test_polls_reach_every_table_once_despite_a_stop(spark, tmp_path, out_dir):
     assert rows_of(table("jobs"), "job_name", "result") == [("job 1", "OK"), ("job 2", "NeverRun")]
     assert rows_of(table("refreshes_to_start"), "job_name", "run_type") == [("job 2", "Refresh")]
     assert rows_of(table("unreadable_polls"), "poll_id") == [(3,)]
-    assert rows_of(table("refresh_attempt_log"), "attempt_log_id", "poll_id", "phase") == [
-        (1, 1, "latest_refresh_get"),
-        (2, 1, "trigger_skipped"),
-        (3, 2, "latest_refresh_get"),
+    assert rows_of(table("refresh_attempt_log"), "poll_id", "phase") == [
+        (1, "latest_refresh_get"),
+        (1, "trigger_skipped"),
+        (2, "latest_refresh_get"),
     ]
+    assert len(set(rows_of(table("refresh_attempt_log"), "attempt_log_id"))) == 3
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_audit_rows_match_their_statement_and_have_new_ids(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    appended = replies.attempt_log_append(spark, data_dir)
+    assert_matches_statement(appended.drop("attempt_log_id"), "audited_polls", data_dir)
+    earlier = rows_of(Tables(spark, data_dir)["refresh_attempt_log"], "attempt_log_id")
+    ids = earlier + rows_of(appended, "attempt_log_id")
+    assert appended.dtypes[0] == ("attempt_log_id", "bigint") and ids == sorted(set(ids))
 
 
 def test_the_attempt_log_grows_only_by_new_polls(spark, awkward, awkward_dir, tmp_path, out_dir):
@@ -75,8 +95,11 @@ def test_the_attempt_log_grows_only_by_new_polls(spark, awkward, awkward_dir, tm
     log = TableStore(spark, out_dir).read("refresh_attempt_log")
     original = Tables(spark, awkward_dir)["refresh_attempt_log"]
     assert rows_of(log.where("poll_id IS NULL"), *original.columns) == rows_of(original)
-    size = original.count() + len(run_statement("attempt_log_append", awkward_dir))
+    size = original.count() + len(run_statement("audited_polls", awkward_dir))
     assert log.count() == log.select("attempt_log_id").distinct().count() == size
+    new_ids = rows_of(log.dropna(subset="poll_id"), "attempt_log_id")
+    assert new_ids[0] > rows_of(original, "attempt_log_id")[-1]
+    assert replies.attempt_log_append(spark, [out_dir, awkward_dir], f"{tmp_path}/next").isEmpty()
 
 
 def test_on_demand_runs_are_registered_under_their_visit(spark, tmp_path, out_dir):

@@ -64,7 +64,7 @@ def test_the_timeline_narrows_to_a_local_hour_and_to_sharepoint_readers(spark, t
 
 def test_compaction_divides_by_day_reports_and_is_final(spark, awkward, awkward_dir, out_dir):
     compacted = executions_compaction(spark, awkward_dir, out_dir)
-    days = {Path(file).parent.name for file in compacted.inputFiles()}
+    days = {Path(file).parents[1].name for file in compacted.inputFiles()}
     assert {"start_date=2026-03-29", "start_date=__HIVE_DEFAULT_PARTITION__"} <= days
     before, after = len(awkward["executions"]), compacted.count()
     report = TableStore(spark, out_dir).read("compaction_report")

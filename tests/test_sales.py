@@ -3,7 +3,13 @@ import pytest
 from refreshops.plans.runlog.logging_calls import log_executions
 from refreshops.plans.warehouse.loads import sales_load
 from refreshops.sources import Tables, TableStore
-from tests.support import assert_matches_statement, deliver, rows_of, stop_before_commit
+from tests.support import (
+    assert_matches_statement,
+    deliver,
+    rows_of,
+    stop_before_commit,
+    write_tables,
+)
 
 
 def assert_loaded_once(spark, sales, data_dir, out_dir):
@@ -34,3 +40,12 @@ def test_a_restart_loads_only_what_is_missing_and_both_runs_are_logged(
         ("sales_load", "Failed", "stopped for the test"),
         ("sales_load", "Success", None),
     ]
+
+
+def test_a_file_is_known_by_its_name_and_rows(spark, awkward, tmp_path, out_dir):
+    staged = [sale for sale in awkward["sales_staging"] if abs(sale["amount"] or 0) < 1000]
+    for folder in ("first", "first", "moved"):
+        data_dir = write_tables(tmp_path / folder, sales_staging=staged)
+        assert sales_load(spark, data_dir, out_dir).count() == len(staged)
+    data_dir = write_tables(tmp_path / "moved", sales_staging=staged[::-1])
+    assert sales_load(spark, data_dir, out_dir).count() == 2 * len(staged)

@@ -3,9 +3,10 @@
 import json
 import os
 from datetime import timezone
+from pathlib import Path
 
-from refreshops.plans.harvest.scans import datasource_instances
-from refreshops.sources import Tables
+from refreshops.plans.harvest.scans import datasource_instances, job_sources_load
+from refreshops.sources import Tables, TableStore
 from refreshops.streaming.live_tables import stream_run_pairing
 from tests.support import assert_matches_statement, at, rows_of
 
@@ -54,3 +55,15 @@ def test_saved_scans_keep_their_nested_details(spark, tmp_path):
     for number, text in enumerate([reply, reply[:-1]], start=1):
         save_reply(tmp_path / "scan_results.replies" / f"{number}.json", text, at("30 12:00"))
     assert rows_of(datasource_instances(spark, str(tmp_path))) == [(1, "a", "Sql", "s;d", True)]
+
+
+def test_empty_and_misnamed_files_are_reported(spark, tmp_path, out_dir):
+    files = {"1.json": '{"value":[]}', "2.json": "", "3 copy.json": "{}", "page.json": "{}"}
+    for folder in ("listing_pages.replies/admin_items", "scan_results.replies"):
+        for name, text in files.items():
+            save_reply(tmp_path / "with space" / folder / name, text, at("30 12:00"))
+    job_sources_load(spark, str(tmp_path / "with space"), out_dir)
+    for table in ("unreadable_pages", "unreadable_scans"):
+        reported = rows_of(TableStore(spark, out_dir).read(table), "file", "problem")
+        expected = [("2.json", "empty"), ("3%20copy.json", "misnamed"), ("page.json", "misnamed")]
+        assert [(Path(file).name, problem) for file, problem in reported] == expected

@@ -12,20 +12,25 @@ JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, data_root, sample_dir, awkward_dir, empty_dir):
     """The selected comparisons, run several at a time: one small job leaves most cores idle."""
     as_if_large = spark.newSession()
     for key, value in AS_IF_LARGE.items():
         as_if_large.conf.set(key, value)
     setups = {
         "sample": (spark, sample_dir),
+        "odd": (spark, str(data_root / "odd")),
         "awkward": (as_if_large, awkward_dir),
         "empty": (spark, empty_dir),
     }
 
     def compare(name, tables):
         session, data_dir = setups[tables]
-        assert_matches_statement(JOBS[name](session, data_dir), name, data_dir)
+        options = {}
+        if name == "catalog_publish":
+            options["database"] = f"published_{tables}"
+            session.sql(f"CREATE DATABASE published_{tables}")
+        assert_matches_statement(JOBS[name](session, data_dir, **options), name, data_dir)
 
     selected = (test for test in request.session.items if test.module is request.module)
     cases = [test.callspec.params for test in selected]
@@ -34,7 +39,9 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_the_job_matches_its_statement(comparisons, name, tables):
+def test_the_job_matches_its_statement(comparisons, data_root, name, tables):
+    if tables == "odd" and not (data_root / "odd").exists():
+        pytest.skip("there is no copy of the tables with nulls and repeats")
     comparisons[name, tables].result()

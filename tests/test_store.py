@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from refreshops.session import shared_folder, stage
 from refreshops.sources import Tables, TableStore
 from refreshops.sources import store as store_module
-from tests.support import at, frame, rows_of
+from refreshops.sources.publishing import publish
+from refreshops.sources.store import GONE, Change, adding
+from tests.support import at, frame, rows_of, stop_before_commit
 
 
 @pytest.fixture
@@ -31,16 +33,58 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store, failing):
 
 def test_tables_written_together_wait_for_each_other(spark, store, failing):
     with pytest.raises(PySparkException):
-        store.replace_all(one=spark.range(1), other=failing)
+        store.commit(one=spark.range(1), other=failing)
     assert not store.exists("one") and not store.exists("other")
 
 
-def test_a_named_batch_is_appended_once(spark, store):
-    for batch, first in [("a", 0), ("b", 1), ("a", 7)]:
-        store.append_all(batch, numbers=spark.range(first, first + 1))
-    for _ in range(2):
-        store.append("numbers", spark.range(2, 3))
-    assert rows_of(store.read("numbers")) == [(0,), (1,), (2,), (2,)]
+def test_a_stop_before_the_marker_changes_no_table(spark, store, out_dir):
+    store.commit(one=spark.range(1), other=spark.range(1))
+    changes = {"one": spark.range(5, 6), "other": adding(spark.range(5, 6))}
+    with stop_before_commit("other"):
+        store.commit(**changes)
+    Path(out_dir, "one/_versions/00000002.json").write_text('{"marker": "cut off')
+    assert rows_of(store.read("one")) == rows_of(store.read("other")) == [(0,)]
+    store.commit(**changes)
+    assert (rows_of(store.read("one")), rows_of(store.read("other"))) == ([(5,)], [(0,), (5,)])
+
+
+def test_the_last_of_many_versions_is_found(spark, store):
+    for number in range(10):
+        assert rows_of(store.append("numbers", spark.range(number, number + 1))) == [(number,)]
+        assert store.read("numbers").count() == number + 1
+    assert not store.unused("numbers")
+    store.replace("numbers", spark.range(1))
+    assert len(store.unused("numbers")) == 10
+
+
+def test_rows_are_not_added_to_a_table_of_another_kind(spark, store):
+    store.replace("numbers", spark.range(2))
+    with pytest.raises(ValueError, match="another kind"):
+        store.upsert("numbers", spark.range(1), ["id"])
+    with pytest.raises(ValueError, match="another kind"):
+        store.append("numbers", spark.range(1).toDF("other"))
+    assert rows_of(store.read("numbers")) == [(0,), (1,)]
+
+
+def test_small_upserts_leave_the_bulk_of_a_table_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    bulk = store.upsert("numbers", spark.range(50_000).selectExpr("id", f"false {GONE}"), ["id"])
+    for number in range(5):
+        store.upsert("numbers", spark.sql(f"SELECT {number}L id, true {GONE}"), ["id"])
+    table = store.read("numbers")
+    assert set(bulk.inputFiles()) < set(table.inputFiles())
+    assert table.columns == ["id"] and table.count() == 49_995
+    assert rows_of(store.read("numbers", among=spark.range(3, 7))) == [(5,), (6,)]
+
+
+def test_a_published_table_follows_the_store_and_takes_no_foreign_name(spark, store):
+    for rows in (spark.range(1), spark.range(3), spark.sql("SELECT 'x' AS other")):
+        store.replace("shown", rows)
+        publish(store, "shown", "shown_by_name")
+        assert rows_of(spark.sql("SELECT * FROM shown_by_name")) == rows_of(rows)
+    spark.range(1).write.saveAsTable("somebody_elses")
+    with pytest.raises(ValueError, match="not an external table"):
+        publish(store, "shown", "somebody_elses")
 
 
 def test_upserts_replace_all_rows_of_a_key_for_any_reader(spark, store, out_dir, monkeypatch):
@@ -53,7 +97,7 @@ def test_upserts_replace_all_rows_of_a_key_for_any_reader(spark, store, out_dir,
 
 
 def test_an_empty_partitioned_table_still_has_its_columns(spark, store, out_dir):
-    store.replace("days", spark.range(0).selectExpr("id", "id AS day"), partition_by=["day"])
+    store.commit(days=Change(spark.range(0).selectExpr("id", "id AS day"), partition_by=["day"]))
     assert TableStore(spark, out_dir).read("days").columns == ["id", "day"]
 
 
@@ -83,7 +127,8 @@ def test_scratch_and_default_output_go_to_the_shared_folder(spark):
     assert TableStore(spark).folder.path().startswith(shared)
 
 
-def test_a_cluster_gets_no_machine_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_machine_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

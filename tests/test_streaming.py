@@ -15,12 +15,12 @@ from tests.support import (
 
 # Each job with its feed and the table that it keeps.
 STREAMS = [
-    (live_tables.stream_register_runs, "run_polls", "executions"),
-    (live_tables.stream_latest_state, "log_calls", "jobs"),
+    (live_tables.stream_register_runs, "run_polls", "live_executions"),
+    (live_tables.stream_latest_state, "log_calls", "live_jobs"),
     (live_tables.stream_run_counts, "executions", "run_counts"),
     (live_tables.stream_run_pairing, "log_calls", "paired_runs"),
     (live_tables.stream_config_changes, "refresh_jobs", "workspace_changes"),
-    (live_tables.stream_pending_refreshes, "log_calls", "pending_refreshes"),
+    (live_tables.stream_pending_refreshes, "log_calls", "live_pending"),
     (live_tables.stream_attempt_sessions, "refresh_attempt_log", "attempt_sessions"),
 ]
 
@@ -48,7 +48,7 @@ def test_the_table_exists_before_any_file_arrives(
 
 
 def test_a_failure_ends_a_stream_that_would_run_for_ever(spark, awkward_dir, out_dir):
-    with stop_before_commit("unreadable_polls"):
+    with stop_before_commit("live_unreadable_polls"):
         live_tables.stream_register_runs(spark, awkward_dir, out_dir, every="1 second")
     assert not spark.streams.active
 
@@ -58,7 +58,7 @@ def test_unreadable_polls_are_set_aside_once(spark, tmp_path, out_dir):
     for _ in range(2):
         data_dir = deliver(tmp_path, "run_polls", [{"poll_id": 1, "kind": "history", "body": "{"}])
         live_tables.stream_register_runs(spark, data_dir, out_dir)
-    assert rows_of(TableStore(spark, out_dir).read("unreadable_polls"), "poll_id") == [(1,)]
+    assert rows_of(TableStore(spark, out_dir).read("live_unreadable_polls"), "poll_id") == [(1,)]
 
 
 def test_only_a_later_time_gives_a_change_notice(spark, tmp_path, out_dir):
@@ -84,6 +84,26 @@ def test_a_later_call_takes_a_success_back(spark, tmp_path, out_dir):
         assert rows_of(pending) == expected
 
 
+def test_a_small_batch_writes_only_its_jobs_and_their_dependants(spark, tmp_path, out_dir):
+    configuration = write_tables(
+        tmp_path / "configuration",
+        refresh_jobs=[{"job_name": str(number)} for number in range(100)],
+        refresh_job_precedence=[
+            {"job_name": str(number + 1), "precedent_job_name": str(number)} for number in range(99)
+        ],
+    )
+    run = {"action": "register", "execution_id": "x", "result": "OK"}
+    run |= dict.fromkeys(["called_at", "start_time", "end_time"], at("30 23:00"))
+    files = []
+    for number in (0, 50):
+        feed = deliver(tmp_path, "log_calls", [{**run, "call_id": number, "job_name": str(number)}])
+        pending = live_tables.stream_pending_refreshes(spark, [feed, configuration], out_dir)
+        files.append(set(pending.inputFiles()))
+    assert rows_of(spark.read.parquet(*files[1] - files[0]), "job_name") == [("50",), ("51",)]
+    assert pending.count() == 98
+    assert rows_of(pending.where("NOT blocked"), "job_name") == [("1",), ("51",)]
+
+
 def test_a_late_call_unites_two_sessions(spark, tmp_path, out_dir):
     def sessions_after(*times):
         calls = [{"job_name": "a", "logged_at": at(time), "phase": "x"} for time in times]
