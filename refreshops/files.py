@@ -43,19 +43,19 @@ class Folder:
         """The bytes in a file or subfolder."""
         return self._files.getContentSummary(self._located(*names)).getLength()
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: bytes = b"") -> None:
         """Create a small file that must not exist yet."""
         stream = self._files.create(self._located(name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
-    def read(self, name: str) -> str:
-        """The text of a small file."""
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._located(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

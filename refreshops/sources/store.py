@@ -168,8 +168,8 @@ class TableStore:
     def _commit(self, versions: Mapping[str, _Version]) -> None:
         marker = uuid4().hex
         for name, version in versions.items():
-            text = json.dumps({"marker": marker, **version._asdict()})
-            self.folder.create(_version_file(name, self._version_count(name)), text + "\n")
+            text = json.dumps({"marker": marker, **version._asdict()}) + "\n"
+            self.folder.create(_version_file(name, self._version_count(name)), text.encode())
         self.folder.create(f"_commits/{marker}")
 
     def _version_count(self, name: str) -> int:
@@ -186,7 +186,7 @@ class TableStore:
     def _current(self, name: str) -> _Version | None:
         for number in reversed(range(self._version_count(name))):
             # A version without its closing line feed was cut off.
-            if (text := self.folder.read(_version_file(name, number))).endswith("\n"):
+            if (text := self.folder.read(_version_file(name, number))).endswith(b"\n"):
                 fields = json.loads(text)
                 if self.folder.exists("_commits", fields.pop("marker")):
                     return _Version(**fields)

@@ -106,14 +106,14 @@ def stop_before_commit(
     """
     create, commits, pending = Folder.create, count(), threading.local()
 
-    def create_or_stop(folder: Folder, name: str, text: str = "") -> None:
+    def create_or_stop(folder: Folder, name: str, content: bytes = b"") -> None:
         if name.startswith(f"{table}/_versions/") and folder.path().startswith(under):
             pending.has_table = True
         elif name.startswith("_commits/") and vars(pending).pop("has_table", False):
             if next(commits) >= after:
                 then()
                 raise RuntimeError("stopped for the test")
-        create(folder, name, text)
+        create(folder, name, content)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "create", create_or_stop)
