@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from refreshops.llm.shipping import ship_library
+
 # Texts are handled this many bytes at a time, which bounds memory and suits the processor's cache.
 SLICE_BYTES = 1 << 19
 
@@ -91,6 +93,7 @@ def per_text(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts, slice_bytes)])
 
+    ship_library()
     # Told that it is deterministic, Spark would run it once more for each filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()
 

@@ -1,0 +1,34 @@
+"""Getting this library to the executors, whose Python workers run parts of it."""
+
+import io
+from pathlib import Path
+from uuid import uuid4
+from weakref import WeakSet
+from zipfile import ZipFile
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+from refreshops.files import Folder
+from refreshops.session import shared_folder
+
+_PACKAGE = Path(__file__).parents[1]
+_SERVED: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_library() -> None:
+    """Let all workers of the running application import the library, also those that join later.
+
+    A library that was itself submitted as an archive has reached them already.
+    """
+    spark = SparkSession.active()
+    if spark.sparkContext in _SERVED or not _PACKAGE.is_dir():
+        return
+    with ZipFile(content := io.BytesIO(), "w") as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    shared = Folder(spark, shared_folder(spark))
+    name = f"{shared.new_scratch()}/{_PACKAGE.name}-{uuid4().hex}.zip"
+    shared.create(name, content.getvalue())
+    spark.sparkContext.addPyFile(shared.uri(name))
+    _SERVED.add(spark.sparkContext)

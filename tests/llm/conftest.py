@@ -3,13 +3,6 @@ from pathlib import Path
 
 import pytest
 
-import refreshops
-
-# Python workers find the library the way that executors do, wherever the tests are started from.
-os.environ["PYTHONPATH"] = os.pathsep.join(
-    filter(None, [str(Path(refreshops.__file__).parents[1]), os.environ.get("PYTHONPATH")])
-)
-
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
