@@ -12,6 +12,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from refreshops.llm.batches import Texts
 
@@ -27,6 +30,9 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 # No UTF-8 text has this byte, so it can set special tokens apart from words that look like them.
 _SPECIAL = b"\xff"
+# Latin, Greek and Cyrillic come before this character. From here on, what is a letter and how marks
+# combine depends on the version of Unicode, so the steps that come with the file must decide.
+_FIRST_UNSETTLED = "\u0530"
 _UNSUPPORTED_OPTIONS = "dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
 _UNSUPPORTED_TOKEN_OPTIONS = "single_word", "lstrip", "rstrip", "normalized"
 
@@ -37,6 +43,8 @@ class Vocabulary:
 
     normalizers: tuple[Callable[[str], str], ...]
     word_pattern: regex.Pattern
+    # The same two steps as the file's own objects, which take several times as long.
+    file_steps: tuple[Normalizer | None, PreTokenizer]
     special_ids: dict[str, int]
     # The id of each byte inside a word, and at its end.
     byte_ids: np.ndarray
@@ -69,9 +77,12 @@ class Vocabulary:
         spellings = {number: spell(token) for token, number in ids.items()}
         spellings |= {number: token.encode() for token, number in special_ids.items()}
         pattern = _word_pattern(spec["pre_tokenizer"] or {})
+        normalizers = tuple(_normalizers(spec["normalizer"], pattern))
+        described = Tokenizer.from_file(str(path))
         return cls(
-            normalizers=tuple(_normalizers(spec["normalizer"], pattern)),
+            normalizers=normalizers,
             word_pattern=regex.compile(pattern),
+            file_steps=(described.normalizer, described.pre_tokenizer),
             special_ids=special_ids,
             byte_ids=np.array([ids[letter] for letter in letters], np.int32),
             final_byte_ids=np.array([ids[letter + suffix] for letter in letters], np.int32),
@@ -110,10 +121,12 @@ class Vocabulary:
             for place, text in enumerate(around_specials(piece.decode(errors="replace"))):
                 if place % 2:
                     words.append(_SPECIAL + text.encode())
-                    continue
-                for normalize in self.normalizers:
-                    text = normalize(text)
-                words += self.word_pattern.findall(text)
+                elif text.isascii() or max(text) < _FIRST_UNSETTLED:
+                    for normalize in self.normalizers:
+                        text = normalize(text)
+                    words += self.word_pattern.findall(text)
+                else:
+                    words += self._unsettled_words(text)
             bounds.append(len(words))
         return pa.ListArray.from_arrays(bounds, pa.array(words, pa.large_binary()))
 
@@ -127,6 +140,11 @@ class Vocabulary:
             parts[starts[word]], sizes[word] = self.special_ids[words[word].as_py()[1:].decode()], 1
         return parts, starts, sizes
 
+    def _unsettled_words(self, text: str) -> list[bytes]:
+        normalizer, splitter = self.file_steps
+        words = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+        return [bytes(map(_BYTE_OF.get, word)) for word, _ in words]
+
     @cached_property
     def _pair_index(self) -> pd.Index:
         return pd.Index(self.pairs)

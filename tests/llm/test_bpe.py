@@ -55,6 +55,15 @@ def test_odd_texts_are_coded_as_the_tokenizers_library_does(spark, vocabularies)
         assert rows_of(coded, "doc_id", "token_ids", "decoded") == expected
 
 
+def test_characters_of_every_unicode_version(spark, vocabularies):
+    vocabulary, tokenizer = vocabularies
+    points = [*range(0x2100), *range(0xA700, 0xA800), *range(0x10000, 0x34000, 37)]
+    texts = [f"a{c}b 1{c}! a{c}\u0301 e\u0315{c}" for c in map(chr, points)]
+    coded = bpe.encode_and_decode(documents(spark, texts).coalesce(2), vocabulary)
+    expected = [(i, *by_library(tokenizer, text)) for i, text in enumerate(texts)]
+    assert rows_of(coded, "doc_id", "token_ids", "decoded") == expected
+
+
 def test_a_byte_level_vocabulary_gives_every_text_back(spark, tokenizer_dir):
     texts = ["".join(PIECES), " ".join(PIECES), "  two  spaces \n", prose(2, 500)]
     vocabulary = Vocabulary.load(tokenizer_dir / "byte_bpe_50k.json")
