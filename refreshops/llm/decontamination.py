@@ -182,7 +182,9 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
 def _search(shard: _Sequence, order: np.ndarray, items: _Sequence) -> Iterator[tuple]:
     """Narrow the range of the suffix array for all item suffixes at once, word by word.
 
-    Yields each length, the item positions that match that far, and their ranges of ``order``.
+    Yields each length, the item positions that match that far, and their ranges of ``order``. A
+    suffix drops out once all its matches lie within longer ones, so a long quotation is followed
+    once and not from each of its words.
     """
     suffixes = np.flatnonzero(items.symbols)
     # The range of a first word follows from how often the words before it occur.
@@ -202,12 +204,26 @@ def _search(shard: _Sequence, order: np.ndarray, items: _Sequence) -> Iterator[t
         suffixes, low, high = suffixes[found], low[found], high[found]
         yield length, suffixes, low, high
         wanted = items.symbols[suffixes + length].astype(np.int64)
-        high = np.where(wanted == _BREAK, low, high)
+        is_over = (wanted == _BREAK) | _within_earlier(order, suffixes, low, high, length)
+        high = np.where(is_over, low, high)
         low = bisect(wanted, low, high)
         high = bisect(wanted + 1, low, high)
         length += 1
 
 
+def _within_earlier(
+    order: np.ndarray, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray, length: int
+) -> np.ndarray:
+    """Whether each suffix occurs just where the matches of the suffix before it run on into it."""
+    gaps, counts = np.diff(suffixes), high - low
+    alike = (gaps < length) & (np.diff(counts) == 0) & (np.diff(order[low]) == gaps)
+    pairs = np.flatnonzero(alike)
+    earlier, later = (order[batches.ranges(low[pairs + side], counts[pairs])] for side in (0, 1))
+    pair_of = np.repeat(pairs, counts[pairs])
+    alike[pair_of[later - earlier != gaps[pair_of]]] = False
+    return np.concatenate(([False], alike))
+
+
 def _overlap(block: Broadcast, window: int, shard_bytes: int) -> Column:
     return batches.per_text(partial(_shard_overlap, block, window), _OVERLAP, shard_bytes)("text")
 

@@ -109,6 +109,14 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert rows_of(found, "n_hit", "longest_match") == [(0, 0), (12, 12), (100_000, 30)]
 
 
+def test_a_very_long_item_is_followed_through_its_copies(spark):
+    item = prose(3, 20_000)
+    docs = documents(spark, [item, f"before {item} after", item[: len(item) // 2] + "cut"])
+    found = decontamination.overlaps(docs.coalesce(1), benchmark(spark, [item]))
+    half = item[: len(item) // 2].count(" ")
+    assert rows_of(found, "n_hit", "longest_match") == [(half, half), *[(20_000, 20_000)] * 2]
+
+
 def test_null_ids_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "c d"), (1, "c d")], ["doc_id", "text"])
     tests = spark.createDataFrame([(None, "a"), ("q", "d"), ("q", "d")], ["item_id", "text"])
