@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refreshops.files import Folder
 from refreshops.operators.joins import skew_join
-from refreshops.session import BYTES_PER_TASK, stage_and_count
+from refreshops.session import BYTES_PER_TASK, shuffle_partitions, stage_and_count
 
 # A side is broadcast only if it was measured to take less memory than this.
 BROADCAST_BYTES = 32 << 20
@@ -41,9 +41,12 @@ def join_measured(
     size = count * _BYTES_PER_ROW
     if extra_bytes is not None and 0 < size <= BROADCAST_BYTES:
         size += other.agg(F.sum(extra_bytes)).first()[0] or 0
-    if size > BROADCAST_BYTES:
-        return skew_join(rows, other, on, how)
-    return rows.join(F.broadcast(other), on, how)
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(other), on, how)
+    if size <= BROADCAST_BYTES * shuffle_partitions(rows.sparkSession):
+        # Each task's share still fits into a hash table, which spares sorting the wide rows.
+        other = other.hint("shuffle_hash")
+    return skew_join(rows, other, on, how)
 
 
 def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
