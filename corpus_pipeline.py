@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from refreshops.llm import bpe, decontamination, pii, queries, simhash, site_quality
 from refreshops.llm.tables import read_table
-from refreshops.session import build_session, stage
+from refreshops.session import build_session, stage, unstage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, handing them on as Parquet in the shared folder."""
     *filters, (_, encode) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in filters:
-        docs = stage(apply(spark, docs, sf_dir))
+    for number, (_, apply) in enumerate(filters):
+        earlier, docs = docs, stage(apply(spark, docs, sf_dir))
+        if number:
+            unstage(earlier)
     return encode(spark, docs, sf_dir)
 
 
