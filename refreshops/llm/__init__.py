@@ -1,6 +1,5 @@
 """Preparing text for training language models: filtering, deduplicating, cleaning and encoding it.
 
 Each operator has a module of its own and goes from DataFrames to a DataFrame. ``queries`` applies
-them to the tables of a corpus folder. Nothing else in the library depends on this package, and it
-is the only part that executors must be able to import.
+them to the tables of a corpus folder. Nothing else in the library depends on this package.
 """

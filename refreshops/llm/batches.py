@@ -3,7 +3,7 @@
 A ragged array is a flat array and its ``bounds``: row ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from refreshops.llm.shipping import ship_library
+from refreshops.llm.workers import prepare_workers
 
 # Texts are handled this many bytes at a time, which bounds memory and suits the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -90,10 +90,12 @@ def per_text(
 ) -> Callable[[Column | str], Column]:
     """A column function that hands whole texts to ``compute``, about ``slice_bytes`` at a time."""
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts, slice_bytes)])
+    def in_slices(arriving: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in arriving:
+            for rows in slices(texts, slice_bytes):
+                yield compute(texts[rows])
 
-    ship_library()
+    prepare_workers()
     # Told that it is deterministic, Spark would run it once more for each filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refreshops.llm import batches
-from refreshops.llm.shipping import ship_library
 from refreshops.llm.vocabulary import Vocabulary
+from refreshops.llm.workers import prepare_workers
 
 # Scanning is quadratic in a word's length, so a word of more bytes keeps its ranks in a heap.
 SHORT_WORD = 64
@@ -43,7 +43,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A byte-level vocabulary gives the original text back. One without a decoder gives its tokens
     with a space between them. A null list is empty, and null or unknown ids are passed over.
     """
-    ship_library()
+    prepare_workers()
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")

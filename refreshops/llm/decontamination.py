@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from refreshops.llm import batches
 from refreshops.llm.expressions import merge_spans
-from refreshops.llm.shipping import ship_library
+from refreshops.llm.workers import prepare_workers
 from refreshops.session import stage
 
 WINDOW_WORDS = 10
@@ -103,7 +103,7 @@ def longest_matches(
     Ties go to the least id, then the earliest start in the document and in the item. Items that
     share no word with the documents have no row.
     """
-    ship_library()
+    prepare_workers()
     texts, id_type = docs.select("doc_id", "text"), dict(docs.dtypes)["doc_id"]
     returns = f"item_id string, length long, doc_id {id_type}, start long, item_start long"
     passes = (

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from refreshops.files import Folder
-from refreshops.llm.shipping import ship_library
+from refreshops.llm.workers import prepare_workers
 
 Record = dict[str, object]
 
@@ -40,7 +40,7 @@ def write_records(
             packed = (zlib.compress(record, level, wbits=31) for record in group)
             yield pa.record_batch({"member": pa.array(map(_less_final_zero, packed), pa.binary())})
 
-    ship_library()
+    prepare_workers()
     # The text writer copies bytes as they are, and puts back the zero as its line separator.
     lines = rows.mapInArrow(members, "member binary").selectExpr("string(member)")
     lines.write.option("maxRecordsPerFile", 0).text(out_dir, compression="none", lineSep="\0")
@@ -80,7 +80,7 @@ def read_records(
                 for group in _in_batches(in_file(name, content.as_buffer()), _size):
                     yield pa.RecordBatch.from_pylist(group, arrow_schema)
 
-    ship_library()
+    prepare_workers()
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return files.select("path", "content").mapInArrow(records, schema)
 

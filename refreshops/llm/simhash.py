@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from refreshops.llm import batches
-from refreshops.llm.shipping import ship_library
 from refreshops.llm.tables import join_measured, with_ids, without_ids
+from refreshops.llm.workers import prepare_workers
 from refreshops.operators.graph import Graph, connected_components
 from refreshops.operators.joins import skew_join
 from refreshops.session import stage, stage_and_count
@@ -113,7 +113,7 @@ def covering_masks(shown: int, radius: int) -> np.ndarray:
 
 def _links(distinct: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Edges that connect the same fingerprints as all pairs within the radius would."""
-    ship_library()
+    prepare_workers()
     bucket, unsettled, found = ["mask", "key"], distinct.withColumn("mask", F.expr("0L")), []
     while True:
         entries = unsettled.select("fingerprint", "mask").mapInArrow(

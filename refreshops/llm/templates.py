@@ -18,8 +18,8 @@ from refreshops.llm.articles import main_text
 from refreshops.llm.batches import per_text
 from refreshops.llm.expressions import or_empty, url_host
 from refreshops.llm.markup import parse
-from refreshops.llm.shipping import ship_library
 from refreshops.llm.tables import join_measured
+from refreshops.llm.workers import prepare_workers
 from refreshops.operators.joins import skew_join
 from refreshops.session import stage
 
@@ -48,7 +48,7 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     whose URL is null, is judged by itself (see ``articles``). Null or empty HTML gives an empty
     text. Each row gives one row, also if it is repeated, and other columns are ignored.
     """
-    ship_library()
+    prepare_workers()
     templates = deduce_templates(pages) if templates is None else templates
     size = 8 * F.size("template.fixed") + 16 * F.size("template.slots")
     hosted = pages.select("page_id", "url", "html", _site())
