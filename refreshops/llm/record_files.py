@@ -22,7 +22,14 @@ Record = dict[str, object]
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
+_READ_AHEAD = 4 << 10
+
+
+def gzip_member(record: bytes, level: int = 1, strategy: int = zlib.Z_DEFAULT_STRATEGY) -> bytes:
+    """A record compressed by itself, so that a reader can start at it."""
+    packer = zlib.compressobj(level, wbits=31, strategy=strategy)
+    return packer.compress(record) + packer.flush()
 
 
 def write_records(
@@ -30,15 +37,15 @@ def write_records(
     serialize: Callable[[Iterator[Record]], Iterable[bytes]],
     out_dir: str,
     suffix: str,
-    level: int = 1,
+    compress: Callable[[bytes], bytes] = gzip_member,
 ) -> None:
     """Write a new folder with a file for each partition, of what ``serialize`` makes of it."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = serialize(row for batch in batches for row in _rows(batch))
         for group in _in_batches(records, len):
-            packed = (zlib.compress(record, level, wbits=31) for record in group)
-            yield pa.record_batch({"member": pa.array(map(_less_final_zero, packed), pa.binary())})
+            packed = [_less_final_zero(compress(record)) for record in group]
+            yield pa.record_batch({"member": pa.array(packed, pa.binary())})
 
     prepare_workers()
     # The text writer copies bytes as they are, and puts back the zero as its line separator.
@@ -66,9 +73,10 @@ def read_records(
     arrow_schema = to_arrow_schema(schema)
 
     def in_file(name: str, content: pa.Buffer) -> Iterator[Record]:
-        stream = io.BufferedReader(pa.BufferReader(content))
         if content[:2].to_pybytes() == _GZIP_MAGIC:
-            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+            stream = gzip.GzipFile(fileobj=_InSmallReads(pa.BufferReader(content)), mode="rb")
+        else:
+            stream = io.BufferedReader(pa.BufferReader(content))
         try:
             yield from ({"file": name, **record} for record in parse(name, stream))
         except (EOFError, gzip.BadGzipFile, zlib.error):
@@ -94,6 +102,13 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(pieces)
 
 
+class _InSmallReads(io.BufferedReader):
+    """After each member, gzip copies all that it has read ahead; this keeps that little."""
+
+    def read(self, size: int) -> bytes:
+        return super().read(min(size, _READ_AHEAD))
+
+
 def _less_final_zero(member: bytes) -> bytes:
     """A member ends with the high byte of its size; if that is not zero, an empty one follows."""
     return (member + _EMPTY_MEMBER if member[-1] else member)[:-1]

@@ -8,13 +8,14 @@ import hashlib
 import re
 from base64 import b32encode
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refreshops.llm.record_files import Record, read_records, read_up_to, write_records
+from refreshops.llm.record_files import Record, gzip_member, read_records, read_up_to, write_records
 from refreshops.llm.tables import join_measured
 from refreshops.session import stage
 
@@ -37,6 +38,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _RECORD_END = b"\r\n\r\n"
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
+_FIELD = re.compile(r"\n([^:\n]++):[ \t]*+([^\r\n]*+)")
 _COLUMN_OF = {field.lower(): column for column, field in FIELDS.items()}
 
 
@@ -96,7 +98,7 @@ def mark_revisits(
 def write_warc(records: DataFrame, out_dir: str, level: int = 1) -> None:
     """Write a new folder of ``.warc.gz`` files: one per partition, opened by a warcinfo record."""
     blocks = records.select(*FIELDS, "http_head", "payload")
-    write_records(blocks, _serialized, out_dir, ".warc.gz", level)
+    write_records(blocks, _serialized, out_dir, ".warc.gz", partial(gzip_member, level=level))
 
 
 def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -156,13 +158,12 @@ def _parsed(_file: str, stream: BinaryIO) -> Iterator[Record]:
         while lines[-1].strip():
             lines.append(stream.readline())
         header = b"".join(lines)
-        unfolded = re.sub(r"\r?\n[ \t]+", " ", header.decode(errors="replace"))
-        pairs = (line.partition(":") for line in unfolded.split("\n")[1:])
-        fields = {name.lower(): value.strip() for name, _, value in pairs}
+        unfolded = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+        fields = {name.lower(): value for name, value in _FIELD.findall(unfolded)}
         record = {column: fields.get(field) for field, column in _COLUMN_OF.items()}
         record["offset"] = offset
 
-        declared = fields.get("content-length", "")
+        declared = fields.get("content-length", "").strip()
         if not version.startswith(b"WARC/") or not declared.isdecimal():
             yield record | {"problem": "malformed header"}
             return
