@@ -4,6 +4,7 @@ import numpy as np
 
 _NEWTON_STEPS = 100
 _SMALLEST_STEP = 1e-9
+_GRADIENT_STEPS = 150
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -16,29 +17,18 @@ def logit(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def fit_logistic(
-    features: np.ndarray,
-    targets: np.ndarray,
-    counts: np.ndarray,
-    ridge: float,
-    towards: np.ndarray | float = 0.0,
-) -> np.ndarray:
-    """The weights that best predict the probabilities ``targets``, by damped Newton steps.
-
-    A row stands for ``counts`` examples. ``ridge`` pulls the weights ``towards`` given ones. It is
-    a penalty per example, so more of the same data gives the same weights.
-    """
-    shares = counts / max(counts.sum(), 1)
+def fit_dense(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
+    """The few weights that best predict the probabilities ``targets``, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
-        scores, away = features @ weights, weights - towards
-        return shares @ (np.logaddexp(0, scores) - targets * scores) + ridge / 2 * away @ away
+        scores = features @ weights
+        return np.sum(np.logaddexp(0, scores) - targets * scores) + ridge / 2 * weights @ weights
 
-    weights = np.zeros(features.shape[1]) + towards
+    weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(features @ weights)
-        slope = features.T @ (shares * (predicted - targets)) + ridge * (weights - towards)
-        bend = features.T * (shares * predicted * (1 - predicted)) @ features
+        slope = features.T @ (predicted - targets) + ridge * weights
+        bend = features.T * (predicted * (1 - predicted)) @ features
         step = np.linalg.solve(bend + ridge * np.eye(len(weights)), slope)
         while np.abs(step).max() > _SMALLEST_STEP and loss(weights - step) >= loss(weights):
             step /= 2
@@ -46,3 +36,24 @@ def fit_logistic(
             break
         weights -= step
     return weights
+
+
+def fit_sparse(
+    buckets: np.ndarray, targets: np.ndarray, importance: np.ndarray, bias: float, ridge: float
+) -> np.ndarray:
+    """The weight of each bucket, for rows that list the buckets they have and a given ``bias``.
+
+    Accelerated gradient descent, each weight at the pace that its greatest curvature allows.
+    """
+    width = buckets.shape[1]
+
+    def per_bucket(of_rows: np.ndarray) -> np.ndarray:
+        return np.bincount(buckets.ravel(), np.repeat(of_rows, width))
+
+    bend = per_bucket(importance * width / 4) + ridge
+    weights = ahead = np.zeros(len(bend))
+    for step in range(_GRADIENT_STEPS):
+        errors = sigmoid(bias + ahead[buckets].sum(axis=1)) - targets
+        before, weights = weights, ahead - (per_bucket(importance * errors) + ridge * ahead) / bend
+        ahead = weights + step / (step + 3) * (weights - before)
+    return weights

@@ -1,11 +1,13 @@
 """A calibrated logistic regression on hashed word and character n-grams.
 
-The features of a text are the relative frequencies of its words, its pairs of words and its
-character trigrams (taken over UTF-8 bytes). A word said twice in a row is one and the same pair
-whatever the word, so that stuffing is recognised with words that no label has shown.
+The features of a text are the relative frequencies of its character trigrams (taken over UTF-8
+bytes), its words, its pairs of words and its words' shapes. A shape is the kinds of characters that
+a word begins and ends with, and all words that repeat the one before them count as one word. Both
+carry what was learnt over to words that no label has shown.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refreshops.llm.batches import Texts, Words, list_array, per_text, row_sums, struct_array
-from refreshops.llm.logistic import fit_logistic, sigmoid
+from refreshops.llm.logistic import fit_dense, logit, sigmoid
 
 MAX_TRAINING_ROWS = 4_000
 BUCKET_BITS = 18
@@ -22,8 +24,12 @@ BUCKET_BITS = 18
 _PADDING = 8
 _FOLDS = 3
 _EPOCHS, _FEWEST_STEPS = 4, 4_000
-# Relative frequencies are small numbers, so their weights take far larger steps than the bias.
-_WEIGHT_RATE, _BIAS_RATE = 30.0, 0.1
+# Relative frequencies are small numbers, so their weights must take large steps.
+_RATE = 4.0
+# The kinds of characters in a shape; any other is a symbol. Zero stands for white space.
+_KINDS = (ascii_lowercase.encode() + bytes(range(128, 256)), ascii_uppercase.encode(), b"\0")
+_KINDS += (b"0123456789", b".,", b"!?", b":;-'\"()")
+_KIND_OF = sum(np.isin(range(256), [*kind]) * n for n, kind in enumerate(_KINDS, 1)).astype("u4")
 _ODD_MULTIPLIERS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
 
@@ -69,44 +75,43 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
 
 def _cross_fitted(vectors: list, good: np.ndarray) -> NgramModel:
-    folds = np.argsort(np.argsort(good, kind="stable")) % _FOLDS
-    mean_weights, mean_bias, held_out = np.zeros(1 << BUCKET_BITS), 0.0, np.zeros(len(good))
     goods, bads = good.sum(), (1 - good).sum()
+    base_rate = float(goods + 1) / (len(good) + 2)
+    # The bias is not fitted, so that a text which shows little stays near the base rate.
+    bias, mean_weights = float(logit(base_rate)), np.zeros(1 << BUCKET_BITS)
+    folds, held_out = np.argsort(np.argsort(good, kind="stable")) % _FOLDS, np.full(len(good), bias)
     # A class with a single example cannot be both held out and learnt.
     can_hold_out = min(goods, bads) > 1
     for fold in range(_FOLDS if goods and bads else 0):
         seen = np.flatnonzero(folds != fold) if can_hold_out else np.arange(len(good))
-        weights, bias = _descend(vectors, good, seen)
+        weights = _descend(vectors, good, seen, bias)
         for row in np.flatnonzero(folds == fold):
             buckets, values = vectors[row]
-            held_out[row] = weights[buckets] @ values + bias
+            held_out[row] += weights[buckets] @ values
         mean_weights += weights / _FOLDS
-        mean_bias += bias / _FOLDS
 
     targets = np.where(good, (goods + 1) / (goods + 2), 1 / (bads + 2))
-    ones = np.ones(len(good))
-    slope, shift = fit_logistic(np.column_stack([held_out, ones]), targets, ones, ridge=1e-6)
-    weights = (slope * mean_weights).astype(np.float32)
-    return NgramModel(weights, float(slope * mean_bias + shift), float(goods + 1) / (len(good) + 2))
+    slope, shift = fit_dense(np.column_stack([held_out, np.ones(len(good))]), targets, ridge=1e-4)
+    calibrated = (slope * mean_weights).astype(np.float32)
+    return NgramModel(calibrated, float(slope * bias + shift), base_rate)
 
 
-def _descend(vectors: list, good: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, float]:
+def _descend(vectors: list, good: np.ndarray, rows: np.ndarray, bias: float) -> np.ndarray:
     """Stochastic gradient descent on the log loss, at a pace that falls to zero."""
     shuffler = np.random.default_rng(0)
     epochs = max(_EPOCHS, _FEWEST_STEPS // len(rows))
     visits = np.concatenate([shuffler.permutation(rows) for _ in range(epochs)])
-    weights, bias = np.zeros(1 << BUCKET_BITS, np.float32), 0.0
+    weights = np.zeros(1 << BUCKET_BITS, np.float32)
     for step, row in enumerate(visits):
         buckets, values = vectors[row]
         touched = weights.take(buckets)
-        error = float(sigmoid(touched @ values + bias) - good[row]) * (1 - step / len(visits))
-        weights.put(buckets, touched - _WEIGHT_RATE * error * values)
-        bias -= _BIAS_RATE * error
-    return weights, bias
+        error = float(sigmoid(touched @ values + bias) - good[row])
+        weights.put(buckets, touched - _RATE * (1 - step / len(visits)) * error * values)
+    return weights
 
 
 def _ngrams(texts: Texts, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of each text's trigrams, words and pairs of words, as three ragged arrays."""
+    """The buckets of each text's trigrams, words, pairs of words and shapes, as ragged arrays."""
     spaced = np.pad(texts.data * words.inside, 1).astype(np.uint32)
     trigrams = _mixed(spaced[:-2] << 16 | spaced[1:-1] << 8 | spaced[2:])
     # The trigram around a text's closing line feed would look into the next text.
@@ -115,7 +120,11 @@ def _ngrams(texts: Texts, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     previous = np.roll(singles, 1)
     previous[words.bounds[:-1][words.counts > 0]] = 0
     pairs = _mixed(~(singles - previous))
-    families = (trigrams, texts.bounds), (singles, words.bounds), (pairs, words.bounds)
+    places = words.starts + 1, words.ends - 1, words.ends
+    shapes = _mixed(~sum(_KIND_OF[spaced[at]] << 3 * n for n, at in enumerate(places)) >> 1)
+    is_new = singles != previous
+    of_words = ((hashes * is_new, words.bounds) for hashes in (singles, pairs, shapes))
+    families = (trigrams, texts.bounds), *of_words
     return [(hashes >> (32 - BUCKET_BITS), bounds) for hashes, bounds in families]
 
 

@@ -3,10 +3,12 @@
 No span is labelled by hand. Regex, gazetteer and context labelers vote on every candidate
 (``pii_labelers``). Spark counts how often each pattern of votes occurs in the whole corpus, which
 gives a table of bounded size. Expectation-maximisation estimates from it how reliable each labeler
-is, and the resulting soft labels train a logistic classifier of spans. That classifier is applied
-as an expression, inside each row, so texts are never shuffled.
+is. The resulting soft labels train a logistic classifier on a span's words, shape and context. The
+final model weighs the votes where there are any, and lets that classifier speak for the spans that
+no labeler covers. It is applied as an expression, inside each row, so texts are never shuffled.
 """
 
+import operator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,47 +17,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refreshops.llm.expressions import let, merge_spans, or_empty, running
-from refreshops.llm.logistic import fit_logistic, logit, sigmoid
+from refreshops.llm.logistic import fit_sparse, logit, sigmoid
 from refreshops.llm.pii_labelers import KINDS, LABELERS, candidates
+from refreshops.session import stage
+
+MAX_TRAINING_SPANS = 20_000
 
 # A labeler's expected reliability weighs as much as this many votes and this share of its own.
 _PRIOR_VOTES, _PRIOR_SHARE = 20, 1.0
 _EM_STEPS = 200
-_RIDGE = 1e-3
+# A candidate without any vote is taken to be this likely personal, and to teach this much.
+_UNVOTED_LABEL, _UNVOTED_IMPORTANCE = 0.05, 0.25
+_TRAITS, _BUCKETS_PER_KIND, _RIDGE = 6, 4096, 0.5
 # Texts are cut into blocks of this many code points, as a substring costs as much as its position.
 _BLOCK = 1024
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The estimated ``reliabilities`` of the labelers, and the classifier's ``weights``."""
+    """The ``reliabilities`` of the labelers, and the weight of each bucket of spans' traits."""
 
     reliabilities: dict[str, float]
-    weights: dict[str, float]
+    trait_weights: np.ndarray
 
     def probability(self, candidate: Column) -> Column:
         """The probability that a candidate is personal data."""
-        terms = (self.weights[name] * value for name, value in _features(candidate).items())
-        return 1 / (1 + F.exp(-sum(terms)))
+        vote_weights = F.lit([float(logit(share)) for share in self.reliabilities.values()])
+        # As one text the weights are a single literal, which Spark turns into an array once.
+        spelled = F.lit(",".join(f"{weight:.3g}" for weight in self.trait_weights))
+        trait_weights = F.split(spelled, ",").cast("array<double>")
+        bias = F.lit(float(logit(_UNVOTED_LABEL)))
+        by_traits = F.aggregate(_traits(candidate), bias, lambda odds, at: odds + trait_weights[at])
+
+        def log_odds(votes: Column) -> Column:
+            weighed = F.zip_with(votes, vote_weights, operator.mul)
+            by_votes = F.aggregate(weighed, F.lit(0.0), operator.add)
+            return F.when(F.exists(votes, lambda vote: vote != 0), by_votes).otherwise(by_traits)
+
+        return 1 / (1 + F.exp(-let(_votes(candidate), log_odds)))
+
 
+def train(docs: DataFrame, max_spans: int = MAX_TRAINING_SPANS) -> SpanModel:
+    """Learn from the candidates in every ``text``. With none, the labelers count as expected.
 
-def train(docs: DataFrame) -> SpanModel:
-    """Learn from the candidates in every ``text``. With none, the labelers count as expected."""
+    Reliabilities are estimated from all candidates. The classifier is fitted to at most
+    ``max_spans`` distinct ones that are not certain, those with the smallest hashes.
+    """
     found = docs.select(F.explode(candidates(or_empty("text"))).alias("candidate"))
-    features = _features(F.col("candidate"))
-    described = found.withColumns(features).select("candidate.certain", *features)
-    # At most two rows for each kind, shape and way that the labelers can vote, whatever the corpus.
-    patterns = sorted(described.groupBy(*described.columns).count().collect())
-    table = np.array(patterns, float).reshape(-1, len(features) + 2)
-    certain, values, counts = table[:, 0] > 0, table[:, 1:-1], table[:, -1]
-
-    votes = values[:, : len(LABELERS)]
+    views = _votes(found.candidate).alias("votes"), _traits(found.candidate).alias("traits")
+    described = stage(found.groupBy("candidate.certain", *views).count())
+
+    # At most two rows for each way that the labelers can vote, whatever the corpus.
+    patterns = sorted(described.groupBy("votes", "certain").sum("count").collect())
+    table = np.reshape([[*votes, *rest] for votes, *rest in patterns], (-1, len(LABELERS) + 2))
     expected = np.array(list(LABELERS.values()))
-    reliabilities, soft_labels = estimate_reliabilities(votes, certain, counts, expected)
-    # What the corpus says nothing about is left to the labelers' reliabilities.
-    by_votes = np.pad(logit(reliabilities), (0, len(features) - len(LABELERS)))
-    weights = fit_logistic(values, soft_labels, counts * ~certain, _RIDGE, towards=by_votes)
-    return SpanModel(*(dict(zip(features, learnt.tolist())) for learnt in (reliabilities, weights)))
+    reliabilities, _ = estimate_reliabilities(table[:, :-2], table[:, -2], table[:, -1], expected)
+
+    examples = described.where("NOT certain").select(F.concat("votes", "traits").alias("all"))
+    sample = examples.orderBy(F.xxhash64("all"), "all").take(max_spans)
+    table = np.array(sample, np.int64).reshape(-1, len(LABELERS) + _TRAITS)
+    weights = _fit_traits(*np.hsplit(table, [len(LABELERS)]), reliabilities)
+    names = (labeler.__name__ for labeler in LABELERS)
+    return SpanModel(dict(zip(names, reliabilities.tolist())), weights)
 
 
 def estimate_reliabilities(
@@ -105,15 +128,36 @@ def redact(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFra
     return docs.withColumn("text", let(_spans(or_empty(text), model, threshold), masked))
 
 
-def _features(candidate: Column) -> dict[str, Column]:
-    """The labelers' votes first, then the candidate's kind and shape."""
-    votes = {labeler.__name__: labeler(candidate) for labeler in LABELERS}
-    traits = {f"is_{kind}": candidate["kind"] == kind for kind in KINDS} | {
-        "is_grouped": candidate["value"].rlike("[0-9][ .-][0-9]"),
-        "is_assigned": candidate["before"].rlike("""[:=] ?["']?$"""),
-        "opens_sentence": candidate["before"].rlike(r"(?:^|[.!?]\s)$"),
-    }
-    return votes | {name: holds.cast("int") for name, holds in traits.items()}
+def _votes(candidate: Column) -> Column:
+    return F.array(*(labeler(candidate) for labeler in LABELERS))
+
+
+def _traits(candidate: Column) -> Column:
+    """The buckets of a candidate's shape, its first and last words, and the words around it."""
+    value, before, after = (F.lower(candidate[part]) for part in ("value", "before", "after"))
+    traits = (
+        F.regexp_replace(F.regexp_replace(value, r"\p{L}[\p{L}0-9]*+", "a"), "[0-9]", "0"),
+        F.substring_index(value, " ", 1),
+        F.substring_index(value, " ", -1),
+        F.regexp_extract(before, r"(?<!\p{L})(\p{L}++)\P{L}*+\z", 1),
+        F.regexp_extract(before, r"(?<!\p{L})(\p{L}++)\P{L}++\p{L}++\P{L}*+\z", 1),
+        F.regexp_extract(after, r"(\p{L}++)", 1),
+    )
+    first = (_place(candidate) - 1) * _BUCKETS_PER_KIND
+    hashes = (F.hash(F.lit(number), trait) for number, trait in enumerate(traits))
+    return F.array(*(first + F.pmod(hashed, _BUCKETS_PER_KIND) for hashed in hashes))
+
+
+def _place(candidate: Column) -> Column:
+    return F.array_position(F.lit(list(KINDS)), candidate["kind"]).cast("int")
+
+
+def _fit_traits(votes: np.ndarray, traits: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
+    is_voted = votes.any(axis=1)
+    labels = np.where(is_voted, sigmoid(votes @ logit(reliabilities)), _UNVOTED_LABEL)
+    importance = np.where(is_voted, 1, _UNVOTED_IMPORTANCE)
+    weights = fit_sparse(traits, labels, importance, logit(_UNVOTED_LABEL), _RIDGE)
+    return np.pad(weights, (0, len(KINDS) * _BUCKETS_PER_KIND - len(weights)))
 
 
 def _spans(text: Column, model: SpanModel, threshold: float) -> Column:
@@ -121,7 +165,7 @@ def _spans(text: Column, model: SpanModel, threshold: float) -> Column:
         probability = F.when(candidate["certain"], 1.0).otherwise(model.probability(candidate))
         return F.struct(
             candidate["start"].alias("start"),
-            F.array_position(F.lit(list(KINDS)), candidate["kind"]).alias("place"),
+            _place(candidate).alias("place"),
             *(candidate[field].alias(field) for field in ("end", "kind", "certain")),
             probability.alias("probability"),
         )

@@ -199,9 +199,11 @@ def usual_form(candidate: Column) -> Column:
         "national_id": r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
         "local_phone": r"^(?:\([0-9]{3}\) ?[0-9]{3}[ -]|[2-9][0-9]{2}([.-])[0-9]{3}\1)[0-9]{4}$",
         "iban": r"^[A-Z]{2}[0-9]{2}(?:[A-Z0-9]*+|(?: [A-Z0-9]{1,4})*+)$",
-        "secret": r"^(?=.*[a-z][A-Z])(?=.*[A-Za-z][0-9]++[A-Za-z]++[0-9])",
+        "secret": r"[A-Za-z][0-9]++[A-Za-z]++[0-9]",
     }
-    return _vote(_by_kind(candidate, "value", forms))
+    # A long hexadecimal number is as likely a digest as a key.
+    is_telling = ~candidate["value"].rlike("^[0-9A-Fa-f-]{32,}+$")
+    return _vote(F.when(is_telling, _by_kind(candidate, "value", forms)))
 
 
 def passes_test(candidate: Column) -> Column:
@@ -211,16 +213,21 @@ def passes_test(candidate: Column) -> Column:
 
 
 def listed(candidate: Column) -> Column:
-    """Gazetteer: does it have a known given name, kind of street, issuer or opening?"""
+    """Gazetteer: does it have a known issuer, country or kind of street?"""
     lists = {
         "card": f"^(?:{CARD_ISSUERS})",
         "iban": f"^(?:{IBAN_COUNTRIES})",
         "address": f" (?:{STREET_WORDS})(?: |$)",
-        "name": f"(?:^| )(?:{GIVEN_NAMES}) ",
     }
     return _vote(_by_kind(candidate, "value", lists))
 
 
+def given_name(candidate: Column) -> Column:
+    """Gazetteer: it has a common given name. Most names are on no list, so a miss tells nothing."""
+    has_one = _by_kind(candidate, "value", {"name": f"(?:^| )(?:{GIVEN_NAMES}) "})
+    return F.when(has_one, 1).otherwise(0)
+
+
 def known_token(candidate: Column) -> Column:
     """Gazetteer: it opens like the access tokens of a well-known service."""
     opens_so = _by_kind(candidate, "value", {"secret": f"^(?:{TOKEN_OPENINGS})"})
@@ -239,6 +246,11 @@ def announced(candidate: Column) -> Column:
     return F.when(cued, 1).otherwise(0)
 
 
+def assigned(candidate: Column) -> Column:
+    """Context: a token is the quoted value of a setting."""
+    return F.when(_by_kind(candidate, "before", {"secret": """[:=] ?["']$"""}), 1).otherwise(0)
+
+
 def explained_away(candidate: Column) -> Column:
     """Context: it is announced as a harmless code, or followed by a unit."""
     harmless = candidate["before"].rlike(_cue(HARMLESS_CUES))
@@ -249,10 +261,12 @@ def explained_away(candidate: Column) -> Column:
 # Each labeler with how often its vote is expected to be right before any text has been seen.
 LABELERS = {
     usual_form: 0.75,
-    passes_test: 0.85,
+    passes_test: 0.97,
     listed: 0.8,
+    given_name: 0.8,
     known_token: 0.95,
     impersonal: 0.9,
     announced: 0.95,
+    assigned: 0.65,
     explained_away: 0.9,
 }
