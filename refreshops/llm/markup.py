@@ -40,6 +40,8 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,}+;?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -84,7 +86,7 @@ def parse(html: str) -> Page:
     """Read a page leniently: elements may stay open, and stray end tags are ignored."""
     role = Role(0, "body", None, count=1)
     page, open_tags = Page([role], []), dict.fromkeys(BLOCKS, 0)
-    first, *rest = _MARKUP.split(html)
+    first, *rest = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html))
     pieces, in_link, is_link = [first], False, not first.strip()
 
     def end_block() -> None:

@@ -9,6 +9,7 @@ Spark finds the classes by grouping tokens, so a host's pages are never gathered
 """
 
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from refreshops.llm.articles import main_text
 from refreshops.llm.batches import per_text
 from refreshops.llm.expressions import or_empty, url_host
-from refreshops.llm.markup import parse
+from refreshops.llm.markup import Page, parse
 from refreshops.llm.tables import join_measured
 from refreshops.llm.workers import prepare_workers
 from refreshops.operators.joins import skew_join
@@ -99,11 +100,16 @@ def _site() -> Column:
     return F.xxhash64(url_host("url")).alias("site")
 
 
+def _parsed(pages: pa.Array) -> Iterator[Page]:
+    """Spark does not check that its strings are UTF-8, and crawled ones often are not."""
+    return (parse(html.as_buffer().to_pybytes().decode(errors="replace")) for html in pages)
+
+
 def _tokens(pages: pa.Array) -> pa.Array:
     """Each page's roles and texts, how often they occur, and their characters outside links."""
     listed = []
-    for html in pages.to_pylist():
-        page, texts, chars = parse(html), {}, Counter()
+    for page in _parsed(pages):
+        texts, chars = {}, Counter()
         for block in page.blocks:
             entry = texts.setdefault(block.token, [block.role.token, False, 0, 0])
             entry[2] += 1
@@ -142,11 +148,10 @@ def _nested(classes: list) -> tuple[list[int], list[int], list[float]]:
 
 
 def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
-    def extract(html: pa.Scalar, template: pa.Scalar) -> str:
-        page = parse(html.as_py())
+    def extract(page: Page, template: pa.Scalar) -> str:
         if not template.is_valid:
             return main_text(page)
         fixed, slots, sizes = (part.values.to_numpy().tolist() for part in template.values())
         return main_text(page, set(fixed), dict(zip(slots, sizes)))
 
-    return pa.array(map(extract, pages, templates), pa.string(), size=len(pages))
+    return pa.array(map(extract, _parsed(pages), templates), pa.string(), size=len(pages))

@@ -36,6 +36,7 @@ FIELDS = {
 HTTP_RESPONSE = "application/http; msgtype=response"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_WRITTEN = (*FIELDS, "http_head", "payload")
 _RECORD_END = b"\r\n\r\n"
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FIELD = re.compile(r"\n([^:\n]++):[ \t]*+([^\r\n]*+)")
@@ -91,14 +92,17 @@ def mark_revisits(
         "payload": F.lit(b""),
     }
     revised = {name: F.nvl2("first", new, name) for name, new in changes.items()}
-    matched = join_measured(records, later, "record_id", "left", extra_bytes=_size("first"))
-    return matched.withColumns(revised).select(*records.columns)
+    matched = join_measured(records.select(*_WRITTEN), later, "record_id", "left", _size("first"))
+    return matched.withColumns(revised).select(*_WRITTEN)
 
 
 def write_warc(records: DataFrame, out_dir: str, level: int = 1) -> None:
-    """Write a new folder of ``.warc.gz`` files: one per partition, opened by a warcinfo record."""
-    blocks = records.select(*FIELDS, "http_head", "payload")
-    write_records(blocks, _serialized, out_dir, ".warc.gz", partial(gzip_member, level=level))
+    """Write a new folder of ``.warc.gz`` files: one per partition, opened by a warcinfo record.
+
+    Null fields are left out, a null head or payload is empty, and other columns are ignored.
+    """
+    compress = partial(gzip_member, level=level)
+    write_records(records.select(*_WRITTEN), _serialized, out_dir, ".warc.gz", compress)
 
 
 def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -115,7 +119,7 @@ def resolve_revisits(records: DataFrame, *carried: str) -> DataFrame:
 
     Both are null for a revisit whose response is not among the records.
     """
-    records = stage(records)
+    records = stage(records.drop("original"))
     wanted = records.selectExpr("refers_to AS record_id").dropna().distinct()
     referred = join_measured(records, wanted, "record_id", "left_semi", F.length("record_id"))
     original = F.min(F.struct("payload_bytes", *carried)).alias("original")
@@ -164,7 +168,7 @@ def _parsed(_file: str, stream: BinaryIO) -> Iterator[Record]:
         record["offset"] = offset
 
         declared = fields.get("content-length", "").strip()
-        if not version.startswith(b"WARC/") or not declared.isdecimal():
+        if not (version.startswith(b"WARC/") and re.fullmatch("[0-9]{1,18}", declared)):
             yield record | {"problem": "malformed header"}
             return
         block = read_up_to(stream, int(declared))

@@ -16,7 +16,7 @@ from tests.support import rows_of
 CLASHING = (
     "id row found odds host path site page tokens template fingerprint mask key count group "
     "component_id kept probability spans candidate version n_words part turns place prefix rank "
-    "rule verdict digest token_ids decoded _spread _slice"
+    "rule verdict digest token_ids decoded first original _spread _slice"
 ).split()
 
 

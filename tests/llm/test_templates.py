@@ -95,6 +95,13 @@ def test_very_long_deep_and_broken_pages(spark):
     assert extracted(spark, pages) == [long_text, "deep", "x", "", "", "y", "z"]
 
 
+def test_broken_encodings_and_references_are_replaced(spark):
+    # Corrupted on purpose, made up for this test.
+    broken = "string(X'61FF') || '&#' || repeat('9', 5000)"
+    pages = spark.sql(f"SELECT 1 AS page_id, 'x://a/' AS url, {broken} AS html")
+    assert rows_of(templates.extract_text(pages), "text") == [("a\ufffd\ufffd",)]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     pages = spark.createDataFrame([(None, "x://a/", "<p>é😀")] * 6, PAGES)
     assert rows_of(templates.extract_text(pages)) == [(None, "x://a/", "é😀", 2)] * 6
