@@ -11,6 +11,7 @@ from refreshops.functions.text import unquoted
 from refreshops.functions.times import day_of, floor_time, micros_between
 from refreshops.operators.ordering import least, running
 from refreshops.operators.runs import STARTED
+from refreshops.session import stage
 
 # The phases of a visit to a job: its runs are fetched, then a refresh is started or is not.
 FETCH = "latest_refresh_get"
@@ -51,9 +52,13 @@ def new_entries(attempt_log: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Their ids lie above the log's and have gaps, so that no reply needs to be sorted for them.
     """
-    audited = attempt_log.select("poll_id").dropna()
-    rows = audit_rows(decisions.join(audited, "poll_id", "left_anti"))
-    (last_id,) = attempt_log.agg(F.zeroifnull(F.max("attempt_log_id"))).first()
+    so_far = F.zeroifnull(F.max("attempt_log_id")), F.count("poll_id")
+    last_id, audited_count = attempt_log.agg(*so_far).first()
+    if audited_count:
+        # The polls that come again are few. Set down with their true size, they can be broadcast.
+        again = attempt_log.select("poll_id").join(decisions, "poll_id", "left_semi")
+        decisions = decisions.join(stage(again), "poll_id", "left_anti")
+    rows = audit_rows(decisions)
     return rows.select((F.monotonically_increasing_id() + last_id + 1).alias("attempt_log_id"), "*")
 
 

@@ -89,7 +89,8 @@ def stream_config_changes(
     def update(changes: DataFrame) -> None:
         advanced = latest = checkpoint(changes)
         if store.exists("workspace_changes"):
-            advanced = latest.join(store.read("workspace_changes"), notice_key, "left_anti")
+            known = store.read("workspace_changes", among=latest.select("workspace_id"))
+            advanced = latest.join(known, notice_key, "left_anti")
         # Notices go first: after a stop in between, the batch still finds them to be due.
         store.upsert("change_notices", advanced, notice_key)
         store.upsert("workspace_changes", latest, ["workspace_id"])

@@ -102,12 +102,13 @@ def stop_before_commit(
     """Make the job in the block fail when it has written ``table`` but not yet committed it.
 
     The first ``after`` commits of the table pass; ``then`` is called just before the stop. Only
-    stores ``under`` a folder are stopped if one is named.
+    stores ``under`` a folder are stopped if one is named, and an empty name stands for any table.
     """
     create, commits, pending = Folder.create, count(), threading.local()
 
     def create_or_stop(folder: Folder, name: str, content: bytes = b"") -> None:
-        if name.startswith(f"{table}/_versions/") and folder.path().startswith(under):
+        written, is_version, _ = name.partition("/_versions/")
+        if is_version and table in (written, "") and folder.path().startswith(under):
             pending.has_table = True
         elif name.startswith("_commits/") and vars(pending).pop("has_table", False):
             if next(commits) >= after:

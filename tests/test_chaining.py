@@ -1,6 +1,11 @@
 """Jobs that read and write one folder, are stopped, and run again."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
+from itertools import pairwise
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from refreshops.jobs import all_jobs
 from refreshops.sources import Tables, TableStore
@@ -9,7 +14,6 @@ from tests.support import assert_matches_statement, rows_of, stop_before_commit
 JOBS = all_jobs()
 # The jobs that write tables which later jobs build on, each with a table of its main commit.
 CHAIN = {
-    "sales_load": "sales",
     "stream_register_runs": "live_executions",
     "harvest_reload": "refresh_job_sources",
     "config_apply_precedence": "refresh_job_precedence",
@@ -32,22 +36,34 @@ CHAIN = {
     "control_store_case_blind": "executions",
     "daily_operations_run": "ready_queue",
 }
+# All other jobs that write follow, and are stopped at their first commit.
+WRITERS = [name for name, job in JOBS.items() if "out_dir" in signature(job).parameters]
+CHAIN |= {name: "" for name in WRITERS if name not in CHAIN}
+
+
+def repeatable(table):
+    """The table without what depends on the order of its rows: ids, sketches and last digits."""
+    rounded = {name: F.round(name, 6) for name, kind in table.dtypes if kind == "double"}
+    sketches = (name for name, kind in table.dtypes if kind == "binary")
+    return table.withColumns(rounded).drop("attempt_log_id", *sketches)
 
 
 def contents(spark, folder):
     """All tables, less what records the runs themselves and so rightly shows a stop."""
     store = TableStore(spark, folder)
-    names = set(filter(store.exists, store.folder.children())) - {"compaction_report"}
-    tables = {name: rows_of(store.read(name).drop("attempt_log_id")) for name in names}
-    return {name: [row for row in rows if "sales_load" not in row] for name, rows in tables.items()}
+    names = set(filter(store.exists, store.folder.children())) - {"compaction_report", "own_calls"}
+    return {name: rows_of(repeatable(store.read(name))) for name in names}
 
 
 def test_stopping_every_job_once_leaves_the_tables_of_a_clean_run(spark, awkward_dir, tmp_path):
     clean, stopped = str(tmp_path / "clean"), str(tmp_path / "stopped")
 
     def run(name, folder):
-        JOBS[name](spark, [folder, awkward_dir], folder)
+        options = {"database": Path(folder).name} if name == "catalog_publish" else {}
+        JOBS[name](spark, [folder, awkward_dir], folder, **options)
 
+    for database in ("clean", "stopped"):
+        spark.sql(f"CREATE DATABASE {database}")
     with ThreadPoolExecutor(1) as beside:
         clean_runs = beside.map(run, CHAIN, [clean] * len(CHAIN))
         for name, table in CHAIN.items():
@@ -55,10 +71,21 @@ def test_stopping_every_job_once_leaves_the_tables_of_a_clean_run(spark, awkward
                 run(name, stopped)
             run(name, stopped)
         list(clean_runs)
-    expected = contents(spark, clean)
-    assert contents(spark, stopped) == expected
-    run("daily_operations_run", stopped)
-    assert contents(spark, stopped) == expected
+    assert contents(spark, stopped) == contents(spark, clean)
+
+
+def test_a_day_can_stop_at_each_of_its_steps_and_run_on_its_output(spark, awkward_dir, tmp_path):
+    clean, stopped = str(tmp_path / "clean"), str(tmp_path / "stopped")
+    run_day = JOBS["daily_operations_run"]
+    with ThreadPoolExecutor(1) as beside:
+        clean_run = beside.submit(run_day, spark, awkward_dir, clean)
+        for table, later in pairwise(["job_sources", "refresh_jobs", "executions", "ready_queue"]):
+            with stop_before_commit(table, under=stopped):
+                run_day(spark, awkward_dir, stopped)
+            assert not TableStore(spark, stopped).folder.exists(later)
+        result = run_day(spark, [stopped, awkward_dir], stopped)
+        assert rows_of(result) == rows_of(clean_run.result())
+    assert contents(spark, stopped) == contents(spark, clean)
 
 
 def test_partial_tables_hide_no_input(spark, awkward_dir, out_dir):
