@@ -68,7 +68,7 @@ def _furniture(page: Page) -> set[Role]:
         if role.tag in ("article", "main") or role.parent in in_article:
             in_article.add(role)
         wraps = role.tag in CONTAINERS and ("main" in holds[role] or {"h1", "p"} <= holds[role])
-        heads = role.tag == "header" and role in in_article
+        heads = role in in_article and (role.tag == "header" or "h1" in holds[role])
         if role.parent in furniture or role.is_marked and not wraps and not heads:
             furniture.add(role)
     return furniture
@@ -85,7 +85,8 @@ def _step_inwards(role: Role, weight: Counter, holds: Mapping[Role, set]) -> Rol
         if holds[child] & {"article", "main"}
         and ("h1" in holds[child] or weight[child] >= (1 - _DOMINANT) * weight[role])
     ]
-    best = max(declared or inner, key=weight.__getitem__, default=None)
+    named = [child for child in inner if child.is_content and {"h1", "p"} <= holds[child]]
+    best = max(declared or named or inner, key=weight.__getitem__, default=None)
     own_prose = {child.tag for child in role.children.values() if weight[child]}
     if best is None or "h1" in own_prose and "h1" not in holds[best]:
         return None
@@ -93,4 +94,4 @@ def _step_inwards(role: Role, weight: Counter, holds: Mapping[Role, set]) -> Rol
         return best
     leaves_prose = "p" in own_prose or "h1" in holds[role] - holds[best]
     is_dominant = weight[best] > 0 and weight[best] >= _DOMINANT * weight[role]
-    return best if is_dominant and not (role.parent and leaves_prose) else None
+    return best if (named or is_dominant) and not (role.parent and leaves_prose) else None

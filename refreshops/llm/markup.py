@@ -29,6 +29,8 @@ FURNITURE_WORDS = set(
     "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+# Words by which a page names its content. Any other "header" than the content's is furniture.
+CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
@@ -53,6 +55,7 @@ class Role:
     tag: str
     parent: "Role | None"
     is_marked: bool = False
+    is_content: bool = False
     count: int = 0
     children: dict[int, "Role"] = field(default_factory=dict)
 
@@ -122,22 +125,24 @@ def parse(html: str) -> Page:
 
 
 def _enter(page: Page, parent: Role, tag: str, attributes: str) -> Role:
-    step, is_marked = _step(tag, attributes)
+    step, *marks = _step(tag, attributes)
     role = parent.children.get(step)
     if role is None:
         token = xxh64_intdigest(step.to_bytes(8), parent.token) >> 1
-        role = parent.children[step] = Role(token, tag, parent, is_marked)
+        role = parent.children[step] = Role(token, tag, parent, *marks)
         page.roles.append(role)
     role.count += 1
     return role
 
 
 @lru_cache(maxsize=1 << 12)
-def _step(tag: str, attributes: str) -> tuple[int, bool]:
-    """What an element adds to the path of its role, and whether it is marked as furniture."""
+def _step(tag: str, attributes: str) -> tuple[int, bool, bool]:
+    """What an element adds to its role, and whether it is marked as furniture or as content."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
     words = re.findall("[a-z]+", names)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_marked = tag in FURNITURE_TAGS or is_hidden or not FURNITURE_WORDS.isdisjoint(words)
-    return xxh64_intdigest(f"{tag} {is_marked} {words}".encode()), is_marked
+    is_marked |= "header" in words and CONTENT_WORDS.isdisjoint(words)
+    is_content = bool(words) and CONTENT_WORDS.issuperset(words)
+    return xxh64_intdigest(f"{tag} {is_marked} {words}".encode()), is_marked, is_content

@@ -81,6 +81,9 @@ def test_copied_articles_and_common_lines_are_not_taken_for_the_template(spark):
         ("<div class='has-sidebar'><h1>T</h1><p>a</p><div class=sidebar>no</div></div>", "T a"),
         ("<form><main><p>a</p><table><tr><td>b c d e<td>f</table></main></form>", "a b c d e f"),
         ("<div><a>Home</a> <a>News</a></div><h1>T</h1><div>the text</div>", "T the text"),
+        ("<div id=header>no</div><div class=post-header><h1>T</h1></div><div>a</div>", "T a"),
+        ("<div>a longer teaser</div><div id=content><h1>T</h1><p>a</div>", "T a"),
+        ("<article><div class=header><h1>T</h1></div><p>a", "T a"),
         ("<nav>no</nav><div class=ad>no</div><article><h1></h1></article><footer>no", ""),
     ],
 )
