@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Set
 
-from refreshops.llm.markup import CONTAINERS, Page, Role
+from refreshops.llm.markup import Page, Role
 
 # The search for the article goes into a container that holds this share of the text around it.
 _DOMINANT = 2 / 3
@@ -61,24 +61,30 @@ def _furniture(page: Page) -> set[Role]:
     """The roles that are marked as furniture or lie in one, unless they wrap the article."""
     holds = defaultdict(set)
     for role in reversed(page.roles):
-        holds[role].add(role.tag)
+        holds[role] |= {role.tag, "content"} if role.is_content else {role.tag}
         holds[role.parent] |= holds[role]
     furniture, in_article = set(), set()
     for role in page.roles:
         if role.tag in ("article", "main") or role.parent in in_article:
             in_article.add(role)
-        wraps = role.tag in CONTAINERS and ("main" in holds[role] or {"h1", "p"} <= holds[role])
         heads = role in in_article and (role.tag == "header" or "h1" in holds[role])
-        if role.parent in furniture or role.is_marked and not wraps and not heads:
+        if role.parent in furniture or role.is_marked and not heads and not _wraps(role, holds):
             furniture.add(role)
     return furniture
 
 
+def _wraps(role: Role, holds: Mapping[Role, set]) -> bool:
+    """Whether a container has the article in it. Some frameworks put a whole page into a form."""
+    held = holds[role]
+    is_page_form = role.tag == "form" and "p" in held and bool(held & {"article", "content"})
+    return role.is_container and ("main" in held or {"h1", "p"} <= held or is_page_form)
+
+
 def _step_inwards(role: Role, weight: Counter, holds: Mapping[Role, set]) -> Role | None:
     """The container inside ``role`` that has the whole article, if there is one."""
     if role.tag == "article":
         return None
-    inner = [child for child in role.children.values() if child.tag in CONTAINERS and holds[child]]
+    inner = [child for child in role.children.values() if child.is_container and holds[child]]
     declared = [
         child
         for child in inner

@@ -5,6 +5,7 @@ same place in a site's layout has the same role on all of its pages.
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -19,22 +20,27 @@ BLOCKS = CONTAINERS | set(
     "footer h1 h2 h3 h4 h5 h6 header hgroup li menu nav ol p pre summary tfoot th thead ul".split()
 )
 BREAKS = {"br", "hr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements whose content is never shown as text.
 OPAQUE = "audio|canvas|iframe|noscript|object|script|select|style|svg|template|textarea|title|video"
 # Elements, and words in classes, ids and ARIA roles, by which a page marks its own furniture.
-FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav"}
+FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "label", "menu", "nav"}
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "ad ads adsbygoogle advert advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
 # Words by which a page names its content. Any other "header" than the content's is furniture.
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+# A name that opens with one of these tells what an element has or is about, and not what it is.
+QUALIFIERS = {"category", "has", "no", "tag", "topic", "with", "without"}
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
+# The elements within a block that can be furniture.
+_INLINE = {"a", "b", "em", "font", "i", "ins", "label", "small", "span", "strong", "sup"}
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -45,6 +51,8 @@ _MARKUP = re.compile(
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,}+;?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_MAY_MARK = re.compile("class|role|hidden|display", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
@@ -59,6 +67,11 @@ class Role:
     count: int = 0
     children: dict[int, "Role"] = field(default_factory=dict)
 
+    @property
+    def is_container(self) -> bool:
+        """Whether it can hold an article, as a site's custom elements can."""
+        return self.tag in CONTAINERS or "-" in self.tag
+
 
 class Block(NamedTuple):
     """The text between two block boundaries, and whether all of it is in links."""
@@ -86,11 +99,15 @@ class Page(NamedTuple):
 
 
 def parse(html: str) -> Page:
-    """Read a page leniently: elements may stay open, and stray end tags are ignored."""
+    """Read a page leniently: elements may stay open, and stray end tags are ignored.
+
+    Inline furniture is left out up to its end tag, or the end of its block if that comes first.
+    """
     role = Role(0, "body", None, count=1)
-    page, open_tags = Page([role], []), dict.fromkeys(BLOCKS, 0)
+    page, open_tags = Page([role], []), Counter()
     first, *rest = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html))
     pieces, in_link, is_link = [first], False, not first.strip()
+    muting_tag, muted_depth = None, 0
 
     def end_block() -> None:
         if text := " ".join("".join(map(unescape, pieces)).split()):
@@ -99,12 +116,13 @@ def parse(html: str) -> Page:
 
     for closing, tag, attributes, text in zip(*(rest[group::5] for group in range(1, 5))):
         tag = tag and tag.lower()
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag and "-" in tag and (open_tags[tag] or _is_marked(tag, attributes)):
             if pieces:
                 end_block()
-            is_link = True
+            is_link, muted_depth = True, 0
             if not closing:
-                while role.tag == "p" and tag != "button" or role.tag in _ENDS.get(tag, ()):
+                ends_paragraph = tag in BLOCKS and tag != "button"
+                while role.tag == "p" and ends_paragraph or role.tag in _ENDS.get(tag, ()):
                     open_tags[role.tag] -= 1
                     role = role.parent
                 role = _enter(page, role, tag, attributes)
@@ -113,11 +131,17 @@ def parse(html: str) -> Page:
                 while open_tags[tag] == before:
                     open_tags[role.tag] -= 1
                     role = role.parent
-        elif tag == "a":
-            in_link = not closing
         elif tag in BREAKS:
             pieces.append(" ")
-        if text:
+        elif tag in _INLINE:
+            if tag == "a":
+                in_link = not closing
+            if muted_depth:
+                muted_depth += (tag == muting_tag) * (-1 if closing else 1)
+            # Highlighted code has its own use for names such as "comment".
+            elif not closing and _is_marked(tag, attributes) and not open_tags["pre"]:
+                muting_tag, muted_depth = tag, 1
+        if text and not muted_depth:
             pieces.append(text)
             is_link = is_link and (in_link or text.isspace())
     end_block()
@@ -135,14 +159,30 @@ def _enter(page: Page, parent: Role, tag: str, attributes: str) -> Role:
     return role
 
 
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether an inline or custom element is furniture. Most are plain links, and are not read."""
+    may_be = tag in FURNITURE_TAGS or "-" in tag or _MAY_MARK.search(attributes)
+    return bool(may_be) and not attributes.endswith("/") and _step(tag, attributes)[1]
+
+
 @lru_cache(maxsize=1 << 12)
 def _step(tag: str, attributes: str) -> tuple[int, bool, bool]:
     """What an element adds to its role, and whether it is marked as furniture or as content."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
-    words = re.findall("[a-z]+", names)
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    words, style = _naming_words(tag, values), values.get("style", "").replace(" ", "").lower()
+    is_hidden = "hidden" in values or "display:none" in style
     is_marked = tag in FURNITURE_TAGS or is_hidden or not FURNITURE_WORDS.isdisjoint(words)
     is_marked |= "header" in words and CONTENT_WORDS.isdisjoint(words)
     is_content = bool(words) and CONTENT_WORDS.issuperset(words)
     return xxh64_intdigest(f"{tag} {is_marked} {words}".encode()), is_marked, is_content
+
+
+def _naming_words(tag: str, values: dict[str, str]) -> list[str]:
+    """The words by which an element says what it is, be they in kebab, snake or camel case."""
+    # The id of a heading or an inline element is an anchor, mostly made of its own text.
+    identifier = values.get("id", "") if tag in BLOCKS and tag not in HEADINGS else ""
+    names = [*values.get("class", "").split(), identifier, values.get("role", "")]
+    if "-" in tag:
+        names.append(tag)
+    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return [word for words in spelled if words and words[0] not in QUALIFIERS for word in words]

@@ -91,6 +91,37 @@ def test_a_page_by_itself(page, text):
     assert main_text(parse(page)) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post has-comments'><h2>T</h2><p>a b",
+        "<article class='post tag-cookies category-social'><h2>T</h2><p>a b",
+        "<div class='layout withSidebar'><article><h2>T</h2><p>a b</article><aside>no",
+        "<form id=page><div class=content><h2>T</h2><p>a b</div><label>no</label></form>",
+        "<article><h2 id=social-history>T</h2><p><span id=related>a</span> b",
+        "<article><h2>T</h2><pre>a <span class='token comment'>b</span></pre>",
+        "<sidebar-layout><h1>T</h1><p>a <relative-time>b</relative-time></sidebar-layout>",
+        "<article><h2>T</h2><p><span class=ad />a <span class=share>never closed<p>b",
+    ],
+)
+def test_names_that_only_look_like_furniture_lose_no_text(page):
+    assert main_text(parse(page)) == "T a b"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<span class=ad>no <span>no</span> <a href=x>no</a></span>",
+        "<span HIDDEN>no</span><small style='Display: None'>no</small>",
+        "<ins class=adsbygoogle>no</ins><a class=share-link href=x>no</a><label>no</label>",
+        "<amp-ad>no</amp-ad><cookie-banner><p>no</p></cookie-banner>",
+        "<div class=commentList><p>no</div><div id=siteFooter>no</div><div class=ADS>no</div>",
+    ],
+)
+def test_inline_custom_and_camel_case_furniture_goes(furniture):
+    assert main_text(parse(f"<article><h1>T</h1><div>a {furniture} b</div>")) == "T a b"
+
+
 def test_very_long_deep_and_broken_pages(spark):
     long_text = prose(1, 300_000)
     pages = [f"<article><p>{long_text}", "<div>" * 20_000 + "deep", "x" + "<a " * 50_000, None, ""]
