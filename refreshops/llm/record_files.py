@@ -16,14 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from refreshops.files import Folder
+from refreshops.llm.gzip_members import MEMBER_OPENING, SoundMembers
 from refreshops.llm.workers import prepare_workers
 
 Record = dict[str, object]
 
-_GZIP_MAGIC = b"\x1f\x8b"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BATCH_BYTES = 1 << 20
-_READ_AHEAD = 4 << 10
 
 
 def gzip_member(record: bytes, level: int = 1, strategy: int = zlib.Z_DEFAULT_STRATEGY) -> bytes:
@@ -65,22 +64,20 @@ def read_records(
 ) -> DataFrame:
     """The ``columns`` of what ``parse`` finds in each file under ``path``, compressed or not.
 
-    Each row also has its ``file`` and a ``problem``, which is null for a sound record. Where the
-    compression is damaged, one row stands for the rest of the file. A task holds one file at a time
-    as it is stored, so files must be well under Spark's 2 GB limit for a value.
+    Each row also has its ``file`` and a ``problem``, which is null for a sound record. One row
+    stands for each stretch of damaged gzip members, and reading goes on behind it. A task holds one
+    file at a time as it is stored, so files must be well under Spark's 2 GB limit for a value.
     """
     schema = StructType.fromDDL(f"file string, problem string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def in_file(name: str, content: pa.Buffer) -> Iterator[Record]:
-        if content[:2].to_pybytes() == _GZIP_MAGIC:
-            stream = gzip.GzipFile(fileobj=_InSmallReads(pa.BufferReader(content)), mode="rb")
-        else:
-            stream = io.BufferedReader(pa.BufferReader(content))
-        try:
-            yield from ({"file": name, **record} for record in parse(name, stream))
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield {"file": name, "problem": "damaged compression"}
+        raw, gaps = pa.BufferReader(content), ()
+        if MEMBER_OPENING.match(content):
+            raw = SoundMembers(memoryview(content))
+            gaps = raw.gaps
+        yield from ({"file": name, **record} for record in parse(name, io.BufferedReader(raw)))
+        yield from ({"file": name, "offset": gap, "problem": "damaged compression"} for gap in gaps)
 
     def records(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in files:
@@ -102,13 +99,6 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(pieces)
 
 
-class _InSmallReads(io.BufferedReader):
-    """After each member, gzip copies all that it has read ahead; this keeps that little."""
-
-    def read(self, size: int) -> bytes:
-        return super().read(min(size, _READ_AHEAD))
-
-
 def _less_final_zero(member: bytes) -> bytes:
     """A member ends with the high byte of its size; if that is not zero, an empty one follows."""
     return (member + _EMPTY_MEMBER if member[-1] else member)[:-1]

@@ -38,6 +38,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _WRITTEN = (*FIELDS, "http_head", "payload")
 _RECORD_END = b"\r\n\r\n"
+_VERSION = re.compile(rb"WARC/[0-9]\.[0-9]++\r?\n")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FIELD = re.compile(r"\n([^:\n]++):[ \t]*+([^\r\n]*+)")
 _COLUMN_OF = {field.lower(): column for column, field in FIELDS.items()}
@@ -109,7 +110,7 @@ def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> Dat
     """The records of all WARC files under ``path``; ``offset`` counts uncompressed bytes.
 
     A record whose block does not match its SHA-1 digest has a ``problem``. So has one that is
-    malformed or cut off, and that row stands for the rest of its file.
+    malformed or cut off; reading goes on at the next line that opens a record.
     """
     return read_records(spark, path, _parsed, columns(with_payloads))
 
@@ -156,8 +157,14 @@ def _record(fields: Record, block: bytes) -> bytes:
 
 
 def _parsed(_file: str, stream: BinaryIO) -> Iterator[Record]:
-    offset = 0
+    position, is_lost = 0, False
     while version := stream.readline():
+        offset, position = position, position + len(version)
+        if not _VERSION.fullmatch(version):
+            if not (is_lost or version.isspace()):
+                is_lost = True
+                yield {"offset": offset, "problem": "malformed header"}
+            continue
         lines = [version]
         while lines[-1].strip():
             lines.append(stream.readline())
@@ -165,20 +172,21 @@ def _parsed(_file: str, stream: BinaryIO) -> Iterator[Record]:
         unfolded = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
         fields = {name.lower(): value for name, value in _FIELD.findall(unfolded)}
         record = {column: fields.get(field) for field, column in _COLUMN_OF.items()}
-        record["offset"] = offset
+        record["offset"], position = offset, offset + len(header)
 
         declared = fields.get("content-length", "").strip()
-        if not (version.startswith(b"WARC/") and re.fullmatch("[0-9]{1,18}", declared)):
+        if is_lost := not re.fullmatch("[0-9]{1,18}", declared):
             yield record | {"problem": "malformed header"}
-            return
+            continue
         block = read_up_to(stream, int(declared))
-        if stream.read(len(_RECORD_END)) != _RECORD_END:
+        if is_lost := stream.read(len(_RECORD_END)) != _RECORD_END:
             yield record | {"problem": "wrong length"}
-            return
+            stream.seek(position)
+            continue
         promised = fields.get("warc-block-digest", "")
         if promised.startswith("sha1:") and promised != digest(block):
             record["problem"] = "wrong digest"
         is_http = fields.get("content-type", "").startswith("application/http")
         head, payload = split_http(block) if is_http else (b"", block)
         yield record | {"http_head": head, "payload": payload, "payload_bytes": len(payload)}
-        offset += len(header) + len(block) + len(_RECORD_END)
+        position += len(block) + len(_RECORD_END)

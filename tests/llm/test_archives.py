@@ -3,12 +3,15 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 import zlib
 from pathlib import Path
 
 import pytest
 
 from refreshops.llm import arc, warc
+from refreshops.llm.gzip_members import SoundMembers
 from tests.llm.support import with_clashing_columns
 from tests.support import rows_of
 
@@ -127,6 +130,52 @@ def test_damage_is_reported_and_the_records_around_it_are_saved(convert):
     assert damaged == sorted(zip(problems))
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_member_with_a_wrong_checksum_goes_and_those_behind_it_stay(convert, version):
+    records = [description(version), *(record(version, f"x:{n}", b"body %d" % n) for n in range(6))]
+    stored = b"".join(gzip.compress(one, compresslevel=0) for one in records) + bytes(512)
+    for n in (1, 2, 4):
+        stored = stored.replace(b"body %d" % n, b"BODY %d" % n)
+    captures, damaged = convert(stored)
+    assert rows_of(captures, "url", "payload") == [(f"x:{n}", b"body %d" % n) for n in (0, 3, 5)]
+    assert damaged == [("damaged compression",)] * 2
+
+
+def test_any_changed_byte_costs_at_most_its_own_member():
+    draw = random.Random(5)
+    contents = [draw.randbytes(draw.randint(1, 3000)) * 3 for _ in range(6)]
+    for _ in range(300):
+        members, hit = [bytearray(gzip.compress(part)) for part in contents], draw.randrange(6)
+        members[hit][draw.randrange(len(members[hit]))] ^= 1 << draw.randrange(8)
+        stream = io.BufferedReader(SoundMembers(memoryview(b"".join(members))))
+        read, gaps = stream.read(), stream.raw.gaps
+        assert gaps <= {sum(map(len, contents[:hit]))}
+        assert read == b"".join(part for n, part in enumerate(contents) if n != hit or not gaps)
+        position = stream.seek(draw.randrange(len(read)))
+        assert stream.read() == read[position:]
+
+
+def test_a_file_compressed_as_a_whole_gives_the_records_before_a_cut(convert):
+    last = record(1, "x:cut", random.Random(1).randbytes(500).hex().encode())
+    captures, damaged = convert(gzip.compress(description(1) + record(1, "x:a", b"a") + last)[:-99])
+    assert rows_of(captures, "url") == [("x:a",)]
+    assert damaged == [("damaged compression",), ("wrong length",)]
+
+
+def test_reading_goes_on_behind_malformed_records(spark, tmp_path):
+    def written(url, length=4):
+        return f"WARC/1.0\r\nWARC-Target-URI: {url}\r\nContent-Length: {length}\r\n\r\nbody\r\n\r\n"
+
+    parts = [written("x:a"), "garbage\nWARC/ garbage\n", written("x:b"), written("x:long", 99)]
+    parts += [written("x:c"), written("x:none", "?"), written("x:short", 1), written("x:d")]
+    (tmp_path / "bad.warc.gz").write_bytes(b"".join(gzip.compress(p.encode()) for p in parts))
+    assert rows_of(warc.read_warc(spark, str(tmp_path)), "url", "problem") == [
+        (None, "malformed header"),
+        *((f"x:{name}", None) for name in "abcd"),
+        *[("x:long", "wrong length"), ("x:none", "malformed header"), ("x:short", "wrong length")],
+    ]
+
+
 def test_reading_finds_a_changed_block_and_a_cut(spark, convert, out_dir, tmp_path):
     convert(description(1) + record(1, "x:a", b"first") + record(1, "x:b", b"second"))
     (file,) = Path(out_dir).glob("*.warc.gz")
