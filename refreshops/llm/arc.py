@@ -14,7 +14,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from refreshops.llm import warc
-from refreshops.llm.record_files import Record, read_records, read_up_to
+from refreshops.llm.record_files import FILE_BYTES, Record, read_records, read_up_to
 from refreshops.session import stage
 
 # The header line of each version. Old crawlers left spaces in URLs and content types, and wrote
@@ -39,6 +39,7 @@ def convert(
     out_dir: str,
     precedence: Column | str = "date",
     min_revisit_bytes: int = 0,
+    file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Write the ARC files under ``arc_path`` to a new folder as WARC files; return what is damaged.
 
@@ -46,11 +47,12 @@ def convert(
     least by ``precedence`` (any expression on the columns of ``read_arc``) is stored and the others
     revisit it. Ties go by record id. Records are converted whole at any length, and no files give
     no records. Payloads are read twice, and shuffled only if there are too many revisits to
-    broadcast.
+    broadcast. A WARC file is closed once it has ``file_bytes``.
     """
     index = stage(read_arc(spark, arc_path, with_payloads=False))
     sound = read_arc(spark, arc_path).where("problem IS NULL")
-    warc.write_warc(warc.mark_revisits(sound, index, precedence, min_revisit_bytes), out_dir)
+    marked = warc.mark_revisits(sound, index, precedence, min_revisit_bytes)
+    warc.write_warc(marked, out_dir, file_bytes=file_bytes)
     return index.where("problem IS NOT NULL").select("file", "offset", "problem")
 
 

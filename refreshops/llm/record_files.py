@@ -21,6 +21,9 @@ from refreshops.llm.workers import prepare_workers
 
 Record = dict[str, object]
 
+# A file is written and read as one value, so this bounds what a task holds.
+FILE_BYTES = 16 << 20
+
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BATCH_BYTES = 1 << 20
 
@@ -37,19 +40,35 @@ def write_records(
     out_dir: str,
     suffix: str,
     compress: Callable[[bytes], bytes] = gzip_member,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Write a new folder with a file for each partition, of what ``serialize`` makes of it."""
+    """Write a new folder of files, each what ``serialize`` makes of some rows of a partition.
+
+    A file ends with the row that takes it to ``file_bytes``, however large the partition is.
+    """
+
+    def one_file(first: Record, waiting: Iterator[Record]) -> bytearray:
+        content = bytearray()
+
+        def until_full() -> Iterator[Record]:
+            yield first
+            while len(content) < file_bytes and (row := next(waiting, None)) is not None:
+                yield row
+
+        for record in serialize(until_full()):
+            content += compress(record)
+        return content
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = serialize(row for batch in batches for row in _rows(batch))
-        for group in _in_batches(records, len):
-            packed = [_less_final_zero(compress(record)) for record in group]
-            yield pa.record_batch({"member": pa.array(packed, pa.binary())})
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = (row for batch in batches for row in _rows(batch))
+        for first in waiting:
+            content = _less_final_zero(one_file(first, waiting))
+            yield pa.record_batch({"content": pa.array([content], pa.binary())})
 
     prepare_workers()
     # The text writer copies bytes as they are, and puts back the zero as its line separator.
-    lines = rows.mapInArrow(members, "member binary").selectExpr("string(member)")
-    lines.write.option("maxRecordsPerFile", 0).text(out_dir, compression="none", lineSep="\0")
+    lines = rows.mapInArrow(files, "content binary").selectExpr("string(content)")
+    lines.write.option("maxRecordsPerFile", 1).text(out_dir, compression="none", lineSep="\0")
     folder = Folder(rows.sparkSession, out_dir)
     for name in folder.children():
         if name.endswith(".txt"):
@@ -99,9 +118,9 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(pieces)
 
 
-def _less_final_zero(member: bytes) -> bytes:
+def _less_final_zero(members: bytearray) -> memoryview:
     """A member ends with the high byte of its size; if that is not zero, an empty one follows."""
-    return (member + _EMPTY_MEMBER if member[-1] else member)[:-1]
+    return memoryview(members + _EMPTY_MEMBER if members[-1] else members)[:-1]
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[Record]:

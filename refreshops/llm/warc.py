@@ -15,7 +15,14 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refreshops.llm.record_files import Record, gzip_member, read_records, read_up_to, write_records
+from refreshops.llm.record_files import (
+    FILE_BYTES,
+    Record,
+    gzip_member,
+    read_records,
+    read_up_to,
+    write_records,
+)
 from refreshops.llm.tables import join_measured
 from refreshops.session import stage
 
@@ -97,13 +104,16 @@ def mark_revisits(
     return matched.withColumns(revised).select(*_WRITTEN)
 
 
-def write_warc(records: DataFrame, out_dir: str, level: int = 1) -> None:
-    """Write a new folder of ``.warc.gz`` files: one per partition, opened by a warcinfo record.
+def write_warc(
+    records: DataFrame, out_dir: str, level: int = 1, file_bytes: int = FILE_BYTES
+) -> None:
+    """Write a new folder of ``.warc.gz`` files, each opened by a warcinfo record.
 
-    Null fields are left out, a null head or payload is empty, and other columns are ignored.
+    A file exceeds ``file_bytes`` by at most one record, which is never split. Null fields are left
+    out, a null head or payload is empty, and other columns are ignored.
     """
-    compress = partial(gzip_member, level=level)
-    write_records(records.select(*_WRITTEN), _serialized, out_dir, ".warc.gz", compress)
+    written, compress = records.select(*_WRITTEN), partial(gzip_member, level=level)
+    write_records(written, _serialized, out_dir, ".warc.gz", compress, file_bytes)
 
 
 def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:

@@ -112,6 +112,17 @@ def test_each_record_is_a_gzip_member_even_a_very_long_one(convert, out_dir):
     assert all(r.startswith(b"WARC/1.1\r\n") and r.endswith(b"\r\n\r\n") for r in records)
 
 
+@pytest.mark.parametrize("file_bytes", [0, 20_000])
+def test_a_large_partition_is_written_as_files_of_bounded_size(convert, out_dir, file_bytes):
+    bodies = [random.Random(n).randbytes(2000) for n in range(30)]
+    stored = description(1) + b"".join(record(1, "x:y", body) for body in bodies)
+    captures, _ = convert(stored, file_bytes=file_bytes)
+    assert rows_of(captures, "payload") == sorted(zip(bodies))
+    files = [file.read_bytes() for file in Path(out_dir).glob("*.warc.gz")]
+    assert len(files) > 3 and max(map(len, files)) < file_bytes + 3000
+    assert all(gzip.decompress(f).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for f in files)
+
+
 def test_damage_is_reported_and_the_records_around_it_are_saved(convert):
     def good(name):
         return record(1, f"x:{name}", name.encode())
