@@ -9,7 +9,7 @@ confirmed rule decides.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refreshops.llm.expressions import ascii_lower, or_empty, url_host, url_path
+from refreshops.llm.expressions import ascii_lower, let, or_empty, running, url_host, url_path
 from refreshops.llm.tables import join_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -17,7 +17,11 @@ PREFIX_BYTES = 4
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    prefix_bytes: int = PREFIX_BYTES,
+    canonical: bool = False,
 ) -> DataFrame:
     """Each ``page_id`` with its ``host`` and ``path``, the deciding ``rule`` and the ``verdict``.
 
@@ -26,6 +30,10 @@ def judge_urls(
     host wins, and of equal rules the one that blocks. Where none fits, ``default`` applies.
     ``prefix_bytes`` changes the size of the join key and never the result.
 
+    URLs are compared as they are written. With ``canonical``, no other spelling gets around a rule:
+    escapes are decoded once, the host loses its user, port and stray dots, and the path its ``.``,
+    ``..`` and doubled slashes. Rules must then be given in that form.
+
     A URL that is null or lacks ``://`` has an empty host and path. A rule with a null path fits all
     paths, and one without a host or a known action is ignored. Rows with the same id, which may be
     null, and the same host and path give one row. Other columns are ignored.
@@ -39,6 +47,8 @@ def judge_urls(
     index = listed.select(_digest(rule).alias("listed"), rank.alias("rank"))
 
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
+    if canonical:
+        urls = urls.withColumns({"host": _canonical_host(), "path": _canonical_path()})
     expanded = urls.select("*", F.explode_outer(_expressions(listed)).alias("expression"))
     probes = expanded.select(*urls.columns, _digest(F.col("expression")).alias("digest"))
     matches = join_measured(
@@ -81,5 +91,35 @@ def _expressions(rules: DataFrame) -> Column:
     return F.array_distinct(F.flatten(F.transform(numbers(depths), with_paths)))
 
 
+def _canonical_host() -> Column:
+    name = F.regexp_replace(F.substring_index("host", "@", -1), r":[0-9]*+\z", "")
+    return F.btrim(F.regexp_replace(ascii_lower(_unescaped(name)), r"\.++", "."), F.lit("."))
+
+
+def _canonical_path() -> Column:
+    """Read from the end, each ``..`` cancels the next name that is not cancelled yet."""
+
+    def owing(count: Column, step: Column) -> Column:
+        return F.when(step == "..", count + 1).otherwise(F.greatest(count - 1, F.lit(0)))
+
+    def uncancelled(steps: Column) -> Column:
+        def kept(owed: Column) -> Column:
+            return F.filter(steps, lambda step, number: (step != "..") & (owed[number] == 0))
+
+        return let(running(steps, F.lit(0), owing), kept)
+
+    path = _unescaped(F.col("path"))
+    steps = F.filter(F.split(path, "/"), lambda step: ~step.isin("", "."))
+    names = F.reverse(let(F.reverse(steps), uncancelled))
+    folder_end = F.when(path.rlike(r"(?:\A|/\.{0,2})\z"), "")
+    return F.concat(F.lit("/"), F.concat_ws("/", names, folder_end))
+
+
+def _unescaped(text: Column) -> Column:
+    """A percent sign that opens no escape stands for itself, and so does a plus."""
+    guarded = F.regexp_replace(F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25"), r"\+", "%2B")
+    return F.url_decode(guarded)
+
+
 def _digest(expression: Column) -> Column:
     return F.unhex(F.sha2(expression, 256))

@@ -1,5 +1,7 @@
+import posixpath
 import random
 import re
+from urllib.parse import unquote
 
 import pytest
 
@@ -54,6 +56,32 @@ def test_a_long_list_with_clashing_hash_prefixes(spark, without_broadcasts, pref
     assert_judged_plainly(spark, addresses, rules, prefix_bytes=prefix_bytes)
 
 
+def canonically_judged(spark, addresses, rules):
+    pages = spark.createDataFrame(list(enumerate(addresses)), PAGES)
+    return urls.judge_urls(pages, spark.createDataFrame(rules, RULES), canonical=True)
+
+
+def test_no_other_spelling_of_a_canonical_url_gets_around_its_rule(spark):
+    hosts = ["bad.example:8080", "a@b:c@bad.example", "BAD..example.", "%42ad%2Eexample"]
+    paths = ["/%61ds/", "//ads/.", "/a/b/../../ads/x", "/../ads/", f"{'/a/..' * 50_000}/ads/"]
+    blocked = [f"x://{host}/ads/" for host in hosts] + [f"x://bad.example{p}" for p in paths]
+    allowed = ["x://bad.example@good.example/ads/", "x://bad.example/ads/../news", None, ""]
+    judged = canonically_judged(spark, blocked + allowed, [("block", "bad.example", "/ads/")])
+    verdicts = ["block"] * len(blocked) + ["allow"] * len(allowed)
+    assert rows_of(judged, "page_id", "verdict") == list(enumerate(verdicts))
+
+
+def test_canonical_paths_are_those_of_plain_normalising(spark):
+    def plain(path):
+        folder_end = "/" if unquote(path).endswith(("/", "/.", "/..")) else ""
+        return re.sub("/+", "/", posixpath.normpath("/" + unquote(path)) + folder_end)
+
+    draw, pieces = random.Random(1), [*"///..a+%é", "..", "%2e", "%2F", "%C3%A9", "%zz"]
+    paths = ["", *("/" + "".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(800))]
+    judged = canonically_judged(spark, [f"x://a{path}" for path in paths], [])
+    assert rows_of(judged, "page_id", "path") == list(enumerate(map(plain, paths)))
+
+
 def test_incomplete_rules_and_repeated_pages(spark):
     rules = [("allow", "A.com", None), (None, "b.com", "/")]
     rules += [("allow", None, "/"), ("allow", "", "")]
