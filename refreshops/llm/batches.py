@@ -86,14 +86,25 @@ class Texts:
 
 
 def per_text(
-    compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array | None], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands whole texts to ``compute``, about ``slice_bytes`` at a time."""
+    """A column function that hands whole texts to ``compute``, about ``slice_bytes`` at a time.
+
+    Where the result for several texts would be too large, ``compute`` may return None instead, and
+    then gets them in two halves.
+    """
+
+    def computed(texts: pa.Array) -> Iterator[pa.Array]:
+        if (result := compute(texts)) is not None:
+            yield result
+        else:
+            yield from computed(texts[: len(texts) // 2])
+            yield from computed(texts[len(texts) // 2 :])
 
     def in_slices(arriving: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arriving:
             for rows in slices(texts, slice_bytes):
-                yield compute(texts[rows])
+                yield from computed(texts[rows])
 
     prepare_workers()
     # Told that it is deterministic, Spark would run it once more for each filter on its result.

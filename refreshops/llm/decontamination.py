@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from refreshops.llm import batches
 from refreshops.llm.expressions import merge_spans
 from refreshops.llm.workers import prepare_workers
-from refreshops.session import stage
+from refreshops.session import stage, unstage
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
+# Many items can share a passage, such as their instructions, and many documents can quote it. A
+# shard in which more documents and items than this pair up is searched in halves.
+SHARD_PAIRS = 1 << 21
 
 _SEPARATORS = batches.byte_set(byte for byte in range(128) if not chr(byte).isalnum())
 # Stands after each text, and for the words that no item has. No match goes across it.
@@ -43,13 +46,14 @@ def overlaps(
     window: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    shard_pairs: int = SHARD_PAIRS,
 ) -> DataFrame:
     """Tell for each document what it shares with the items (``item_id``, ``text``) of a benchmark.
 
     A match counts if it has at least ``window`` words or is a whole item. Besides ``doc_id`` and
     ``n_words`` the result has ``spans`` (the half-open ranges of word numbers that matches cover),
     ``n_hit`` (the words in them), ``longest_match`` (in words) and ``item_ids`` (as sorted
-    strings). The two sizes bound memory and do not change the result.
+    strings). The three sizes bound memory and do not change the result.
 
     Null and empty texts have no words, so they match nothing; other texts are read whole. Repeated
     items count once, and one with a null id hits words without being listed. Rows with the same id,
@@ -57,14 +61,16 @@ def overlaps(
     benchmark all documents are clean.
     """
     identity = "doc_id", F.xxhash64("text").alias("version")
-    passes = (
-        docs.select(*identity, _overlap(block, window, shard_bytes).alias("found"))
-        for block in _blocks(benchmark, block_bytes)
-    )
+
+    def against(block: Broadcast) -> DataFrame:
+        search = partial(_shard_overlap, block, window, shard_pairs)
+        found = batches.per_text(search, _OVERLAP, shard_bytes)("text")
+        return docs.select(*identity, found.alias("found"))
 
     def gathered(field: str) -> Column:
         return F.sort_array(F.flatten(F.collect_set(f"found.{field}")))
 
+    passes = map(against, _blocks(benchmark, block_bytes))
     documents = reduce(DataFrame.union, passes).groupBy("doc_id", "version")
     merged = documents.agg(
         F.max("found.n_words").alias("n_words"),
@@ -83,11 +89,19 @@ def drop_contaminated(
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows in which ``overlaps`` finds nothing, with all their columns and all repeats."""
+    """The rows in which ``overlaps`` finds nothing, with all their columns and all repeats.
+
+    Which items match is not worked out, so a passage costs the same however many items have it.
+    """
+    rows = docs
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # A task holds one block at a time, so what has passed is set down before the next.
-        rows = stage(docs) if number else docs
-        docs = rows.where(_overlap(block, window, shard_bytes)["longest_match"] == 0)
+        if number:
+            # A task holds one block at a time, so what has passed is set down before the next.
+            earlier, rows = rows, stage(docs)
+            if number > 1:
+                unstage(earlier)
+        longest = batches.per_text(partial(_shard_longest, block, window), "long", shard_bytes)
+        docs = rows.where(longest("text") == 0)
     return docs
 
 
@@ -217,32 +231,57 @@ def _within_earlier(
     """Whether each suffix occurs just where the matches of the suffix before it run on into it."""
     gaps, counts = np.diff(suffixes), high - low
     alike = (gaps < length) & (np.diff(counts) == 0) & (np.diff(order[low]) == gaps)
-    pairs = np.flatnonzero(alike)
+    # Items that share a passage ask about the same two ranges, which are gone through once.
+    asking = np.flatnonzero(alike)
+    both = low[asking] << 32 | low[asking + 1]
+    _, one, same = np.unique(both, return_index=True, return_inverse=True)
+    pairs = asking[one]
     earlier, later = (order[batches.ranges(low[pairs + side], counts[pairs])] for side in (0, 1))
     pair_of = np.repeat(pairs, counts[pairs])
     alike[pair_of[later - earlier != gaps[pair_of]]] = False
+    alike[asking] = alike[pairs][same]
     return np.concatenate(([False], alike))
 
 
-def _overlap(block: Broadcast, window: int, shard_bytes: int) -> Column:
-    return batches.per_text(partial(_shard_overlap, block, window), _OVERLAP, shard_bytes)("text")
-
+def _matches(
+    shard: _Sequence, order: np.ndarray, items: _Sequence, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The length of the longest match that counts from each word of the shard, or zero.
 
-def _shard_overlap(block: Broadcast, window: int, texts: pa.Array) -> pa.StructArray:
-    ids, items = block.value
-    shard = _Sequence.of(texts, items.vocabulary)
-    order, needed = suffix_array(shard.symbols), np.minimum(items.lengths, window)
-    longest, pairs = np.zeros(len(order), np.int64), [np.empty(0, np.int64)]
+    Also the windows that occur, as three rows: their items, and their ranges' starts and sizes.
+    """
+    needed = np.minimum(items.lengths, window)
+    longest, windows = np.zeros(len(order), np.int64), [np.empty((3, 0), np.int64)]
     for length, suffixes, low, high in _search(shard, order, items):
         item = items.owners(suffixes)
         counts, enough = high - low, needed[item] <= length
         # Suffixes that begin alike share a range, which is gone through once.
         lows, one = np.unique(low[enough], return_index=True)
         longest[order[batches.ranges(lows, counts[enough][one])]] = length
-        if (new := needed[item] == length).any():
-            pairs.append(_documents_and_items(shard, order, item[new], low[new], counts[new]))
+        new = needed[item] == length
+        windows.append(np.array([item[new], low[new], counts[new]]))
+    return longest, np.hstack(windows)
 
-    pairs, texts_up_to = np.unique(np.concatenate(pairs)), np.arange(len(texts) + 1)
+
+def _shard_longest(block: Broadcast, window: int, texts: pa.Array) -> pa.Array:
+    _, items = block.value
+    shard = _Sequence.of(texts, items.vocabulary)
+    longest, _ = _matches(shard, suffix_array(shard.symbols), items, window)
+    return pa.array(np.maximum.reduceat(longest, shard.bounds[:-1]))
+
+
+def _shard_overlap(
+    block: Broadcast, window: int, max_pairs: int, texts: pa.Array
+) -> pa.StructArray | None:
+    ids, items = block.value
+    shard = _Sequence.of(texts, items.vocabulary)
+    order = suffix_array(shard.symbols)
+    longest, windows = _matches(shard, order, items, window)
+    pairs = _documents_and_items(shard, order, windows, max_pairs if len(texts) > 1 else np.inf)
+    if pairs is None:
+        return None
+
+    texts_up_to = np.arange(len(texts) + 1)
     item_bounds = np.searchsorted(pairs >> 32, texts_up_to)
     begins = np.flatnonzero(longest)
     hit = batches.covered(len(order), begins, begins + longest[begins])
@@ -259,16 +298,22 @@ def _shard_overlap(block: Broadcast, window: int, texts: pa.Array) -> pa.StructA
 
 
 def _documents_and_items(
-    shard: _Sequence, order: np.ndarray, item: np.ndarray, low: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """Pair each item with the documents in its ranges, as ``document << 32 | item``."""
-    lows, one = np.unique(low, return_index=True)
-    documents = shard.owners(order[batches.ranges(lows, counts[one])])
-    holders = np.unique(np.repeat(lows, counts[one]) << 32 | documents)
-    askers = np.unique(low << 32 | item)
+    shard: _Sequence, order: np.ndarray, windows: np.ndarray, max_pairs: float
+) -> np.ndarray | None:
+    """Each document with each item whose window it has, as ``document << 32 | item``, in order.
+
+    None if that takes more than ``max_pairs``.
+    """
+    item, low, counts = windows
+    _, one, spelling = np.unique(low << 32 | counts, return_index=True, return_inverse=True)
+    documents = shard.owners(order[batches.ranges(low[one], counts[one])])
+    holders = np.unique(np.repeat(spelling[one], counts[one]) << 32 | documents)
+    askers = np.unique(spelling << 32 | item)
     first, last = (np.searchsorted(holders >> 32, askers >> 32, end) for end in ("left", "right"))
+    if (last - first).sum() > max_pairs:
+        return None
     asked = holders[batches.ranges(first, last - first)]
-    return asked << 32 | np.repeat(askers & 0xFFFFFFFF, last - first)
+    return np.unique(asked << 32 | np.repeat(askers & 0xFFFFFFFF, last - first))
 
 
 def _longest_by_shard(

@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from refreshops.llm import decontamination, queries
+from refreshops.session import shared_folder
 from tests.llm.support import (
     assert_matches_statement,
     documents,
@@ -101,6 +103,30 @@ def test_each_item_gets_its_longest_match_and_first_location(spark, tangled, siz
     assert rows_of(decontamination.longest_matches(docs, tests, **sizes)) == sorted(expected)
 
 
+@pytest.mark.parametrize("shard_pairs", [0, 50])
+def test_halving_a_shard_with_too_many_pairs_changes_no_result(spark, tangled, shard_pairs):
+    texts, items = tangled
+    docs, tests = documents(spark, texts).coalesce(1), benchmark(spark, items).coalesce(1)
+    expected = [(i, *plain_overlap(text, items, 5)) for i, text in enumerate(texts)]
+    assert rows_of(decontamination.overlaps(docs, tests, 5, shard_pairs=shard_pairs)) == expected
+
+
+def test_instructions_that_all_items_share_are_not_paired_with_all_who_quote_them(spark):
+    opening = "the following are questions with four answers of which one is right"
+    tests = benchmark(spark, [f"{opening} q{n}" for n in range(40_000)]).coalesce(1)
+    docs = documents(spark, ["clean", *[opening] * 50_000]).coalesce(1)
+    assert rows_of(decontamination.drop_contaminated(docs, tests)) == [(0, "clean")]
+
+
+def test_many_blocks_leave_one_copy_of_the_documents_behind(spark):
+    def copies():
+        return set(Path(shared_folder(spark)).glob("*/rows/_SUCCESS"))
+
+    before, tests = copies(), benchmark(spark, "abcd").coalesce(1)
+    kept = decontamination.drop_contaminated(documents(spark, "adz"), tests, block_bytes=1)
+    assert rows_of(kept, "text") == [("z",)] and len(copies() - before) == 1
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     passage = " ".join(f"w{n}" for n in range(12))
     texts = [f"{prose(1, 300_000)} {passage}", passage[: passage.index(" w9")], "x " * 100_000]
