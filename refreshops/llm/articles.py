@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Set
 
-from refreshops.llm.markup import Page, Role
+from refreshops.llm.markup import HEADINGS, Page, Role
 
 # The search for the article goes into a container that holds this share of the text around it.
 _DOMINANT = 2 / 3
 # Where the slots hold less than this share of the text, a host's pages are copies of one page.
 _LEAST_VARIATION = 0.05
+# The elements in which a reply names its author.
+_SIGNATURES = {"address", "footer", "header"}
 
 
 def main_text(
@@ -58,12 +60,12 @@ def main_text(
 
 
 def _furniture(page: Page) -> set[Role]:
-    """The roles that are marked as furniture or lie in one, unless they wrap the article."""
+    """The roles that are furniture or replies or lie in them, unless they wrap the article."""
     holds = defaultdict(set)
     for role in reversed(page.roles):
         holds[role] |= {role.tag, "content"} if role.is_content else {role.tag}
         holds[role.parent] |= holds[role]
-    furniture, in_article = set(), set()
+    furniture, in_article = _replies(page, holds), set()
     for role in page.roles:
         if role.tag in ("article", "main") or role.parent in in_article:
             in_article.add(role)
@@ -73,6 +75,20 @@ def _furniture(page: Page) -> set[Role]:
     return furniture
 
 
+def _replies(page: Page, holds: Mapping[Role, set]) -> set[Role]:
+    """The untitled articles within one that has paragraphs of its own, which HTML means as replies.
+
+    A lone one that nobody has signed may just be the body of the outer article, and stays.
+    """
+    around = {}
+    for role in page.roles[1:]:
+        around[role] = role.parent if role.parent.tag == "article" else around.get(role.parent)
+    written = {outer for role, outer in around.items() if outer and role.tag == "p"}
+    nested = (role for role, outer in around.items() if role.tag == "article" and outer in written)
+    untitled = (role for role in nested if holds[role].isdisjoint(HEADINGS | {"content"}))
+    return {role for role in untitled if role.count > 1 or holds[role] & _SIGNATURES}
+
+
 def _wraps(role: Role, holds: Mapping[Role, set]) -> bool:
     """Whether a container has the article in it. Some frameworks put a whole page into a form."""
     held = holds[role]

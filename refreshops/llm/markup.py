@@ -35,6 +35,11 @@ FURNITURE_WORDS = set(
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # A name that opens with one of these tells what an element has or is about, and not what it is.
 QUALIFIERS = {"category", "has", "no", "tag", "topic", "with", "without"}
+# Words that go with a furniture word in the title of furniture, as in "Related posts".
+COMPANIONS = CONTENT_WORDS | set(
+    "articles latest links media news now on our pages policy posts products reading recent "
+    "settings stories the this to top us videos your".split()
+)
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
@@ -53,18 +58,31 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,}+;?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _MAY_MARK = re.compile("class|role|hidden|display", re.IGNORECASE)
+# Titles of readers' replies. A bare "Comments" can as well be a subject of the article.
+_REPLIES = re.compile(
+    r"(?:[0-9]+ (?:comments?|repl(?:y|ies)|responses?)(?: (?:on|to) [\"“].*)?"
+    r"|(?:reader|user)s?['’]? comments(?: \([0-9]+\))?|comments \([0-9]+\)"
+    r"|(?:add|leave|post) a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
 
 
 @dataclass(eq=False, slots=True)
 class Role:
-    """A place in a page's layout, and how many elements of the page are in it."""
+    """A place in a page's layout, and how many elements of the page are in it.
+
+    Where only an id marks it as furniture, ``anchor`` has the id's words if they could be a title.
+    ``first_block`` is the number of the block with which its latest element begins.
+    """
 
     token: int
     tag: str
     parent: "Role | None"
     is_marked: bool = False
     is_content: bool = False
+    anchor: tuple[str, ...] = ()
     count: int = 0
+    first_block: int = 0
     children: dict[int, "Role"] = field(default_factory=dict)
 
     @property
@@ -110,7 +128,10 @@ def parse(html: str) -> Page:
     muting_tag, muted_depth = None, 0
 
     def end_block() -> None:
+        nonlocal role
         if text := " ".join("".join(map(unescape, pieces)).split()):
+            if role.tag in HEADINGS and role.parent.first_block == len(page.blocks):
+                role = _under_title(page, role, text)
             page.blocks.append(Block(role, text, is_link))
         pieces.clear()
 
@@ -156,9 +177,27 @@ def _enter(page: Page, parent: Role, tag: str, attributes: str) -> Role:
         role = parent.children[step] = Role(token, tag, parent, *marks)
         page.roles.append(role)
     role.count += 1
+    role.first_block = len(page.blocks)
     return role
 
 
+def _under_title(page: Page, heading: Role, title: str) -> Role:
+    """The role of a heading that opens a section, once its text has told what that section is.
+
+    Readers' replies are furniture without any mark, and an id made of the title is no mark.
+    """
+    section = heading.parent
+    if section.tag not in ("div", "section") or section.is_content or heading.tag == "h1":
+        return heading
+    if _REPLIES.fullmatch(title):
+        attributes = "class=comments"
+    elif section.anchor and section.anchor == _words(title):
+        attributes = ""
+    else:
+        return heading
+    return _enter(page, _enter(page, section.parent, section.tag, attributes), heading.tag, "")
+
+
 def _is_marked(tag: str, attributes: str) -> bool:
     """Whether an inline or custom element is furniture. Most are plain links, and are not read."""
     may_be = tag in FURNITURE_TAGS or "-" in tag or _MAY_MARK.search(attributes)
@@ -166,15 +205,27 @@ def _is_marked(tag: str, attributes: str) -> bool:
 
 
 @lru_cache(maxsize=1 << 12)
-def _step(tag: str, attributes: str) -> tuple[int, bool, bool]:
-    """What an element adds to its role, and whether it is marked as furniture or as content."""
+def _step(tag: str, attributes: str) -> tuple[int, bool, bool, tuple[str, ...]]:
+    """What an element adds to its role, whether it is furniture or content, and its anchor."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    words, is_marked = _naming_words(tag, values), _says_furniture(tag, values)
+    is_content = bool(words) and CONTENT_WORDS.issuperset(words)
+    id_words = _words(values.pop("id", ""))
+    has_subject = bool(set(id_words) - FURNITURE_WORDS - COMPANIONS)
+    anchor = id_words if is_marked and has_subject and not _says_furniture(tag, values) else ()
+    return xxh64_intdigest(f"{tag} {is_marked} {words}".encode()), is_marked, is_content, anchor
+
+
+def _says_furniture(tag: str, values: dict[str, str]) -> bool:
     words, style = _naming_words(tag, values), values.get("style", "").replace(" ", "").lower()
     is_hidden = "hidden" in values or "display:none" in style
-    is_marked = tag in FURNITURE_TAGS or is_hidden or not FURNITURE_WORDS.isdisjoint(words)
-    is_marked |= "header" in words and CONTENT_WORDS.isdisjoint(words)
-    is_content = bool(words) and CONTENT_WORDS.issuperset(words)
-    return xxh64_intdigest(f"{tag} {is_marked} {words}".encode()), is_marked, is_content
+    is_named = not FURNITURE_WORDS.isdisjoint(words) or values.get("itemprop") == "comment"
+    is_header = "header" in words and CONTENT_WORDS.isdisjoint(words)
+    return tag in FURNITURE_TAGS or is_hidden or is_named or is_header
+
+
+def _words(name: str) -> tuple[str, ...]:
+    return tuple(word.lower() for word in _NAME_WORD.findall(name))
 
 
 def _naming_words(tag: str, values: dict[str, str]) -> list[str]:
@@ -184,5 +235,5 @@ def _naming_words(tag: str, values: dict[str, str]) -> list[str]:
     names = [*values.get("class", "").split(), identifier, values.get("role", "")]
     if "-" in tag:
         names.append(tag)
-    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    spelled = map(_words, names)
     return [word for words in spelled if words and words[0] not in QUALIFIERS for word in words]

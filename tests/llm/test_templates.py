@@ -122,6 +122,42 @@ def test_inline_custom_and_camel_case_furniture_goes(furniture):
     assert main_text(parse(f"<article><h1>T</h1><div>a {furniture} b</div>")) == "T a b"
 
 
+@pytest.mark.parametrize(
+    ("section", "text"),
+    [
+        ("<section id=related-work><h2>2. Related Work</h2><p>b</section>", "2. Related Work b"),
+        ("<div id=cookie_dough><h3>Cookie dough</h3><p class=ad>no</p>b</div>", "Cookie dough b"),
+        ("<section><h2>3 responses to drought</h2><p>b</section>", "3 responses to drought b"),
+        ("<section><h2>Comments</h2><p>begin with #</section>", "Comments begin with #"),
+        ("<h4>3 comments</h4><p>b", "3 comments b"),
+        ("<article><p>b</article>", "b"),
+        ("<article><h2>9:00</h2><p>b</article><article><h2>9:30</h2></article>", "9:00 b 9:30"),
+    ],
+)
+def test_sections_of_the_article_stay_whatever_they_are_about(section, text):
+    assert main_text(parse(f"<article><h1>T</h1><p>a</p>{section}<p>z")) == f"T a {text} z"
+
+
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section><h2>3 Comments</h2><p>no</p><div><p>no</div></section>",
+        "<section><h3>1 response to “T”</h3><p>no</section>",
+        "<div><h3>Leave a Reply</h3>no</div><div><h2>Readers' comments (12)</h2>no</div>",
+        "<div itemprop=comment><p>no</div>",
+        "<article><footer>by a reader</footer><p>no</article>",
+        "<section><article><p>no</article><article><p>no</article></section>",
+        "<section id=related-posts><h2>Related posts</h2><p>no</section>",
+        "<section id=comments><h2>Comments</h2><p>no</section>",
+        "<section id=sidebar-weather><h2>Today</h2><p>no</section>",
+        "<section id=cookie-dough class=promo><h2>Cookie dough</h2><p>no</section>",
+    ],
+)
+def test_replies_and_teasers_within_the_article_go(section):
+    page = f"<article><h1>T</h1><section><p>a</section>{section}<section><p>z</section>"
+    assert main_text(parse(page)) == "T a z"
+
+
 def test_very_long_deep_and_broken_pages(spark):
     long_text = prose(1, 300_000)
     pages = [f"<article><p>{long_text}", "<div>" * 20_000 + "deep", "x" + "<a " * 50_000, None, ""]
