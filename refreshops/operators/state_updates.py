@@ -7,6 +7,7 @@ from refreshops.functions import column
 from refreshops.functions.statuses import FLOW_TYPE
 from refreshops.functions.text import Comparison
 from refreshops.operators.calls import OUTCOME, TURN, last_call
+from refreshops.operators.joins import skew_join
 
 
 def update_states(jobs: DataFrame, calls: DataFrame, compare: Comparison = column) -> DataFrame:
@@ -14,6 +15,21 @@ def update_states(jobs: DataFrame, calls: DataFrame, compare: Comparison = colum
     return merge_states(jobs, state_changes(calls, compare), compare)
 
 
+def without_older_runs(
+    jobs: DataFrame, calls: DataFrame, compare: Comparison = column
+) -> DataFrame:
+    """The calls less the registrations that would set a job's state back to an earlier run.
+
+    A job's newest run is the one that started last, be it stored or in the batch. A run without a
+    start is older than any that has one.
+    """
+    named, stored = (rows.withColumn("name", compare("job_name")) for rows in (calls, jobs))
+    starts = named.select("name", "start_time").union(stored.select("name", "start_time"))
+    newest = starts.groupBy("name").agg(F.max("start_time").alias("newest"))
+    dated = skew_join(named, newest, "name")
+    return dated.where("action != 'register' OR start_time <=> newest").select(*calls.columns)
+
+
 def state_changes(calls: DataFrame, compare: Comparison = column) -> DataFrame:
     """Per job, the calls that decide its state, in the form that ``merge_states`` takes."""
     return calls.groupBy(compare("job_name").alias("name")).agg(

@@ -13,7 +13,7 @@ from refreshops.functions import column
 from refreshops.functions.text import Comparison, comparison
 from refreshops.operators import calls, log_updates
 from refreshops.operators.calls import FLOW_ACTIONS, RUN_ACTIONS
-from refreshops.operators.state_updates import update_states
+from refreshops.operators.state_updates import update_states, without_older_runs
 from refreshops.sources import DataDir, WorkingCopies
 from refreshops.sources.tables import declared
 
@@ -37,9 +37,15 @@ def register_executions(
     return _apply_feed(WorkingCopies(spark, data_dir, out_dir), ["register"], ["executions"])
 
 
-def register_jobs(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Set each job's state to the run that was registered for it last."""
-    return _apply_feed(WorkingCopies(spark, data_dir, out_dir), ["register"], ["jobs"])
+def register_jobs(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, monotonic: bool = False
+) -> DataFrame:
+    """Set each job's state to the run that was registered for it last.
+
+    With ``monotonic``, a run that is registered late does not replace one that started after it.
+    """
+    copies = WorkingCopies(spark, data_dir, out_dir)
+    return _apply_feed(copies, ["register"], ["jobs"], monotonic=monotonic)
 
 
 def log_calls_apply(
@@ -48,14 +54,16 @@ def log_calls_apply(
     out_dir: str | None = None,
     with_mixed_calls: bool = False,
     case_blind: bool = False,
+    monotonic: bool = False,
 ) -> DataFrame:
     """Apply flows' calls and registrations together to both tables, and return the run log.
 
     ``with_mixed_calls`` takes that feed into the same order. With ``case_blind``, job names and run
-    ids match whatever their case and trailing spaces.
+    ids match whatever their case and trailing spaces. With ``monotonic``, the registration of an
+    older run enters the log but leaves the job's state alone.
     """
-    copies = WorkingCopies(spark, data_dir, out_dir)
-    return _apply_feed(copies, RUN_ACTIONS, _BOTH, with_mixed_calls, comparison(case_blind))
+    copies, compare = WorkingCopies(spark, data_dir, out_dir), comparison(case_blind)
+    return _apply_feed(copies, RUN_ACTIONS, _BOTH, with_mixed_calls, compare, monotonic)
 
 
 def apply_calls(
@@ -64,16 +72,22 @@ def apply_calls(
     actions: Sequence[str] = RUN_ACTIONS,
     targets: Sequence[str] = _BOTH,
     compare: Comparison = column,
+    monotonic: bool = False,
 ) -> None:
     """Have the next commit apply usable calls of these actions to the target tables."""
     due = {name: copies.take(name, usable, calls.receipt()) for name in targets}
+
+    def new_states(jobs: DataFrame) -> DataFrame:
+        heeded = without_older_runs(jobs, due["jobs"], compare) if monotonic else due["jobs"]
+        return update_states(jobs, heeded, compare)
+
     if "executions" in targets:
         copies.update_log(
             lambda log: log_updates.update_log(log, due["executions"], actions, compare),
             lambda log: log_updates.touched_starts(log, due["executions"], actions, compare),
         )
     if "jobs" in targets:
-        copies.update("jobs", lambda jobs: update_states(jobs, due["jobs"], compare))
+        copies.update("jobs", new_states)
 
 
 def _apply_feed(
@@ -82,8 +96,9 @@ def _apply_feed(
     targets: Sequence[str],
     with_mixed_calls: bool = False,
     compare: Comparison = column,
+    monotonic: bool = False,
 ) -> DataFrame:
     feed = copies.tables.calls(with_mixed_calls)
-    apply_calls(copies, calls.usable_calls(feed, actions), actions, targets, compare)
+    apply_calls(copies, calls.usable_calls(feed, actions), actions, targets, compare, monotonic)
     store = copies.commit(skipped_calls=calls.skipped_calls(feed, actions))
     return declared(store.read(targets[0]), targets[0])

@@ -23,17 +23,20 @@ def item_poll_decisions(
     data_dir: DataDir,
     out_dir: str | None = None,
     cutoff: datetime | None = None,
+    drop_never_run: bool = False,
 ) -> DataFrame:
     """Find each polled item's latest run, record it, and decide whether to refresh the item.
 
     In one commit the run is merged into working copies of ``executions`` and ``jobs``, the poll is
     audited in one of ``refresh_attempt_log``, and ``refreshes_to_start`` lists the calls to make.
+    An item without a run adds a placeholder to the log with every poll, unless ``drop_never_run``.
     """
     copies = WorkingCopies(spark, data_dir, out_dir)
     decided = decided_polls(copies.tables, cutoff or copies.tables.stored_cutoff())
     polled, audited = side_by_side(spark, lambda: stage(decided), lambda: attempt_log_copy(copies))
     decisions = polled.where("readable")
-    apply_calls(copies, polls.as_registrations(decisions), ["register"])
+    recorded = decisions.where("has_run") if drop_never_run else decisions
+    apply_calls(copies, polls.as_registrations(recorded), ["register"])
     copies.commit(
         refresh_attempt_log=adding(attempts.new_entries(audited, decisions)),
         refreshes_to_start=polls.refreshes_to_start(decisions),

@@ -61,3 +61,21 @@ def test_registrations_and_flow_calls_meet_on_one_run(spark, tmp_path):
 def test_a_rerun_adds_no_start_twice(spark, awkward_dir, out_dir):
     first = rows_of(logging_calls.log_executions(spark, awkward_dir, out_dir))
     assert rows_of(logging_calls.log_executions(spark, awkward_dir, out_dir)) == first
+
+
+@pytest.mark.parametrize("job", [logging_calls.register_jobs, logging_calls.log_calls_apply])
+def test_monotonic_states_never_go_back_to_an_older_run(spark, tmp_path, out_dir, job):
+    early, late = at("29 10:00"), at("30 10:00")
+    stored = [{"job_name": name, "start_time": late, "result": "stored"} for name in "abc"]
+    told = [("a", early), ("b", late), ("c", None), ("d", late), ("d", early), ("e", None)]
+    shared = {"action": "register", "called_at": at("30 12:00"), "execution_id": "cycle"}
+    calls = [
+        {**shared, "call_id": n, "job_name": name, "start_time": start, "result": f"call {n}"}
+        for n, (name, start) in enumerate(told)
+    ]
+    job(spark, write_tables(tmp_path, jobs=stored, log_calls=calls), out_dir, monotonic=True)
+    states = dict(rows_of(Tables(spark, out_dir)["jobs"], "job_name", "result"))
+    assert states == {"a": "stored", "b": "call 1", "c": "stored", "d": "call 3", "e": "call 5"}
+    assert TableStore(spark, out_dir).read("jobs_receipts").count() == len(calls)
+    if job is logging_calls.log_calls_apply:
+        assert Tables(spark, out_dir)["executions"].count() == len(calls)

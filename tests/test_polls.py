@@ -119,3 +119,11 @@ def test_the_history_sets_unreadable_polls_aside(spark, tmp_path, out_dir):
     history = replies.run_history_load(spark, write_tables(tmp_path, run_polls=polls * 2), out_dir)
     assert rows_of(history, "run_id", "polls") == [("r", 1)]
     assert rows_of(TableStore(spark, out_dir).read("unreadable_polls"), "poll_id") == [(3,)]
+
+
+def test_an_item_that_never_ran_can_be_refreshed_without_a_placeholder(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, run_polls=[poll(1), poll(2, run("Completed"))])
+    decisions = replies.item_poll_decisions(spark, data_dir, out_dir, drop_never_run=True)
+    assert rows_of(decisions, "result", "should_trigger") == [("NeverRun", True), ("OK", False)]
+    for name in ("executions", "jobs"):
+        assert rows_of(Tables(spark, out_dir)[name], "job_name") == [("job 2",)]
