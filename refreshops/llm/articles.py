@@ -82,7 +82,8 @@ def _replies(page: Page, holds: Mapping[Role, set]) -> set[Role]:
     """
     around = {}
     for role in page.roles[1:]:
-        around[role] = role.parent if role.parent.tag == "article" else around.get(role.parent)
+        if not role.is_marked:
+            around[role] = role.parent if role.parent.tag == "article" else around.get(role.parent)
     written = {outer for role, outer in around.items() if outer and role.tag == "p"}
     nested = (role for role, outer in around.items() if role.tag == "article" and outer in written)
     untitled = (role for role in nested if holds[role].isdisjoint(HEADINGS | {"content"}))

@@ -2,6 +2,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from refreshops.llm import queries, templates
 from refreshops.llm.articles import main_text
@@ -158,6 +160,23 @@ def test_replies_and_teasers_within_the_article_go(section):
     assert main_text(parse(page)) == "T a z"
 
 
+def test_a_byline_does_not_make_the_body_of_an_article_a_reply():
+    page = "<article><header><h1>T</h1><p>by me</header><article><p>a<footer>no</footer>"
+    assert main_text(parse(page)) == "T by me a"
+
+
+TAGS = "article div section h1 h2 p footer td".split()
+PIECES = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+PIECES += ["<section id=related-work>", " Related work ", " 3 comments ", " text ", "<b class=ad>"]
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(PIECES), min_size=5, max_size=40))
+def test_any_tag_soup_gives_some_of_its_words_in_their_order(pieces):
+    words = iter(" ".join(piece for piece in pieces if "<" not in piece).split())
+    assert all(word in words for word in main_text(parse("".join(pieces))).split())
+
+
 def test_very_long_deep_and_broken_pages(spark):
     long_text = prose(1, 300_000)
     pages = [f"<article><p>{long_text}", "<div>" * 20_000 + "deep", "x" + "<a " * 50_000, None, ""]
