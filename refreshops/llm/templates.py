@@ -2,17 +2,19 @@
 
 After Arasu and Garcia-Molina (2003): a token is an element's role, or a text in a role. Tokens that
 occur equally often on every page of a host, and so share an occurrence vector, were put there
-together by the template. The classes of such tokens that are frequent, keep their order and nest in
-each other make up the template. The rest of a page fills its slots, and one slot is the article.
+together by the template. The roles that recur, and the texts of the recurring classes that have
+markup of their own and keep their order, make up the template. The rest of a page fills its slots,
+and one slot is the article. A role is on no more pages than its parent, so the roles always nest.
 
-Spark finds the classes by grouping tokens, so a host's pages are never gathered in one place.
+Spark finds the classes by grouping tokens, so a host's pages are never gathered in one place, and a
+host can have any number of layouts.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refreshops.llm.articles import main_text
@@ -22,15 +24,17 @@ from refreshops.llm.markup import Page, parse
 from refreshops.llm.tables import join_measured
 from refreshops.llm.workers import prepare_workers
 from refreshops.operators.joins import skew_join
-from refreshops.session import stage
+from refreshops.session import stage, stage_and_count
 
 MIN_PAGES = 5
-MIN_SUPPORT = 0.2
+# A template of more tokens is not gathered into one row; each page looks up its own tokens instead.
+TOKENS_PER_ROW = 1024
 
 # A class is ordered if this share of its pages have its tokens in one and the same order.
 _AGREEMENT = 0.9
-_TEMPLATE = "fixed array<long>, slots array<long>, sizes array<double>"
-_TOKENS = "array<struct<token: long, parent: long, is_role: boolean, count: long, chars: long>>"
+_CLASS = ["site", "support", "vector"]
+_TOKENS = """array<struct<
+    token: long, parent: long, is_role: boolean, count: long, chars: long, article_chars: long>>"""
 _TOKEN = pa.struct(
     {
         "token": pa.int64(),
@@ -38,6 +42,7 @@ _TOKEN = pa.struct(
         "is_role": pa.bool_(),
         "count": pa.int64(),
         "chars": pa.int64(),
+        "article_chars": pa.int64(),
     }
 )
 
@@ -50,63 +55,107 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     text. Each row gives one row, also if it is repeated, and other columns are ignored.
     """
     prepare_workers()
-    templates = deduce_templates(pages) if templates is None else templates
-    size = 8 * F.size("template.fixed") + 16 * F.size("template.slots")
+    templates = stage(deduce_templates(pages) if templates is None else templates)
+    sizes = templates.groupBy("site").count()
+    large, large_count = stage_and_count(sizes.where(F.col("count") > TOKENS_PER_ROW).drop("count"))
     hosted = pages.select("page_id", "url", "html", _site())
-    matched = join_measured(hosted, templates, "site", "left", extra_bytes=size)
-    text = F.arrow_udf(_main_texts, "string").asNondeterministic()(or_empty("html"), "template")
-    extracted = matched.select("page_id", "url", text.alias("text"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    if not large_count:
+        return _extracted(hosted, templates, ["site"])
 
+    by_site = (join_measured(rows, large, "site", "left_anti") for rows in (hosted, templates))
+    by_page = join_measured(hosted, large, "site", "left_semi").select("*", _page())
+    tokens = by_page.select("site", "page", F.explode(_page_tokens()["token"]).alias("token"))
+    own = skew_join(tokens, templates, ["site", "token"])
+    return _extracted(*by_site, ["site"]).union(_extracted(by_page, own, ["site", "page"]))
 
-def deduce_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_support: float = MIN_SUPPORT
-) -> DataFrame:
-    """The ``template`` of each ``site`` (the hash of a host) that has one.
 
-    It lists the ``fixed`` texts, and the roles that are its ``slots`` with the ``sizes`` in
-    characters that fill them on average. A class must be on ``min_pages`` pages and on the share
-    ``min_support`` of its host's, so a template has no more tokens than a few pages have.
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """A row for each ``token`` in the template of each ``site`` (the hash of a host).
+
+    A slot has the ``size`` in characters that fills it on average, and a fixed text has none. A
+    class must be on ``min_pages`` pages, however many others its host has.
     """
-    hosted = pages.where(url_host("url") != "")
-    page, tokens = F.xxhash64("page_id", "html"), per_text(_tokens, _TOKENS)(or_empty("html"))
-    parsed = stage(hosted.select(_site(), page.alias("page"), tokens.alias("tokens")))
+    parsed = stage(pages.where(url_host("url") != "").select(_site(), _page(), _page_tokens()))
     exploded = parsed.select("site", "page", F.posexplode("tokens"))
     seen = exploded.select("site", "page", "pos", "col.*")
 
     # A sum of hashes stands for the whole vector, and can be put together from partial sums.
-    vector = F.sum(F.hash("page", "count")).alias("vector")
-    totals = F.expr("count(*) AS support"), F.expr("sum(chars) AS chars")
-    counted = seen.groupBy("site", "token", "parent", "is_role").agg(vector, *totals)
-    sizes = parsed.groupBy("site").agg(F.count("*").alias("pages"))
-    recurring = skew_join(counted.where(F.col("support") >= min_pages), sizes, "site")
-    frequent = stage(recurring.where(F.col("support") >= min_support * F.col("pages")))
-
-    same_class = ["site", "support", "vector"]
-    members = F.collect_list(F.struct("token", "parent", "is_role", "chars")).alias("members")
-    classes = frequent.groupBy(*same_class).agg(members)
-    placed = join_measured(seen, frequent.select("token", *same_class), ["site", "token"])
+    vector = F.sum(F.hash("page", "count")).alias("vector"), F.expr("count(*) AS support")
+    totals = (F.sum(name).alias(name) for name in ("chars", "article_chars"))
+    counted = seen.groupBy("site", "token", "parent", "is_role").agg(*vector, *totals)
+    recurring = stage(counted.where(F.col("support") >= min_pages))
+
+    roles = recurring.where("is_role")
+    fixed = stage(_in_order(_of_layouts(recurring.where("NOT is_role"), roles), seen))
+    slots = _less_texts(roles, fixed).selectExpr("site", "token", "varying / support AS size")
+    return slots.unionByName(fixed.select("site", "token"), allowMissingColumns=True)
+
+
+def _of_layouts(texts: DataFrame, roles: DataFrame) -> DataFrame:
+    """The texts whose class is part of a layout.
+
+    A class needs markup of its own, as texts alone can go together by chance or by being copied.
+    Even then it is a copy if it puts most of its pages' articles into slots that otherwise vary.
+    """
+    texts = stage(skew_join(texts, roles.select(*_CLASS).distinct(), _CLASS, "left_semi"))
+    slots = _less_texts(roles, texts).where("2 * varying > chars")
+    filling = skew_join(texts, slots.selectExpr("site", "token AS parent"), ["site", "parent"])
+    shares = filling.groupBy(*_CLASS).agg(F.expr("2 * sum(chars) > max(article_chars) AS is_copy"))
+    return skew_join(texts, shares.where("is_copy"), _CLASS, "left_anti")
+
+
+def _in_order(texts: DataFrame, seen: DataFrame) -> DataFrame:
+    """The texts whose class keeps its order."""
+    placed = join_measured(seen, texts.select("token", *_CLASS), ["site", "token"])
     order = F.expr("xxhash64(sort_array(collect_set(struct(pos, token))).token) AS sequence")
-    orders = placed.groupBy(*same_class, "page").agg(order).groupBy(*same_class, "sequence").count()
-    agreed = orders.groupBy(*same_class).agg(F.expr("max(count) / sum(count) AS agreement"))
-    ordered = classes.join(agreed.where(F.col("agreement") >= _AGREEMENT), same_class, "left_semi")
+    orders = placed.groupBy(*_CLASS, "page").agg(order).groupBy(*_CLASS, "sequence").count()
+    agreed = orders.groupBy(*_CLASS).agg(F.expr("max(count) / sum(count) AS agreement"))
+    return skew_join(texts, agreed.where(F.col("agreement") >= _AGREEMENT), _CLASS, "left_semi")
+
 
-    sites = ordered.groupBy("site").agg(F.collect_list(F.struct("support", "members")).alias("all"))
-    nest = F.udf(_nested, _TEMPLATE, useArrow=True)
-    return sites.select("site", nest("all").alias("template"))
+def _less_texts(roles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``varying``: each role's characters without those of the given texts."""
+    taken = texts.groupBy("site", F.col("parent").alias("token")).agg(F.expr("sum(chars) AS taken"))
+    matched = skew_join(roles, taken, ["site", "token"], "left")
+    return matched.withColumn("varying", F.expr("chars - coalesce(taken, 0)"))
+
+
+def _extracted(pages: DataFrame, tokens: DataFrame, on: list[str]) -> DataFrame:
+    """The text of each page, given the template's tokens that go with it by the columns ``on``."""
+    gathered = tokens.groupBy(*on).agg(
+        F.expr("collect_set(token) FILTER (WHERE size IS NULL) AS fixed"),
+        F.expr("collect_set(struct(token, size)) FILTER (WHERE size IS NOT NULL) AS slots"),
+    )
+    templates = gathered.selectExpr(*on, "struct(fixed, slots.token slots, slots.size) AS template")
+    size = 8 * F.size("template.fixed") + 16 * F.size("template.slots")
+    matched = join_measured(pages, templates, on, "left", extra_bytes=size)
+    text = F.arrow_udf(_main_texts, "string").asNondeterministic()(or_empty("html"), "template")
+    extracted = matched.select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _site() -> Column:
     return F.xxhash64(url_host("url")).alias("site")
 
 
+def _page() -> Column:
+    return F.xxhash64("page_id", "html").alias("page")
+
+
+def _page_tokens() -> Column:
+    return per_text(_tokens, _TOKENS)(or_empty("html")).alias("tokens")
+
+
 def _parsed(pages: pa.Array) -> Iterator[Page]:
     """Spark does not check that its strings are UTF-8, and crawled ones often are not."""
     return (parse(html.as_buffer().to_pybytes().decode(errors="replace")) for html in pages)
 
 
 def _tokens(pages: pa.Array) -> pa.Array:
-    """Each page's roles and texts, how often they occur, and their characters outside links."""
+    """Each page's roles and texts, how often they occur, and their characters outside links.
+
+    Each comes with the length of the article that the page has if it is judged by itself.
+    """
     listed = []
     for page in _parsed(pages):
         texts, chars = {}, Counter()
@@ -116,37 +165,12 @@ def _tokens(pages: pa.Array) -> pa.Array:
             entry[3] += block.chars
             chars[block.role] += block.chars
         roles = [(r.token, (r.parent or r).token, True, r.count, chars[r]) for r in page.roles]
-        listed.append(roles + [(token, *entry) for token, entry in texts.items()])
+        tokens = roles + [(token, *entry) for token, entry in texts.items()]
+        article_chars = len(main_text(page))
+        listed.append([(*token, article_chars) for token in tokens])
     return pa.array(listed, pa.list_(_TOKEN))
 
 
-def _nested(classes: list) -> tuple[list[int], list[int], list[float]]:
-    """Nest a host's classes from the root inwards, leaving out those that hang in no other.
-
-    A class needs markup of its own, as texts alone can go together by chance or by being copied.
-    """
-    waiting, texts, chars, support = list(classes), [], {}, {}
-
-    def fits(group: Row) -> bool:
-        parents = {token.token: token.parent for token in group.members if token.is_role}
-        return bool(parents) and all(up in parents or up in support for up in parents.values())
-
-    while nesting := list(filter(fits, waiting)):
-        waiting = [group for group in waiting if not fits(group)]
-        for group in nesting:
-            for token in group.members:
-                if token.is_role:
-                    chars[token.token], support[token.token] = token.chars, group.support
-                else:
-                    texts.append(token)
-    fixed = []
-    for text in texts:
-        if text.parent in chars:
-            chars[text.parent] -= text.chars
-            fixed.append(text.token)
-    return fixed, list(support), [chars[role] / pages for role, pages in support.items()]
-
-
 def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
     def extract(page: Page, template: pa.Scalar) -> str:
         if not template.is_valid:

@@ -48,6 +48,39 @@ def test_the_template_removes_what_no_markup_gives_away(spark, without_broadcast
     assert all("Tell a friend" in text for text in extracted(spark, pages, host=None))
 
 
+def ten_layouts():
+    """Twelve pages in each of ten layouts, and their articles."""
+    pages, articles = zip(*map(unmarked_page, range(120)))
+    names = (f'class="{"klmnopqrst"[n // 12]} ' for n in range(120))
+    return [page.replace('class="', name) for page, name in zip(pages, names)], list(articles)
+
+
+def test_each_of_a_hosts_many_layouts_has_its_template(spark):
+    pages, articles = ten_layouts()
+    assert extracted(spark, pages) == articles
+
+
+def test_a_template_too_large_for_one_row_is_applied_whole(spark, without_broadcasts):
+    pages, articles = ten_layouts()
+    lines = "".join(f"<li><a>Section {n}</a>" for n in range(150))
+    rows = [(n, "x://large/", page.replace("<ul>", f"<ul>{lines}")) for n, page in enumerate(pages)]
+    rows += [rows[-1], *((120 + n, "x://small/", page) for n, page in enumerate(pages[:12]))]
+    both = spark.createDataFrame([*rows, (200, None, "<p>alone")], PAGES)
+    deduced = templates.deduce_templates(both)
+    texts = [text for _, text in rows_of(templates.extract_text(both, deduced), "page_id", "text")]
+    assert texts == [*articles, articles[-1], *articles[:12], "alone"]
+    (small,), (large,) = rows_of(deduced.groupBy("site").count(), "count")
+    assert small < templates.TOKENS_PER_ROW < large
+
+
+def test_a_copied_article_with_markup_of_its_own_is_no_layout(spark):
+    copied = f"<p>{prose(1, 60)}</p> <blockquote>{prose(2, 9)}</blockquote>"
+    bodies = [f"{copied} <p>Version {n}" for n in range(6)]
+    bodies += [f"<p>{prose(n, 90)}" for n in range(3, 50)]
+    pages = [f"<nav>menu</nav><div class=x>{body}</div>" for body in bodies]
+    assert extracted(spark, pages) == [re.sub("<[^>]*>", "", body) for body in bodies]
+
+
 def test_templates_serve_pages_that_they_were_not_deduced_from(spark):
     known = [(n, f"http://NEWS.example/{n}", unmarked_page(n)[0]) for n in range(10)]
     deduced = templates.deduce_templates(spark.createDataFrame(known, PAGES))
