@@ -2,14 +2,15 @@
 
 After Arasu and Garcia-Molina (2003): a token is an element's role, or a text in a role. Tokens that
 occur equally often on every page of a host, and so share an occurrence vector, were put there
-together by the template. The roles that recur, and the texts of the recurring classes that have
-markup of their own and keep their order, make up the template. The rest of a page fills its slots,
-and one slot is the article. A role is on no more pages than its parent, so the roles always nest.
+together by the template. It is made up of the roles that recur, and of the texts that keep their
+order in a recurring class with markup of its own. The rest of a page fills its slots, and one slot
+is the article. A role is on no more pages than its parent, so the roles always nest.
 
 Spark finds the classes by grouping tokens, so a host's pages are never gathered in one place, and a
 host can have any number of layouts.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,7 +31,7 @@ MIN_PAGES = 5
 # A template of more tokens is not gathered into one row; each page looks up its own tokens instead.
 TOKENS_PER_ROW = 1024
 
-# A class is ordered if this share of its pages have its tokens in one and the same order.
+# A text keeps its order if it is in its usual place on this share of its pages.
 _AGREEMENT = 0.9
 _CLASS = ["site", "support", "vector"]
 _TOKENS = """array<struct<
@@ -105,12 +106,38 @@ def _of_layouts(texts: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def _in_order(texts: DataFrame, seen: DataFrame) -> DataFrame:
-    """The texts whose class keeps its order."""
+    """The texts that keep their place among those of their class in the same role.
+
+    A box that moves about the page takes its texts along, and so breaks no order.
+    """
+    siblings = [*_CLASS, "parent"]
     placed = join_measured(seen, texts.select("token", *_CLASS), ["site", "token"])
-    order = F.expr("xxhash64(sort_array(collect_set(struct(pos, token))).token) AS sequence")
-    orders = placed.groupBy(*_CLASS, "page").agg(order).groupBy(*_CLASS, "sequence").count()
-    agreed = orders.groupBy(*_CLASS).agg(F.expr("max(count) / sum(count) AS agreement"))
-    return skew_join(texts, agreed.where(F.col("agreement") >= _AGREEMENT), _CLASS, "left_semi")
+    order = F.expr("sort_array(collect_set(struct(pos, token))).token AS sequence")
+    sequences = placed.groupBy(*siblings, "page").agg(order).where("size(sequence) > 1")
+    orders = stage(sequences.groupBy(*siblings, "sequence").count())
+    usual = orders.groupBy(*siblings).agg(
+        F.expr("max(struct(count, sequence)).sequence AS usual"), F.expr("sum(count) AS pages")
+    )
+    unusual = skew_join(orders, usual, siblings).where("sequence != usual")
+    displaced = F.udf(_displaced, "array<long>", useArrow=True)("sequence", "usual")
+    moves = unusual.withColumn("token", F.explode(displaced)).groupBy("site", "token", "pages")
+    agreed = moves.agg(F.expr("(pages - sum(count)) / pages AS agreement"))
+    moving = agreed.where(F.col("agreement") < _AGREEMENT)
+    return skew_join(texts, moving, ["site", "token"], "left_anti")
+
+
+def _displaced(sequence: list[int], usual: list[int]) -> list[int]:
+    """The fewest tokens without which a sequence has the usual order."""
+    places, ends, chains = {token: place for place, token in enumerate(usual)}, [], [None]
+    for token in sequence:
+        length = bisect_left(ends, places[token])
+        ends[length : length + 1] = [places[token]]
+        chains[length + 1 : length + 2] = [(token, chains[length])]
+    longest = chains[-1]
+    while longest:
+        token, longest = longest
+        del places[token]
+    return list(places)
 
 
 def _less_texts(roles: DataFrame, texts: DataFrame) -> DataFrame:

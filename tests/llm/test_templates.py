@@ -81,6 +81,21 @@ def test_a_copied_article_with_markup_of_its_own_is_no_layout(spark):
     assert extracted(spark, pages) == [re.sub("<[^>]*>", "", body) for body in bodies]
 
 
+def test_a_box_that_moves_leaves_the_template_whole(spark):
+    pages, articles = zip(*map(unmarked_page, range(12)))
+    box = '<div class="g"><h4>Our offer</h4><p>Buy one now.</p></div>'
+    places = ['<div class="b">', '<div class="e">'] * 6
+    moved = [page.replace(place, box + place) for page, place in zip(pages, places)]
+    assert extracted(spark, moved) == list(articles)
+
+
+def test_only_the_text_that_breaks_the_order_leaves_the_template(spark):
+    pages, articles = zip(*map(unmarked_page, range(12)))
+    lines = ["Moving.<p>One.<p>Two.<p>Three.", "One.<p>Two.<p>Three.<p>Moving."] * 6
+    moved = [page.replace("Tell a friend about us.", line) for page, line in zip(pages, lines)]
+    assert extracted(spark, moved) == [f"{article} Moving." for article in articles]
+
+
 def test_templates_serve_pages_that_they_were_not_deduced_from(spark):
     known = [(n, f"http://NEWS.example/{n}", unmarked_page(n)[0]) for n in range(10)]
     deduced = templates.deduce_templates(spark.createDataFrame(known, PAGES))
