@@ -1,9 +1,13 @@
 """Grouping failure messages into families with a common cause.
 
-A message is reduced to its plain words. MinHash bands put word lists that share many words into
-common buckets. Each list is compared only with the most frequent list of each of its buckets, and
-those that resemble each other, directly or through others, make a family. How many families there
-are is thus up to the data. Messages that resemble no known family form new ones in the same way.
+A message is reduced to its plain words. Word lists that resemble each other, directly or through
+others, make a family. How many families there are is thus up to the data. Messages that resemble no
+known list form new families in the same way.
+
+No pair is missed: two lists that resemble each other share one of the rarest words of both (prefix
+filtering, Chaudhuri, Ganti and Kaushik, 2006), so each such word is a bucket. A list is first
+compared with its buckets' exemplars, which settles the many variants of one message cheaply, and
+then with all other members that could still change its result.
 """
 
 from dataclasses import dataclass
@@ -22,11 +26,10 @@ from refreshops.session import stage, stage_and_count
 
 # Two word lists resemble each other if they share this part of their words (Dice coefficient).
 MIN_SIMILARITY = 0.6
-# With two hashes in each band, lists that just resemble each other meet in 99% of all cases.
-_BANDS = 24
 
-_SIMILARITY = """if(words = exemplar, 1,
-    2 * size(array_intersect(words, exemplar)) / (size(words) + size(exemplar))) AS similarity"""
+_SIMILARITY = "2 * size(array_intersect(words, other)) / (size(words) + size(other))"
+# The most that two lists can be alike if the bucket's word is the rarest that they share.
+_AT_BEST = "2 * least(rest, other_rest) / (size(words) + size(other))"
 _MOST_FREQUENT = "min(struct(-failures, words)).words"
 
 
@@ -46,9 +49,9 @@ def with_words(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FamilyModel:
-    """``buckets`` has the ``exemplar`` of each ``bucket``, and the ``family`` of that."""
+    """``lists`` has the ``words`` of each known list, its ``failures`` and its ``family``."""
 
-    buckets: DataFrame
+    lists: DataFrame
 
     @classmethod
     def fit(cls, messages: DataFrame) -> "FamilyModel":
@@ -57,22 +60,22 @@ class FamilyModel:
         wordless = messages.sparkSession.sql("SELECT array() AS words, 1 AS failures")
         counts = messages.select("words", "failures").union(wordless).groupBy("words").sum()
         lists = stage(counts.toDF("words", "failures"))
-        named = _families(lists).withColumnRenamed("words", "exemplar")
-        return cls(_exemplars(lists).join(named, "exemplar"))
+        return cls(lists.join(_families(lists), "words"))
 
     def assign(self, messages: DataFrame) -> DataFrame:
-        """Add ``family``, ``new_family`` and the ``similarity`` to the nearest known exemplar."""
+        """Add ``family``, ``new_family`` and the ``similarity`` to the nearest known list.
+
+        In a new family no known list is near, and ``similarity`` is that of the best one tried.
+        """
         lists = messages.groupBy("words").agg(F.count("*").alias("failures"))
-        compared = skew_join(_in_buckets(lists), self.buckets, "bucket", "left")
-        nearest = (
-            compared.selectExpr("words", "failures", "family", _SIMILARITY)
-            .groupBy("words", "failures")
-            .agg(F.expr("max(struct(if(family IS NULL, 0, similarity) AS similarity, family))"))
-        )
+        known = self.lists.selectExpr("words", "family", "1D AS similarity")
+        nearest, new_count = stage_and_count(lists.join(known, "words", "left"), "family IS NULL")
         is_new = f"similarity < {MIN_SIMILARITY}"
-        nearest, new_count = stage_and_count(
-            nearest.toDF("words", "failures", "best").select("words", "failures", "best.*"), is_new
-        )
+        if new_count:
+            unseen = nearest.where("family IS NULL").select("words", "failures")
+            matched = unseen.join(_nearest(unseen, self.lists), "words", "left")
+            nearest = nearest.where("family IS NOT NULL").unionByName(matched)
+            nearest, new_count = stage_and_count(nearest.fillna({"similarity": 0}), is_new)
         if new_count:
             unknown = nearest.where(is_new).drop("family")
             founded = unknown.join(_families(unknown), "words")
@@ -81,27 +84,89 @@ class FamilyModel:
         return skew_join(messages, assigned, "words")
 
 
-def _in_buckets(lists: DataFrame) -> DataFrame:
-    """Each list in the bucket of every band, and in one for just its own words."""
-    least = "array_min(transform(words, word -> xxhash64(word, {})))".format
-    bands = f"transform(sequence(1, {_BANDS}), n -> xxhash64(n, {least('n')}, {least('-n')}))"
-    buckets = f"array_append({bands}, xxhash64(sort_array(words)))"
-    return lists.selectExpr("words", "failures", f"explode({buckets}) AS bucket")
+def _word_counts(lists: DataFrame) -> DataFrame:
+    return stage(lists.selectExpr("explode(words) AS bucket").groupBy("bucket").count())
+
+
+def _in_buckets(lists: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Each list in the ``bucket`` of every word that can be the rarest it shares with a like one.
+
+    ``rest`` is the number of its words from that one on, the rarest coming first.
+    """
+    nodes = lists.withColumn("node", F.xxhash64("words"))
+    words = nodes.selectExpr("node", "explode(words) AS bucket")
+    rarest_first = F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS ranked")
+    ranked = skew_join(words, word_counts, "bucket", "left").groupBy("node").agg(rarest_first)
+    placed = nodes.join(ranked, "node").selectExpr("*", "posexplode(ranked) AS (pos, bucket)")
+    members = placed.selectExpr(*nodes.columns, "bucket", "size(words) - pos AS rest")
+    return stage(members.where(f"2 * rest / (size(words) + rest) >= {MIN_SIMILARITY}"))
+
+
+def _nearest(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``words`` of lists, with the ``family`` of and ``similarity`` to the nearest known."""
+
+    def best(pairs: DataFrame) -> DataFrame:
+        most_alike = F.expr("max(struct(similarity, family)) AS best")
+        return pairs.groupBy("words").agg(most_alike).select("words", "best.*")
+
+    counts, scored = _word_counts(known), ("words", f"{_SIMILARITY} AS similarity", "family")
+    probes, members = _in_buckets(lists, counts), _in_buckets(known, counts)
+    buckets = members.groupBy("bucket").agg(
+        F.expr("min(struct(-failures, words AS other, family)) AS exemplar"),
+        F.expr("min(size(words)) AS shortest"),
+    )
+    tried = skew_join(probes, buckets.select("bucket", "exemplar.*", "shortest"), "bucket")
+    so_far = stage(best(tried.selectExpr(*scored)))
 
+    bounded = skew_join(tried.drop("other", "family"), so_far.drop("family"), "words")
+    hopeful = bounded.where("2 * rest / (size(words) + greatest(rest, shortest)) > similarity")
+    others = members.selectExpr("bucket", "words AS other", "rest AS other_rest", "family")
+    could_win = f"{_AT_BEST} > similarity AND {_AT_BEST} >= {MIN_SIMILARITY}"
+    pairs = skew_join(hopeful, others, "bucket").where(could_win)
+    return best(so_far.union(pairs.where(f"{_SIMILARITY} > similarity").selectExpr(*scored)))
 
-def _exemplars(lists: DataFrame) -> DataFrame:
-    return _in_buckets(lists).groupBy("bucket").agg(F.expr(f"{_MOST_FREQUENT} AS exemplar"))
+
+def _links(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """The edges from ``node`` to ``dst`` of the pairs that are alike, and their number."""
+    alike = pairs.where(f"node != dst AND {_SIMILARITY} >= {MIN_SIMILARITY}")
+    return stage_and_count(alike.selectExpr("node AS src", "dst").distinct())
+
+
+def _with_exemplars(members: DataFrame) -> DataFrame:
+    """Each member of a bucket paired with its most frequent one."""
+    exemplars = members.groupBy("bucket").agg(F.expr(f"{_MOST_FREQUENT} AS other"))
+    return skew_join(members, exemplars.withColumn("dst", F.xxhash64("other")), "bucket")
+
+
+def _across_nodes(members: DataFrame) -> DataFrame:
+    """The pairs in each bucket that may be alike and do not have the same ``node`` yet.
+
+    The members of a bucket's largest node are on one side only, so they never meet each other.
+    """
+    sizes = members.groupBy("bucket", "node").count()
+    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, node)).node AS largest"))
+    members = stage(skew_join(members, largest, "bucket"))
+    others = members.where("node != largest").selectExpr(
+        "bucket", "words AS other", "rest AS other_rest", "node AS dst"
+    )
+    pairs = skew_join(members, others, "bucket")
+    return pairs.where(f"(node = largest OR node < dst) AND {_AT_BEST} >= {MIN_SIMILARITY}")
 
 
 def _families(lists: DataFrame) -> DataFrame:
     """Each list's ``words`` and its ``family``, which is named after its most frequent list."""
-    compared = skew_join(_in_buckets(lists), _exemplars(lists), "bucket").where("words != exemplar")
-    alike = compared.selectExpr("xxhash64(words) AS src", "xxhash64(exemplar) AS dst", _SIMILARITY)
-    links = alike.where(F.col("similarity") >= MIN_SIMILARITY).select("src", "dst").distinct()
+
+    def merged(rows: DataFrame, components: DataFrame) -> DataFrame:
+        matched = skew_join(rows, components, "node")
+        return matched.drop("node").withColumnRenamed("component", "node")
+
+    members = _in_buckets(lists.select("words", "failures"), _word_counts(lists))
     nodes = lists.selectExpr("xxhash64(words) AS node", "words", "failures")
-    edges, edge_count = stage_and_count(links)
-    if not edge_count:
-        return lists.selectExpr("words", "array_join(words, ' ') AS family")
-    members = nodes.join(connected_components(Graph(nodes, edges, BROADCAST_LIMIT)), "node")
-    names = members.groupBy("component").agg(F.expr(f"array_join({_MOST_FREQUENT}, ' ') AS family"))
-    return skew_join(members, names, "component").select("words", "family")
+    for paired in (_with_exemplars, _across_nodes):
+        edges, edge_count = _links(paired(members))
+        if edge_count:
+            graph = Graph(stage(nodes.select("node").distinct()), edges, BROADCAST_LIMIT)
+            components = stage(connected_components(graph))
+            nodes, members = merged(nodes, components), merged(members, components)
+    names = nodes.groupBy("node").agg(F.expr(f"array_join({_MOST_FREQUENT}, ' ') AS family"))
+    return skew_join(nodes, names, "node").select("words", "family")

@@ -87,7 +87,7 @@ def error_families(
     )
     messages = stage(families.with_words(counted))
     training = messages.selectExpr("words", "earlier_failures AS failures").where("failures > 0")
-    saved = store.replace("family_model", families.FamilyModel.fit(training).buckets)
+    saved = store.replace("family_model", families.FamilyModel.fit(training).lists)
     assigned = families.FamilyModel(saved).assign(messages).drop("words")
     assigned = store.replace("error_messages", assigned)
     summary = assigned.groupBy("family", "new_family").agg(

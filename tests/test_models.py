@@ -156,3 +156,52 @@ def test_there_are_as_many_families_as_causes(spark, tmp_path, known):
     pairs = {(cause_of[row.error_message], row.family) for row in assigned}
     assert len(pairs) == len({family for _, family in pairs}) == known + 20
     assert all(row.new_family == (cause_of[row.error_message] >= known) for row in assigned)
+
+
+def test_families_are_those_of_comparing_all_pairs(spark):
+    # Word lists made up for this test: three variants of many causes that share common words.
+    draw, failures = Random(1), {}
+    vocabulary, weights = zip(*((f"w{rank}", 1 / (rank + 3)) for rank in range(300)))
+    for _ in range(600):
+        core = draw.choices(vocabulary, weights, k=draw.randint(2, 9))
+        for _ in range(3):
+            words = core + draw.choices(vocabulary, weights, k=draw.randint(0, 5))
+            failures[tuple(dict.fromkeys(words))] = draw.randint(1, 50)
+    earlier = [words for number, words in enumerate(failures) if number % 3]
+
+    def dice(one, other):
+        return 2 * len(set(one).intersection(other)) / (len(one) + len(other))
+
+    def families_of(lists):
+        waiting, found = set(lists), set()
+        while waiting:
+            family = [waiting.pop()]
+            for words in family:
+                alike = {other for other in waiting if dice(words, other) >= 0.6}
+                waiting -= alike
+                family += alike
+            found.add(frozenset(family))
+        return found
+
+    def families_given(lists):
+        named = defaultdict(set)
+        for words in lists:
+            named[assigned[words].family].add(words)
+        return set(map(frozenset, named.values()))
+
+    def table(lists):
+        rows = [(list(words), failures[words]) for words in lists]
+        return spark.createDataFrame(rows, "words array<string>, failures long")
+
+    rows = FamilyModel.fit(table(earlier)).assign(table(failures)).collect()
+    assigned, expected = {tuple(row.words): row for row in rows}, families_of(earlier)
+    assert len(rows) == len(failures)
+    assert len(families_given(earlier)) == len(expected)
+    assert families_given(earlier) == expected
+    for words in failures.keys() - earlier:
+        row, alike = assigned[words], {(dice(words, k), assigned[k].family) for k in earlier}
+        nearest, _ = max(alike)
+        assert row.new_family == (nearest < 0.6)
+        assert row.new_family or row.similarity == nearest and (nearest, row.family) in alike
+    new = [words for words, row in assigned.items() if row.new_family]
+    assert new and families_given(new) == families_of(new)
