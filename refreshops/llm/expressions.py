@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Appending to an array copies it, so long scans go block by block.
 _SCAN_BLOCK = 256
+# Texts are cut into blocks of this many code points, as a substring costs as much as its position.
+TEXT_BLOCK = 1024
 _URL = "://([^/?#]*)([^?#]*)"
 
 
@@ -56,6 +58,18 @@ def merge_spans(spans: Column) -> Column:
     return let(spans, with_reach)
 
 
+def text_blocks(text: Column) -> Column:
+    """The text in blocks, from which any number of excerpts can be taken cheaply."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), 0)
+
+
+def excerpt(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points of ``text_blocks`` from ``start``, counted from 0, up to before ``end``."""
+    first, last = (F.floor(position / TEXT_BLOCK).cast("int") for position in (start, end))
+    near = F.slice(blocks, first + 1, last - first + 1)
+    return F.substring(F.array_join(near, ""), start % TEXT_BLOCK + 1, end - start)
+
+
 def first_of(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value of the first case whose condition holds; null if none does."""
     first, *others = cases

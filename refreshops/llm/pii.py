@@ -16,7 +16,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refreshops.llm.expressions import let, merge_spans, or_empty, running
+from refreshops.llm.expressions import (
+    TEXT_BLOCK,
+    excerpt,
+    let,
+    merge_spans,
+    or_empty,
+    running,
+    text_blocks,
+)
 from refreshops.llm.logistic import fit_sparse, logit, sigmoid
 from refreshops.llm.pii_labelers import KINDS, LABELERS, candidates
 from refreshops.session import stage
@@ -29,8 +37,6 @@ _EM_STEPS = 200
 # A candidate without any vote is taken to be this likely personal, and to teach this much.
 _UNVOTED_LABEL, _UNVOTED_IMPORTANCE = 0.05, 0.25
 _TRAITS, _BUCKETS_PER_KIND, _RIDGE = 6, 4096, 0.5
-# Texts are cut into blocks of this many code points, as a substring costs as much as its position.
-_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -121,7 +127,7 @@ def redact(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFra
     text = F.col("text")
 
     def masked(spans: Column) -> Column:
-        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+        blocks = text_blocks(text)
         changed = let(merge_spans(spans), lambda apart: let(blocks, partial(_masked, apart)))
         return F.when(F.size(spans) > 0, changed).otherwise(text)
 
@@ -183,16 +189,10 @@ def _spans(text: Column, model: SpanModel, threshold: float) -> Column:
 
 def _masked(spans: Column, blocks: Column) -> Column:
     """The text that ``blocks`` make up, with spans that lie apart replaced by their kinds."""
-
-    def block_of(position: Column) -> Column:
-        return F.floor(position / _BLOCK).cast("int")
-
-    def between(start: Column, end: Column) -> Column:
-        near = F.slice(blocks, block_of(start) + 1, block_of(end) - block_of(start) + 1)
-        return F.substring(F.array_join(near, ""), start % _BLOCK + 1, end - start)
+    between = partial(excerpt, blocks)
 
     def mask_and_gap(span: Column, number: Column) -> Column:
-        until = F.coalesce(F.get(spans, number + 1)["start"], F.size(blocks) * _BLOCK)
+        until = F.coalesce(F.get(spans, number + 1)["start"], F.size(blocks) * TEXT_BLOCK)
         return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"), between(span["end"], until))
 
     opening = between(F.lit(0), spans[0]["start"])

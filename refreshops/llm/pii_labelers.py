@@ -7,11 +7,12 @@ one candidate and votes 1 (personal), -1 (harmless) or 0 (no opinion).
 
 import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from refreshops.llm.expressions import first_of, let, running
+from refreshops.llm.expressions import excerpt, first_of, let, running, text_blocks
 
 # Kinds with a strict form. Possessive repeats and the look-behinds change no match; they keep the
 # search linear in a long run of letters or digits, and off the stack.
@@ -112,16 +113,17 @@ def _matches(
 ) -> Column:
     """Spark tells no positions of matches, but they follow from their lengths and their gaps'."""
 
-    def located(values: Column, gaps: Column) -> Column:
+    def located(values: Column, gaps: Column, blocks: Column) -> Column:
         def candidate(ends: Column, value: Column, number: Column) -> Column:
+            start, end = ends[number + 1] - F.length(value), ends[number + 1]
             return F.struct(
-                (ends[number + 1] - F.length(value)).alias("start"),
-                ends[number + 1].alias("end"),
+                start.alias("start"),
+                end.alias("end"),
                 kind_of(value).alias("kind"),
                 is_certain(value).alias("certain"),
                 value.alias("value"),
-                F.right(gaps[number], F.lit(_CONTEXT)).alias("before"),
-                F.left(gaps[number + 1], F.lit(_CONTEXT)).alias("after"),
+                excerpt(blocks, F.greatest(start - _CONTEXT, F.lit(0)), start).alias("before"),
+                excerpt(blocks, end, end + _CONTEXT).alias("after"),
             )
 
         steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
@@ -131,7 +133,8 @@ def _matches(
         )
 
     def all_located(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
+        split, blocks = F.split(text, pattern), text_blocks(text)
+        found = let(split, lambda gaps: let(blocks, partial(located, values, gaps)))
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), all_located)
