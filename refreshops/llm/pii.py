@@ -26,13 +26,13 @@ from refreshops.llm.expressions import (
     text_blocks,
 )
 from refreshops.llm.logistic import fit_sparse, logit, sigmoid
-from refreshops.llm.pii_labelers import KINDS, LABELERS, candidates
+from refreshops.llm.pii_labelers import KINDS, LABELERS, announced, candidates, passes_test
 from refreshops.session import stage
 
 MAX_TRAINING_SPANS = 20_000
 
-# A labeler's expected reliability weighs as much as this many votes and this share of its own.
-_PRIOR_VOTES, _PRIOR_SHARE = 20, 1.0
+# A labeler's expected reliability weighs as much as this many votes, whatever the corpus.
+_PRIOR_VOTES = 20
 _EM_STEPS = 200
 # A candidate without any vote is taken to be this likely personal, and to teach this much.
 _UNVOTED_LABEL, _UNVOTED_IMPORTANCE = 0.05, 0.25
@@ -48,7 +48,7 @@ class SpanModel:
 
     def probability(self, candidate: Column) -> Column:
         """The probability that a candidate is personal data."""
-        vote_weights = F.lit([float(logit(share)) for share in self.reliabilities.values()])
+        vote_weights = F.lit(_vote_weights(np.array([*self.reliabilities.values()])).tolist())
         # As one text the weights are a single literal, which Spark turns into an array once.
         spelled = F.lit(",".join(f"{weight:.3g}" for weight in self.trait_weights))
         trait_weights = F.split(spelled, ",").cast("array<double>")
@@ -56,11 +56,11 @@ class SpanModel:
         by_traits = F.aggregate(_traits(candidate), bias, lambda odds, at: odds + trait_weights[at])
 
         def log_odds(votes: Column) -> Column:
-            weighed = F.zip_with(votes, vote_weights, operator.mul)
-            by_votes = F.aggregate(weighed, F.lit(0.0), operator.add)
+            by_votes = F.aggregate(votes, F.lit(0.0), operator.add)
             return F.when(F.exists(votes, lambda vote: vote != 0), by_votes).otherwise(by_traits)
 
-        return 1 / (1 + F.exp(-let(_votes(candidate), log_odds)))
+        weighed = F.zip_with(_votes(candidate), vote_weights, operator.mul)
+        return 1 / (1 + F.exp(-let(weighed, log_odds)))
 
 
 def train(docs: DataFrame, max_spans: int = MAX_TRAINING_SPANS) -> SpanModel:
@@ -76,8 +76,12 @@ def train(docs: DataFrame, max_spans: int = MAX_TRAINING_SPANS) -> SpanModel:
     # At most two rows for each way that the labelers can vote, whatever the corpus.
     patterns = sorted(described.groupBy("votes", "certain").sum("count").collect())
     table = np.reshape([[*votes, *rest] for votes, *rest in patterns], (-1, len(LABELERS) + 2))
-    expected = np.array(list(LABELERS.values()))
-    reliabilities, _ = estimate_reliabilities(table[:, :-2], table[:, -2], table[:, -1], expected)
+    votes, certain, counts = table[:, :-2], table[:, -2], table[:, -1]
+    expected, vote_of = np.array(list(LABELERS.values())), dict(zip(LABELERS, votes.T))
+    # Form and issuer err together on a number that only looks like a card, and would confirm each
+    # other. So what fails its test and is not announced is an example of the harmless.
+    harmless = (vote_of[passes_test] < 0) & (vote_of[announced] == 0)
+    reliabilities, _ = estimate_reliabilities(votes, certain, counts, expected, harmless)
 
     examples = described.where("NOT certain").select(F.concat("votes", "traits").alias("all"))
     sample = examples.orderBy(F.xxhash64("all"), "all").take(max_spans)
@@ -88,19 +92,26 @@ def train(docs: DataFrame, max_spans: int = MAX_TRAINING_SPANS) -> SpanModel:
 
 
 def estimate_reliabilities(
-    votes: np.ndarray, certain: np.ndarray, counts: np.ndarray, expected: np.ndarray
+    votes: np.ndarray,
+    certain: np.ndarray,
+    counts: np.ndarray,
+    expected: np.ndarray,
+    harmless: np.ndarray | bool = False,
 ) -> tuple[np.ndarray, np.ndarray]:
     """How often each labeler is right, and how likely each pattern of votes is personal data.
 
     Labelers are taken to err independently (Dawid and Skene, 1979). Candidates that are ``certain``
-    anchor the estimate, and ``expected`` reliabilities hold it where labelers seldom meet.
+    or ``harmless`` anchor the estimate, and ``expected`` reliabilities hold it where labelers
+    seldom meet.
     """
-    cast = counts @ np.abs(votes)
-    prior, reliabilities = _PRIOR_VOTES + _PRIOR_SHARE * cast, expected
+    # A vote that nothing confirms or contradicts tells nothing, and would only slow the steps down.
+    counts = counts * ((np.abs(votes).sum(axis=1) > 1) | np.logical_or(certain, harmless))
+    cast, reliabilities = counts @ np.abs(votes), expected
     for _ in range(_EM_STEPS):
-        personal = np.where(certain, 1, sigmoid(votes @ logit(reliabilities)))
+        by_votes = np.where(harmless, 0, sigmoid(votes @ _vote_weights(reliabilities)))
+        personal = np.where(certain, 1, by_votes)
         right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        reliabilities = (right + prior * expected) / (cast + prior)
+        reliabilities = (right + _PRIOR_VOTES * expected) / (cast + _PRIOR_VOTES)
     return reliabilities, personal
 
 
@@ -138,6 +149,11 @@ def _votes(candidate: Column) -> Column:
     return F.array(*(labeler(candidate) for labeler in LABELERS))
 
 
+def _vote_weights(reliabilities: np.ndarray) -> np.ndarray:
+    """A labeler that does no better than chance is ignored, not taken to mean the opposite."""
+    return np.maximum(logit(reliabilities), 0)
+
+
 def _traits(candidate: Column) -> Column:
     """The buckets of a candidate's shape, its first and last words, and the words around it."""
     value, before, after = (F.lower(candidate[part]) for part in ("value", "before", "after"))
@@ -159,8 +175,9 @@ def _place(candidate: Column) -> Column:
 
 
 def _fit_traits(votes: np.ndarray, traits: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    is_voted = votes.any(axis=1)
-    labels = np.where(is_voted, sigmoid(votes @ logit(reliabilities)), _UNVOTED_LABEL)
+    weighed = votes * _vote_weights(reliabilities)
+    is_voted = weighed.any(axis=1)
+    labels = np.where(is_voted, sigmoid(weighed.sum(axis=1)), _UNVOTED_LABEL)
     importance = np.where(is_voted, 1, _UNVOTED_IMPORTANCE)
     weights = fit_sparse(traits, labels, importance, logit(_UNVOTED_LABEL), _RIDGE)
     return np.pad(weights, (0, len(KINDS) * _BUCKETS_PER_KIND - len(weights)))
