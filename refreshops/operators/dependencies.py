@@ -21,7 +21,7 @@ from refreshops.operators.graph import (
 )
 from refreshops.operators.joins import skew_join
 from refreshops.operators.reach import Reach
-from refreshops.session import stage
+from refreshops.session import stage, stage_and_count
 
 # What the tree view puts between the names of a path, and before a name once per level.
 PATH_SEPARATOR = " > "
@@ -36,11 +36,13 @@ def job_graph(jobs: DataFrame, precedence: DataFrame) -> Graph:
 
     Iterating over numbers instead of names of up to 200 characters keeps every shuffle narrow.
     """
-    nodes = stage(jobs.withColumn("node", F.monotonically_increasing_id()))
+    nodes, node_count = stage_and_count(jobs.withColumn("node", F.monotonically_increasing_id()))
+    is_large = node_count + precedence.count() > BROADCAST_LIMIT
     edges = precedence
     for name, end in (("job_name", "dst"), ("precedent_job_name", "src")):
-        edges = skew_join(edges, nodes.selectExpr(f"job_name AS {name}", f"node AS {end}"), name)
-    return Graph(nodes, stage(edges.select("src", "dst")), BROADCAST_LIMIT)
+        numbers = nodes.selectExpr(f"job_name AS {name}", f"node AS {end}")
+        edges = skew_join(edges, numbers, name, may_broadcast=not is_large)
+    return Graph(nodes, stage(edges.select("src", "dst")), BROADCAST_LIMIT, is_large)
 
 
 def tree_paths(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
@@ -214,9 +216,9 @@ def inherited_priorities(jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """The most urgent priority among each job and all that wait for it, and whose it is."""
     urgency = ("priority", "job_name")
     graph = job_graph(jobs.select(*urgency).orderBy(*urgency), precedence)
-    claimed = graph.nodes.join(least_upstream(graph.reversed()), "node")
+    claimed = graph.join(graph.nodes, least_upstream(graph.reversed()), "node")
     donors = graph.nodes.select("node", *urgency).toDF("least", "effective_priority", "donor")
-    return skew_join(claimed, donors, "least").selectExpr(
+    return graph.join(claimed, donors, "least").selectExpr(
         "job_name",
         "priority",
         "effective_priority",

@@ -34,11 +34,23 @@ class Graph:
     """``nodes``, keyed by ``node``, and ``edges`` between them from ``src`` to ``dst``.
 
     It is broadcast if both together have at most ``broadcast_limit`` rows, else joined by shuffle.
+    It ``is_large`` if it, or the graph that it was taken from, is known to have more.
     """
 
     nodes: DataFrame
     edges: DataFrame
     broadcast_limit: int
+    is_large: bool = False
+
+    def join(
+        self, rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """A ``skew_join`` of tables that grow with the graph, by shuffle if that is large.
+
+        Node numbers pack so tightly that Spark would take a million of them for a small table, and
+        fetch it to the driver again for every join.
+        """
+        return skew_join(rows, other, on, how, may_broadcast=not self.is_large)
 
     def spanned_by(self, edges: DataFrame) -> "Graph":
         """A graph like this one, of other edges and just the nodes that they touch."""
@@ -71,7 +83,8 @@ class Graph:
         on, tasks = ["node", "stays"], spread_partitions(state.sparkSession)
         if link_count > self.broadcast_limit:
             for _ in range(STEPS_IF_SHUFFLED):
-                state = absorb(skew_join(links, state.selectExpr("*", moves), on))
+                leaving = state.selectExpr("*", moves)
+                state = absorb(skew_join(links, leaving, on, may_broadcast=False))
         else:
             if apart or link_count > ROWS_PER_TASK:
                 state = state.repartition(tasks, "node", *apart)

@@ -16,7 +16,11 @@ _SAMPLED_SHARE = 0.01
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no hot key of ``rows`` stays in one task.
 
@@ -24,6 +28,8 @@ def skew_join(
     splits a hot key, but only if both sides are shuffled for this join alone; an aggregation or
     another join on the same key would share the shuffle. Joining on the key's hash as well rules
     that out. In a session where Spark cannot see hot keys, they are salted instead.
+
+    Without ``may_broadcast`` both sides are shuffled, so that neither passes through the driver.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Equal values hash alike only if they also have the same type.
@@ -35,6 +41,8 @@ def skew_join(
     rows, other = rows.select("*", key_hash), other.select("*", key_hash)
     if not _spark_splits_hot_keys(rows.sparkSession):
         rows, other = _salted(rows, other, spread)
+    if not may_broadcast:
+        other = other.hint("merge")
     return rows.join(other, [*keys, spread], how).drop(spread)
 
 
