@@ -60,7 +60,7 @@ def tree_paths(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
         steps.selectExpr("precedent_job_name AS src", "job_name AS dst"),
         BROADCAST_LIMIT // 8,
     )
-    growing = _roots(refresh_jobs, precedence).selectExpr(
+    growing = _roots(graph, refresh_jobs, precedence).selectExpr(
         "job_name AS node", "array(job_name) AS path", "true AS active"
     )
     finished, growing_count = [], 1
@@ -85,16 +85,13 @@ def levels(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """The fewest and most steps from a root to each job; ``max_level`` is null behind a cycle."""
     graph = job_graph(refresh_jobs.select("job_name"), precedence)
     reached = _reached_from_roots(graph, precedence)
-    onward = skew_join(graph.edges, reached.selectExpr("node AS src"), "src", "left_semi")
+    onward = graph.join(graph.edges, reached.selectExpr("node AS src"), "src", "left_semi")
     longest = earliest_finishes(
         replace(graph, nodes=reached, edges=onward),
         reached.selectExpr("node", "1 AS duration", "false AS held"),
     )
-    return (
-        graph.nodes.join(reached, "node")
-        .join(longest, "node")
-        .selectExpr("job_name", "distance AS min_level", "finish - 1 AS max_level")
-    )
+    levelled = graph.join(graph.nodes, graph.join(reached, longest, "node"), "node")
+    return levelled.selectExpr("job_name", "distance AS min_level", "finish - 1 AS max_level")
 
 
 def unreachable(refresh_jobs: DataFrame, precedence: DataFrame) -> DataFrame:
@@ -253,12 +250,12 @@ def _named(rows: DataFrame, graph: Graph, **aliases: str) -> DataFrame:
     return rows
 
 
-def _roots(jobs: DataFrame, precedence: DataFrame) -> DataFrame:
-    return jobs.join(precedence.select("job_name").distinct(), "job_name", "left_anti")
+def _roots(graph: Graph, jobs: DataFrame, precedence: DataFrame) -> DataFrame:
+    return graph.join(jobs, precedence.select("job_name").distinct(), "job_name", "left_anti")
 
 
 def _reached_from_roots(graph: Graph, precedence: DataFrame) -> DataFrame:
-    starts = _roots(graph.nodes, precedence).selectExpr("node", "0 AS distance")
+    starts = _roots(graph, graph.nodes, precedence).selectExpr("node", "0 AS distance")
     return shortest_distances(graph, starts)
 
 

@@ -44,3 +44,7 @@ def broadcasts_of(spark, tmp_path, monkeypatch, capsys):
 
 def test_priorities_are_inherited_without_a_broadcast(broadcasts_of):
     assert broadcasts_of("inherited_priority") == 0
+
+
+def test_levels_are_found_without_a_broadcast(broadcasts_of):
+    assert broadcasts_of("dependency_levels") == 0
