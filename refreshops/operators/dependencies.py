@@ -175,13 +175,13 @@ def finish_times(jobs: DataFrame, precedence: DataFrame) -> DataFrame:
     """Given each job's ``own_micros``: its earliest finish, and the precedent that decides it."""
     graph = job_graph(jobs.select("job_name", "own_micros"), precedence)
     tasks = graph.nodes.selectExpr("node", "own_micros AS duration", "false AS held")
-    timed = graph.nodes.join(earliest_finishes(graph, tasks), "node")
+    timed = graph.join(graph.nodes, earliest_finishes(graph, tasks), "node")
     slowest = (
-        skew_join(graph.edges, timed.withColumnRenamed("node", "src"), "src")
+        graph.join(graph.edges, timed.withColumnRenamed("node", "src"), "src")
         .groupBy(F.col("dst").alias("node"))
         .agg(F.expr("min(struct(-finish, job_name)).job_name AS slowest"))
     )
-    return timed.join(slowest, "node", "left").selectExpr(
+    return graph.join(timed, slowest, "node", "left").selectExpr(
         "job_name",
         "own_micros",
         "finish AS finish_micros",

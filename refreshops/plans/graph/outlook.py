@@ -56,7 +56,8 @@ def critical_path(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     medians = lower_medians(runs.timed_rows(tables["executions"]), "job_name", "duration_micros")
-    jobs = tables["refresh_jobs"].join(medians, "job_name", "left")
+    # There is a median for every job, so they are not fetched to the driver for a broadcast.
+    jobs = tables["refresh_jobs"].join(medians.hint("merge"), "job_name", "left")
     return dependencies.finish_times(
         jobs.selectExpr("job_name", "coalesce(median, 0) AS own_micros"),
         tables["refresh_job_precedence"],

@@ -48,3 +48,7 @@ def test_priorities_are_inherited_without_a_broadcast(broadcasts_of):
 
 def test_levels_are_found_without_a_broadcast(broadcasts_of):
     assert broadcasts_of("dependency_levels") == 0
+
+
+def test_the_critical_path_broadcasts_only_the_medians_totals_per_partition(broadcasts_of):
+    assert broadcasts_of("critical_path") == 1
