@@ -199,11 +199,11 @@ def implied_dependencies(precedence: DataFrame) -> DataFrame:
     suspects = edges = upward.edges
     for end in ("src", "dst"):
         forks = edges.groupBy(end).count().where("count > 1")
-        suspects = skew_join(suspects, forks, end, "left_semi")
+        suspects = upward.join(suspects, forks, end, "left_semi")
     suspects = stage(suspects.selectExpr("src AS origin", "dst AS node"))
     first_steps = edges.selectExpr("dst AS node", "src AS origin", "1 AS distance")
     horizons = suspects.groupBy("origin").agg(F.max("node").alias("horizon"))
-    starts = stage(skew_join(first_steps, horizons, "origin").where("node < horizon"))
+    starts = stage(upward.join(first_steps, horizons, "origin").where("node < horizon"))
     implied = Reach.explore(upward, starts).distances_of(suspects)
     named = _named(implied, upward, origin="job_name", node="precedent_job_name")
     return named.selectExpr("job_name", "precedent_job_name", "distance AS detour_length")
@@ -232,12 +232,12 @@ def _name_graph(precedence: DataFrame) -> Graph:
 def _in_order(acyclic: Graph) -> Graph:
     """The same graph, numbered level by level so that every edge leads to a greater node."""
     tasks = acyclic.nodes.selectExpr("node", "1 AS duration", "false AS held")
-    levelled = acyclic.nodes.join(earliest_finishes(acyclic, tasks), "node")
+    levelled = acyclic.join(acyclic.nodes, earliest_finishes(acyclic, tasks), "node")
     ordered = levelled.orderBy("finish", "node").selectExpr("job_name", "node AS was")
     nodes = stage(ordered.withColumn("node", F.monotonically_increasing_id()))
     edges = acyclic.edges
     for end in ("src", "dst"):
-        renumbered = skew_join(edges, nodes.selectExpr(f"was AS {end}", "node"), end)
+        renumbered = acyclic.join(edges, nodes.selectExpr(f"was AS {end}", "node"), end)
         edges = renumbered.drop(end).withColumnRenamed("node", end)
     return replace(acyclic, nodes=nodes.drop("was"), edges=stage(edges.select("src", "dst")))
 
@@ -246,7 +246,7 @@ def _named(rows: DataFrame, graph: Graph, **aliases: str) -> DataFrame:
     """For each given column of node numbers, add their job names under its alias."""
     for number, alias in aliases.items():
         names = graph.nodes.selectExpr(f"node AS {number}", f"job_name AS {alias}")
-        rows = skew_join(rows, names, number)
+        rows = graph.join(rows, names, number)
     return rows
 
 

@@ -165,10 +165,11 @@ def connected_components(graph: Graph) -> DataFrame:
     while True:
         shuffled = merged.all_active("xxhash64(node) AS label")
         labels = merged.advance(shuffled, _keep_least("label"))[0].drop("active")
-        members = skew_join(members, labels, "node", "left").selectExpr(
+        members = graph.join(members, labels, "node", "left").selectExpr(
             "member", "coalesce(label, xxhash64(node)) AS node"
         )
-        between = _with_labels(merged.edges, labels).selectExpr("src_label src", "dst_label dst")
+        labelled = _with_labels(graph, merged.edges, labels)
+        between = labelled.selectExpr("src_label src", "dst_label dst")
         edges, edge_count = stage_and_count(between.where("src != dst").distinct())
         if not edge_count:
             return members.toDF("node", "component")
@@ -185,12 +186,12 @@ def cyclic_components(graph: Graph) -> DataFrame:
     edges = graph.edges
     found = edges.limit(0).selectExpr("src AS node", "array(dst) AS component")
     while True:
-        edges, edge_count = _trimmed(edges)
+        edges, edge_count = _trimmed(graph, edges)
         if not edge_count:
             break
         orders = min(max(ROWS_PER_TASK // (5 * edge_count), _FEWEST_ORDERS), _MOST_ORDERS)
         labels = _firsts_around(graph, edges, orders)
-        kept = _with_labels(edges, labels).where("src_label = dst_label")
+        kept = _with_labels(graph, edges, labels).where("src_label = dst_label")
         pivots = "zip_with(src_label.above, src_label.below, (a, b) -> if(a = b, a, NULL))"
         is_open = "array_max(component) IS NULL"
         kept, edge_count = stage_and_count(
@@ -205,12 +206,12 @@ def cyclic_components(graph: Graph) -> DataFrame:
 
 def without_cycles(graph: Graph) -> Graph:
     """The graph with only the edges that lie on no cycle."""
-    labelled = _with_labels(graph.edges, cyclic_components(graph))
+    labelled = _with_labels(graph, graph.edges, cyclic_components(graph))
     acyclic = labelled.where("(src_label = dst_label) IS NOT TRUE").select("src", "dst")
     return replace(graph, edges=stage(acyclic))
 
 
-def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+def _trimmed(graph: Graph, edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop the edges that no other edge leads into or goes on from, for as long as that pays."""
     before = math.inf
     while True:
@@ -219,7 +220,7 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
             .groupBy("node")
             .agg(F.expr("bool_or(leaves) AND NOT bool_and(leaves)"))
         )
-        inner = _with_labels(edges, passed_through).where("src_label AND dst_label")
+        inner = _with_labels(graph, edges, passed_through).where("src_label AND dst_label")
         edges, left = stage_and_count(inner.select("src", "dst"))
         if left < _FEW_EDGES or 2 * left > before:
             return edges, left
@@ -241,10 +242,10 @@ def _firsts_around(graph: Graph, edges: DataFrame, orders: int) -> DataFrame:
     return least.groupBy(F.expr("node div 2")).agg(F.expr(f"struct({above} above, {below} below)"))
 
 
-def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_labels(graph: Graph, edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from a table of nodes and their labels."""
     for end in ("src", "dst"):
-        edges = skew_join(edges, labels.toDF(end, f"{end}_label"), end, "left")
+        edges = graph.join(edges, labels.toDF(end, f"{end}_label"), end, "left")
     return edges
 
 

@@ -21,12 +21,13 @@ MIN_HUB_WAYS = 128
 
 @dataclass(frozen=True)
 class Reach:
-    """What origins reach from their ``starts``.
+    """What origins reach in a ``graph`` from their ``starts``.
 
     ``direct`` has ``node``, ``origin`` and ``distance`` for the ways that pass no hub. ``routes``
     gives an ``origin`` its ``route``, and ``beyond`` has ``node``, ``route`` and ``distance``.
     """
 
+    graph: Graph
     starts: DataFrame
     direct: DataFrame
     routes: DataFrame
@@ -44,7 +45,8 @@ class Reach:
         if not hub_count:
             direct = _onward(graph, graph, starts, ["origin", *bounds]).drop(*bounds)
             nothing = direct.limit(0).withColumn("route", F.col("origin"))
-            return cls(starts, direct, nothing.select("origin", "route"), nothing.drop("origin"))
+            routes = nothing.select("origin", "route")
+            return cls(graph, starts, direct, routes, nothing.drop("origin"))
 
         # An origin that has a hub to itself steps out of it, so that it can share with its like.
         crowds = starts.groupBy("node").count().where("count > 1").join(hubs, "node", "left_semi")
@@ -61,16 +63,16 @@ class Reach:
         farthest = [F.max(name).alias(name) for name in bounds]
         travelled = stops.groupBy("origin").agg(stops_of, *farthest)
         shared = stage(travelled.groupBy("stops").agg(F.min("origin").alias("route"), *farthest))
-        routes = stage(skew_join(travelled, shared, "stops").select("origin", "route"))
-        resumed = stops.selectExpr("node", "origin AS route", "distance").join(shared, "route")
-        beyond = _onward(graph, graph, resumed, ["route", *bounds])
-        return cls(starts, direct.drop(*bounds), routes, beyond.drop(*bounds))
+        routes = stage(graph.join(travelled, shared, "stops").select("origin", "route"))
+        resumed = stops.selectExpr("node", "origin AS route", "distance")
+        beyond = _onward(graph, graph, graph.join(resumed, shared, "route"), ["route", *bounds])
+        return cls(graph, starts, direct.drop(*bounds), routes, beyond.drop(*bounds))
 
     def distances_of(self, pairs: DataFrame) -> DataFrame:
         """The ``distance`` of those pairs of ``origin`` and ``node`` that have one."""
-        pair = ["origin", "node"]
-        routed = skew_join(skew_join(pairs, self.routes, "origin"), self.beyond, ["route", "node"])
-        ways = pairs.join(self.direct, pair).unionByName(routed.drop("route"))
+        pair, join = ["origin", "node"], self.graph.join
+        routed = join(join(pairs, self.routes, "origin"), self.beyond, ["route", "node"])
+        ways = join(pairs, self.direct, pair).unionByName(routed.drop("route"))
         return ways.groupBy(*pair).agg(F.min("distance").alias("distance"))
 
     def counts_by_distance(self) -> DataFrame:
@@ -118,7 +120,7 @@ def _hubs(graph: Graph) -> DataFrame:
 def _onward(first: Graph, then: Graph, starts: DataFrame, search: list[str]) -> DataFrame:
     """Take one step in the ``first`` graph, and all further ones in the other."""
     within = "dst <= horizon" if "horizon" in search else "true"
-    stepped = skew_join(first.edges, starts.withColumnRenamed("node", "src"), "src").where(within)
+    stepped = first.join(first.edges, starts.withColumnRenamed("node", "src"), "src").where(within)
     nearest = stepped.groupBy(F.col("dst").alias("node"), *search).agg(
         F.expr("min(distance) + 1 AS distance")
     )

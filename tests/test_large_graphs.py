@@ -52,3 +52,7 @@ def test_levels_are_found_without_a_broadcast(broadcasts_of):
 
 def test_the_critical_path_broadcasts_only_the_medians_totals_per_partition(broadcasts_of):
     assert broadcasts_of("critical_path") == 1
+
+
+def test_implied_dependencies_are_found_without_a_broadcast(broadcasts_of):
+    assert broadcasts_of("redundant_precedents") == 0
