@@ -13,6 +13,9 @@ ROWS_PER_LANE = 20_000
 MAX_HOT_KEYS = 10_000
 # Hot keys are spotted in a sample. It decides where rows are joined, never which ones.
 _SAMPLED_SHARE = 0.01
+# The most 64-bit words that ``sift`` broadcasts. Ten million keys let about one row in a hundred
+# through by mistake, which costs that row's shuffle and changes no result.
+SIEVE_WORDS = 1 << 21
 
 
 def skew_join(
@@ -46,6 +49,30 @@ def skew_join(
     return rows.join(other, [*keys, spread], how).drop(spread)
 
 
+def sift(
+    rows: DataFrame, partners: Sequence[tuple[DataFrame, Sequence[Column]]]
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may have a partner and the rest.
+
+    Each of the ``partners`` is a table and the key by which it would be joined to ``rows``. Its
+    keys are folded into a Bloom filter of bounded size, so no row that has a partner is missed.
+    """
+    word = F.pmod("_hash", F.lit(SIEVE_WORDS)).alias("_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (40, 48, 56))
+    marked = rows.withColumn("_passes", F.lit(False))
+    for other, key in partners:
+        # Equal values hash alike only if they also have the same type.
+        fields = rows.select(*key).schema
+        typed = (part.try_cast(field.dataType) for part, field in zip(key, fields, strict=True))
+        key_hash = F.xxhash64(*typed).alias("_hash")
+        sieve = other.select(key_hash).groupBy(word).agg(F.expr(f"bit_or({bits}) AS _set"))
+        probed = marked.select("*", key_hash).select("*", word)
+        marked = probed.join(F.broadcast(sieve), "_word", "left").select(
+            *rows.columns, F.expr(f"_passes OR (({bits}) & ~coalesce(_set, 0L)) = 0 AS _passes")
+        )
+    return marked.where("_passes").drop("_passes"), marked.where("NOT _passes").drop("_passes")
+
+
 def once_each(rows: DataFrame, key: str) -> DataFrame:
     """The rows without repeats, where rows of one ``key`` are copies. Only those are shuffled."""
     repeated = stage(rows.groupBy(key).count().where("count > 1").select(key))

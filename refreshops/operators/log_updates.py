@@ -13,7 +13,7 @@ from refreshops.functions import column
 from refreshops.functions.text import Comparison
 from refreshops.functions.times import day_of
 from refreshops.operators.calls import OUTCOME, RUN_ACTIONS, TURN, TURN_TYPE, last_call
-from refreshops.operators.joins import skew_join
+from refreshops.operators.joins import sift, skew_join
 from refreshops.session import stage
 
 _ENDINGS = ("success", "failure")
@@ -46,15 +46,18 @@ def update_log(
     ``job_name`` and ``created_at``, or adds the run. A success or failure ends every row that has
     its ``execution_id`` by then, whatever the job; only a failure writes the message. As a
     registration overwrites all that earlier ends wrote, only the ends after it matter.
+
+    A batch concerns few rows of a long log. The others bypass the joins and their shuffles.
     """
-    log = executions.withColumn("since", F.lit(None).cast(TURN_TYPE))
+    concerned, untouched = sift(executions, _changing_calls(calls, actions, compare))
+    log = concerned.withColumn("since", F.lit(None).cast(TURN_TYPE))
     if "start" in actions:
         log = _start(log, calls)
     if "register" in actions:
         log = _register(log, calls.where("action = 'register'"), compare)
     if set(_ENDINGS) & set(actions):
         log = _end(log, calls, compare)
-    return log.select(*executions.columns)
+    return untouched.union(log.select(*executions.columns))
 
 
 def touched_starts(
@@ -85,6 +88,19 @@ def observed_runs(registrations: DataFrame, per: Sequence[str] = ()) -> DataFram
     return _per_run(registrations, per).selectExpr(*_NEW_RUN, *per)
 
 
+def _changing_calls(
+    calls: DataFrame, actions: Sequence[str], compare: Comparison
+) -> list[tuple[DataFrame, list[Column]]]:
+    """The kinds of calls that change logged rows, each with the key by which it finds them."""
+    kinds = []
+    if "register" in actions:
+        run = [compare("job_name"), F.col("start_time")]
+        kinds.append((calls.where("action = 'register'"), run))
+    if set(_ENDINGS) & set(actions):
+        kinds.append((calls.where(F.col("action").isin(*_ENDINGS)), [compare("execution_id")]))
+    return kinds
+
+
 def _start(executions: DataFrame, calls: DataFrame) -> DataFrame:
     started = calls.where("action = 'start'").selectExpr(
         "execution_id", "job_name", "start_time", "called_at AS created_at", f"{TURN} AS since"

@@ -139,6 +139,24 @@ def rows_scanned(result: DataFrame, table: str) -> int:
     return scanned(result._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Compute the result, and tell how many rows its shuffles have written."""
+
+    def shuffled(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return shuffled(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return shuffled(step.plan())
+        below = sum(shuffled(step.children().apply(n)) for n in range(step.children().size()))
+        if kind == "ShuffleExchangeExec":
+            return below + step.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    result.collect()
+    return shuffled(result._jdf.queryExecution().executedPlan())
+
+
 def run_statement(name: str, data_dir: str | Path) -> pa.Table:
     """What the plain SQL statement of a job gives on a data folder."""
     with duckdb.connect() as database:
