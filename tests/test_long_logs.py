@@ -71,3 +71,8 @@ def test_sifting_misses_no_partner_and_keeps_every_row(spark, monkeypatch, words
 def test_the_daily_run_joins_only_the_runs_that_are_called(shuffled_by, awkward):
     pages = awkward["listing_pages"]
     assert shuffled_by("daily_operations_run", calls_spelled(str), listing_pages=pages) < 50
+
+
+def test_case_blind_calls_find_their_runs_without_joining_the_rest(shuffled_by):
+    calls = calls_spelled(lambda text: f"{text.upper()}  ")
+    assert shuffled_by("control_store_case_blind", calls, replay.case_blind) < 50
