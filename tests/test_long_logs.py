@@ -76,3 +76,7 @@ def test_the_daily_run_joins_only_the_runs_that_are_called(shuffled_by, awkward)
 def test_case_blind_calls_find_their_runs_without_joining_the_rest(shuffled_by):
     calls = calls_spelled(lambda text: f"{text.upper()}  ")
     assert shuffled_by("control_store_case_blind", calls, replay.case_blind) < 50
+
+
+def test_calls_that_come_twice_join_only_their_runs(shuffled_by):
+    assert shuffled_by("log_calls_apply", 2 * calls_spelled(str)) < 50
