@@ -80,6 +80,13 @@ def once_each(rows: DataFrame, key: str) -> DataFrame:
     return skew_join(rows, repeated, key, "left_anti").union(copies).select(*rows.columns)
 
 
+def sifted_distinct(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows. Only those that may share their ``key`` are shuffled with all columns."""
+    repeated = rows.groupBy(*key).count().where("count > 1")
+    doubtful, single = sift(rows, [(repeated, [F.col(name) for name in key])])
+    return single.union(doubtful.distinct())
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether ``other`` has a row with the same key."""
     keys = other.select(*on, F.lit(True).alias(flag)).distinct()

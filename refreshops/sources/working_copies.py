@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from refreshops.operators.joins import skew_join
+from refreshops.operators.joins import sifted_distinct, skew_join
 from refreshops.sources import run_log
 from refreshops.sources.schemas import RECEIPTS
 from refreshops.sources.store import Change, TableStore, adding
@@ -33,13 +33,9 @@ class WorkingCopies:
         """The entries that table ``name`` does not hold yet. Each gets this struct as a receipt."""
         place = self.tables.place_of(name)
         if (earlier := place.stored(_receipts(name))) is not None:
-            # Ids grow with time, so their range lets the scan skip the receipts of old batches.
-            ids = entries.agg(F.min(receipt["entry_id"]), F.max(receipt["entry_id"])).first()
-            held = earlier.where(F.col("entry_id").between(*ids)).select(F.struct(*_ENTRY))
-            entry = F.struct(*(receipt[field].alias(field) for field in _ENTRY))
-            entries = entries.join(held.toDF("held"), entry == F.col("held"), "left_anti")
+            entries = _not_held(entries, receipt, earlier)
         receipts = entries.select(F.inline(F.array(receipt))).to(StructType.fromDDL(RECEIPTS))
-        self.extend(_receipts(name), receipts.distinct(), place)
+        self.extend(_receipts(name), sifted_distinct(receipts, ["feed", "entry_id"]), place)
         return entries
 
     def update(self, name: str, effect: Effect) -> None:
@@ -86,5 +82,19 @@ class WorkingCopies:
             self._changes[receipts] = self.store.read(receipts).limit(0)
 
 
+def _not_held(entries: DataFrame, receipt: Column, receipts: DataFrame) -> DataFrame:
+    """The entries without a receipt. They are joined only if their feed has some in their range."""
+    # Ids grow with time, so their range lets the scan skip the receipts of old batches.
+    ids = F.min(receipt["entry_id"]), F.max(receipt["entry_id"])
+    in_range = F.lit(False)
+    for feed, first, last in entries.groupBy(receipt["feed"]).agg(*ids).collect():
+        in_range |= (F.col("feed") == feed) & F.col("entry_id").between(first, last)
+    held = receipts.where(in_range).select(F.struct(*_ENTRY).alias("held"))
+    if held.isEmpty():
+        return entries
+    entry = F.struct(*(receipt[field].alias(field) for field in _ENTRY))
+    return entries.join(held, entry == F.col("held"), "left_anti")
+
+
 def _receipts(name: str) -> str:
     return f"{name}_receipts"

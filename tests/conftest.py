@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from refreshops.session import build_session
+from refreshops.sources import TableStore
 from tests.awkward import AwkwardTables
 from tests.support import AS_IF_LARGE, configured, write_tables
 
@@ -62,6 +63,19 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def committed(monkeypatch) -> dict:
+    """By table, the rows that were last handed to a commit, with the plan that makes them."""
+    rows, commit = {}, TableStore.commit
+
+    def note_and_commit(store, **changes):
+        rows.update({name: getattr(change, "rows", change) for name, change in changes.items()})
+        commit(store, **changes)
+
+    monkeypatch.setattr(TableStore, "commit", note_and_commit)
+    return rows
+
+
 @pytest.fixture
 def as_if_large(spark):
     with configured(spark, AS_IF_LARGE):

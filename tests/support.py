@@ -141,7 +141,15 @@ def rows_scanned(result: DataFrame, table: str) -> int:
 
 def rows_shuffled(result: DataFrame) -> int:
     """Compute the result, and tell how many rows its shuffles have written."""
+    return _sum_over_shuffles(result, "shuffleRecordsWritten")
 
+
+def bytes_shuffled(result: DataFrame) -> int:
+    """Compute the result, and tell how many bytes went into its shuffles before compression."""
+    return _sum_over_shuffles(result, "dataSize")
+
+
+def _sum_over_shuffles(result: DataFrame, metric: str) -> int:
     def shuffled(step) -> int:
         kind = step.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
@@ -150,7 +158,7 @@ def rows_shuffled(result: DataFrame) -> int:
             return shuffled(step.plan())
         below = sum(shuffled(step.children().apply(n)) for n in range(step.children().size()))
         if kind == "ShuffleExchangeExec":
-            return below + step.metrics().apply("shuffleRecordsWritten").value()
+            return below + step.metrics().apply(metric).value()
         return below
 
     result.collect()
