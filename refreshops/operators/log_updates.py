@@ -4,7 +4,7 @@ Along the way each log row carries ``since``: the turn of the call that last add
 it, or null if it was there before all calls. Only later calls can change the row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ def update_log(
     calls: DataFrame,
     actions: Sequence[str] = RUN_ACTIONS,
     compare: Comparison = column,
+    gather: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The run log after any mix of usable calls. Naming fewer ``actions`` leaves out their steps.
 
@@ -48,6 +49,7 @@ def update_log(
     registration overwrites all that earlier ends wrote, only the ends after it matter.
 
     A batch concerns few rows of a long log. The others bypass the joins and their shuffles.
+    The joins scatter their rows over many tasks; ``gather`` may bring them together again.
     """
     concerned, untouched = sift(executions, _changing_calls(calls, actions, compare))
     log = concerned.withColumn("since", F.lit(None).cast(TURN_TYPE))
@@ -57,7 +59,8 @@ def update_log(
         log = _register(log, calls.where("action = 'register'"), compare)
     if set(_ENDINGS) & set(actions):
         log = _end(log, calls, compare)
-    return untouched.union(log.select(*executions.columns))
+    joined = log.select(*executions.columns)
+    return untouched.union(gather(joined) if gather else joined)
 
 
 def touched_starts(

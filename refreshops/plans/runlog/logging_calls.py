@@ -6,6 +6,7 @@ run, and the order in which the calls of a batch were delivered never matters.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,9 +83,11 @@ def apply_calls(
         return update_states(jobs, heeded, compare)
 
     if "executions" in targets:
+        batch = {"calls": due["executions"], "actions": actions, "compare": compare}
         copies.update_log(
-            lambda log: log_updates.update_log(log, due["executions"], actions, compare),
-            lambda log: log_updates.touched_starts(log, due["executions"], actions, compare),
+            partial(log_updates.update_log, **batch),
+            partial(log_updates.touched_starts, **batch),
+            sparse=True,
         )
     if "jobs" in targets:
         copies.update("jobs", new_states)

@@ -15,6 +15,8 @@ from refreshops.functions.times import DAY, as_utc, day_of
 from refreshops.sources.store import Change
 
 PARTITIONS = ("start_date", "lingers")
+# A log is written by the tasks that read it if that gives files of this many rows on average.
+ROWS_PER_FILE = 10_000
 
 # What Spark writes for a null in the name of a folder.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -42,17 +44,37 @@ def on_days(stored: DataFrame, days: Collection[str]) -> DataFrame:
     return stored.where(_folder_name("start_date").isin([*days]))
 
 
+def lies_by_day(executions: DataFrame) -> bool:
+    """Whether the tasks that read the log can write it by day without making many small files.
+
+    That is usual for a log that was appended to over time. Two of its columns are read to tell.
+    """
+    files = _divided(executions).groupBy(F.spark_partition_id(), *PARTITIONS).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= ROWS_PER_FILE
+
+
+def gathered(executions: DataFrame) -> DataFrame:
+    """The rows with each day in few tasks. A day that is too large for one task is split."""
+    return _divided(executions).hint("rebalance", *PARTITIONS).select(*executions.columns)
+
+
 def writing(executions: DataFrame, days: Collection[str] | None = None) -> Change:
     """The change that makes these rows the whole log, or the whole of these ``days``."""
-    start_date = day_of("start_time")
-    lingers = F.coalesce(F.datediff(day_of("end_time"), start_date) > 1, F.lit(True))
-    divided = executions.withColumns({"start_date": start_date, "lingers": lingers})
-    # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
-    gathered = divided.hint("rebalance", *PARTITIONS)
-    arranged = gathered.sortWithinPartitions(*PARTITIONS, "start_time")
+    return writing_in_place(gathered(executions), days)
+
+
+def writing_in_place(executions: DataFrame, days: Collection[str] | None = None) -> Change:
+    """Like ``writing`` without its shuffle: each task writes files for the days that it has."""
+    arranged = _divided(executions).sortWithinPartitions(*PARTITIONS, "start_time")
     keeps = None if days is None else lambda part: part.rpartition("=")[2] not in days
     return Change(arranged, keeps, partition_by=PARTITIONS)
 
 
+def _divided(executions: DataFrame) -> DataFrame:
+    start_date = day_of("start_time")
+    lingers = F.coalesce(F.datediff(day_of("end_time"), start_date) > 1, F.lit(True))
+    return executions.withColumns({"start_date": start_date, "lingers": lingers})
+
+
 def _folder_name(time: str) -> Column:
     return F.coalesce(day_of(time).cast("string"), F.lit(_NO_DAY))

@@ -42,17 +42,26 @@ class WorkingCopies:
         """Replace a control table by what ``effect`` makes of it."""
         self._set(name, effect(self.tables[name]))
 
-    def update_log(self, effect: Effect, touched: Effect | None = None) -> None:
+    def update_log(
+        self, effect: Callable[..., DataFrame], touched: Effect | None = None, sparse: bool = False
+    ) -> None:
         """Update ``executions``. In this store's own copy, only touched days are rewritten.
 
         Given the log, ``touched`` must list a ``start_time`` of every day that ``effect`` changes.
+        A ``sparse`` effect shuffles only some rows, and passes those through its option ``gather``.
+        If the log already lies by day, the other rows are then written without any shuffle.
         """
         place = self.tables.place_of("executions")
         stored, days = place.stored("executions"), None
         if touched and place.is_in(self.store) and run_log.is_divided(stored):
             days = run_log.days_of(touched(declared(stored, "executions")))
             stored = run_log.on_days(stored, days)
-        self._set("executions", run_log.writing(effect(declared(stored, "executions")), days))
+        log = declared(stored, "executions")
+        if sparse and run_log.lies_by_day(log):
+            change = run_log.writing_in_place(effect(log, gather=run_log.gathered), days)
+        else:
+            change = run_log.writing(effect(log), days)
+        self._set("executions", change)
 
     def extend(self, name: str, rows: DataFrame, place: Tables, key: Sequence[str] = ()) -> None:
         """Add or upsert rows to what ``place`` has of a table, which need not exist there."""
