@@ -40,6 +40,7 @@ def update_log(
     actions: Sequence[str] = RUN_ACTIONS,
     compare: Comparison = column,
     gather: Callable[[DataFrame], DataFrame] | None = None,
+    watch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The run log after any mix of usable calls. Naming fewer ``actions`` leaves out their steps.
 
@@ -48,13 +49,15 @@ def update_log(
     its ``execution_id`` by then, whatever the job; only a failure writes the message. As a
     registration overwrites all that earlier ends wrote, only the ends after it matter.
 
-    A batch concerns few rows of a long log. The others bypass the joins and their shuffles.
+    A batch concerns few rows of a long log. They are set down at once, in one pass over the log
+    that ``watch`` may observe. The others bypass the joins and their shuffles.
     The joins scatter their rows over many tasks; ``gather`` may bring them together again.
     """
-    concerned, untouched = sift(executions, _changing_calls(calls, actions, compare))
+    changing = _changing_calls(calls, actions, compare)
+    concerned, _ = sift(watch(executions) if watch else executions, changing)
+    _, untouched = sift(executions, changing)
     log = concerned.withColumn("since", F.lit(None).cast(TURN_TYPE))
-    if "start" in actions:
-        log = _start(log, calls)
+    log = stage(_start(log, calls) if "start" in actions else log)
     if "register" in actions:
         log = _register(log, calls.where("action = 'register'"), compare)
     if set(_ENDINGS) & set(actions):
@@ -94,12 +97,15 @@ def observed_runs(registrations: DataFrame, per: Sequence[str] = ()) -> DataFram
 def _changing_calls(
     calls: DataFrame, actions: Sequence[str], compare: Comparison
 ) -> list[tuple[DataFrame, list[Column]]]:
-    """The kinds of calls that change logged rows, each with the key by which it finds them."""
+    """The kinds of calls that change logged rows, each with the key by which it finds them.
+
+    There is always one, if only an empty one, or Spark would skip the pass that ``watch`` observes.
+    """
     kinds = []
     if "register" in actions:
         run = [compare("job_name"), F.col("start_time")]
         kinds.append((calls.where("action = 'register'"), run))
-    if set(_ENDINGS) & set(actions):
+    if set(_ENDINGS) & set(actions) or not kinds:
         kinds.append((calls.where(F.col("action").isin(*_ENDINGS)), [compare("execution_id")]))
     return kinds
 
@@ -118,8 +124,7 @@ def _register(log: DataFrame, registrations: DataFrame, compare: Comparison) ->
     updated = skew_join(keyed, runs, _RUN_KEY, "left").withColumns(
         {**overwritten, "since": _written_by("latest", "since", field="turn")}
     )
-    matched = skew_join(keyed, runs, _RUN_KEY, "left_semi")
-    logged = matched.groupBy(*_RUN_KEY).agg(F.expr("min(struct(since)) AS earliest"))
+    logged = keyed.groupBy(*_RUN_KEY).agg(F.expr("min(struct(since)) AS earliest"))
     # A run is added if the log had no row of it when it was first registered.
     added = runs.join(logged, _RUN_KEY, "left").where(
         "earliest IS NULL OR opening.turn < earliest.since"

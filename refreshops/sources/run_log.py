@@ -8,7 +8,7 @@ the following day. Only such runs of an old day can still matter to a later cycl
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from refreshops.functions.times import DAY, as_utc, day_of
@@ -44,13 +44,21 @@ def on_days(stored: DataFrame, days: Collection[str]) -> DataFrame:
     return stored.where(_folder_name("start_date").isin([*days]))
 
 
-def lies_by_day(executions: DataFrame) -> bool:
+def watched(executions: DataFrame, layout: Observation) -> DataFrame:
+    """The same log. Reading it tells ``layout`` its rows, and about how many files they make."""
+    file = F.xxhash64(F.spark_partition_id(), *PARTITIONS)
+    figures = F.expr("count(*) AS rows"), F.expr("approx_count_distinct(_file) AS files")
+    observed = _divided(executions).withColumn("_file", file).observe(layout, *figures)
+    return observed.select(*executions.columns)
+
+
+def lies_by_day(layout: Observation) -> bool:
     """Whether the tasks that read the log can write it by day without making many small files.
 
-    That is usual for a log that was appended to over time. Two of its columns are read to tell.
+    That is usual for a log that was appended to over time. Ask once the ``watched`` log was read.
     """
-    files = _divided(executions).groupBy(F.spark_partition_id(), *PARTITIONS).count()
-    return (files.agg(F.avg("count")).first()[0] or 0) >= ROWS_PER_FILE
+    seen = layout.get
+    return seen["rows"] >= ROWS_PER_FILE * max(seen["files"], 1)
 
 
 def gathered(executions: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ where the table was found is not applied again, so a job may read its own output
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,8 +49,9 @@ class WorkingCopies:
         """Update ``executions``. In this store's own copy, only touched days are rewritten.
 
         Given the log, ``touched`` must list a ``start_time`` of every day that ``effect`` changes.
-        A ``sparse`` effect shuffles only some rows, and passes those through its option ``gather``.
-        If the log already lies by day, the other rows are then written without any shuffle.
+        A ``sparse`` effect first reads the log through its option ``watch`` to pick out some rows.
+        It shuffles only those, and passes them through its option ``gather``. If that first pass
+        shows that the log lies by day, the other rows are written without any shuffle.
         """
         place = self.tables.place_of("executions")
         stored, days = place.stored("executions"), None
@@ -57,10 +59,7 @@ class WorkingCopies:
             days = run_log.days_of(touched(declared(stored, "executions")))
             stored = run_log.on_days(stored, days)
         log = declared(stored, "executions")
-        if sparse and run_log.lies_by_day(log):
-            change = run_log.writing_in_place(effect(log, gather=run_log.gathered), days)
-        else:
-            change = run_log.writing(effect(log), days)
+        change = _sparse_change(log, effect, days) if sparse else run_log.writing(effect(log), days)
         self._set("executions", change)
 
     def extend(self, name: str, rows: DataFrame, place: Tables, key: Sequence[str] = ()) -> None:
@@ -91,6 +90,20 @@ class WorkingCopies:
             self._changes[receipts] = self.store.read(receipts).limit(0)
 
 
+def _sparse_change(
+    log: DataFrame, effect: Callable[..., DataFrame], days: set[str] | None
+) -> Change:
+    """Gather only the changed rows of a log that lies by day, and any other log as a whole."""
+    layout = Observation()
+
+    def gather(changed: DataFrame) -> DataFrame:
+        return run_log.gathered(changed) if run_log.lies_by_day(layout) else changed
+
+    updated = effect(log, watch=partial(run_log.watched, layout=layout), gather=gather)
+    writing = run_log.writing_in_place if run_log.lies_by_day(layout) else run_log.writing
+    return writing(updated, days)
+
+
 def _not_held(entries: DataFrame, receipt: Column, receipts: DataFrame) -> DataFrame:
     """The entries without a receipt. They are joined only if their feed has some in their range."""
     # Ids grow with time, so their range lets the scan skip the receipts of old batches.
