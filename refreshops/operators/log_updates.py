@@ -4,7 +4,7 @@ Along the way each log row carries ``since``: the turn of the call that last add
 it, or null if it was there before all calls. Only later calls can change the row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from refreshops.session import stage
 _ENDINGS = ("success", "failure")
 # A run as it is compared.
 _RUN_KEY = ["name", "start_time"]
+# The key by which each kind of call finds logged rows.
+_FOUND_BY = {"registrations": _RUN_KEY, "ends": ["run_id"]}
 _REGISTERED = (*OUTCOME, "job_type", "object_type")
 # The log row of a run that only registrations know.
 _NEW_RUN = (
@@ -54,14 +56,14 @@ def update_log(
     The joins scatter their rows over many tasks; ``gather`` may bring them together again.
     """
     changing = _changing_calls(calls, actions, compare)
-    concerned, _ = sift(watch(executions) if watch else executions, changing)
-    _, untouched = sift(executions, changing)
+    concerned, _ = _split(watch(executions) if watch else executions, changing, compare)
+    _, untouched = _split(executions, changing, compare)
     log = concerned.withColumn("since", F.lit(None).cast(TURN_TYPE))
     log = stage(_start(log, calls) if "start" in actions else log)
-    if "register" in actions:
-        log = _register(log, calls.where("action = 'register'"), compare)
-    if set(_ENDINGS) & set(actions):
-        log = _end(log, calls, compare)
+    if "registrations" in changing:
+        log = _register(log, changing["registrations"], compare)
+    if "ends" in changing:
+        log = _end(log, changing["ends"], compare)
     joined = log.select(*executions.columns)
     return untouched.union(gather(joined) if gather else joined)
 
@@ -96,18 +98,26 @@ def observed_runs(registrations: DataFrame, per: Sequence[str] = ()) -> DataFram
 
 def _changing_calls(
     calls: DataFrame, actions: Sequence[str], compare: Comparison
-) -> list[tuple[DataFrame, list[Column]]]:
-    """The kinds of calls that change logged rows, each with the key by which it finds them.
+) -> dict[str, DataFrame]:
+    """The kinds of calls that change logged rows, each summed up per key and set down once.
 
     There is always one, if only an empty one, or Spark would skip the pass that ``watch`` observes.
     """
-    kinds = []
+    kinds = {}
     if "register" in actions:
-        run = [compare("job_name"), F.col("start_time")]
-        kinds.append((calls.where("action = 'register'"), run))
+        kinds["registrations"] = _per_run(calls.where("action = 'register'"), compare=compare)
     if set(_ENDINGS) & set(actions) or not kinds:
-        kinds.append((calls.where(F.col("action").isin(*_ENDINGS)), [compare("execution_id")]))
-    return kinds
+        kinds["ends"] = _last_ends(calls, compare)
+    return {kind: stage(summed_up) for kind, summed_up in kinds.items()}
+
+
+def _split(
+    executions: DataFrame, changing: Mapping[str, DataFrame], compare: Comparison
+) -> list[DataFrame]:
+    """The logged rows that the ``changing`` calls may concern, and the others."""
+    keyed = executions.withColumns({"name": compare("job_name"), "run_id": compare("execution_id")})
+    partners = [(calls, [*map(F.col, _FOUND_BY[kind])]) for kind, calls in changing.items()]
+    return [part.select(*executions.columns) for part in sift(keyed, partners)]
 
 
 def _start(executions: DataFrame, calls: DataFrame) -> DataFrame:
@@ -117,8 +127,7 @@ def _start(executions: DataFrame, calls: DataFrame) -> DataFrame:
     return executions.unionByName(started.distinct(), allowMissingColumns=True)
 
 
-def _register(log: DataFrame, registrations: DataFrame, compare: Comparison) -> DataFrame:
-    runs = stage(_per_run(registrations, compare=compare))
+def _register(log: DataFrame, runs: DataFrame, compare: Comparison) -> DataFrame:
     keyed = log.withColumn("name", compare("job_name"))
     overwritten = {name: _written_by("latest", name) for name in _REGISTERED}
     updated = skew_join(keyed, runs, _RUN_KEY, "left").withColumns(
@@ -134,13 +143,16 @@ def _register(log: DataFrame, registrations: DataFrame, compare: Comparison) ->
     )
 
 
-def _end(log: DataFrame, calls: DataFrame, compare: Comparison) -> DataFrame:
-    run_id = compare("execution_id").alias("run_id")
-    ends = calls.where(F.col("action").isin(*_ENDINGS)).groupBy(run_id)
-    last_ends = ends.agg(
+def _last_ends(calls: DataFrame, compare: Comparison) -> DataFrame:
+    ends = calls.where(F.col("action").isin(*_ENDINGS))
+    return ends.groupBy(compare("execution_id").alias("run_id")).agg(
         last_call("true", "end_time", "result").alias("ending"),
         last_call("action = 'failure'", "error_message").alias("failure"),
     )
+
+
+def _end(log: DataFrame, last_ends: DataFrame, compare: Comparison) -> DataFrame:
+    run_id = compare("execution_id").alias("run_id")
     return skew_join(log.select("*", run_id), last_ends, "run_id", "left").withColumns(
         {
             "end_time": _written_by("ending", "end_time"),

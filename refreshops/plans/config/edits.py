@@ -102,7 +102,7 @@ def _apply(
     # The checkpoint has every request checked before anything is written.
     checked = checkpoint(requests.check(tables["config_requests"], compare))
     valid = requests.accepted(checked).where(checked["action"].isin(*requests.EDIT_ACTIONS))
-    due = {name: copies.take(name, valid, requests.receipt()) for name in targets}
+    due = copies.take(targets, valid, requests.receipt())
     for name in targets:
         copies.update(name, partial(_EFFECTS[name], valid=due[name], compare=compare))
     if with_history:

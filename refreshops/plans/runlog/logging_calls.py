@@ -76,7 +76,7 @@ def apply_calls(
     monotonic: bool = False,
 ) -> None:
     """Have the next commit apply usable calls of these actions to the target tables."""
-    due = {name: copies.take(name, usable, calls.receipt()) for name in targets}
+    due = copies.take(targets, usable, calls.receipt())
 
     def new_states(jobs: DataFrame) -> DataFrame:
         heeded = without_older_runs(jobs, due["jobs"], compare) if monotonic else due["jobs"]

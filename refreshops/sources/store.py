@@ -13,6 +13,7 @@ never touched, so readers are not disturbed; ``unused`` tells which ones can be
 
 import json
 from bisect import bisect_left
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -82,7 +83,10 @@ class TableStore:
         return self._merged(name, self._required(name), among, with_gone=False)
 
     def commit(self, **changes: DataFrame | Change) -> None:
-        """Write tables side by side and let all count at once. Plain rows replace their table."""
+        """Write tables side by side and let all count at once. Plain rows replace their table.
+
+        A DataFrame that is given for several plain tables is computed once.
+        """
         self._commit(self._write_all(changes))
 
     def commit_in_turn(self, column: str, values: Iterable[int], **changes: Change) -> None:
@@ -144,11 +148,23 @@ class TableStore:
         return [self.folder.path(name, child) for child in written if child not in used]
 
     def _write_all(self, changes: Mapping[str, DataFrame | Change]) -> dict[str, _Version]:
-        writes = (
-            partial(self._write, name, change if isinstance(change, Change) else Change(change))
-            for name, change in changes.items()
-        )
-        return dict(zip(changes, side_by_side(self.spark, *writes), strict=True))
+        by_rows: dict[DataFrame, dict[str, Change]] = defaultdict(dict)
+        for name, given in changes.items():
+            change = given if isinstance(given, Change) else Change(given)
+            by_rows[change.rows][name] = change
+        writes = (partial(self._write_alike, alike) for alike in by_rows.values())
+        versions = ChainMap(*side_by_side(self.spark, *writes))
+        return {name: versions[name] for name in changes}
+
+    def _write_alike(self, changes: Mapping[str, Change]) -> dict[str, _Version]:
+        """Write changes that share their rows. The later ones copy the first plain folder."""
+        versions, written = {}, None
+        for name, change in changes.items():
+            rows = change.rows if written is None else written
+            versions[name] = version = self._write(name, change._replace(rows=rows))
+            if written is None and len(changes) > 1 and not change.partition_by:
+                written = self._merged(name, version._replace(parts=version.parts[-1:]))
+        return versions
 
     def _write(self, name: str, change: Change) -> _Version:
         schema = change.rows.schema.jsonValue()

@@ -6,7 +6,7 @@ where the table was found is not applied again, so a job may read its own output
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +30,23 @@ class WorkingCopies:
         self.tables, self.store = Tables(spark, data_dir), TableStore(spark, out_dir)
         self._changes: dict[str, DataFrame | Change] = {}
 
-    def take(self, name: str, entries: DataFrame, receipt: Column) -> DataFrame:
-        """The entries that table ``name`` does not hold yet. Each gets this struct as a receipt."""
-        place = self.tables.place_of(name)
-        if (earlier := place.stored(_receipts(name))) is not None:
-            entries = _not_held(entries, receipt, earlier)
-        receipts = entries.select(F.inline(F.array(receipt))).to(StructType.fromDDL(RECEIPTS))
-        self.extend(_receipts(name), sifted_distinct(receipts, ["feed", "entry_id"]), place)
-        return entries
+    def take(
+        self, names: Sequence[str], entries: DataFrame, receipt: Column
+    ) -> dict[str, DataFrame]:
+        """By table, the entries that it does not hold yet. Each gets this struct as a receipt.
+
+        Tables that hold none of the entries share their receipts, which are computed once.
+        """
+        ranges = cache(partial(_id_ranges, entries, receipt))
+        receipts_of = cache(partial(_distinct_receipts, receipt=receipt))
+        due = {}
+        for name in names:
+            place = self.tables.place_of(name)
+            due[name] = entries
+            if (earlier := place.stored(_receipts(name))) is not None:
+                due[name] = _not_held(entries, receipt, earlier.where(ranges()))
+            self.extend(_receipts(name), receipts_of(due[name]), place)
+        return due
 
     def update(self, name: str, effect: Effect) -> None:
         """Replace a control table by what ``effect`` makes of it."""
@@ -104,14 +113,24 @@ def _sparse_change(
     return writing(updated, days)
 
 
-def _not_held(entries: DataFrame, receipt: Column, receipts: DataFrame) -> DataFrame:
-    """The entries without a receipt. They are joined only if their feed has some in their range."""
+def _distinct_receipts(entries: DataFrame, receipt: Column) -> DataFrame:
+    receipts = entries.select(F.inline(F.array(receipt))).to(StructType.fromDDL(RECEIPTS))
+    return sifted_distinct(receipts, ["feed", "entry_id"])
+
+
+def _id_ranges(entries: DataFrame, receipt: Column) -> Column:
+    """Whether a receipt lies within the ids that the entries have in its feed."""
     # Ids grow with time, so their range lets the scan skip the receipts of old batches.
     ids = F.min(receipt["entry_id"]), F.max(receipt["entry_id"])
     in_range = F.lit(False)
     for feed, first, last in entries.groupBy(receipt["feed"]).agg(*ids).collect():
         in_range |= (F.col("feed") == feed) & F.col("entry_id").between(first, last)
-    held = receipts.where(in_range).select(F.struct(*_ENTRY).alias("held"))
+    return in_range
+
+
+def _not_held(entries: DataFrame, receipt: Column, receipts: DataFrame) -> DataFrame:
+    """The entries without one of these receipts. They are joined only if there are any."""
+    held = receipts.select(F.struct(*_ENTRY).alias("held"))
     if held.isEmpty():
         return entries
     entry = F.struct(*(receipt[field].alias(field) for field in _ENTRY))
