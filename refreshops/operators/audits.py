precedence_violations: build a narrow time line from one join of the log

Symptom: The audit shuffled about four times the size of its input, nearly all of it job names.
Evidence: On 0.06 GB it wrote 223 MB of shuffle and read 307 MB. Starts and successes were each shuffled to drop repeats, starts again for their join, and then 2.2 million rows twice for the time line, with successes that no job waits for among them.
Fix: One join of the log yields both the starts and the awaited successes. A start carries the number of its dependency instead of its job's name; only the early ones are made distinct and get the name back. No new table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 476 -> 380 s, shuffle 2.22 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.41 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 338 -> 303 MB; at 6 GB of input CPU 1820 -> 1150 s, shuffle 13.66 -> 6.53 GB, spill 0.14 -> 0.18 GB, read 3.09 -> 2.49 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 940 -> 1142 MB; with hot keys, at 1 GB of input CPU 456 -> 399 s, shuffle 1.99 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 405 -> 269 MB.

@@ -42,27 +42,31 @@ def early_starts(executions: DataFrame, precedence: DataFrame) -> DataFrame:
 
     A precedent's successes and its dependants' starts go onto one time line, on which each start
     looks back. Joining them instead would pair every start with every success.
+
+    A start travels with the number of its dependency, its ``edge``, in place of its job's name.
+    Only the early ones are rid of repeats and get the name back.
     """
-    started = runs.with_result(executions, ("OK", "Error", "Ongoing")).select(*RUN).dropna()
-    starts = skew_join(started.distinct(), precedence, "job_name").selectExpr(
-        "precedent_job_name", "start_time AS at", "job_name"
-    )
-    successes = executions.where("result = 'OK'").select("job_name", "end_time").dropna().distinct()
-    # A success has no dependant's name, which sorts it before a start at the same instant.
+    # Staging fixes the numbers for all who read them.
+    edges = stage(precedence.withColumn("edge", F.monotonically_increasing_id()))
+    # A success has no edge, which sorts it before a start at the same instant. The partition
+    # tells repeats apart, so that a row that is logged very often can span slices.
     time_line = running(
-        starts.union(successes.selectExpr("*", "NULL")),
+        _starts_and_successes(executions, edges).withColumn("part", F.spark_partition_id()),
         ["precedent_job_name"],
-        ["at", "job_name"],
-        so_far={"last_ok_end": greatest(F.expr("if(job_name IS NULL, at, NULL)"))},
+        ["at", "edge", "part"],
+        so_far={"last_ok_end": greatest(F.expr("if(edge IS NULL, at, NULL)"))},
     )
-    checked = time_line.dropna(subset="job_name").select(
+    is_early = F.isnull("last_ok_end") | (F.col("last_ok_end") < cycle_start("at"))
+    starts = time_line.dropna(subset="edge").select("edge", "at", "last_ok_end")
+    # Dealt out first, so that no task holds a sorted slice and a hash table at once.
+    early = starts.where(is_early).hint("rebalance", "edge").distinct()
+    return skew_join(early, edges, "edge", may_broadcast=False).select(
         "job_name",
         F.col("at").alias("start_time"),
         "precedent_job_name",
         cycle_start("at").alias("cycle_start"),
         "last_ok_end",
     )
-    return checked.where("last_ok_end IS NULL OR last_ok_end < cycle_start")
 
 
 def site_load(executions: DataFrame, sources: DataFrame, limit: int) -> DataFrame:
@@ -100,3 +104,21 @@ def slow_runs(executions: DataFrame, factor: int, min_runs: int) -> DataFrame:
     medians = lower_medians(timed, "job_name", "duration_micros").where(F.col("size") >= min_runs)
     compared = skew_join(timed, medians.toDF("job_name", "median_micros", "job_runs"), "job_name")
     return compared.where(F.col("duration_micros") > factor * F.col("median_micros"))
+
+
+def _starts_and_successes(executions: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per precedent, ``at`` what time each ``edge``'s job started or, without one, it succeeded.
+
+    One join of the log finds both, and leaves out the successes that no job waits for.
+    """
+    logged = runs.with_result(executions, ("OK", "Error", "Ongoing")).selectExpr(
+        *RUN, "if(result = 'OK', end_time, NULL) AS ok_end"
+    )
+    awaited = edges.select("precedent_job_name").distinct()
+    roles = edges.unionByName(
+        awaited.selectExpr("*", "precedent_job_name AS job_name"), allowMissingColumns=True
+    )
+    events = skew_join(logged, roles, "job_name").selectExpr(
+        "precedent_job_name", "if(edge IS NULL, ok_end, start_time) AS at", "edge"
+    )
+    return events.dropna(subset="at")
