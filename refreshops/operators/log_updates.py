@@ -134,10 +134,10 @@ def _register(log: DataFrame, runs: DataFrame, compare: Comparison) -> DataFrame
         {**overwritten, "since": _written_by("latest", "since", field="turn")}
     )
     logged = keyed.groupBy(*_RUN_KEY).agg(F.expr("min(struct(since)) AS earliest"))
+    # Large tables need this shuffle anyway. Small ones would have one task sort for all joins.
+    looked_up = runs.repartition(*_RUN_KEY).join(logged, _RUN_KEY, "left")
     # A run is added if the log had no row of it when it was first registered.
-    added = runs.join(logged, _RUN_KEY, "left").where(
-        "earliest IS NULL OR opening.turn < earliest.since"
-    )
+    added = looked_up.where("earliest IS NULL OR opening.turn < earliest.since")
     return updated.select(*log.columns).unionByName(
         added.selectExpr(*_NEW_RUN, "latest.turn AS since")
     )

@@ -14,7 +14,7 @@ from refreshops.plans.cycle.status import daily_backlog
 from refreshops.plans.harvest.scans import scan_usages
 from refreshops.plans.reports.alerts import precedence_violations, stale_jobs, trigger_latency
 from refreshops.plans.reports.history import active_refreshes
-from tests.support import at, configured, frame, rows_of
+from tests.support import at, configured, frame, rows_of, rows_shuffled
 
 
 @pytest.fixture
@@ -107,6 +107,13 @@ def test_ending_runs_splits_a_hot_run_id(spark, skewed_log, tiny_partitions):
     assert largest_task_share(ended) < 0.2
 
 
+def test_a_small_batch_does_not_sort_for_all_its_joins_in_one_task(spark, as_if_large):
+    run = {"execution_id": "run", "job_name": "job", "start_time": at("30 11:00")}
+    call = {**run, "call_id": 1, "called_at": at("30 12:00"), "action": "register"}
+    batch = calls.usable_calls(frame(spark, "log_calls", [call]), ["register"])
+    assert rows_shuffled(update_log(frame(spark, "executions", [run]), batch, ["register"])) > 0
+
+
 def test_readiness_reads_the_log_once_and_only_what_it_needs(spark, sample_dir, plan_of):
     lines = plan_of(ready_jobs(spark, sample_dir)).splitlines()
     (scan,) = [line for line in lines if "executions.parquet" in line]
